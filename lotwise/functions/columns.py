@@ -28,6 +28,15 @@ def sum_where(condition: ColumnOrName, value: ColumnOrName) -> Column:
     return or_zero(F.sum(F.when(column(condition), column(value))))
 
 
+def computed_once(value: Column) -> Column:
+    """`value` for `withColumn`, in a form that the optimizer cannot copy into later filters.
+
+    A filter on a plain derived column is pushed below it with the whole expression pasted in at every
+    mention, which multiplies the cost of a search. Nothing is pushed through a generator's output.
+    """
+    return F.explode(F.array(value))
+
+
 def last_true(low: Column, high: Column, holds: Callable[[Column], Column]) -> Column:
     """The largest of `low`, `low + 1`, ... `high` for which `holds` is true, found by bisection.
 

@@ -18,7 +18,7 @@ from lotwise.models import step_times
 from lotwise.operators.bookings import not_cancelled
 from lotwise.primitives.intervals import with_length
 from lotwise.primitives.ordered import OrderedGroups, total
-from lotwise.primitives.tables import select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -45,7 +45,7 @@ def order_features(snapshot: Snapshot, steps: DataFrame, step_model: DataFrame)
     )
     routes = (
         step_times.score_steps(steps, step_model)
-        .join(duty, "workcenter_id", "left")
+        .transform(lookup, duty, "workcenter_id", "left")
         .groupBy("production_id")
         .agg(
             F.count("*").alias("steps"),

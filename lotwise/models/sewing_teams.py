@@ -12,7 +12,7 @@ from lotwise.functions import codes
 from lotwise.operators import routing
 from lotwise.operators.candidates import sewing_workcenters
 from lotwise.operators.materials import component_ids
-from lotwise.primitives.tables import append, select_records
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.session import run_together
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
@@ -51,17 +51,17 @@ def suggest_sewing_teams(snapshot: Snapshot, top: int = 3) -> DataFrame:
     trait_totals = tallies.groupBy(*_TRAIT).agg(
         F.sum("votes").alias("all_votes"), F.expr("sum(votes * votes) / sum(votes) / (sum(votes) + 1) AS weight")
     )
-    evidence = tallies.join(trait_totals, _TRAIT).withColumn("share", F.expr("votes / all_votes"))
+    evidence = lookup(tallies, trait_totals, _TRAIT).withColumn("share", F.expr("votes / all_votes"))
     paces = sewn.groupBy("workcenter_id").agg(
         F.expr("percentile_approx(IF(duration_expected > 0, duration_actual / duration_expected, NULL), 0.5) AS pace")
     )
     of_product = Window.partitionBy("product_id")
     return (
         traits.where("needs_team")
-        .join(evidence.where(F.col("share") >= _MIN_SHARE), _TRAIT)
+        .transform(lookup, evidence.where(F.col("share") >= _MIN_SHARE), _TRAIT)
         .groupBy("product_id", "workcenter_id")
         .agg(F.expr("sum(weight * share) AS support"))
-        .join(paces, "workcenter_id", "left")
+        .transform(lookup, paces, "workcenter_id", "left")
         .withColumn("affinity", F.round(F.col("support") / F.sum("support").over(of_product), 6))
         .withColumn("score", F.expr("affinity / coalesce(pace, 1)"))
         .withColumn("rank", F.row_number().over(of_product.orderBy(F.desc("score"), "workcenter_id")))

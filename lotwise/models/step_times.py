@@ -10,7 +10,7 @@ from lotwise.functions.quantities import cycle_count
 from lotwise.functions.time import moment
 from lotwise.operators import routing
 from lotwise.operators.bookings import not_cancelled
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -78,8 +78,9 @@ def fit_step_model(steps: DataFrame) -> DataFrame:
     )
     usual = clocked.groupBy("workcenter_id").agg(F.expr("exp(avg(ln(ratio))) AS usual"))
     prior = _PRIOR_STEPS * overall.select("factor").scalar()
+    factor = (F.expr("ratios - extra_minutes * brevities") + prior) / (F.col("samples") + _PRIOR_STEPS)
     per_center = (
-        clocked.join(usual, "workcenter_id")
+        lookup(clocked, usual, "workcenter_id")
         .where(f"ratio BETWEEN usual / {_OUTLIER_FACTOR} AND usual * {_OUTLIER_FACTOR}")
         .groupBy("workcenter_id")
         .agg(
@@ -88,7 +89,7 @@ def fit_step_model(steps: DataFrame) -> DataFrame:
             F.sum("brevity").alias("brevities"),
             F.expr(f"regr_sxy(ratio, brevity) / (regr_sxx(ratio, brevity) + {_EXTRA_RIDGE}) AS extra_minutes"),
         )
-        .withColumn("factor", (F.expr("ratios - extra_minutes * brevities") + prior) / (F.col("samples") + _PRIOR_STEPS))
+        .withColumn("factor", factor)
     )
     return append(per_center.select("workcenter_id", "samples", "factor", "extra_minutes"), overall)
 
@@ -100,7 +101,7 @@ def score_steps(steps: DataFrame, model: DataFrame) -> DataFrame:
     predicted = F.coalesce(
         F.expr("factor * nominal + extra_minutes"), F.col("nominal") * overall.factor, F.lit(overall.typical_minutes)
     )
-    scored = steps.join(per_center, "workcenter_id", "left")
+    scored = lookup(steps, per_center, "workcenter_id", "left")
     return scored.select(*steps.columns, F.greatest(predicted, F.lit(0.0)).alias("predicted_minutes"))
 
 

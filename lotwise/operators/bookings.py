@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import codes
 from lotwise.functions.time import moment
 from lotwise.operators.records import as_rejects, reserve_keys
-from lotwise.primitives.tables import append, drop_records, select_records, update
+from lotwise.primitives.tables import append, drop_records, lookup, select_records, update
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -24,15 +24,12 @@ def not_cancelled(rows: DataFrame) -> DataFrame:
 
 def with_dates(workorder: DataFrame, booking: DataFrame) -> DataFrame:
     """Add `date_from`, `date_to` and `booked_center` from each work order's booking, null without one."""
-    # Unbooked work orders are spread by their own key, because all null keys would meet in one task.
-    matches = F.expr("coalesce(booking_id, workorder_id) = dated_id AND booking_id IS NOT NULL")
-    dates = _dates(booking).withColumnRenamed("booking_id", "dated_id")
-    return workorder.join(dates, matches, "left").drop("dated_id")
+    return lookup(workorder, _dates(booking), "booking_id", "left", spread_nulls_by="workorder_id")
 
 
 def booked_workorders(workorder: DataFrame, booking: DataFrame) -> DataFrame:
     """The work orders whose booking exists, with its `date_from`, `date_to` and `booked_center`."""
-    return workorder.join(_dates(booking), "booking_id")
+    return lookup(workorder, _dates(booking), "booking_id")
 
 
 def _dates(booking: DataFrame) -> DataFrame:
@@ -60,21 +57,20 @@ def production_span(dated_workorders: DataFrame) -> DataFrame:
 def release_bookings(snapshot: Snapshot, orders: DataFrame) -> dict[str, DataFrame]:
     """The booking and work order tables without the bookings that unstarted work of `orders` holds."""
     unstarted = select_records(in_states(snapshot.workorder, codes.UNSTARTED_STEPS), orders, "production_id")
-    released = unstarted.select("booking_id").where("booking_id IS NOT NULL").distinct()
-    matches = F.expr("coalesce(booking_id, workorder_id) = released_id AND booking_id IS NOT NULL")
-    workorder = snapshot.workorder.join(released.toDF("released_id"), matches, "left")
+    released = unstarted.where("booking_id IS NOT NULL").selectExpr("booking_id", "true AS _released").distinct()
+    marked = lookup(snapshot.workorder, released, "booking_id", "left", spread_nulls_by="workorder_id")
     return {
         "booking": drop_records(snapshot.booking, released, "booking_id").distinct(),
-        "workorder": workorder.withColumn("booking_id", F.nullif("booking_id", "released_id")).drop("released_id"),
+        "workorder": marked.withColumn("booking_id", F.expr("IF(_released, NULL, booking_id)")).drop("_released"),
     }
 
 
 def new_bookings(allocation: DataFrame, snapshot: Snapshot, as_of: datetime) -> DataFrame:
     """The planned rows of an allocation, each as a booking with an unused key, named after its work order."""
-    planned = allocation.where("status = 'PLANNED'").drop("status")
-    named = planned.join(snapshot.workorder.select("workorder_id", "name"), "workorder_id")
+    steps = snapshot.workorder.selectExpr("workorder_id", "name", "seq", "booking_id AS old_booking_id")
+    planned = allocation.where("status = 'PLANNED'").drop("status", "is_stuck").join(steps, "workorder_id")
     return (
-        reserve_keys(named, snapshot, ["workorder_id"], booking_id=F.lit(1))
+        reserve_keys(planned, snapshot, ["workorder_id"], booking_id=F.lit(1))
         .withColumnRenamed("new_booking_id", "booking_id")
         .withColumns({"time_type": F.lit(codes.WORK), "created_at": moment(as_of)})
     )
@@ -86,19 +82,16 @@ def book_slots(allocation: DataFrame, snapshot: Snapshot, as_of: datetime) -> di
     A planned work order gives up any booking it had. Orders without a slot change nothing.
     """
     booked = new_bookings(allocation, snapshot, as_of)
-    given_up = select_records(snapshot.workorder.where("booking_id IS NOT NULL"), booked, "workorder_id")
-    booking = append(
-        drop_records(snapshot.booking, given_up.select("booking_id").distinct(), "booking_id"),
-        booked.select(snapshot.declared("booking").columns),
-    )
+    kept = drop_records(snapshot.booking, booked.selectExpr("old_booking_id AS booking_id").distinct(), "booking_id")
     changes = booked.selectExpr("workorder_id", "workcenter_id", "minutes AS duration_expected", "booking_id")
-    workorder = update(snapshot.workorder, changes, "workorder_id")
-    routes = select_records(workorder, booked.select("production_id").distinct(), "production_id")
-    spans = production_span(with_dates(routes.select("workorder_id", "production_id", "seq", "booking_id"), booking))
-    dates = spans.selectExpr("production_id", "span_start AS planned_start", "span_finish AS planned_finish")
+    routes = select_records(snapshot.declared("workorder"), booked.select("production_id").distinct(), "production_id")
+    untouched = with_dates(drop_records(routes, booked, "workorder_id"), kept)
+    dates = production_span(append(booked, untouched)).selectExpr(
+        "production_id", "span_start AS planned_start", "span_finish AS planned_finish"
+    )
     return {
-        "booking": booking,
-        "workorder": workorder,
+        "booking": append(kept, booked.select(snapshot.declared("booking").columns)),
+        "workorder": update(snapshot.workorder, changes, "workorder_id"),
         "production": update(snapshot.production, dates, "production_id"),
     }
 

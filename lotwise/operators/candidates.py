@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import codes
 from lotwise.functions.columns import or_zero
 from lotwise.operators.routing import MACHINE_COLUMNS, minutes_for_order
+from lotwise.primitives.tables import lookup
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -22,7 +23,7 @@ def sewing_workcenters(workcenter: DataFrame) -> DataFrame:
 def default_candidates(workorder: DataFrame, workcenter: DataFrame) -> DataFrame:
     """Add `candidate_ids`: the own work center, then its direct alternatives, each once."""
     listed = "array_distinct(array_compact(concat(array(workcenter_id), coalesce(alt_ids, array()))))"
-    joined = workorder.join(workcenter.select("workcenter_id", "alt_ids"), "workcenter_id", "left")
+    joined = lookup(workorder, workcenter.select("workcenter_id", "alt_ids"), "workcenter_id", "left")
     return joined.withColumn("candidate_ids", F.expr(listed)).drop("alt_ids")
 
 
@@ -38,15 +39,16 @@ def candidate_workcenters(workorder: DataFrame, production: DataFrame, snapshot:
     )
     orders = production.select("production_id", "product_id", "company_id", "qty", "uom_units", "planned_start")
     products = snapshot.product.selectExpr("product_id", "uom_units AS product_units", "sewing_team_ids")
+    operations = snapshot.bom_operation.select("operation_id", "is_sewing", "time_cycle")
     listed = "IF(is_sewing AND size(sewing_team_ids) > 0, array_distinct(sewing_team_ids), candidate_ids)"
     centers = snapshot.workcenter.selectExpr(*MACHINE_COLUMNS, "company_id", "true AS is_usable")
     return (
-        steps.join(orders.join(products, "product_id", "left"), "production_id")
-        .join(snapshot.bom_operation.select("operation_id", "is_sewing", "time_cycle"), "operation_id", "left")
+        lookup(steps, lookup(orders, products, "product_id", "left"), "production_id")
+        .transform(lookup, operations, "operation_id", "left")
         .transform(default_candidates, snapshot.workcenter)
         .withColumnRenamed("workcenter_id", "own_id")
         .selectExpr("*", f"posexplode_outer({listed}) AS (preference, workcenter_id)")
-        .join(centers, ["workcenter_id", "company_id"], "left")
+        .transform(lookup, centers, ["workcenter_id", "company_id"], "left")
         .withColumn("is_own", F.expr("workcenter_id <=> own_id"))
     )
 

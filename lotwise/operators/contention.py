@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.demand import merged_orders, unconfirmed_orders
-from lotwise.primitives.tables import append, drop_records, select_records
+from lotwise.primitives.tables import append, drop_records, lookup, select_records
 from lotwise.primitives.tasks import map_blocks
 from lotwise.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def merge_in_request_order(merge_batch: DataFrame, selected: DataFrame) -> DataF
     `selected` comes from `selected_orders` and is read several times.
     """
     requests = merge_batch.select("batch_id", "requested_at")
-    claims = selected.select("batch_id", "order_id", "batches").join(requests, "batch_id").where("batches > 1")
+    claims = lookup(selected.where("batches > 1").select("batch_id", "order_id"), requests, "batch_id")
     faults = (
         append(
             unconfirmed_orders(selected).selectExpr("batch_id", "true AS unconfirmed"),
@@ -38,7 +38,7 @@ def merge_in_request_order(merge_batch: DataFrame, selected: DataFrame) -> DataF
         "order_id", "struct(requested_at, batch_id) AS owner"
     )
     blocked = (
-        claims.join(owners, "order_id")
+        lookup(claims, owners, "order_id")
         .where("owner < struct(requested_at, batch_id)")
         .groupBy("batch_id")
         .agg(F.min("owner.batch_id").alias("blocked_by"))
@@ -60,7 +60,7 @@ def _winners(claims: DataFrame) -> DataFrame:
         )
         sizes = pending.groupBy("batch_id").agg(F.count("*").alias("claims"))
         cleared = map_blocks(
-            pending.join(first_claims, "order_id").join(sizes, "batch_id"),
+            lookup(lookup(pending, first_claims, "order_id"), sizes, "batch_id"),
             ["requested_at", "batch_id", "order_id"],
             _clear_claims,
             "batch_id long, claims long, cleared long",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import codes
 from lotwise.functions.columns import is_true, or_zero
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import drop_records, select_records
+from lotwise.primitives.tables import drop_records, lookup, select_records
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -52,8 +52,8 @@ def selected_orders(snapshot: Snapshot) -> DataFrame:
         .when(F.col("batches") > 1, "OVERLAPPING_BATCH")
     )
     return (
-        picks.join(claims, "order_id")
-        .join(orders, "order_id", "left")
+        lookup(picks, claims, "order_id")
+        .transform(lookup, orders, "order_id", "left")
         .withColumns({"name": F.expr("coalesce(name, string(order_id))"), "objection": objection})
     )
 
@@ -89,13 +89,13 @@ def without_objections(rows: DataFrame, selected: DataFrame) -> DataFrame:
 
 def order_lines(orders: DataFrame, sale_order_line: DataFrame) -> DataFrame:
     """The lines of distinct `orders`, with their columns. A line that was delivered twice comes once."""
-    return sale_order_line.join(orders, "order_id").dropDuplicates(["line_id"])
+    return lookup(sale_order_line, orders, "order_id").dropDuplicates(["line_id"])
 
 
 def manufacturable_lines(lines: DataFrame, product: DataFrame) -> DataFrame:
     """The rows whose product can be made, with the size of its unit as `product_units`."""
     goods = product.where(F.col("type").isin(*codes.GOODS))
-    return lines.join(goods.selectExpr("product_id", "uom_units AS product_units"), "product_id")
+    return lookup(lines, goods.selectExpr("product_id", "uom_units AS product_units"), "product_id")
 
 
 def batch_lines(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def apply_demand_edits(demand: DataFrame, merge_batch: DataFrame, product: DataF
     lines = (
         demand.join(edits, ["batch_id", "line_no"], "full")
         .where(~is_true("edit.removed"))
-        .join(merge_batch.select("batch_id", "planned_start"), "batch_id")
+        .transform(lookup, merge_batch.select("batch_id", "planned_start"), "batch_id")
         .select(
             "batch_id",
             "line_no",
@@ -167,7 +167,7 @@ def apply_demand_edits(demand: DataFrame, merge_batch: DataFrame, product: DataF
         .when(~F.col("reference").isin(*codes.REFERENCES), "BAD_REFERENCE")
     )
     known = product.selectExpr("product_id", "true AS is_known")
-    return lines.join(known, "product_id", "left").select(*lines.columns, problem.alias("problem"))
+    return lookup(lines, known, "product_id", "left").select(*lines.columns, problem.alias("problem"))
 
 
 def invalid_demand(lines: DataFrame) -> DataFrame:

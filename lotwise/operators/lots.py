@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import codes
-from lotwise.functions.columns import ColumnOrName, is_true, last_true
+from lotwise.functions.columns import ColumnOrName, computed_once, is_true, last_true
 from lotwise.functions.quantities import lot_count, lot_qty, seed_lot
 from lotwise.operators import routing
-from lotwise.primitives.tables import repeat_rows
+from lotwise.primitives.tables import lookup, repeat_rows
 from lotwise.sources.snapshot import Snapshot
 
 
 def split_policy(orders: DataFrame, company: DataFrame) -> DataFrame:
     """Add the plant's `split_enabled` and its `budget_minutes` per lot. Unset means off and 0."""
     policy = company.selectExpr("company_id", "split_enabled", "split_hours * 60 AS budget_minutes")
-    return orders.join(policy, "company_id", "left").fillna({"split_enabled": False, "budget_minutes": 0.0})
+    return lookup(orders, policy, "company_id", "left").fillna({"split_enabled": False, "budget_minutes": 0.0})
 
 
 def is_unsplit_draft() -> Column:
@@ -40,7 +40,7 @@ def sizing_inputs(snapshot: Snapshot) -> DataFrame:
     stored = snapshot.workorder.groupBy("production_id").agg(routing.total_duration().alias("stored_minutes"))
     return (
         split_policy(orders, snapshot.company)
-        .join(routing.unit_duration(snapshot.bom, snapshot.bom_operation), "bom_id", "left")
+        .transform(lookup, routing.unit_duration(snapshot.bom, snapshot.bom_operation), "bom_id", "left")
         .join(routing.route_profiles(routing.stored_steps(snapshot), "production_id"), "production_id", "left")
         .join(stored, "production_id", "left")
         .fillna(0.0, ["stored_minutes"])
@@ -89,7 +89,7 @@ def _largest_fit(orders: DataFrame, start: Column, name: str) -> DataFrame:
         "_slope": routing.in_product_units(F.lit(1.0)) * over_machines(lambda m: m.cycle_minutes / m.capacity),
         "_one_cycle": over_machines(lambda m: m.cycle_minutes),
     }
-    return orders.withColumns(lines).withColumn(name, largest).drop(*lines)
+    return orders.withColumns(lines).withColumn(name, computed_once(largest)).drop(*lines)
 
 
 def split_verdict(orders: DataFrame, *, search_down: bool = False) -> DataFrame:
@@ -115,7 +115,7 @@ def split_verdict(orders: DataFrame, *, search_down: bool = False) -> DataFrame:
         .when(F.expr("lot > qty"), "LOT_EXCEEDS_QTY")
         .otherwise("SPLIT")
     )
-    judged = max_lot_size(orders).withColumn("verdict", verdict)
+    judged = max_lot_size(orders).withColumn("verdict", computed_once(verdict))
     if search_down:
         rescued = "verdict = 'SEED_TOO_LONG' AND smaller_lot IS NOT NULL"
         judged = smaller_lot_size(judged).withColumns(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import or_zero
 from lotwise.operators.routing import in_product_units, with_product_units
+from lotwise.primitives.tables import lookup
 
 
 def component_ids() -> Column:
@@ -27,7 +28,7 @@ def component_demand(production: DataFrame, product: DataFrame, bom: DataFrame)
     """One row per order and direct component, with the `need` for the whole order."""
     return (
         with_product_units(production, product)
-        .join(bom_components(bom), "bom_id")
+        .transform(lookup, bom_components(bom), "bom_id")
         .withColumn("need", F.col("used") * in_product_units() / F.col("bom_qty"))
     )
 
@@ -35,6 +36,6 @@ def component_demand(production: DataFrame, product: DataFrame, bom: DataFrame)
 def finished_output(production: DataFrame, product: DataFrame) -> DataFrame:
     """Add the `expected_qty` of finished goods in the product's unit, and set `uom` to that unit."""
     units = product.selectExpr("product_id", "uom AS product_uom", "uom_units AS product_units")
-    return production.join(units, "product_id", "left").withColumns(
+    return lookup(production, units, "product_id", "left").withColumns(
         {"uom": F.coalesce("product_uom", "uom"), "expected_qty": in_product_units()}
     )

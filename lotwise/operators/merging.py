@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import is_true
 from lotwise.operators import demand, lots, records, routing
-from lotwise.primitives.tables import append, drop_records, update
+from lotwise.primitives.tables import append, drop_records, lookup, update
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -73,8 +73,8 @@ class Merge:
         routes = routing.route_profiles(routing.bom_steps(snapshot), "bom_id").withColumn("split", F.lit(True))
         orders = (
             self.edited_lines()
-            .join(products, "product_id", "left")
-            .join(routes, ["bom_id", "split"], "left")
+            .transform(lookup, products, "product_id", "left")
+            .transform(lookup, routes, ["bom_id", "split"], "left")
             .withColumn("stored_minutes", F.when(F.isnull("machines"), 0.0).otherwise(lots.lot_minutes("qty")))
         )
         judged = lots.split_verdict(orders, search_down=self._search_down).drop("machines")
@@ -133,7 +133,7 @@ class Merge:
     def tables(self) -> dict[str, DataFrame]:
         """Every table that the merge changes or adds, whole."""
         snapshot = self._snapshot
-        raised = materialize(records.keyed_lots(self.keyed_lines.join(self.plans, "batch_id")))
+        raised = materialize(records.keyed_lots(lookup(self.keyed_lines, self.plans, "batch_id")))
         whole_orders = append(snapshot.production.limit(0), records.create_productions(self.keyed_lines))
         return records.lot_tables(snapshot, raised) | {
             "production": append(snapshot.production, records.apply_split(whole_orders, raised.where(lots.is_split()))),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.columns import ColumnOrName, or_zero
 from lotwise.functions.quantities import convert_qty, cycle_count, step_minutes
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.sources.snapshot import Snapshot
 
 # The work center columns that decide how long a step takes there.
@@ -23,7 +23,7 @@ def only_orders(snapshot: Snapshot, production: DataFrame) -> Snapshot:
 
 def with_product_units(orders: DataFrame, product: DataFrame) -> DataFrame:
     """Add the size of the product's unit as `product_units`, null if the product is missing."""
-    return orders.join(product.selectExpr("product_id", "uom_units AS product_units"), "product_id", "left")
+    return lookup(orders, product.selectExpr("product_id", "uom_units AS product_units"), "product_id", "left")
 
 
 def in_product_units(qty: ColumnOrName = "qty") -> Column:
@@ -68,29 +68,29 @@ def unit_duration(bom: DataFrame, bom_operation: DataFrame) -> DataFrame:
 def resolve_bom(rows: DataFrame, bom: DataFrame, bom_operation: DataFrame) -> DataFrame:
     """Add the bill that new orders of each row's product use, with the columns of `unit_duration`."""
     bills = preferred_boms(bom).join(unit_duration(bom, bom_operation), "bom_id")
-    return rows.join(bills, "product_id", "left").fillna(0, ["boms", "operations"])
+    return lookup(rows, bills, "product_id", "left").fillna(0, ["boms", "operations"])
 
 
 def stored_steps(snapshot: Snapshot) -> DataFrame:
     """Every work order with its cycle time and, where `has_center`, the values of its work center."""
-    centers = snapshot.workcenter.selectExpr(*MACHINE_COLUMNS, "true AS has_center")
-    return (
-        snapshot.declared("workorder")
-        .join(snapshot.bom_operation.select("operation_id", "time_cycle", "is_sewing"), "operation_id", "left")
-        .join(centers, "workcenter_id", "left")
-    )
+    operations = snapshot.bom_operation.select("operation_id", "time_cycle", "is_sewing")
+    return _with_machine(lookup(snapshot.declared("workorder"), operations, "operation_id", "left"), snapshot)
 
 
 def order_steps(snapshot: Snapshot) -> DataFrame:
     """The rows of `stored_steps` with the product, plant and quantity of their order, if it exists."""
     orders = snapshot.production.select("production_id", "product_id", "company_id", "qty", "uom_units")
-    return stored_steps(snapshot).join(with_product_units(orders, snapshot.product), "production_id", "left")
+    return lookup(stored_steps(snapshot), with_product_units(orders, snapshot.product), "production_id", "left")
 
 
 def bom_steps(snapshot: Snapshot) -> DataFrame:
     """Every operation of a bill with, where `has_center`, the values of its work center."""
+    return _with_machine(snapshot.declared("bom_operation"), snapshot)
+
+
+def _with_machine(steps: DataFrame, snapshot: Snapshot) -> DataFrame:
     centers = snapshot.workcenter.selectExpr(*MACHINE_COLUMNS, "true AS has_center")
-    return snapshot.declared("bom_operation").join(centers, "workcenter_id", "left")
+    return lookup(steps, centers, "workcenter_id", "left")
 
 
 def total_duration(minutes: ColumnOrName = "duration_expected") -> Column:
@@ -109,11 +109,10 @@ def estimate_duration(snapshot: Snapshot) -> DataFrame:
     Steps without a work center are skipped. One step without a meaningful duration voids the estimate.
     For what-if quantities, pass a snapshot whose `production` holds them.
     """
-    orders = snapshot.production.select("production_id", "product_id", "qty", "uom_units")
-    steps = with_product_units(orders, snapshot.product).join(stored_steps(snapshot), "production_id", "left")
     all_timed = F.count("minutes") == F.count("has_center")
-    return (
-        steps.withColumn("minutes", minutes_for_order())
+    routes = (
+        order_steps(snapshot)
+        .withColumn("minutes", minutes_for_order())
         .groupBy("production_id")
         .agg(
             F.when(all_timed, total_duration("minutes")).alias("estimated_minutes"),
@@ -121,6 +120,12 @@ def estimate_duration(snapshot: Snapshot) -> DataFrame:
             min_capacity().alias("min_capacity"),
         )
     )
+    return snapshot.production.select("production_id").join(routes, "production_id", "left").selectExpr(
+        "production_id",
+        "IF(stored_minutes IS NULL, 0, estimated_minutes) AS estimated_minutes",
+        "coalesce(stored_minutes, 0) AS stored_minutes",
+        "min_capacity",
+    )
 
 
 def route_profiles(steps: DataFrame, key: str) -> DataFrame:
@@ -163,7 +168,7 @@ def generate_workorders(orders: DataFrame, snapshot: Snapshot) -> DataFrame:
     """
     routes = OrderedGroups(["bom_id"], snapshot.bom_operation)
     steps = routes.numbered(bom_steps(snapshot), [F.isnull("seq"), "seq", "operation_id"], "step_no")
-    return orders.join(steps.withColumnRenamed("name", "step_name"), "bom_id").select(
+    return lookup(orders, steps.withColumnRenamed("name", "step_name"), "bom_id").select(
         *orders.columns,
         "operation_id",
         "step_name",

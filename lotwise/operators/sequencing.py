@@ -17,7 +17,7 @@ from lotwise.operators.allocation import calendar_rows, competing_pools, option_
 from lotwise.operators.bookings import plannable_workorders, with_dates
 from lotwise.operators.slots import slot_requests
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import append, select_records
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.session import run_together
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
@@ -56,7 +56,7 @@ def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *
         trials = trials.withColumn("turn", F.col("trial_turn")).drop("trial_turn")
         rows = append(
             calendars.withColumn("scenario", F.expr(f"explode(sequence(0, {len(rules) - 1}))")),
-            options.join(trials.select("production_id", "scenario", "turn"), "production_id"),
+            lookup(options, trials.select("production_id", "scenario", "turn"), "production_id"),
         )
         return _with_outcome(trials, run_turns(rows, alone=alone))
 
@@ -109,7 +109,7 @@ def _order_facts(snapshot: Snapshot, orders: DataFrame, options: DataFrame, as_o
 def _with_outcome(trials: DataFrame, planned: DataFrame) -> DataFrame:
     last_ids = trials.selectExpr("production_id", "scenario", "last_step.workorder_id AS last_id")
     outcomes = (
-        planned.join(last_ids, ["production_id", "scenario"])
+        lookup(planned, last_ids, ["production_id", "scenario"])
         .groupBy("production_id", "scenario")
         .agg(F.expr("any(is_stuck) AS stuck"), F.expr("max(IF(workorder_id = last_id, date_to, NULL)) AS booked_to"))
     )

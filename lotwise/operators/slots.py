@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import last_true
+from lotwise.functions.columns import computed_once, last_true
 from lotwise.functions.time import add_micros, earliest_start, micros_between, working_micros
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.candidates import candidate_durations, candidate_workcenters
+from lotwise.primitives.tables import lookup
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -37,23 +38,20 @@ def first_slot(requests: DataFrame, calendars: Calendars) -> DataFrame:
     room = F.greatest("need", F.lit(1))
     into_stretch = F.greatest(micros_between("_stretch.date_from", "not_before"), F.lit(0))
     roomy_runs = F.filter("runs", lambda run: run.closes - F.greatest(run.opens, "_clock") >= room)
+    slot = F.struct(
+        add_micros("_first.date_from", F.expr("_begin - _first.clock")).alias("date_from"),
+        add_micros("_last.date_from", F.expr("_begin + need - _last.clock")).alias("date_to"),
+    )
     return (
-        requests.join(calendars.free_time_index(), "workcenter_id", "left")
+        lookup(requests, calendars.free_time_index(), "workcenter_id", "left")
         .withColumn("_stretch", _last_stretch_from("date_from", F.col("not_before")))
         .withColumn("_clock", F.col("_stretch.clock") + F.least(into_stretch, "_stretch.length"))
         .withColumn("_run", F.when(F.isnotnull("need"), F.get(roomy_runs, 0)))
         .withColumn("_begin", F.when(F.isnotnull("_run"), F.greatest("_run.opens", "_clock")))
-        .withColumns(
-            {
-                "_first": _last_stretch_from("clock", F.col("_begin")),
-                "_last": _last_stretch_from("clock", F.col("_begin") + room - 1),
-            }
-        )
-        .select(
-            *requests.columns,
-            add_micros("_first.date_from", F.expr("_begin - _first.clock")).alias("date_from"),
-            add_micros("_last.date_from", F.expr("_begin + need - _last.clock")).alias("date_to"),
-        )
+        .withColumn("_first", _last_stretch_from("clock", F.col("_begin")))
+        .withColumn("_last", _last_stretch_from("clock", F.col("_begin") + room - 1))
+        .withColumn("_slot", computed_once(slot))
+        .select(*requests.columns, "_slot.*")
     )
 
 

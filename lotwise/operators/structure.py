@@ -9,7 +9,7 @@ from lotwise.operators.materials import bom_components
 from lotwise.operators.routing import preferred_boms
 from lotwise.primitives.graphs import cycles, reverse
 from lotwise.primitives.paths import longest_paths, nearest_sources
-from lotwise.primitives.tables import append, drop_records, select_records
+from lotwise.primitives.tables import append, drop_records, lookup, select_records
 from lotwise.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ class ProductStructure:
             weighted = links.withColumn("weight", F.lit(0.0))
         else:
             weights = own_minutes.selectExpr("product_id AS dst", "own_minutes AS weight")
-            weighted = links.join(weights, "dst", "left").fillna(0.0, ["weight"])
+            weighted = lookup(links, weights, "dst", "left").fillna(0.0, ["weight"])
         self.links = materialize(weighted)
 
     @cached_property
@@ -69,7 +69,7 @@ class ProductStructure:
         covered = 1
         while covered < deepest:
             heads = known.where(f"max_depth = {covered}").selectExpr("src", "dst AS via", "full_depth_qty AS head")
-            longer = heads.join(known.withColumnRenamed("src", "via"), "via").selectExpr(
+            longer = lookup(heads, known.withColumnRenamed("src", "via"), "via").selectExpr(
                 "src",
                 "dst",
                 "head * qty AS qty",
@@ -89,7 +89,7 @@ class ProductStructure:
             )
             covered *= 2
         assemblies = self.paths_down.selectExpr("node AS dst", "true AS has_links")
-        return known.join(assemblies, "dst", "left").selectExpr(
+        return lookup(known, assemblies, "dst", "left").selectExpr(
             "src AS product_id",
             "dst AS component_id",
             "qty AS qty_per_unit",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.primitives.paths import longest_paths, nearest_sources
-from lotwise.primitives.tables import append, select_records
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.session import run_together
 from lotwise.sources.scratch import materialize
 
@@ -30,8 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         chosen = F.expr(f"min_by(other, xxhash64({attempt}, other)) AS merged")
         merges.append(materialize(neighbors.groupBy("node").agg(chosen)))
         links = materialize(
-            links.join(merges[-1].toDF("src", "a"), "src")
-            .join(merges[-1].toDF("dst", "b"), "dst")
+            lookup(links, merges[-1].toDF("src", "a"), "src")
+            .transform(lookup, merges[-1].toDF("dst", "b"), "dst")
             .where("a <> b")
             .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
             .distinct()
@@ -40,11 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     members = merges.pop()
     for earlier in reversed(merges):
-        members = earlier.join(members.toDF("merged", "final"), "merged", "left").selectExpr(
+        members = lookup(earlier, members.toDF("merged", "final"), "merged", "left").selectExpr(
             "node", "coalesce(final, merged) AS merged"
         )
     lowest = members.groupBy("merged").agg(F.min("node").alias("component"))
-    return members.join(lowest, "merged").select("node", "component")
+    return lookup(members, lowest, "merged").select("node", "component")
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def _edges_within_regions(edges: DataFrame) -> DataFrame:
         lambda: nearest_sources(reverse(edges), nodes, hop=0).selectExpr("node", "source AS downstream"),
     )
     regions = upstream.join(downstream, "node")
-    labelled = edges.join(regions.withColumnRenamed("node", "src"), "src")
+    labelled = lookup(edges, regions.withColumnRenamed("node", "src"), "src")
     same_region = ["dst", "upstream", "downstream"]
     return materialize(select_records(labelled, regions.withColumnRenamed("node", "dst"), same_region))
 
@@ -90,7 +90,7 @@ def roots(edges: DataFrame) -> DataFrame:
         onward = jumps.toDF("root", "next_root", "next_links", "next_arrived")
         longer = (
             jumps.where("NOT arrived")
-            .join(onward, "root", "left")
+            .transform(lookup, onward, "root", "left")
             .selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import is_true
-from lotwise.functions.time import add_micros
 from lotwise.primitives.ordered import OrderedGroups, latest, total
-from lotwise.primitives.tables import append, repeat_rows, select_records
+from lotwise.primitives.tables import append, lookup, repeat_rows, select_records
 from lotwise.sources.scratch import materialize
 
 _BOTH_ENDS = "stack(2, date_from, true, date_to, false) AS (at, begins)"
@@ -21,14 +20,16 @@ def with_length(intervals: DataFrame) -> DataFrame:
 
 def cut_at_midnight(intervals: DataFrame) -> DataFrame:
     """One row per interval and calendar `day` that it touches, clipped to that day."""
-    last_day = add_micros("date_to", F.lit(-1)).cast("date")
-    days = intervals.withColumn("day", F.explode(F.sequence(F.col("date_from").cast("date"), last_day)))
-    return days.withColumns(
-        {
-            "date_from": F.expr("greatest(date_from, CAST(day AS timestamp_ntz))"),
-            "date_to": F.expr("least(date_to, CAST(day + 1 AS timestamp_ntz))"),
-        }
+    days = (
+        intervals.withColumn("_nights", F.expr("datediff(date(date_to), date(date_from))"))
+        .withColumn("_night", F.expr("explode(sequence(0, _nights))"))
+        .withColumn("day", F.expr("date(date_from) + _night"))
     )
+    clipped = {
+        "date_from": F.expr("IF(_night = 0, date_from, CAST(day AS timestamp_ntz))"),
+        "date_to": F.expr("IF(_night = _nights, date_to, CAST(day + 1 AS timestamp_ntz))"),
+    }
+    return with_length(days.withColumns(clipped)).drop("_nights", "_night")
 
 
 def sweep(intervals: DataFrame, groups: OrderedGroups, **layers: Column) -> DataFrame:
@@ -41,12 +42,12 @@ def sweep(intervals: DataFrame, groups: OrderedGroups, **layers: Column) -> Data
     ends = with_length(intervals).select(
         *groups.keys, F.expr(_BOTH_ENDS), *[is_true(member).alias(name) for name, member in layers.items()]
     )
-    counts = {f"{name}_in": f"{name} AND begins" for name in layers}
-    counts |= {f"{name}_out": f"{name} AND NOT begins" for name in layers}
+    counts = {f"{name}_begins": f"count_if({name} AND begins)" for name in layers}
+    counts |= {f"{name}_change": f"sum(IF({name}, IF(begins, 1, -1), 0))" for name in layers}
     instants = (
         groups.colocate(ends)
         .groupBy(*groups.keys, "at")
-        .agg(*[F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()])
+        .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
     )
     swept = groups.preceding(
         instants, ["at"], date_from=latest("at"), **{f"{name}_before": total(name) for name in counts}
@@ -59,9 +60,9 @@ def sweep(intervals: DataFrame, groups: OrderedGroups, **layers: Column) -> Data
         *groups.keys,
         "date_from",
         F.col("at").alias("date_to"),
-        per_layer("{0}_in_before - {0}_out_before").alias("open"),
-        per_layer("{0}_in_before - {0}_out_before + {0}_in - {0}_out").alias("open_next"),
-        per_layer("{0}_in_before").alias("begun"),
+        per_layer("{0}_change_before").alias("open"),
+        per_layer("{0}_change_before + {0}_change").alias("open_next"),
+        per_layer("{0}_begins_before").alias("begun"),
     )
 
 
@@ -115,7 +116,7 @@ def overlap_cells(intervals: DataFrame, groups: OrderedGroups, key: str) -> Data
     longest_run = ranked.where("followers > 0").groupBy(*groups.keys).agg(F.max("followers").alias("followers"))
     starts = (
         ranked.drop("followers")
-        .join(longest_run, groups.keys)
+        .transform(lookup, longest_run, groups.keys)
         .selectExpr("*", levels)
         .selectExpr(*groups.keys, "item", "level", "shiftright(rank, level) AS cell")
     )

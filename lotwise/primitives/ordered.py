@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, column, or_zero
+from lotwise.primitives.tables import lookup
 from lotwise.session import rows_per_task, shuffle_partitions
 from lotwise.sources.scratch import materialize
 
@@ -94,7 +95,7 @@ class OrderedGroups:
         if not self.hot:
             return rows.withColumn(name, F.col(value))
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_size"))
-        ranked = self.numbered(rows, [value, tiebreak], "_rank").join(sizes, self.keys)
+        ranked = lookup(self.numbered(rows, [value, tiebreak], "_rank"), sizes, self.keys)
         in_the_middle = F.expr("abs(2 * _rank - _size - 1) <= 1")
         return ranked.withColumn(name, F.when(in_the_middle, F.col(value))).drop("_rank", "_size")
 

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.primitives.tasks import map_blocks
 from lotwise.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def nearest_sources(
     while True:
         frontier = labels.where("improved").selectExpr("node AS src", "label.*")
         offers = map_blocks(
-            edges.join(frontier, "src", "left"), near, partial(_spread, hop), "node long, hops int, source long"
+            lookup(edges, frontier, "src", "left"), near, partial(_spread, hop), "node long, hops int, source long"
         )
         labels = materialize(
             append(
@@ -85,7 +85,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         unmeasured_before = unmeasured
         targets = nodes.toDF("dst", "dst_waiting", "dst_links", "dst_length")
         progress = map_blocks(
-            pending.join(nodes, "src").join(targets, "dst", "left"),
+            lookup(lookup(pending, nodes, "src"), targets, "dst", "left"),
             ["src", "dst"],
             _measure,
             "src long, dst long, weight double, links int, length double",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import append, repeat_rows
+from lotwise.primitives.tables import append, lookup, repeat_rows
 from lotwise.sources.scratch import materialize
 
 
@@ -16,13 +16,14 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has an `id` and `items`, a sorted array without repeats. Equal sets are searched as one and
     expanded at the end, so a large family of copies costs only its own output.
     """
-    shapes = materialize(sets.groupBy("items").agg(F.min("id").alias("shape"), F.count("*").alias("copies")))
-    members = sets.join(shapes, "items").select("shape", "id")
-    members = materialize(OrderedGroups(["shape"], members).numbered(members, ["id"], "copy"))
+    sets = materialize(sets.withColumn("digest", F.xxhash64("items")))
+    shapes = materialize(sets.groupBy("digest", "items").agg(F.min("id").alias("shape"), F.count("*").alias("copies")))
+    members = lookup(sets, shapes, ["digest", "items"]).select("shape", "id")
+    members = OrderedGroups(["shape"], members).numbered(members, ["id"], "copy")
     matches = (
         append(_candidates(shapes, threshold), shapes.where("copies > 1").selectExpr("shape", "shape AS other"))
-        .join(shapes.select("shape", "items"), "shape")
-        .join(shapes.selectExpr("shape AS other", "items AS other_items", "copies"), "other")
+        .transform(lookup, shapes.select("shape", "items"), "shape")
+        .transform(lookup, shapes.selectExpr("shape AS other", "items AS other_items", "copies"), "other")
         .withColumn("shared", F.size(F.array_intersect("items", "other_items")))
         .selectExpr("shape", "other", "copies", "shared", "size(items) + size(other_items) - shared AS joint")
         .where(f"shared * {threshold.denominator} >= joint * {threshold.numerator}")
@@ -51,7 +52,8 @@ def _candidates(shapes: DataFrame, threshold: Fraction) -> DataFrame:
 
     items = shapes.selectExpr("shape", "size(items) AS size", "explode(items) AS item")
     commonest_first = Window.partitionBy("shape").orderBy(F.desc("count"), "item")
-    ranked = items.join(items.groupBy("item").count(), "item").withColumn("rest", F.row_number().over(commonest_first))
+    counted = lookup(items, items.groupBy("item").count(), "item")
+    ranked = counted.withColumn("rest", F.row_number().over(commonest_first))
     prefixes = materialize(ranked.where("count > 1").where(at_least("rest", threshold, "size")).drop("count"))
     larger = prefixes.selectExpr("item", "shape AS other", "size AS other_size", "rest AS other_rest")
     return (

@@ -1,4 +1,4 @@
-"""Selecting, appending, updating and multiplying the rows of a table."""
+"""Joining, selecting, appending, updating and multiplying the rows of a table."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,24 +8,39 @@ from pyspark.sql import functions as F
 
 from lotwise.session import shuffle_partitions
 
+Key = str | Sequence[str]
+
 _COPIES_PER_CHUNK = 4096
 
 
-def select_records(table: DataFrame, selection: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """The rows of `table` whose key occurs in `selection`, however often."""
-    return _filter_by_keys(table, selection, key, "left_semi")
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", *, spread_nulls_by: str | None = None
+) -> DataFrame:
+    """Join `table` to `rows` on a key that may be hot among the rows. Its first column is an integer.
 
+    Adaptive execution splits a hot key over many tasks, but only if both sides of the join come straight
+    from a shuffle and no later step relies on its partitioning. A `table` that was just grouped by the
+    key would rule that out. Comparing the keys' complements hides their partitioning from the planner, so
+    the join always has the shape that can be split. Spark still broadcasts a table that proves small.
 
-def drop_records(table: DataFrame, selection: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """The rows of `table` whose key does not occur in `selection`."""
-    return _filter_by_keys(table, selection, key, "left_anti")
+    Where most keys are null as a matter of course, `spread_nulls_by` names an integer column to shuffle
+    those rows by instead.
+    """
+    first, *others = [key] if isinstance(key, str) else key
+    theirs = {name: f"_their_{name}" for name in (first, *others)}
+    ours = f"coalesce({first}, {spread_nulls_by})" if spread_nulls_by else first
+    matches = [f"~{ours} = ~{theirs[first]}", f"{first} IS NOT NULL", *[f"{name} = {theirs[name]}" for name in others]]
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(matches)), how).drop(*theirs.values())
 
 
-def _filter_by_keys(table: DataFrame, selection: DataFrame, key: str | Sequence[str], how: str) -> DataFrame:
-    # Joining by name would move the keys to the front, and saved tables are to keep their column order.
-    keys = [key] if isinstance(key, str) else key
-    listed = selection.selectExpr(*[f"{name} AS _listed_{name}" for name in keys])
-    return table.join(listed, F.expr(" AND ".join(f"{name} = _listed_{name}" for name in keys)), how)
+def select_records(table: DataFrame, selection: DataFrame, key: Key) -> DataFrame:
+    """The rows of `table` whose key occurs in `selection`. A selection with hot keys should be distinct."""
+    return lookup(table, selection.select(key), key, "left_semi")
+
+
+def drop_records(table: DataFrame, selection: DataFrame, key: Key) -> DataFrame:
+    """The rows of `table` whose key does not occur in `selection`."""
+    return lookup(table, selection.select(key), key, "left_anti")
 
 
 def append(*tables: DataFrame) -> DataFrame:
@@ -36,7 +51,7 @@ def append(*tables: DataFrame) -> DataFrame:
 def update(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Overwrite the fields that `changes` holds for a key. Nulls change nothing; new columns are added."""
     fields = [name for name in changes.columns if name != key]
-    joined = table.join(changes.select(key, F.struct(*fields).alias("_new")), key, "left")
+    joined = lookup(table, changes.select(key, F.struct(*fields).alias("_new")), key, "left")
     values = {name: F.col(f"`{name}`") for name in table.columns}
     for name in fields:
         new = F.col("_new")[name]

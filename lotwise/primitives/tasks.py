@@ -5,6 +5,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,13 +31,20 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterable[tuple]], s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_row = namedtuple("Row", names)._make
-        incoming = (make_row(row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        incoming = (make_row(row) for batch in batches for row in zip(*map(_python_values, batch.columns)))
         for results in batched(function(incoming), _ROWS_PER_BATCH):
             yield pa.record_batch([list(values) for values in zip(*results)], schema=output)
 
     return rows.mapInArrow(run, schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """Many times faster than `to_pylist`, which builds an Arrow scalar per value. Lists stay NumPy arrays."""
+    values = np.full(len(column), None)
+    values[np.asarray(column.is_valid())] = np.asarray(column.drop_null())
+    return values.tolist()
+
+
 def map_blocks(
     rows: DataFrame, order: Sequence[str], function: Callable[[Sequence], Iterable[tuple]], schema: str
 ) -> DataFrame:

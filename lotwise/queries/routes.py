@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import quantities
 from lotwise.operators import routing
+from lotwise.primitives.tables import lookup
 from lotwise.sources.snapshot import read_snapshot
 
 
@@ -55,7 +56,7 @@ def generate_workorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work orders that every manufacturing order would get from its bill today."""
     snapshot = read_snapshot(spark, data_dir)
     bills = routing.unit_duration(snapshot.bom, snapshot.bom_operation)
-    orders = routing.with_product_units(snapshot.production, snapshot.product).join(bills, "bom_id")
+    orders = lookup(routing.with_product_units(snapshot.production, snapshot.product), bills, "bom_id")
     return routing.generate_workorders(orders, snapshot).select(
         "production_id", "operation_id", "step_no", "workcenter_id", "has_next", "minutes"
     )

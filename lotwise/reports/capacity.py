@@ -14,7 +14,7 @@ from lotwise.operators.candidates import candidate_durations, candidate_workcent
 from lotwise.primitives.graphs import connected_components
 from lotwise.primitives.intervals import cut_at_midnight, overlapping_pairs
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import append, select_records
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -114,12 +114,12 @@ def workcenter_pools(snapshot: Snapshot) -> DataFrame:
     # Linking each team to the lowest of its product connects them all without forming every pair.
     teams = (
         snapshot.product.selectExpr("product_id", "explode(sewing_team_ids) AS dst")
-        .join(centers.toDF("dst", "company_id"), "dst")
+        .transform(lookup, centers.toDF("dst", "company_id"), "dst")
         .withColumn("src", F.min("dst").over(Window.partitionBy("product_id", "company_id")))
     )
     links = append(alternatives, teams).where("src <> dst").select("src", "dst").distinct()
     members = materialize(connected_components(links).toDF("workcenter_id", "pool_id"))
-    pools = members.join(members.groupBy("pool_id").agg(F.count("*").alias("pool_size")), "pool_id")
+    pools = lookup(members, members.groupBy("pool_id").agg(F.count("*").alias("pool_size")), "pool_id")
     return centers.join(pools, "workcenter_id", "left").selectExpr(
         "workcenter_id", "coalesce(pool_id, workcenter_id) AS pool_id", "coalesce(pool_size, 1) AS pool_size"
     )

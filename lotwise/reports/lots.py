@@ -10,7 +10,7 @@ from lotwise.functions.quantities import lot_count, lot_qty
 from lotwise.operators import lots
 from lotwise.operators.routing import ROUTE_DECIMALS, only_orders
 from lotwise.primitives.graphs import roots
-from lotwise.primitives.tables import select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -65,6 +65,6 @@ def lot_families(production: DataFrame) -> DataFrame:
         )
     )
     families = members.groupBy("root_id").agg(F.count("*").alias("family_size"), F.sum("base_qty").alias("family_qty"))
-    return members.join(families, "root_id", "left").select(
+    return lookup(members, families, "root_id", "left").select(
         "production_id", "root_id", "generation", "family_size", "family_qty"
     )

@@ -14,7 +14,7 @@ from lotwise.operators.bookings import in_states
 from lotwise.operators.materials import bom_components, component_demand, component_ids, finished_output
 from lotwise.operators.structure import ProductStructure
 from lotwise.primitives.similarity import similar_sets
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -69,7 +69,7 @@ def multilevel_material_needs(snapshot: Snapshot) -> DataFrame:
     bills = (
         bom_components(snapshot.bom)
         .where("used <> 0")
-        .join(replacements, "component_id", "left")
+        .transform(lookup, replacements, "component_id", "left")
         .selectExpr(
             "bom_id",
             "sign(used) AS sign",
@@ -87,7 +87,7 @@ def multilevel_material_needs(snapshot: Snapshot) -> DataFrame:
         .agg(F.sum(routing.in_product_units()).alias("units"), F.count("*").alias("productions"))
     )
     return (
-        orders.join(bills, ["bom_id", "sign"])
+        lookup(orders, bills, ["bom_id", "sign"])
         .groupBy("company_id", "component_id", "unresolved")
         .agg(F.expr("sum(units * per_unit) AS qty"), F.sum("productions").alias("productions"))
         .select("company_id", "component_id", "qty", "productions", "unresolved")

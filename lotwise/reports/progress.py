@@ -9,6 +9,7 @@ from lotwise.functions.time import minutes_between, monday_of
 from lotwise.operators.bookings import booked_workorders, not_cancelled, with_dates
 from lotwise.primitives.intervals import cut_at_midnight, sweep, with_length
 from lotwise.primitives.ordered import OrderedGroups
+from lotwise.primitives.tables import lookup
 from lotwise.sources.snapshot import Snapshot
 
 # Percentiles are off by at most one thousandth of their group in rank.
@@ -98,7 +99,7 @@ def overrun_quantiles(snapshot: Snapshot) -> DataFrame:
         "production_id", "name AS step_name", "duration_actual / duration_expected AS ratio"
     )
     return (
-        ratios.join(snapshot.production.select("production_id", "company_id"), "production_id")
+        lookup(ratios, snapshot.production.select("production_id", "company_id"), "production_id")
         .groupBy("company_id", "step_name")
         .agg(
             F.count("*").alias("steps"),

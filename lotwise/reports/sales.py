@@ -11,7 +11,7 @@ from lotwise.functions.quantities import remaining_qty
 from lotwise.functions.time import earliest_start, moment, monday_of
 from lotwise.operators import demand, routing
 from lotwise.operators.bookings import in_states
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.sources.snapshot import Snapshot
 
 # 2^13 registers put the standard error of a distinct count near 1.2%, and keep small counts exact.
@@ -51,7 +51,9 @@ def supply_demand_balance(snapshot: Snapshot, as_of: datetime) -> DataFrame:
         remaining_qty("qty", "qty_produced").alias("qty"),
         F.lit(False).alias("is_sale"),
     )
-    movements = append(sales, output).groupBy("product_id", "week", "uom_units", "is_sale").agg(F.sum("qty").alias("qty"))
+    movements = (
+        append(sales, output).groupBy("product_id", "week", "uom_units", "is_sale").agg(F.sum("qty").alias("qty"))
+    )
     base_qty = F.expr("qty * coalesce(uom_units, product_units)")
     so_far = Window.partitionBy("product_id").orderBy("week")
     return (
@@ -69,7 +71,7 @@ def merge_setup_savings(snapshot: Snapshot, sales_lines: DataFrame) -> DataFrame
     )
     per_product = (
         demand.order_needs(sales_lines)
-        .join(routes, "product_id")
+        .transform(lookup, routes, "product_id")
         .withColumn("minutes", routing.route_minutes(F.col("qty")))
         .groupBy("batch_id", "product_id", "setup_minutes", "machines")
         .agg(F.count("*").alias("orders"), F.sum("minutes").alias("minutes"), F.sum("qty").alias("qty"))

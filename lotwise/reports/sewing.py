@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import codes
 from lotwise.operators.bookings import in_states
 from lotwise.operators.candidates import is_sewing_team, sewing_workcenters
-from lotwise.primitives.tables import select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -26,7 +26,7 @@ def sewing_team_audit(snapshot: Snapshot) -> DataFrame:
         .when(F.expr("company_id <> center_company_id"), "OTHER_COMPANY")
         .otherwise("OK")
     )
-    return teams.join(centers, "workcenter_id", "left").select(
+    return lookup(teams, centers, "workcenter_id", "left").select(
         "product_id", "workcenter_id", "position", status.alias("status")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.materials import component_ids
+from lotwise.primitives.tables import lookup
 from lotwise.sources.snapshot import Snapshot
 
 NOTES = ("cutting_notes", "sewing_notes", "packing_notes")
@@ -11,7 +12,7 @@ NOTES = ("cutting_notes", "sewing_notes", "packing_notes")
 
 def production_notes(production: DataFrame, bom: DataFrame) -> DataFrame:
     """Add the `component_ids` and the three notes of each order's bill, character for character."""
-    return production.join(bom.select("bom_id", component_ids().alias("component_ids"), *NOTES), "bom_id", "left")
+    return lookup(production, bom.select("bom_id", component_ids().alias("component_ids"), *NOTES), "bom_id", "left")
 
 
 def production_sheets(snapshot: Snapshot) -> DataFrame:
@@ -21,7 +22,7 @@ def production_sheets(snapshot: Snapshot) -> DataFrame:
     )
     return (
         snapshot.declared("production")
-        .join(snapshot.product.selectExpr("product_id", "name AS product_name"), "product_id", "left")
+        .transform(lookup, snapshot.product.selectExpr("product_id", "name AS product_name"), "product_id", "left")
         .join(routes, "production_id", "left")
         # The notes can be long, so they join last and pass through no further shuffle.
         .transform(production_notes, snapshot.bom)

@@ -11,7 +11,7 @@ from lotwise.functions.columns import sum_where
 from lotwise.functions.time import minutes_between
 from lotwise.primitives.intervals import cut_at_midnight, overlap_cells
 from lotwise.primitives.ordered import OrderedGroups, smallest, total
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.scratch import materialize
@@ -92,7 +92,7 @@ class BookingAlerts(FeedJob):
         touched = fresh.groupBy("workcenter_id").agg(F.min("date_from").alias("since"), F.max("date_to").alias("until"))
         nearby = (
             self._seen.read(before=delivery)
-            .join(touched, "workcenter_id")
+            .transform(lookup, touched, "workcenter_id")
             .where("date_from < until AND date_to > since")
             .selectExpr(*fresh.columns, "false AS is_fresh")
         )

@@ -11,7 +11,7 @@ from lotwise.functions.columns import sum_where
 from lotwise.operators import demand
 from lotwise.operators.contention import merge_in_request_order
 from lotwise.operators.merging import mark_merged
-from lotwise.primitives.tables import select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.session import run_together
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
@@ -131,7 +131,7 @@ class MergeRequests(FeedJob):
         accepted = select_records(selected, outcomes.where("outcome = 'ACCEPTED'"), "batch_id")
         flagged = mark_merged(select_records(orders, accepted, "order_id"), accepted)
         earlier_owners = (
-            selected.join(orders.selectExpr("order_id", "batch_id AS owner"), "order_id")
+            lookup(selected, orders.selectExpr("order_id", "batch_id AS owner"), "order_id")
             .groupBy("batch_id")
             .agg(F.min("owner").alias("owner"))
         )

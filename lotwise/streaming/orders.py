@@ -45,7 +45,9 @@ class SplitOrders(FeedJob):
     def _split(self, orders: DataFrame, delivery: int) -> None:
         split = Split(self.snapshot.replace(production=orders))
         cut = lots.split_lots(split.judged.where(lots.is_split()), ["production_id"])
-        lineage = cut.where("lot_no > 0").withColumns({"parent_id": F.col("production_id"), "message": lineage_message()})
+        lineage = cut.where("lot_no > 0").withColumns(
+            {"parent_id": F.col("production_id"), "message": lineage_message()}
+        )
         run_together(
             self.snapshot.spark,
             lambda: self.lots.append(cut, delivery),

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
+from operator import itemgetter
 
 from tests.support.comparing import Database
 
@@ -193,7 +194,8 @@ def orders_to_schedule(database: Database) -> list[dict]:
     routes = grouped(database.rows("FROM bom_operation ORDER BY seq NULLS LAST, operation_id"), "bom_id")
 
     def minutes(qty, operation, center):
-        capacity, efficiency, cycle = center["capacity"] or 0, center["time_efficiency"] or 0, operation["time_cycle"] or 0
+        capacity, efficiency = center["capacity"] or 0, center["time_efficiency"] or 0
+        cycle = operation["time_cycle"] or 0
         if capacity <= 0 or efficiency <= 0 or cycle < 0:
             return None
         setup = (center["time_start"] or 0) + (center["time_stop"] or 0)
@@ -201,7 +203,8 @@ def orders_to_schedule(database: Database) -> list[dict]:
 
     def options(order, operation):
         own = operation["workcenter_id"]
-        listed = operation["is_sewing"] and teams[order["product_id"]] or [own, *(centers.get(own, {}).get("alt_ids") or ())]
+        sewing_teams = teams[order["product_id"]] if operation["is_sewing"] else None
+        listed = sewing_teams or [own, *(centers.get(own, {}).get("alt_ids") or ())]
         return [
             (key, minutes(order["qty"], operation, centers[key]))
             for key in listed
@@ -209,7 +212,7 @@ def orders_to_schedule(database: Database) -> list[dict]:
         ]
 
     rows, key = [], ("batch_id", "line_no", "lot_no")
-    for order in sorted(database.stated("merge_orders"), key=lambda row: [row[name] for name in ("planned_start", *key)]):
+    for order in sorted(database.stated("merge_orders"), key=itemgetter("planned_start", *key)):
         steps = [{"options": options(order, operation), "has_next": True} for operation in routes[order["bom_id"]]]
         slots, failed = floor.plan(order["planned_start"], steps)
         rows.append(
@@ -241,7 +244,8 @@ def merge_in_request_order(database: Database) -> list[dict]:
 
 def stream_merge_requests(database: Database) -> list[dict]:
     accepted = {row["batch_id"] for row in merge_in_request_order(database) if row["outcome"] == "ACCEPTED"}
-    owners = {row["order_id"]: row["batch_id"] for row in database.stated("picked_orders") if row["batch_id"] in accepted}
+    picks = database.stated("picked_orders")
+    owners = {pick["order_id"]: pick["batch_id"] for pick in picks if pick["batch_id"] in accepted}
     totals = defaultdict(float)
     for line in database.stated("goods_lines"):
         if line["order_id"] in owners:
@@ -250,7 +254,8 @@ def stream_merge_requests(database: Database) -> list[dict]:
 
 
 def delay_propagation(database: Database) -> list[dict]:
-    steps = [row for row in database.stated("dated_steps") if row["date_from"] and row["state"] in (*UNSTARTED, "progress")]
+    booked = [step for step in database.stated("dated_steps") if step["date_from"]]
+    steps = [step for step in booked if step["state"] in (*UNSTARTED, "progress")]
     routes = grouped(sorted(steps, key=lambda step: (step["seq"], step["workorder_id"])), "production_id")
     queues = grouped(sorted(steps, key=lambda step: (step["date_from"], step["workorder_id"])), "booked_center")
     neighbors = [pair for route in routes.values() for pair in pairwise(route) if pair[0]["has_next"]]
@@ -267,6 +272,7 @@ def delay_propagation(database: Database) -> list[dict]:
     found, hops = {}, 0
     while frontier:
         found |= {key: {"workorder_id": key, "hops": hops, "source_id": source} for key, source in frontier.items()}
-        offers = [(target, source) for key, source in frontier.items() for target in threatened[key] if target not in found]
-        frontier, hops = dict(sorted(offers, reverse=True)), hops + 1
+        offers = [(target, source) for key, source in frontier.items() for target in threatened[key]]
+        frontier = {target: source for target, source in sorted(offers, reverse=True) if target not in found}
+        hops += 1
     return list(found.values())

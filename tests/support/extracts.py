@@ -153,10 +153,10 @@ class MessyExtract:
         product = key % self.PRODUCTS
         entries = [
             {
-                "component_id": self._mostly(product + self._random.randint(1, 7), None, product, product - 2, rate=0.05),
+                "component_id": self._mostly(product + self._random.randint(1, 4), None, product - 2, rate=0.05),
                 "qty": self._mostly(self._any(0.5, 1.0, 3.0), None, 0.0, -1.0, rate=0.2),
             }
-            for _ in range(self._any(0, 0, 1, 2, 4, 5))
+            for _ in range(self._any(0, 0, 0, 1, 2, 5, 9))
         ]
         return {
             "bom_id": key,
@@ -211,7 +211,8 @@ class MessyExtract:
                 "removed": self._any(True, False),
             }
             chosen = {name: value for name, value in fields.items() if self._random.random() < 0.3}
-            return chosen | {"line_no": self._mostly(self._any(1, 1, 2), None, 9), "split": self._any(True, False, None)}
+            line_no = self._mostly(self._any(1, 1, 2), None, 9)
+            return chosen | {"line_no": line_no, "split": self._any(True, False, None)}
 
         return {
             "batch_id": key,
@@ -226,6 +227,7 @@ class MessyExtract:
 
     def _production(self, key):
         start = at(24 * self._random.randint(-35, -29) if key < 20 else 12 * self._random.randint(-4, 22))
+        state = self._any("draft", "confirmed", "progress")
         return {
             "production_id": key,
             "name": f"MO/{key}",
@@ -235,7 +237,7 @@ class MessyExtract:
             "qty": self._qty(),
             "qty_produced": self._any(None, 0.0, 5.0, 100.0, -1.0),
             "uom_units": self._mostly(1.0, 2.0, 12.0, rate=0.15),
-            "state": self._mostly(self._any("draft", "confirmed", "progress"), "done", "cancel", "to_close", None, rate=0.2),
+            "state": self._mostly(state, "done", "cancel", "to_close", None, rate=0.2),
             "split_done": self._mostly(self._any(False, None), True),
             "reference": self._any(None, "a", "c", "x"),
             "planned_start": start,

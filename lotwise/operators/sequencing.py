@@ -71,7 +71,7 @@ def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *
         best = _best_scenarios(materialize(append(best.withColumn("scenario", F.lit(-1)), try_turns(best, rules))))
     return (
         OrderedGroups(["company_id"], facts)
-        .numbered(best, ["turn", "planned_start", "production_id"], "place")
+        .numbered(best, ["turn", "production_id"], "place")
         .selectExpr(
             "company_id",
             "production_id",
@@ -98,7 +98,6 @@ def _order_facts(snapshot: Snapshot, orders: DataFrame, options: DataFrame, as_o
     dates = orders.select(
         "production_id",
         "company_id",
-        "planned_start",
         "deadline",
         (minutes_between(moment(as_of), "planned_start") / _MINUTES_PER_DAY).alias("start_day"),
         (minutes_between(moment(as_of), "deadline") / _MINUTES_PER_DAY).alias("due_day"),

@@ -19,19 +19,20 @@ from lotwise.primitives.tasks import map_blocks
 from lotwise.sources.scratch import materialize
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, *, near: Sequence[str] = ("src", "dst"), hop: int = 1
-) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, *, near: Sequence[str] = (), hop: int = 1) -> DataFrame:
     """For every `node` that the sources reach: the fewest `hops`, and the lowest `source` that near.
 
-    `sources` has a `node` column. `near` names the edge columns by which neighbors sort together. With
-    `hop=0` distance plays no part, and `source` is the lowest one that reaches the node at all.
+    `sources` has a `node` column. `near` names edge columns that bring neighbors together better than
+    their keys do. With `hop=0` distance plays no part, and `source` is the lowest that reaches the node.
     """
     labels = sources.selectExpr("node", "struct(0 AS hops, node AS source) AS label", "true AS improved")
     while True:
         frontier = labels.where("improved").selectExpr("node AS src", "label.*")
         offers = map_blocks(
-            lookup(edges, frontier, "src", "left"), near, partial(_spread, hop), "node long, hops int, source long"
+            lookup(edges, frontier, "src", "left"),
+            [*near, "src", "dst"],
+            partial(_spread, hop),
+            "node long, hops int, source long",
         )
         labels = materialize(
             append(

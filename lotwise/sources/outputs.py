@@ -30,7 +30,11 @@ class JobOutput:
         self.folder = Location(spark, output_dir)
         source = Location(spark, input_dir)
         run = {"job": job, "input": source.uri(), "input_tables": _tables_in(source), "options": options}
-        self._claim(json.dumps(run, default=str, indent=2, sort_keys=True))
+        self._run = json.dumps(run, default=str, indent=2, sort_keys=True)
+        self._started = self.folder / STARTED_FILE
+        is_taken = self._started.read_text() != self._run if self._started.exists() else _tables_in(self.folder)
+        if is_taken:
+            raise FileExistsError(f"{self.folder} holds the tables of another run; choose a new output folder")
 
     @property
     def finished(self) -> bool:
@@ -40,17 +44,12 @@ class JobOutput:
     def save(self, tables: Tables, based_on: Folder) -> None:
         """Write the missing tables side by side, then mark the folder as a newer layer over `based_on`."""
         spark = self.folder.spark
+        if not self._started.exists():
+            self._started.write_text(self._run)
         writes = [partial((self.folder / f"{name}.parquet").write_once, rows) for name, rows in tables.items()]
         run_together(spark, *writes)
         (self.folder / FINISHED_FILE).write_text(json.dumps({"based_on": Location(spark, based_on).uri()}))
 
-    def _claim(self, run: str) -> None:
-        started = self.folder / STARTED_FILE
-        if not started.exists() and not _tables_in(self.folder):
-            started.write_text(run)
-        elif not started.exists() or started.read_text() != run:
-            raise FileExistsError(f"{self.folder} holds the tables of another run; choose a new output folder")
-
 
 def run_job(
     spark: SparkSession, build: Callable[..., Tables], input_dir: Folder, output_dir: Folder, **options: object

@@ -17,6 +17,10 @@ FINISHED_FILE = "_finished.json"
 STARTED_FILE = "_started.json"
 
 
+class UnfinishedJobError(RuntimeError):
+    """A folder holds only some of the tables of the job that writes it."""
+
+
 class Snapshot:
     """Tables by name, each opened on first use: `snapshot.product` or `snapshot["rejects"]`."""
 
@@ -82,5 +86,5 @@ def _layers(folder: Location) -> list[Location]:
     if finished.exists():
         return [folder, *_layers(Location(folder.spark, json.loads(finished.read_text())["based_on"]))]
     if (folder / STARTED_FILE).exists():
-        raise RuntimeError(f"the job that writes {folder} has not finished; run it again to complete it")
+        raise UnfinishedJobError(f"the job that writes {folder} has not finished; run it again to complete it")
     return [folder]

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import cycle
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,8 +52,10 @@ class FeedJob(ABC):
 
     def follow(self, feed_dir: Folder, every: str = "1 minute") -> None:
         """Handle the Parquet files in and below `feed_dir` as they arrive, until stopped or failed."""
-        with self._running(feed_dir, processingTime=every):
-            self.snapshot.spark.streams.awaitAnyTermination()
+        with self._running(feed_dir, processingTime=every) as queries:
+            for query in cycle(queries):
+                if query.awaitTermination(timeout=1):
+                    break
 
     def catch_up(self, feed_dir: Folder) -> None:
         """Handle the files that have arrived in and below `feed_dir` since the last run, then stop."""

@@ -143,14 +143,14 @@ def book_slots(database: Database) -> list[dict]:
     ]
 
 
-def _dated_routes(database: Database) -> dict[int, list[dict]]:
+def dated_routes(database: Database) -> dict[int, list[dict]]:
     steps = sorted(database.stated("dated_steps"), key=lambda step: (step["seq"], step["workorder_id"]))
     return grouped(steps, "production_id")
 
 
 def promise_dates(database: Database) -> list[dict]:
     quoted = {row["workorder_id"]: row for row in plan_routes(database)}
-    routes, rows = _dated_routes(database), []
+    routes, rows = dated_routes(database), []
     for order in database.rows("FROM production WHERE state IN ('draft', 'confirmed', 'progress')"):
         if steps := [quoted.get(step["workorder_id"], step) for step in routes[order["production_id"]]]:
             planned = all(step.get("status") != "NO_SLOT" for step in steps)
@@ -171,7 +171,7 @@ def promise_dates(database: Database) -> list[dict]:
 def replan_impact(database: Database) -> list[dict]:
     moved = {row["workorder_id"]: row for row in replan_workorders(database) if row["status"] == "PLANNED"}
     rows = []
-    for production_id, steps in _dated_routes(database).items():
+    for production_id, steps in dated_routes(database).items():
         if pairs := [(step, moved[step["workorder_id"]]) for step in steps if step["workorder_id"] in moved]:
             old, new = steps[-1]["date_to"], moved.get(steps[-1]["workorder_id"], steps[-1])["date_to"]
             rows.append(

@@ -93,6 +93,9 @@ class MessyExtract:
             "booking": (self._booking, self.BOOKINGS),
         }
         tables = {table: [make(key) for key in range(size)] for table, (make, size) in sizes.items()}
+        for product, component in ((12, 13), (13, 14), (14, 12), (16, 16)):
+            cycle = {"product_id": product, "qty": 1.0, "components": [{"component_id": component, "qty": 1.0}]}
+            tables["bom"][product] |= cycle
         for feed in ("sale_order_line", "merge_selection", "booking"):
             tables[feed] += self._random.choices(tables[feed], k=len(tables[feed]) // 8)
         for rows in tables.values():
@@ -120,7 +123,7 @@ class MessyExtract:
         return self._mostly(float(self._random.randint(1, 60)), 0.0, -3.0, 0.5, 12.25, rate=0.15)
 
     def _company(self, key):
-        hours = self._any(1.0, 2.0) if key < 2 else self._any(0.0, None, -1.0, 1.5)
+        hours = self._any(0.5, 0.75) if key < 2 else self._any(0.0, None, -1.0, 1.5)
         return {"company_id": key, "split_enabled": key < 2 or self._any(None, False, True), "split_hours": hours}
 
     def _workcenter(self, key):

@@ -37,12 +37,10 @@ def split_eligible(production: DataFrame, company: DataFrame) -> DataFrame:
 def sizing_inputs(snapshot: Snapshot) -> DataFrame:
     """Every manufacturing order with all that sizing needs: policy, bill, route and `stored_minutes`."""
     orders = routing.with_product_units(snapshot.declared("production"), snapshot.product)
-    stored = snapshot.workorder.groupBy("production_id").agg(routing.total_duration().alias("stored_minutes"))
     return (
         split_policy(orders, snapshot.company)
         .transform(lookup, routing.unit_duration(snapshot.bom, snapshot.bom_operation), "bom_id", "left")
         .join(routing.route_profiles(routing.stored_steps(snapshot), "production_id"), "production_id", "left")
-        .join(stored, "production_id", "left")
         .fillna(0.0, ["stored_minutes"])
     )
 

@@ -11,6 +11,9 @@ from lotwise.primitives.tables import append, drop_records, lookup, update
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
+_LINE_KEY = ["batch_id", "line_no"]
+_ORDER_COLUMNS = ("product_id", "company_id", "bom_id", "qty", "planned_start", "reference")
+
 
 def mark_merged(sale_order: DataFrame, accepted: DataFrame) -> DataFrame:
     """Flag the `accepted` sales orders as merged, with the `batch_id` that took them. Safe to repeat."""
@@ -70,20 +73,37 @@ class Merge:
         products = routing.resolve_bom(
             lots.split_policy(products, snapshot.company), snapshot.bom, snapshot.bom_operation
         )
-        routes = routing.route_profiles(routing.bom_steps(snapshot), "bom_id").withColumn("split", F.lit(True))
+        routes = routing.bom_profiles(snapshot).withColumn("split", F.lit(True))
         orders = (
             self.edited_lines()
             .transform(lookup, products, "product_id", "left")
             .transform(lookup, routes, ["bom_id", "split"], "left")
-            .withColumn("stored_minutes", F.when(F.isnull("machines"), 0.0).otherwise(lots.lot_minutes("qty")))
+            .withColumn("stored_minutes", F.when(F.isnull("min_capacity"), 0.0).otherwise(lots.lot_minutes("qty")))
         )
-        judged = lots.split_verdict(orders, search_down=self._search_down).drop("machines")
-        as_asked = {"verdict": F.expr("IF(split, verdict, NULL)"), "lots": F.expr("IF(split, lots, 1)")}
-        return materialize(judged.withColumns(as_asked))
+        judged = lots.split_verdict(orders, search_down=self._search_down)
+        kept = (*_LINE_KEY, *_ORDER_COLUMNS, "uom", "uom_units", "product_units", "operations", "problem", "lot")
+        as_asked = ("IF(split, verdict, NULL) AS verdict", "IF(split, lots, 1) AS lots")
+        return materialize(judged.selectExpr(*kept, *as_asked))
+
+    @cached_property
+    def offences(self) -> DataFrame:
+        """Everything that speaks against a batch: one row per sales order or demand line, with its `reason`."""
+        lines = self.judged_lines
+        found = [
+            self.selected.selectExpr("batch_id", "objection AS reason", "name AS detail").where("reason IS NOT NULL"),
+            demand.invalid_demand(lines).selectExpr("batch_id", "problem AS reason", "'line ' || line_no AS detail"),
+        ]
+        if not self._keep_unsplit:
+            found.append(
+                lines.where(lots.split_error().isNotNull()).selectExpr(
+                    "batch_id", "'SPLIT_FAILED' AS reason", "'line ' || line_no || ': ' || verdict AS detail"
+                )
+            )
+        return materialize(append(*found))
 
     def outcomes(self) -> DataFrame:
         """Per batch its `outcome`, which is ACCEPTED or the first reason against it, and its `orders`."""
-        reasons = self._offences().groupBy("batch_id").agg(F.min_by("reason", demand.reason_rank("reason")))
+        reasons = self.offences.groupBy("batch_id").agg(F.min_by("reason", demand.reason_rank("reason")))
         return (
             self._snapshot.merge_batch.select("batch_id")
             .join(reasons.toDF("batch_id", "outcome"), "batch_id", "left")
@@ -93,32 +113,28 @@ class Merge:
 
     def rejects(self) -> DataFrame:
         """One row per sales order or demand line that is to blame for a rejected batch."""
-        return records.as_rejects(demand.first_offences(self._offences()), "merge", "batch_id", "reason", "detail")
-
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """Those of the merge's own `rows` whose batch goes through."""
-        return drop_records(rows, self._offences().select("batch_id").distinct(), "batch_id")
+        return records.as_rejects(demand.first_offences(self.offences), "merge", "batch_id", "reason", "detail")
 
     def lots(self) -> DataFrame:
         """The manufacturing orders to raise, by `batch_id`, `line_no` and `lot_no`, before they get keys."""
-        return lots.split_lots(self.accepted(self.judged_lines), ["batch_id", "line_no"])
+        return lots.split_lots(self._accepted(self.judged_lines), _LINE_KEY)
 
     def flagged_orders(self) -> DataFrame:
         """The whole sales order table after the merge."""
-        return mark_merged(self._snapshot.sale_order, self.accepted(self.selected))
+        return mark_merged(self._snapshot.sale_order, self._accepted(self.selected))
 
     @cached_property
     def plans(self) -> DataFrame:
         """The new plans: one per accepted batch, even if it has no lines."""
-        return records.create_plans(self.accepted(self._snapshot.merge_batch), self._snapshot, "batch_id")
+        return records.create_plans(self._accepted(self._snapshot.merge_batch), self._snapshot)
 
     @cached_property
     def keyed_lines(self) -> DataFrame:
         """The accepted lines, each with the key and name of its order and keys reserved for the rest."""
         keyed = records.reserve_keys(
-            self.accepted(self.judged_lines),
+            self._accepted(self.judged_lines),
             self._snapshot,
-            ["batch_id", "line_no"],
+            _LINE_KEY,
             production_id=F.col("lots"),
             workorder_id=F.expr("lots * operations"),
         )
@@ -134,39 +150,21 @@ class Merge:
         """Every table that the merge changes or adds, whole."""
         snapshot = self._snapshot
         raised = materialize(records.keyed_lots(lookup(self.keyed_lines, self.plans, "batch_id")))
-        whole_orders = append(snapshot.production.limit(0), records.create_productions(self.keyed_lines))
-        return records.lot_tables(snapshot, raised) | {
-            "production": append(snapshot.production, records.apply_split(whole_orders, raised.where(lots.is_split()))),
-            "plan": append(snapshot.plan, self.plans),
+        new_orders = records.apply_split(records.create_productions(self.keyed_lines), raised.where(lots.is_split()))
+        added = records.lot_records(snapshot, raised) | {"production": new_orders, "plan": self.plans}
+        return {name: append(snapshot[name], rows) for name, rows in added.items()} | {
             "sale_order": self.flagged_orders(),
-            "raised_order": raised.withColumn("split_error", lots.split_error()).selectExpr(
-                "batch_id",
-                "line_no",
+            "raised_order": raised.select(
+                *_LINE_KEY,
                 "lot_no",
-                "product_id",
-                "company_id",
-                "bom_id",
-                "qty",
-                "planned_start",
-                "reference",
+                *_ORDER_COLUMNS,
                 "split_done",
-                "operations AS workorders",
-                "split_error",
+                F.col("operations").alias("workorders"),
+                lots.split_error().alias("split_error"),
                 "production_id",
             ),
             "rejects": self.rejects(),
         }
 
-    def _offences(self) -> DataFrame:
-        lines = self.judged_lines
-        offences = [
-            self.selected.selectExpr("batch_id", "objection AS reason", "name AS detail").where("reason IS NOT NULL"),
-            demand.invalid_demand(lines).selectExpr("batch_id", "problem AS reason", "'line ' || line_no AS detail"),
-        ]
-        if not self._keep_unsplit:
-            offences.append(
-                lines.where(lots.split_error().isNotNull()).selectExpr(
-                    "batch_id", "'SPLIT_FAILED' AS reason", "'line ' || line_no || ': ' || verdict AS detail"
-                )
-            )
-        return append(*offences)
+    def _accepted(self, rows: DataFrame) -> DataFrame:
+        return drop_records(rows, self.offences.select("batch_id").distinct(), "batch_id")

@@ -11,7 +11,8 @@ from lotwise.operators.lots import split_lots
 from lotwise.operators.materials import component_demand, finished_output
 from lotwise.operators.routing import generate_workorders
 from lotwise.primitives.ordered import OrderedGroups, total
-from lotwise.primitives.tables import append, drop_records, select_records, update
+from lotwise.primitives.tables import append, update
+from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
 REJECTS_SCHEMA = "stage string, key bigint, reason string, detail string"
@@ -30,17 +31,14 @@ def reserve_keys(rows: DataFrame, snapshot: Snapshot, order: Sequence[str], **co
 
     Keys continue after the highest in use and follow `order`, so the same input gets the same keys.
     """
-    in_use = append(
-        *[
-            snapshot[table].selectExpr(f"{name} AS {kind}")
-            for kind in counts
-            for table, name in _KEY_PLACES[kind]
-        ]
-    )
-    highest = in_use.agg(*[F.max(kind).alias(kind) for kind in counts]).first()
+
+    def first_key(kind: str) -> Column:
+        in_use = append(*[snapshot[table].selectExpr(f"{name} AS key") for table, name in _KEY_PLACES[kind]])
+        return in_use.selectExpr("coalesce(max(key), 0) + 1").scalar()
+
     taken = {f"new_{kind}": total(count) for kind, count in counts.items()}
-    first_keys = {f"new_{kind}": F.col(f"new_{kind}") + (highest[kind] or 0) + 1 for kind in counts}
-    return OrderedGroups([], rows).preceding(rows, order, **taken).withColumns(first_keys)
+    counted = OrderedGroups([], rows).preceding(rows, order, **taken)
+    return materialize(counted.withColumns({f"new_{kind}": first_key(kind) + F.col(f"new_{kind}") for kind in counts}))
 
 
 def as_rejects(rows: DataFrame, stage: str, key: str, reason: ColumnOrName, detail: ColumnOrName) -> DataFrame:
@@ -53,10 +51,10 @@ def as_rejects(rows: DataFrame, stage: str, key: str, reason: ColumnOrName, deta
     )
 
 
-def create_plans(requests: DataFrame, snapshot: Snapshot, key: str) -> DataFrame:
-    """One new plan per request. `key` is `batch_id` for merges and `production_id` for splits."""
-    keyed = reserve_keys(requests.select(key), snapshot, [key], plan_id=F.lit(1))
-    return keyed.selectExpr("new_plan_id AS plan_id", key)
+def create_plans(batches: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """One new plan per merge batch, to group the work that it raises."""
+    keyed = reserve_keys(batches.select("batch_id"), snapshot, ["batch_id"], plan_id=F.lit(1))
+    return keyed.selectExpr("new_plan_id AS plan_id", "batch_id")
 
 
 def tag_plan(workorder: DataFrame, plans: DataFrame) -> DataFrame:
@@ -80,6 +78,7 @@ def create_productions(lines: DataFrame) -> DataFrame:
         "false AS split_done",
         "reference",
         "planned_start",
+        "bigint(NULL) AS parent_id",
     )
 
 
@@ -125,34 +124,13 @@ def split_lineage(lots: DataFrame) -> DataFrame:
     )
 
 
-def lot_tables(snapshot: Snapshot, lots: DataFrame) -> dict[str, DataFrame]:
-    """The snapshot's work orders, component needs, expected output and lineage, renewed for keyed `lots`."""
+def lot_records(snapshot: Snapshot, lots: DataFrame) -> dict[str, DataFrame]:
+    """The rows that keyed `lots` bring to the work order, component need, output and lineage tables."""
     orders = lots.select("production_id", "product_id", "bom_id", "qty", "uom", "uom_units")
     needs = component_demand(orders, snapshot.product, snapshot.bom)
     output = finished_output(orders, snapshot.product)
-    renewed = {
-        "workorder": _lot_workorders(snapshot, lots),
-        "component_need": needs.selectExpr("production_id", "component_id", "need AS qty"),
-        "expected_output": output.select("production_id", "product_id", "uom", "expected_qty"),
-    }
-    originals = lots.where("lot_no = 0")
-    tables = {
-        name: append(drop_records(snapshot[name], originals, "production_id"), rows) for name, rows in renewed.items()
-    }
-    return tables | {"lineage": append(snapshot.lineage, split_lineage(lots))}
-
-
-def _lot_workorders(snapshot: Snapshot, lots: DataFrame) -> DataFrame:
-    """Fresh work orders for every lot. A resized original passes its bookings on, so none is orphaned."""
-    held = (
-        select_records(snapshot.workorder.where("booking_id IS NOT NULL"), lots.where("lot_no = 0"), "production_id")
-        .groupBy("production_id", "operation_id")
-        .agg(F.min("booking_id").alias("booking_id"))
-    )
-    return (
-        generate_workorders(lots, snapshot)
-        .join(held, ["production_id", "operation_id"], "left")
-        .selectExpr(
+    return {
+        "workorder": generate_workorders(lots, snapshot).selectExpr(
             "new_workorder_id + step_no - 1 AS workorder_id",
             "production_id",
             "step_no AS seq",
@@ -162,7 +140,9 @@ def _lot_workorders(snapshot: Snapshot, lots: DataFrame) -> DataFrame:
             "has_next",
             f"IF(step_no = 1, '{codes.READY}', '{codes.PENDING}') AS state",
             "minutes AS duration_expected",
-            "booking_id",
             "plan_id",
-        )
-    )
+        ),
+        "component_need": needs.selectExpr("production_id", "component_id", "need AS qty"),
+        "expected_output": output.select("production_id", "product_id", "uom", "expected_qty"),
+        "lineage": split_lineage(lots),
+    }

@@ -132,26 +132,34 @@ def route_profiles(steps: DataFrame, key: str) -> DataFrame:
     """Condense each route into one row from which `route_minutes` can time any quantity.
 
     Steps on machines of equal capacity run the same number of cycles, so they fold into one entry of
-    `machines`. That list is as short as the distinct capacities, however long the route.
+    `machines`. That list is as short as the distinct capacities, however long the route. The row also
+    has the route's `min_capacity` and `stored_minutes`.
     """
     cycle_minutes = step_minutes(F.lit(1), time_start=F.lit(0), time_stop=F.lit(0))
     by_capacity = (
-        steps.where("has_center")
-        .withColumn("cycle_minutes", F.when(F.col("capacity") > 0, cycle_minutes))
+        steps.withColumn("cycle_minutes", F.when(F.col("capacity") > 0, cycle_minutes))
         .groupBy(key, "has_center", "capacity")
         .agg(
-            F.sum(or_zero("time_start") + or_zero("time_stop")).alias("setup_minutes"),
-            F.sum("cycle_minutes").alias("cycle_minutes"),
+            F.expr("sum(coalesce(time_start, 0) + coalesce(time_stop, 0)) AS setup_minutes"),
+            F.expr("sum(cycle_minutes) AS cycle_minutes"),
+            F.expr("sum(duration_expected) AS duration_expected"),
             F.expr("every(cycle_minutes IS NOT NULL) AS timed"),
         )
     )
     return by_capacity.groupBy(key).agg(
         min_capacity().alias("min_capacity"),
-        F.expr("IF(every(timed), sum(setup_minutes), NULL) AS setup_minutes"),
+        total_duration().alias("stored_minutes"),
+        F.expr("IF(every(timed) FILTER (WHERE has_center), sum(setup_minutes), NULL) AS setup_minutes"),
         F.expr("sort_array(collect_list(struct(capacity, cycle_minutes)) FILTER (WHERE timed)) AS machines"),
     )
 
 
+def bom_profiles(snapshot: Snapshot) -> DataFrame:
+    """The `route_profiles` of the bills, which store no minutes."""
+    steps = bom_steps(snapshot).withColumn("duration_expected", F.lit(0.0))
+    return route_profiles(steps, "bom_id").drop("stored_minutes")
+
+
 def route_minutes(units: Column) -> Column:
     """The unrounded minutes for `units` of product on a profiled route. Null if it cannot be timed."""
     return F.aggregate(

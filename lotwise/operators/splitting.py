@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import lots, records
 from lotwise.operators.routing import only_orders
-from lotwise.primitives.tables import append, select_records
+from lotwise.primitives.tables import append, drop_records, select_records
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -76,9 +76,19 @@ class Split:
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table that the split changes or adds, whole."""
-        return records.lot_tables(self._snapshot, self.lots) | {
-            "production": records.apply_split(self._snapshot.production, self.lots),
-            "plan": append(self._snapshot.plan, self.plans()),
+        snapshot, originals = self._snapshot, self.plans()
+        added = records.lot_records(snapshot, self.lots) | {"plan": originals}
+        added["workorder"] = added["workorder"].join(self._held_bookings(), ["production_id", "operation_id"], "left")
+        outdated = ("workorder", "component_need", "expected_output")
+        kept = snapshot.replace(**{name: drop_records(snapshot[name], originals, "production_id") for name in outdated})
+        return {name: append(kept[name], rows) for name, rows in added.items()} | {
+            "production": records.apply_split(snapshot.production, self.lots),
             "lot": self.lot_list(),
             "rejects": append(self.not_eligible(), self.refused()),
         }
+
+    def _held_bookings(self) -> DataFrame:
+        """The bookings that a resized original passes on to its new work orders, so that a replan can free them."""
+        booked = self._snapshot.workorder.where("booking_id IS NOT NULL")
+        held = select_records(booked, self.plans(), "production_id")
+        return held.groupBy("production_id", "operation_id").agg(F.min("booking_id").alias("booking_id"))

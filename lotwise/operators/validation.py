@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import codes
 from lotwise.primitives.tables import append, drop_records, lookup
-from lotwise.sources.schemas import EXTRACT_SCHEMAS, FEEDS, REFERENCES, record_key
+from lotwise.sources.schemas import EXTRACT_SCHEMAS, FEEDS, REFERENCES, column_names
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -43,7 +43,7 @@ class Validation:
         faulty = [
             rows.where("size(_problems) > 0").selectExpr(
                 f"'{table}' AS table_name",
-                f"{record_key(table)} AS record_id",
+                f"{column_names(EXTRACT_SCHEMAS[table])[0]} AS record_id",
                 "explode(_problems) AS problem",
                 "to_json(struct(* EXCEPT (_problems))) AS record",
             )

@@ -60,8 +60,9 @@ def latest(value: ColumnOrName) -> Running:
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a group exceeds both the rows allowed per task and an even share of a shuffle."""
     spark = rows.sparkSession
-    largest, overall = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return largest is not None and largest > max(rows_per_task(spark), overall / shuffle_partitions(spark))
+    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
+    size = largest["count"] if largest else 0
+    return size > rows_per_task(spark) and size * shuffle_partitions(spark) > rows.count()
 
 
 class OrderedGroups:
@@ -73,7 +74,7 @@ class OrderedGroups:
 
     def __init__(self, keys: Sequence[str], like: DataFrame):
         self.keys = list(keys)
-        self.hot = not keys or has_hot_group(like, keys)
+        self.hot = has_hot_group(like, keys)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by the keys if that is safe, so that later steps on them need no shuffle."""

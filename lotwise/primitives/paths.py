@@ -25,29 +25,33 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, *, near: Sequence[str]
     `sources` has a `node` column. `near` names edge columns that bring neighbors together better than
     their keys do. With `hop=0` distance plays no part, and `source` is the lowest that reaches the node.
     """
-    labels = sources.selectExpr("node", "struct(0 AS hops, node AS source) AS label", "true AS improved")
+    nodes = append(
+        sources.selectExpr("node", "struct(0 AS hops, node AS source) AS label", "true AS is_active"),
+        edges.selectExpr("src AS node", "1L AS degree"),
+    )
     while True:
-        frontier = labels.where("improved").selectExpr("node AS src", "label.*")
         offers = map_blocks(
-            lookup(edges, frontier, "src", "left"),
+            lookup(edges, nodes.where("is_active").selectExpr("node AS src", "label.*"), "src", "left"),
             [*near, "src", "dst"],
             partial(_spread, hop),
-            "node long, hops int, source long",
+            "node long, hops int, source long, followed long",
         )
-        labels = materialize(
-            append(
-                labels.selectExpr("node", "label", "label AS known"),
-                offers.selectExpr("node", "struct(hops, source) AS label"),
-            )
+        # A node stays active if its label improved in a block that did not hold all its edges.
+        nodes = materialize(
+            append(nodes, offers.selectExpr("node", "struct(hops, source) AS offer", "followed"))
             .groupBy("node")
-            .agg(F.min("label").alias("label"), F.expr("NOT min(label) <=> min(known) AS improved"))
+            .agg(
+                F.expr("least(min(label), min(offer)) AS label"),
+                F.expr("sum(degree) AS degree"),
+                F.expr("coalesce(min(offer) < min(label), true) AND min(followed) < sum(degree) AS is_active"),
+            )
         )
-        if labels.where("improved").isEmpty():
-            return labels.select("node", "label.*")
+        if nodes.where("is_active").isEmpty():
+            return nodes.where("label IS NOT NULL").select("node", "label.*")
 
 
 def _spread(hop: int, edges: Sequence) -> Iterator[tuple]:
-    """Dijkstra's search within one block, from the edges whose `src` has a new label."""
+    """Dijkstra's search within one block, from the edges whose `src` is active."""
     targets = defaultdict(list)
     for edge in edges:
         targets[edge.src].append(edge.dst)
@@ -57,7 +61,7 @@ def _spread(hop: int, edges: Sequence) -> Iterator[tuple]:
         hops, source, node = heapq.heappop(queue)
         if node not in reached:
             reached.add(node)
-            yield node, hops, source
+            yield node, hops, source, len(targets[node])
             for target in targets[node]:
                 heapq.heappush(queue, (hops + hop, source, target))
 

@@ -4,7 +4,8 @@ WITH keyed AS (
     FROM merge_orders
 )
 SELECT id AS production_id, 'MO/' || id AS name, o.product_id, o.company_id, bom_id, d.qty,
-       0::DOUBLE AS qty_produced, uom, uom_units, 'draft' AS state, false AS split_done, o.reference, o.planned_start
+       0::DOUBLE AS qty_produced, uom, uom_units, 'draft' AS state, false AS split_done, o.reference, o.planned_start,
+       NULL::BIGINT AS parent_id
 FROM keyed o
 JOIN apply_demand_edits d USING (batch_id, line_no)
 JOIN product p ON p.product_id = o.product_id

@@ -114,7 +114,7 @@ def workcenter_pools(snapshot: Snapshot) -> DataFrame:
     # Linking each team to the lowest of its product connects them all without forming every pair.
     teams = (
         snapshot.product.selectExpr("product_id", "explode(sewing_team_ids) AS dst")
-        .transform(lookup, centers.toDF("dst", "company_id"), "dst")
+        .transform(lookup, centers.where("company_id IS NOT NULL").toDF("dst", "company_id"), "dst")
         .withColumn("src", F.min("dst").over(Window.partitionBy("product_id", "company_id")))
     )
     links = append(alternatives, teams).where("src <> dst").select("src", "dst").distinct()

@@ -66,9 +66,8 @@ def supply_demand_balance(snapshot: Snapshot, as_of: datetime) -> DataFrame:
 
 def merge_setup_savings(snapshot: Snapshot, sales_lines: DataFrame) -> DataFrame:
     """Per batch, the orders and machine minutes with one order per product against one per sales order."""
-    routes = routing.preferred_boms(snapshot.bom).join(
-        routing.route_profiles(routing.bom_steps(snapshot), "bom_id").where("setup_minutes IS NOT NULL"), "bom_id"
-    )
+    timed = routing.bom_profiles(snapshot).where("setup_minutes IS NOT NULL")
+    routes = routing.preferred_boms(snapshot.bom).join(timed, "bom_id")
     per_product = (
         demand.order_needs(sales_lines)
         .transform(lookup, routes, "product_id")

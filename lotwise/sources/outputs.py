@@ -57,7 +57,7 @@ def run_job(
     """Save `build(snapshot, **options)` to `output_dir`, unless that is done, and open the result."""
     output = JobOutput(spark, build.__name__, input_dir, output_dir, options)
     if not output.finished:
-        with scratch_scope():
+        with scratch_scope(spark):
             output.save(build(read_snapshot(spark, input_dir, check=True), **options), based_on=input_dir)
     return read_snapshot(spark, output_dir, check=True)
 

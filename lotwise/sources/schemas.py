@@ -1,5 +1,6 @@
 """The declared shape of every table, and the references between them."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -86,9 +87,10 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def record_key(table: str) -> str:
-    """The name of a table's first column."""
-    return SCHEMAS[table].split()[0]
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
+    """The columns of a schema in DDL form."""
+    return tuple(StructType.fromDDL(schema).names)
 
 
 def check_schema(table: str, found: StructType) -> None:

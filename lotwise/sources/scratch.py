@@ -4,41 +4,34 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.sources.locations import Location
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder below `spark.checkpoint.dir`.
+def scratch_folder(spark: SparkSession) -> str:
+    """The path for a new folder below `spark.checkpoint.dir`.
 
-    It is removed at the end of the surrounding `scratch_scope`, or else when the application ends.
+    What is written there goes at the end of the surrounding `scratch_scope`, or else with the application.
     """
-    folder = Location(spark, f"{_shared_folder(spark)}/lotwise-{uuid4().hex}")
-    folder.make_folder()
-    made = _made_in_scope.get()
-    if made is None:
-        folder.file_system.deleteOnExit(folder.hadoop_path)
-    else:
-        made.append(folder)
-    return folder
+    return f"{_scope_root.get() or _application_root(spark, _shared_folder(spark))}/{uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends."""
-    made: list[Location] = []
-    token = _made_in_scope.set(made)
+    root = _make_root(spark, _shared_folder(spark))
+    token = _scope_root.set(root.path)
     try:
         yield
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.file_system.delete(folder.hadoop_path, True)
+        _scope_root.reset(token)
+        root.file_system.delete(root.hadoop_path, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -48,11 +41,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark picks their joins by the true size.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _application_root(spark: SparkSession, shared_folder: str) -> str:
+    root = _make_root(spark, shared_folder)
+    root.file_system.deleteOnExit(root.hadoop_path)
+    return root.path
+
+
+def _make_root(spark: SparkSession, shared_folder: str) -> Location:
+    root = Location(spark, f"{shared_folder}/lotwise-{uuid4().hex}")
+    root.make_folder()
+    return root
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,10 +6,9 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lotwise.sources.locations import Location
-from lotwise.sources.schemas import LEDGER_SCHEMAS, SCHEMAS, check_schema
+from lotwise.sources.schemas import LEDGER_SCHEMAS, SCHEMAS, check_schema, column_names
 
 # A job writes this file last. It names the folder that holds the tables the job left unchanged.
 FINISHED_FILE = "_finished.json"
@@ -43,7 +42,7 @@ class Snapshot:
 
     def declared(self, name: str) -> DataFrame:
         """A table without its extra columns, whose names could clash with those that an operator adds."""
-        return self[name].select(StructType.fromDDL(SCHEMAS[name]).names)
+        return self[name].selectExpr(*column_names(SCHEMAS[name]))
 
     def replace(self, **tables: DataFrame) -> "Snapshot":
         """This snapshot with some tables exchanged."""

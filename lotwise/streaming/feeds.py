@@ -68,8 +68,9 @@ class FeedJob(ABC):
         spark = self.snapshot.spark
         if self.folder.listing():
             raise FileExistsError(f"{self.folder} is not empty; a replay would deliver its rows a second time")
-        with scratch_scope():
-            parts, feed_dir = scratch_folder(spark) / "parts", scratch_folder(spark)
+        with scratch_scope(spark):
+            parts, feed_dir = Location(spark, scratch_folder(spark)), Location(spark, scratch_folder(spark))
+            feed_dir.make_folder()
             files = max(shuffle_partitions(spark) // deliveries, 1)
             in_order = self.snapshot[self.feed].repartitionByRange(files * deliveries, *self.arrival_order)
             numbered = in_order.withColumn("part", F.floor(F.spark_partition_id() / files))
@@ -97,5 +98,5 @@ class FeedJob(ABC):
     def _deliver(self, sink: Sink, batch: DataFrame, delivery: int) -> None:
         # Spark commits state only for a batch that is read in full, even if its output exists already.
         # Reading it back in the main session also gives the handler's joins adaptive execution.
-        with scratch_scope():
+        with scratch_scope(self.snapshot.spark):
             sink.handle(materialize(batch, self.snapshot.spark), delivery)

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotwise.primitives.tables import append, drop_records, select_records
 from lotwise.sources.locations import Location
+from lotwise.sources.schemas import column_names
 from lotwise.sources.snapshot import empty_table
 
 _PREFIX = "delivery="
@@ -23,7 +23,7 @@ class AppendTable:
     def __init__(self, folder: Location, schema: str):
         self._folder = folder
         self._schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.columns = list(column_names(schema))
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Save the rows of one delivery."""

@@ -12,7 +12,7 @@ from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_release
 from lotwise.sources.locations import Location
 from lotwise.sources.schemas import EXTRACT_SCHEMAS, SchemaError
-from lotwise.sources.scratch import materialize, scratch_folder, scratch_scope
+from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.snapshot import UnfinishedJobError
 from tests.support.comparing import assert_same_rows, rows_of, tuples
 from tests.support.expected import expected_rows
@@ -97,16 +97,14 @@ def test_folders_of_other_runs_are_never_written_to(spark, messy_dir, tmp_path):
 
 def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark):
     kept = materialize(spark.range(3))
-    with scratch_scope():
-        passing = scratch_folder(spark)
+    with scratch_scope(spark):
+        passing = Location(spark, materialize(spark.range(3)).inputFiles()[0])
         assert passing.exists()
     assert not passing.exists()
     assert kept.count() == 3
 
 
-def test_the_command_line_runs_jobs_and_queries_with_options(spark, messy_dir, tmp_path, configure):
-    # The command line applies the recommended settings to the shared session. This puts the zone back.
-    configure({"spark.sql.session.timeZone": "UTC"})
+def test_the_command_line_runs_jobs_and_queries_with_options(spark, messy_dir, tmp_path):
     cli.main(["release", messy_dir, str(tmp_path / "released")])
     saved = str(tmp_path / "starts")
     cli.main(["query", "earliest_start", str(tmp_path / "released"), "--as-of", "2030-01-01", "--save-to", saved])

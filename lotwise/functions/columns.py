@@ -37,6 +37,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def last_true(low: Column, high: Column, holds: Callable[[Column], Column]) -> Column:
     """The largest of `low`, `low + 1`, ... `high` for which `holds` is true, found by bisection.
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import computed_once, last_true
+from lotwise.functions.columns import last_true, let
 from lotwise.functions.time import add_micros, earliest_start, micros_between, working_micros
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.candidates import candidate_durations, candidate_workcenters
@@ -32,33 +32,43 @@ def slot_requests(
 def first_slot(requests: DataFrame, calendars: Calendars) -> DataFrame:
     """Add the `date_from` and `date_to` of each request's earliest slot, null if it has none.
 
-    Each request meets one index row and bisects it, so the join emits no more rows than it is given.
-    Work without duration still needs one free instant to stand on.
+    Each request meets the one index row of its work center, so the join emits no more rows than it is
+    given. The search runs on that center's clock of free time, where a slot is a plain span within a
+    run. It is one expression, so that the index is not copied from step to step.
     """
-    room = F.greatest("need", F.lit(1))
-    into_stretch = F.greatest(micros_between("_stretch.date_from", "not_before"), F.lit(0))
-    roomy_runs = F.filter("runs", lambda run: run.closes - F.greatest(run.opens, "_clock") >= room)
-    slot = F.struct(
-        add_micros("_first.date_from", F.expr("_begin - _first.clock")).alias("date_from"),
-        add_micros("_last.date_from", F.expr("_begin + need - _last.clock")).alias("date_to"),
-    )
-    return (
-        lookup(requests, calendars.free_time_index(), "workcenter_id", "left")
-        .withColumn("_stretch", _last_stretch_from("date_from", F.col("not_before")))
-        .withColumn("_clock", F.col("_stretch.clock") + F.least(into_stretch, "_stretch.length"))
-        .withColumn("_run", F.when(F.isnotnull("need"), F.get(roomy_runs, 0)))
-        .withColumn("_begin", F.when(F.isnotnull("_run"), F.greatest("_run.opens", "_clock")))
-        .withColumn("_first", _last_stretch_from("clock", F.col("_begin")))
-        .withColumn("_last", _last_stretch_from("clock", F.col("_begin") + room - 1))
-        .withColumn("_slot", computed_once(slot))
-        .select(*requests.columns, "_slot.*")
-    )
+    need = F.col("need")
+    # Work without duration still needs one free instant to stand on.
+    room = F.greatest(need, F.lit(1))
+
+    def slots_from(earliest: Column) -> Column:
+        roomy = F.filter("runs", lambda run: run.closes - F.greatest(run.opens, earliest) >= room)
+        begins = F.transform(F.slice(roomy, 1, 1), lambda run: F.greatest(run.opens, earliest))
+        return F.transform(begins, as_slot)
+
+    def as_slot(begin: Column) -> Column:
+        # The end is found from the last microsecond worked, or it would jump to the next shift.
+        end = add_micros(_time_at(begin + room - 1), need - room + 1)
+        return F.struct(_time_at(begin).alias("date_from"), end.alias("date_to"))
+
+    slots = F.when(need.isNotNull(), let(_clock_at(F.col("not_before")), slots_from))
+    indexed = lookup(requests, calendars.free_time_index(), "workcenter_id", "left")
+    return indexed.select(*requests.columns, F.inline_outer(slots))
+
+
+def _clock_at(time: Column) -> Column:
+    def within(stretch: Column) -> Column:
+        return stretch.clock + F.least(F.greatest(micros_between(stretch.date_from, time), F.lit(0)), stretch.length)
+
+    return let(_last_stretch_from("date_from", time), within)
+
+
+def _time_at(clock: Column) -> Column:
+    return let(_last_stretch_from("clock", clock), lambda stretch: add_micros(stretch.date_from, clock - stretch.clock))
 
 
 def _last_stretch_from(field: str, value: Column) -> Column:
     stretches = F.col("stretches")
-    index = last_true(F.lit(0), F.size(stretches) - 1, lambda i: stretches[i][field] <= value)
-    return stretches[index]
+    return stretches[last_true(F.lit(0), F.size(stretches) - 1, lambda index: stretches[index][field] <= value)]
 
 
 def best_workcenter(slots: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lotwise.primitives.ordered import OrderedGroups
 from lotwise.primitives.tables import append, lookup, repeat_rows
+from lotwise.session import shuffle_partitions
 from lotwise.sources.scratch import materialize
 
+_SETS_PER_SALT = 1000
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs `id_a < id_b` whose Jaccard `similarity` reaches `threshold`, with the `shared` count.
@@ -54,11 +57,17 @@ def _candidates(shapes: DataFrame, threshold: Fraction) -> DataFrame:
     commonest_first = Window.partitionBy("shape").orderBy(F.desc("count"), "item")
     counted = lookup(items, items.groupBy("item").count(), "item")
     ranked = counted.withColumn("rest", F.row_number().over(commonest_first))
-    prefixes = materialize(ranked.where("count > 1").where(at_least("rest", threshold, "size")).drop("count"))
-    larger = prefixes.selectExpr("item", "shape AS other", "size AS other_size", "rest AS other_rest")
+    prefixes = materialize(ranked.where("count > 1").where(at_least("rest", threshold, "size")))
+    # Where even the rarest items are common, their sets are compared in many tasks.
+    salts = f"ceil(count / {_SETS_PER_SALT})"
+    larger = prefixes.selectExpr(
+        "item", f"pmod(xxhash64(shape), {salts}) AS salt", "shape AS other", "size AS other_size", "rest AS other_rest"
+    )
     return (
         prefixes.where(at_least("rest", share, "2 * size"))
-        .join(larger, "item")
+        .withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+        .repartition(shuffle_partitions(shapes.sparkSession), "item", "salt")
+        .join(larger, ["item", "salt"])
         .where("size < other_size OR (size = other_size AND shape < other)")
         .where(at_least("least(rest, other_rest)", share, "size + other_size"))
         .select("shape", "other")

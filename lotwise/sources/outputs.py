@@ -1,54 +1,68 @@
-"""Saving the tables of a job so that it can be stopped and started again at any point."""
+"""Saving the tables of a job, all or nothing, so that it can be stopped and started again at any point."""
 
 import json
 import os
 from collections.abc import Callable, Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.session import run_together
 from lotwise.sources.locations import Location
 from lotwise.sources.scratch import scratch_scope
-from lotwise.sources.snapshot import FINISHED_FILE, STARTED_FILE, Snapshot, read_snapshot
+from lotwise.sources.snapshot import FINISHED_FILE, MANIFEST_FILE, Snapshot, read_snapshot
 
 Folder = str | os.PathLike
 Tables = dict[str, DataFrame]
 
 
 class JobOutput:
-    """The output folder of one run.
+    """The output folder of one run. A folder that holds the tables of another run is refused.
 
-    The input is never changed and results depend on nothing but input and options. A restart can
-    therefore keep the tables that are already there and write the rest. Readers accept the folder only
-    once all of them are in place. A folder that belongs to another run is refused.
+    All tables are first written under hidden names. A manifest that lists them then commits the run, and
+    they are renamed into place. A restart before the commit begins afresh; one after it finishes the
+    renaming. Either way all tables come from the same attempt, and the input is never touched.
     """
 
     def __init__(
         self, spark: SparkSession, job: str, input_dir: Folder, output_dir: Folder, options: Mapping[str, object]
     ):
-        self.folder = Location(spark, output_dir)
         source = Location(spark, input_dir)
-        run = {"job": job, "input": source.uri(), "input_tables": _tables_in(source), "options": options}
-        self._run = json.dumps(run, default=str, indent=2, sort_keys=True)
-        self._started = self.folder / STARTED_FILE
-        is_taken = self._started.read_text() != self._run if self._started.exists() else _tables_in(self.folder)
+        self.folder = Location(spark, output_dir)
+        self._manifest = self.folder / MANIFEST_FILE
+        self._run = {
+            "job": job,
+            "options": {name: str(value) for name, value in options.items()},
+            "input": source.uri(),
+            "input_modified": _tables_in(source),
+        }
+        is_taken = self._read_manifest()["run"] != self._run if self._manifest.exists() else _tables_in(self.folder)
         if is_taken:
             raise FileExistsError(f"{self.folder} holds the tables of another run; choose a new output folder")
 
-    @property
-    def finished(self) -> bool:
-        """Whether every table has been saved."""
-        return (self.folder / FINISHED_FILE).exists()
+    def complete(self, build: Callable[[], Tables], based_on: Folder) -> Snapshot:
+        """Save the tables from `build` as a newer layer over `based_on`, unless that is done, and open it."""
+        spark, finished = self.folder.spark, self.folder / FINISHED_FILE
+        if not self._manifest.exists():
+            with scratch_scope(spark):
+                self._commit(build(), Location(spark, based_on))
+        if not finished.exists():
+            for name, hidden in self._read_manifest()["tables"].items():
+                if (self.folder / hidden).exists():
+                    (self.folder / hidden).move_to(self.folder / f"{name}.parquet")
+            finished.write_text("")
+        return read_snapshot(spark, self.folder, check=True)
+
+    def _commit(self, tables: Tables, based_on: Location) -> None:
+        hidden = {name: f"_pending-{name}-{uuid4().hex}" for name in tables}
+        writes = [partial(rows.write.parquet, f"{self.folder}/{hidden[name]}") for name, rows in tables.items()]
+        run_together(self.folder.spark, *writes)
+        manifest = {"run": self._run, "based_on": based_on.uri(), "tables": hidden}
+        self._manifest.write_text(json.dumps(manifest, indent=2))
 
-    def save(self, tables: Tables, based_on: Folder) -> None:
-        """Write the missing tables side by side, then mark the folder as a newer layer over `based_on`."""
-        spark = self.folder.spark
-        if not self._started.exists():
-            self._started.write_text(self._run)
-        writes = [partial((self.folder / f"{name}.parquet").write_once, rows) for name, rows in tables.items()]
-        run_together(spark, *writes)
-        (self.folder / FINISHED_FILE).write_text(json.dumps({"based_on": Location(spark, based_on).uri()}))
+    def _read_manifest(self) -> dict:
+        return json.loads(self._manifest.read_text())
 
 
 def run_job(
@@ -56,10 +70,7 @@ def run_job(
 ) -> Snapshot:
     """Save `build(snapshot, **options)` to `output_dir`, unless that is done, and open the result."""
     output = JobOutput(spark, build.__name__, input_dir, output_dir, options)
-    if not output.finished:
-        with scratch_scope(spark):
-            output.save(build(read_snapshot(spark, input_dir, check=True), **options), based_on=input_dir)
-    return read_snapshot(spark, output_dir, check=True)
+    return output.complete(lambda: build(read_snapshot(spark, input_dir, check=True), **options), input_dir)
 
 
 def _tables_in(folder: Location) -> dict[str, int]:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.sources.locations import Location
 from lotwise.sources.schemas import LEDGER_SCHEMAS, SCHEMAS, check_schema, column_names
 
-# A job writes this file last. It names the folder that holds the tables the job left unchanged.
-FINISHED_FILE = "_finished.json"
-# A job writes this file first. It says which run the folder belongs to.
-STARTED_FILE = "_started.json"
+# In a job's output folder: what run it belongs to, and where the tables are that it left unchanged.
+MANIFEST_FILE = "_job.json"
+# Written once all tables of the job are in place.
+FINISHED_FILE = "_SUCCESS"
 
 
 class UnfinishedJobError(RuntimeError):
@@ -81,9 +81,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _layers(folder: Location) -> list[Location]:
-    finished = folder / FINISHED_FILE
-    if finished.exists():
-        return [folder, *_layers(Location(folder.spark, json.loads(finished.read_text())["based_on"]))]
-    if (folder / STARTED_FILE).exists():
+    manifest = folder / MANIFEST_FILE
+    if not manifest.exists():
+        return [folder]
+    if not (folder / FINISHED_FILE).exists():
         raise UnfinishedJobError(f"the job that writes {folder} has not finished; run it again to complete it")
-    return [folder]
+    return [folder, *_layers(Location(folder.spark, json.loads(manifest.read_text())["based_on"]))]

@@ -5,12 +5,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from lotwise import cli, read_snapshot
 from lotwise.plans.extracts import run_sheets, run_validation
 from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_release
 from lotwise.sources.locations import Location
+from lotwise.sources.outputs import run_job
 from lotwise.sources.schemas import EXTRACT_SCHEMAS, SchemaError
 from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.snapshot import UnfinishedJobError
@@ -38,23 +40,23 @@ def wide_dir(extract):
 
 
 def test_a_stopped_flow_resumes_where_it_was(spark, wide_dir, tmp_path, monkeypatch):
-    write_once = Location.write_once
+    move_to = Location.move_to
 
-    def fail_on_bookings(location, rows):
-        if location.path.endswith("schedule/booking.parquet"):
+    def fail_on_workorders(source, target):
+        if target.path.endswith("schedule/workorder.parquet"):
             raise ConnectionError("stopped by the test")
-        write_once(location, rows)
+        move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Location, "write_once", fail_on_bookings)
+        patch.setattr(Location, "move_to", fail_on_workorders)
         run_flow(spark, wide_dir, tmp_path, as_of=MONDAY)
     with pytest.raises(UnfinishedJobError):
         read_snapshot(spark, tmp_path / "schedule")
-    saved = files_in(tmp_path)
+    merged = files_in(tmp_path / "merge")
 
     result = run_flow(spark, wide_dir, tmp_path, as_of=MONDAY)
 
-    assert saved.items() <= files_in(tmp_path).items()
+    assert files_in(tmp_path / "merge") == merged
     orders = rows_of(result["scheduled_order"].drop("production_id"))
     assert_same_rows(orders, expected_rows("orders_to_schedule", wide_dir))
     slot = ("workorder_id", "workcenter_id", "date_from", "date_to")
@@ -67,6 +69,19 @@ def test_a_stopped_flow_resumes_where_it_was(spark, wide_dir, tmp_path, monkeypa
         assert result[table].where("status = 'kept'").count() == read_snapshot(spark, wide_dir)[table].count()
 
 
+def test_a_job_that_fails_while_writing_shows_no_table_and_begins_afresh(spark, messy_dir, tmp_path):
+    attempts = iter(["raise_error('stopped by the test') IS NULL", "true"])
+
+    def build(snapshot):
+        return {"company": snapshot.company, "flaky": snapshot.company.selectExpr(f"{next(attempts)} AS fine")}
+
+    with pytest.raises(PySparkException, match="stopped by the test"):
+        run_job(spark, build, messy_dir, tmp_path)
+    assert not list(tmp_path.glob("*.parquet"))
+    result = run_job(spark, build, messy_dir, tmp_path)
+    assert result.company.count() == result["flaky"].count() == MessyExtract.PLANTS
+
+
 def test_validation_puts_every_distinct_row_on_one_side_and_runs_once(spark, wide_dir, tmp_path):
     result, raw = run_validation(spark, wide_dir, tmp_path), read_snapshot(spark, wide_dir, check=True)
     set_aside = dict(tuples(result["quarantine"].drop("problem").distinct().groupBy("table_name").count()))

@@ -1,7 +1,7 @@
-"""Weekly demand per product, forecast from the top down.
+"""Weekly demand per product, forecast by exponential smoothing.
 
-Most products sell too rarely to show a trend of their own. So a line is fitted to the weekly total of
-all products, and each product gets its recent share of that total.
+Most products sell too rarely and too unevenly to show a trend. In backtests a flat, smoothed level did
+better than extending the trend of all products, so that is the forecast.
 """
 
 from datetime import date, timedelta
@@ -17,10 +17,8 @@ from lotwise.operators.bookings import in_states
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
-# Each week further back counts this much of the next towards a product's share.
-_WEEKLY_DECAY = 0.9
-# A history shorter than this many weeks is continued at its mean, without a trend.
-_MIN_TREND_WEEKS = 8
+# Each week counts this much of the week after it.
+_WEEKLY_DECAY = 0.85
 
 
 def weekly_demand(snapshot: Snapshot) -> DataFrame:
@@ -42,17 +40,20 @@ def forecast_weekly_demand(snapshot: Snapshot, first_week: date, weeks: int = 4)
     """
     monday = F.lit(first_week - timedelta(days=first_week.weekday()))
     actual = materialize(weekly_demand(snapshot))
-    history = actual.withColumn("t", F.datediff("week", monday) / 7).where("t < 0")
-    history = history.withColumn("recent_qty", F.col("qty") * F.pow(F.lit(_WEEKLY_DECAY), -F.col("t")))
-    level, trend = _total_per_recent_unit(history)
+    history = actual.withColumn("age", F.datediff(monday, "week") / 7).where("age > 0")
+    # Weeks without sales have no rows but count as 0, so the weights cover all weeks since the first sale.
+    all_weights = history.selectExpr(f"(1 - pow({_WEEKLY_DECAY}, max(age))) / (1 - {_WEEKLY_DECAY})").scalar()
     forecast = (
         history.groupBy("product_id")
-        .agg(F.sum("recent_qty").alias("recent_qty"), sum_where(F.expr("t = -1"), "qty").alias("last_qty"))
-        .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .agg(
+            F.expr(f"sum(qty * pow({_WEEKLY_DECAY}, age - 1)) AS weighted_qty"),
+            sum_where(F.expr("age = 1"), "qty").alias("last_qty"),
+        )
+        .withColumn("ahead", F.explode(F.lit(list(range(weeks)))))
         .select(
             "product_id",
-            F.date_add(monday, F.col("t") * 7).alias("week"),
-            (F.col("recent_qty") * F.greatest(level + trend * F.col("t"), F.lit(0.0))).alias("forecast_qty"),
+            F.date_add(monday, F.col("ahead") * 7).alias("week"),
+            (F.col("weighted_qty") / all_weights).alias("forecast_qty"),
             "last_qty",
         )
     )
@@ -65,18 +66,3 @@ def forecast_weekly_demand(snapshot: Snapshot, first_week: date, weeks: int = 4)
             "sum(pow(last_qty - qty, 2)) AS last_week_error",
         ),
     }
-
-
-def _total_per_recent_unit(history: DataFrame) -> tuple[float, float]:
-    """Intercept and slope of the least-squares line through the weekly totals, per unit of `recent_qty`.
-
-    Weeks without any sale have no rows but count as 0, so the line comes from sums and not from `regr_slope`.
-    """
-    sums = history.selectExpr("-min(t)", "sum(qty)", "sum(qty * t)", "sum(recent_qty)")
-    weeks, total, moment, recent = sums.first()
-    if not recent:
-        return 0.0, 0.0
-    middle = -(weeks + 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12
-    slope = (moment - middle * total) / spread if weeks >= _MIN_TREND_WEEKS else 0.0
-    return (total / weeks - slope * middle) / recent, slope / recent

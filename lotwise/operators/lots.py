@@ -67,7 +67,7 @@ def _largest_fit(orders: DataFrame, start: Column, name: str) -> DataFrame:
 
     Route time is a staircase between two parallel lines: the time with fractional cycles, and that
     plus one cycle of every step. Where the lines cross the budget brackets the answer to about one
-    machine load, which a few rounds of bisection settle.
+    machine load, which a few steps of bisection settle.
     """
 
     def over_machines(term: Callable[[Column], Column]) -> Column:

@@ -27,12 +27,14 @@ _MINUTES_PER_DAY = 1440
 _LAST = 1e7
 
 _BY_WISHED_START = "start_day"
+# With one shift on five days a week, a day of work takes about four on the calendar.
+_LATEST_START = "due_day - 4 * work_days"
+# Orders that can be saved go by wished start, deadline or slack. The others go last, or two weeks later.
 _DISPATCHING_RULES = (
     f"start_day + IF(savable, 0, {_LAST})",
     f"IF(savable, due_day, start_day + {_LAST})",
-    f"IF(savable, due_day + 8 * work_days, start_day + {_LAST})",
-    "IF(savable, due_day - 4 * work_days, start_day + 14)",
-    "IF(savable, (start_day + due_day) / 2, start_day + 7)",
+    f"IF(savable, {_LATEST_START}, start_day + {_LAST})",
+    f"IF(savable, {_LATEST_START}, start_day + 14)",
 )
 _REPAIRS = tuple(f"turn - IF(missed AND savable, {days}, 0)" for days in (2, 7, 30))
 
@@ -40,8 +42,9 @@ _REPAIRS = tuple(f"turn - IF(missed AND savable, {days}, 0)" for days in (2, 7,
 def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *, repairs: int = 1) -> DataFrame:
     """A better `turn` within its plant for every order with work to plan, and what it changes.
 
-    An order with a deadline is `missed` if its last step ends after it or if it finds no slot. A trial
-    wins only with fewer misses and no more unplanned orders. `repairs` is the number of later passes.
+    An order with a deadline is `missed` if its last step ends after it or if it finds no slot, and
+    `savable` if it would be on time alone. A trial wins only with fewer misses and no more unplanned
+    orders. `repairs` is the number of later passes.
     """
     steps = plannable_workorders(snapshot.declared("workorder"), snapshot.booking)
     pools = competing_pools(slot_requests(steps, orders, snapshot, as_of), orders, snapshot)
@@ -77,6 +80,7 @@ def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *
             "production_id",
             "place AS turn",
             "deadline",
+            "savable",
             "baseline_finish",
             "finish",
             "baseline_missed",

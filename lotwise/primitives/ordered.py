@@ -57,12 +57,15 @@ def latest(value: ColumnOrName) -> Running:
     )
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group exceeds both the rows allowed per task and an even share of a shuffle."""
+def has_hot_group(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> bool:
+    """Whether a group exceeds both the rows allowed per task and an even share of a shuffle.
+
+    `fan_out` is about how many rows each of these will have become when it reaches the task.
+    """
     spark = rows.sparkSession
     largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
     size = largest["count"] if largest else 0
-    return size > rows_per_task(spark) and size * shuffle_partitions(spark) > rows.count()
+    return size * fan_out > rows_per_task(spark) and size * shuffle_partitions(spark) > rows.count()
 
 
 class OrderedGroups:

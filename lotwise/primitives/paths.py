@@ -10,6 +10,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,24 @@ from lotwise.primitives.tasks import map_blocks
 from lotwise.sources.scratch import materialize
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, *, near: Sequence[str] = (), hop: int = 1) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, *, layouts: Sequence[Sequence[str]] = ((),), hop: int = 1
+) -> DataFrame:
     """For every `node` that the sources reach: the fewest `hops`, and the lowest `source` that near.
 
-    `sources` has a `node` column. `near` names edge columns that bring neighbors together better than
-    their keys do. With `hop=0` distance plays no part, and `source` is the lowest that reaches the node.
+    `sources` has a `node` column. Each of the `layouts` names edge columns that bring neighbors together
+    better than their keys do. Passes take them in turn, so a chain that one of them scatters may lie
+    together in the next. With `hop=0` distance plays no part: `source` is the lowest that reaches the node.
     """
     nodes = append(
         sources.selectExpr("node", "struct(0 AS hops, node AS source) AS label", "true AS is_active"),
         edges.selectExpr("src AS node", "1L AS degree"),
     )
+    next_layouts = cycle(layouts)
     while True:
         offers = map_blocks(
             lookup(edges, nodes.where("is_active").selectExpr("node AS src", "label.*"), "src", "left"),
-            [*near, "src", "dst"],
+            [*next(next_layouts), "src", "dst"],
             partial(_spread, hop),
             "node long, hops int, source long, followed long",
         )

@@ -6,10 +6,20 @@ from pyspark.sql import functions as F
 from lotwise.functions import codes
 from lotwise.functions.columns import is_true, or_zero
 from lotwise.primitives.ordered import OrderedGroups
-from lotwise.primitives.tables import drop_records, lookup, select_records
+from lotwise.primitives.tables import lookup, select_records
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
+# Why a batch can be rejected, in the order in which it is checked.
+REJECTION_REASONS = (
+    "UNCONFIRMED",
+    "ALREADY_MERGED",
+    "OVERLAPPING_BATCH",
+    "MISSING_PRODUCT",
+    "MISSING_DATE",
+    "BAD_REFERENCE",
+    "SPLIT_FAILED",
+)
 _EDITABLE_FIELDS = ("product_id", "qty", "planned_start", "split", "reference", "removed")
 
 
@@ -60,8 +70,7 @@ def selected_orders(snapshot: Snapshot) -> DataFrame:
 
 def reason_rank(reason: str) -> Column:
     """The place of a reason among the checks of a merge. The first check that fails is the one reported."""
-    checks = "UNCONFIRMED,ALREADY_MERGED,OVERLAPPING_BATCH,MISSING_PRODUCT,MISSING_DATE,BAD_REFERENCE,SPLIT_FAILED"
-    return F.find_in_set(reason, F.lit(checks))
+    return F.find_in_set(reason, F.lit(",".join(REJECTION_REASONS)))
 
 
 def first_offences(offences: DataFrame) -> DataFrame:
@@ -82,11 +91,6 @@ def merge_rejections(selected: DataFrame) -> DataFrame:
     )
 
 
-def without_objections(rows: DataFrame, selected: DataFrame) -> DataFrame:
-    """The rows of those batches to which no selected order objects."""
-    return drop_records(rows, selected.where("objection IS NOT NULL").select("batch_id").distinct(), "batch_id")
-
-
 def order_lines(orders: DataFrame, sale_order_line: DataFrame) -> DataFrame:
     """The lines of distinct `orders`, with their columns. A line that was delivered twice comes once."""
     return lookup(sale_order_line, orders, "order_id").dropDuplicates(["line_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.columns import is_true
 from lotwise.operators import demand, lots, records, routing
 from lotwise.primitives.tables import append, drop_records, lookup, update
+from lotwise.session import run_together
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
@@ -22,7 +23,7 @@ def mark_merged(sale_order: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 class Merge:
-    """Merges every batch that has no plan yet. Each stage is computed once.
+    """Merges every batch that has no plan yet. Stages that several results share are computed once.
 
     A batch goes through completely or changes nothing: all offences are found first, and only batches
     without any raise orders.
@@ -52,7 +53,7 @@ class Merge:
 
     def sales_lines(self) -> DataFrame:
         """The sales lines behind the batches to which no order objects."""
-        return demand.batch_lines(self._snapshot, demand.without_objections(self.selected, self.selected))
+        return demand.batch_lines(self._snapshot, self._unopposed(self.selected))
 
     def proposed_lines(self) -> DataFrame:
         """The demand lines before the planner's edits."""
@@ -60,7 +61,7 @@ class Merge:
 
     def edited_lines(self) -> DataFrame:
         """The demand lines after the planner's edits, with their problems."""
-        batches = demand.without_objections(self._snapshot.merge_batch, self.selected)
+        batches = self._unopposed(self._snapshot.merge_batch)
         return demand.apply_demand_edits(self.proposed_lines(), batches, self._snapshot.product)
 
     @cached_property
@@ -73,6 +74,7 @@ class Merge:
         products = routing.resolve_bom(
             lots.split_policy(products, snapshot.company), snapshot.bom, snapshot.bom_operation
         )
+        # Only lines that are to be split get a route, so no other line pays for a lot search.
         routes = routing.bom_profiles(snapshot).withColumn("split", F.lit(True))
         orders = (
             self.edited_lines()
@@ -123,12 +125,10 @@ class Merge:
         """The whole sales order table after the merge."""
         return mark_merged(self._snapshot.sale_order, self._accepted(self.selected))
 
-    @cached_property
     def plans(self) -> DataFrame:
         """The new plans: one per accepted batch, even if it has no lines."""
         return records.create_plans(self._accepted(self._snapshot.merge_batch), self._snapshot)
 
-    @cached_property
     def keyed_lines(self) -> DataFrame:
         """The accepted lines, each with the key and name of its order and keys reserved for the rest."""
         keyed = records.reserve_keys(
@@ -149,9 +149,11 @@ class Merge:
     def tables(self) -> dict[str, DataFrame]:
         """Every table that the merge changes or adds, whole."""
         snapshot = self._snapshot
-        raised = materialize(records.keyed_lots(lookup(self.keyed_lines, self.plans, "batch_id")))
-        new_orders = records.apply_split(records.create_productions(self.keyed_lines), raised.where(lots.is_split()))
-        added = records.lot_records(snapshot, raised) | {"production": new_orders, "plan": self.plans}
+        rejects = self.rejects()
+        lines, plans = run_together(snapshot.spark, self.keyed_lines, self.plans)
+        raised = materialize(records.keyed_lots(lookup(lines, plans, "batch_id")))
+        new_orders = records.apply_split(records.create_productions(lines), raised.where(lots.is_split()))
+        added = records.lot_records(snapshot, raised) | {"production": new_orders, "plan": plans}
         return {name: append(snapshot[name], rows) for name, rows in added.items()} | {
             "sale_order": self.flagged_orders(),
             "raised_order": raised.select(
@@ -163,8 +165,14 @@ class Merge:
                 lots.split_error().alias("split_error"),
                 "production_id",
             ),
-            "rejects": self.rejects(),
+            "rejects": rejects,
         }
 
+    def _unopposed(self, rows: DataFrame) -> DataFrame:
+        """The rows of those batches to which no selected order objects."""
+        opposed = self.selected.where("objection IS NOT NULL").select("batch_id").distinct()
+        return drop_records(rows, opposed, "batch_id")
+
     def _accepted(self, rows: DataFrame) -> DataFrame:
+        """The rows of those batches that go through."""
         return drop_records(rows, self.offences.select("batch_id").distinct(), "batch_id")

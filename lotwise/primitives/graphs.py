@@ -54,8 +54,9 @@ def cycles(edges: DataFrame) -> DataFrame:
     between nodes that disagree are dropped. Where the two are the same node, a cycle has been found;
     the remaining edges are examined again.
     """
-    fed_by_cycle = longest_paths(reverse(edges).withColumn("weight", F.lit(0.0))).where("links IS NULL")
-    pending = materialize(select_records(edges.select("src", "dst"), fed_by_cycle.toDF("src", "_", "__"), "src"))
+    paths_in = longest_paths(reverse(edges).withColumn("weight", F.lit(0.0)))
+    fed_by_cycle = paths_in.where("links IS NULL").selectExpr("node AS src")
+    pending = materialize(select_records(edges.select("src", "dst"), fed_by_cycle, "src"))
     found = [pending.selectExpr("src AS node", "src AS cycle").limit(0)]
     while not pending.isEmpty():
         agreeing = _edges_within_regions(pending)

@@ -2,7 +2,7 @@
 
 A window sends each group to one task. That is the fastest way while groups are small, and a
 bottleneck when one of them holds a large share of the rows. `OrderedGroups` measures the groups first.
-If one is hot, it cuts the sorted rows into even slices, runs the window inside each slice, and carries
+It cuts the sorted rows of the hot ones into even slices, runs the window inside each slice, and carries
 one summary row per slice across the cuts. Both ways give the same rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, column, or_zero
-from lotwise.primitives.tables import lookup
+from lotwise.primitives.tables import append, lookup
 from lotwise.session import rows_per_task, shuffle_partitions
 from lotwise.sources.scratch import materialize
 
@@ -57,19 +57,22 @@ def latest(value: ColumnOrName) -> Running:
     )
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> bool:
-    """Whether a group exceeds both the rows allowed per task and an even share of a shuffle.
+def hot_groups(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> list[int]:
+    """The key hashes of the groups that exceed both the rows allowed per task and an even share of a shuffle.
 
-    `fan_out` is about how many rows each of these will have become when it reaches the task.
+    There are fewer of them than a shuffle has partitions. `fan_out` is about how many rows each of `rows`
+    will have become when it reaches the task.
     """
     spark = rows.sparkSession
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count")).first()
-    size = largest["count"] if largest else 0
-    return size * fan_out > rows_per_task(spark) and size * shuffle_partitions(spark) > rows.count()
+    partitions = shuffle_partitions(spark)
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") * fan_out > rows_per_task(spark))
+    large = sizes.orderBy(F.desc("count")).take(partitions)
+    even_share = rows.count() / partitions if large else 0
+    return [digest for digest, size in large if size > even_share]
 
 
 class OrderedGroups:
-    """Ordered computations within the groups of `keys`. Without keys, the whole table is one group.
+    """Ordered computations within the groups of `keys`. Without keys, the whole table is one hot group.
 
     `like` is the table to measure. It may be any cheap table whose groups are about as large as those
     that are computed on, such as the raw table before its joins.
@@ -77,7 +80,8 @@ class OrderedGroups:
 
     def __init__(self, keys: Sequence[str], like: DataFrame):
         self.keys = list(keys)
-        self.hot = has_hot_group(like, keys)
+        self._hot_groups = hot_groups(like, keys) if keys else []
+        self.hot = not keys or bool(self._hot_groups)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by the keys if that is safe, so that later steps on them need no shuffle."""
@@ -85,10 +89,15 @@ class OrderedGroups:
 
     def preceding(self, rows: DataFrame, order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
         """Add aggregates over the rows of the group that come before each row, in ascending `order`."""
-        if self.hot:
+        if not self.keys:
             return self._preceding_in_slices(rows, order, columns)
         window = _earlier_rows(self.keys, order)
-        return rows.withColumns({name: part.over(part.value, window) for name, part in columns.items()})
+        results = {name: part.over(part.value, window) for name, part in columns.items()}
+        if not self.hot:
+            return rows.withColumns(results)
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_groups)
+        sliced = self._preceding_in_slices(rows.where(is_hot), order, columns)
+        return append(rows.where(~is_hot).withColumns(results), sliced)
 
     def numbered(self, rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
         """Number the rows of each group from 1."""

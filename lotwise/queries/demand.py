@@ -89,12 +89,12 @@ def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that each accepted batch would get."""
-    return Merge(read_snapshot(spark, data_dir)).plans
+    return Merge(read_snapshot(spark, data_dir)).plans()
 
 
 def create_productions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draft manufacturing order that each accepted demand line would become, before any split."""
-    return records.create_productions(Merge(read_snapshot(spark, data_dir)).keyed_lines)
+    return records.create_productions(Merge(read_snapshot(spark, data_dir)).keyed_lines())
 
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:

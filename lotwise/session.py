@@ -36,9 +36,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("lotwise").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_local(spark):
-        for name, value in CLUSTER_DEFAULTS.items():
-            spark.conf.set(name, spark.conf.get(name, value))
+    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (local_defaults if is_local(spark) else CLUSTER_DEFAULTS).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

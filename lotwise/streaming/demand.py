@@ -111,6 +111,7 @@ class MergeRequests(FeedJob):
 
     def __init__(self, snapshot: Snapshot, output_dir: Folder):
         super().__init__(snapshot, output_dir)
+        # Flagging no order gives the saved copy its shape, with a column for the batch that takes each one.
         orders = mark_merged(snapshot.sale_order, snapshot.merge_selection.limit(0))
         self.sale_order = UpsertTable(self.folder / "sale_order", orders.schema.toDDL(), ["order_id"], orders)
         self.demand = AppendTable(self.folder / "accepted_demand", "batch_id long, product_id long, qty double")

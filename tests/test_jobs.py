@@ -1,20 +1,22 @@
 """What all batch jobs promise: checked input, untouched extra columns, and safe restarts."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from lotwise import cli, read_snapshot
+from lotwise import Snapshot, cli, read_snapshot
 from lotwise.plans.extracts import run_sheets, run_validation
 from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_release
+from lotwise.reports.sheets import production_sheets
 from lotwise.sources.locations import Location
 from lotwise.sources.outputs import run_job
 from lotwise.sources.schemas import EXTRACT_SCHEMAS, SchemaError
-from lotwise.sources.scratch import materialize, scratch_scope
+from lotwise.sources.scratch import materialize, scratch_folder, scratch_scope
 from lotwise.sources.snapshot import UnfinishedJobError
 from tests.support.comparing import assert_same_rows, rows_of, tuples
 from tests.support.expected import expected_rows
@@ -119,6 +121,17 @@ def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
+def test_a_snapshot_of_dataframes_has_the_other_tables_empty(spark, messy_dir):
+    snapshot = Snapshot.of(spark, production=read_snapshot(spark, messy_dir).production)
+    assert production_sheets(snapshot).where("size(route) = 0").count() == MessyExtract.ORDERS
+
+
 def test_the_command_line_runs_jobs_and_queries_with_options(spark, messy_dir, tmp_path):
     cli.main(["release", messy_dir, str(tmp_path / "released")])
     saved = str(tmp_path / "starts")

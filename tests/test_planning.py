@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
-from lotwise.queries import planning
+from lotwise.queries import planning, shop_floor
 from tests.support.brute_force import find_slot
 from tests.support.comparing import tuples
 from tests.support.extracts import MONDAY, at, span
@@ -143,6 +143,15 @@ def test_a_booking_in_another_plant_is_freed_only_if_its_holder_succeeds(spark,
     assert tuples(planning.replan_impact(spark, folder), "production_id", "new_finish") == [(4, at(9)), (5, at(9))]
 
 
+def test_teams_of_one_product_share_a_pool_only_within_a_plant(spark, extract):
+    plants = {1: 1, 2: 2, 3: 1, 4: None, 5: None}
+    folder = extract(
+        workcenter=[center(key, company_id=plant) for key, plant in plants.items()],
+        product=[{"product_id": 1, "sewing_team_ids": list(plants)}],
+    )
+    assert tuples(shop_floor.workcenter_pools(spark, folder)) == [(1, 1, 2), (2, 2, 1), (3, 1, 2), (4, 4, 1), (5, 5, 1)]
+
+
 intervals = st.lists(st.builds(lambda start, length: (start, start + length), st.integers(0, 50), st.integers(1, 12)))
 
 

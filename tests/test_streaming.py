@@ -1,5 +1,6 @@
 """Streams that are stopped half way through a delivery and started again."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -13,7 +14,7 @@ from lotwise.sources.locations import Location
 from lotwise.streaming.bookings import BookedLoad, BookingAlerts
 from lotwise.streaming.demand import DailyDemand, MergeRequests
 from lotwise.streaming.feeds import STORED_ORDER, FeedJob
-from lotwise.streaming.orders import PlanOrders, SplitOrders
+from lotwise.streaming.orders import OrderProgress, PlanOrders, SplitOrders
 from lotwise.streaming.tables import AppendTable, UpsertTable
 from tests.support.comparing import Database, assert_same_rows, rows_of, tuples
 from tests.support.expected import expected_rows
@@ -95,6 +96,22 @@ def test_clashes_across_deliveries_are_counted_once(interrupted):
     interrupted(BookingAlerts, "stream_booking_alerts")
 
 
+def test_a_followed_feed_is_handled_until_the_stream_is_stopped(spark, messy_dir, tmp_path):
+    job, feed = OrderProgress(read_snapshot(spark, messy_dir), tmp_path / "output"), tmp_path / "feed"
+    write_table(feed / "first.parquet", "workorder", [{"workorder_id": 7, "production_id": 1}])
+    with ThreadPoolExecutor() as threads:
+        following = threads.submit(job.follow, feed, "1 second")
+        while not following.done() and not (tmp_path / "output/progress/delivery=0").exists():
+            wait([following], timeout=0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        following.result()
+    assert tuples(job.result(), "production_id", "next_workorder_id") == [(1, 7)]
+    with pytest.raises(FileExistsError):
+        job.replay()
+
+
 def test_an_upsert_table_reads_no_further_back_than_its_last_whole_copy(spark, tmp_path):
     def rows(first: int, last: int, value: int):
         return spark.range(first, last + 1).selectExpr("id", f"{value} AS value")

@@ -1,8 +1,11 @@
 """Every query with an exact answer against its SQL or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotwise.queries.catalog import QUERIES
+from lotwise.session import ROWS_PER_TASK
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.expected import EXACT_QUERIES, expected_rows
 
@@ -20,33 +23,44 @@ WITH_HOT_GROUPS = [
     "replan_impact",
     "work_in_progress",
 ]
+WITHOUT_ROWS = ["orders_to_schedule", "bom_cycles", "predict_late_productions", "stream_booked_load"]
+CASES = [
+    *[(name, "messy") for name in EXACT_QUERIES if name not in NEED_VOLUME],
+    *[(name, "sample") for name in MAIN_JOBS + NEED_VOLUME],
+    *[(name, "hot") for name in WITH_HOT_GROUPS],
+]
 
 
-def check(spark, name: str, folder: str) -> None:
-    expected = expected_rows(name, folder)
-    assert expected, "the tables give this query nothing to do"
-    assert_same_rows(rows_of(QUERIES[name](spark, folder)), expected)
+@pytest.fixture(scope="module")
+def folders(messy_dir, sample_dir, extract):
+    return {"messy": messy_dir, "hot": messy_dir, "sample": sample_dir, "empty": extract()}
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name not in NEED_VOLUME])
-def test_on_messy_tables(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run side by side: on tables this small, one query keeps only a core or two busy."""
+    with_tiny_tasks = spark.newSession()
+    with_tiny_tasks.conf.set(ROWS_PER_TASK, 12)
 
+    def run(name: str, tables: str) -> list[dict]:
+        return rows_of(QUERIES[name](with_tiny_tasks if tables == "hot" else spark, folders[tables]))
 
-@pytest.mark.parametrize("name", MAIN_JOBS + NEED_VOLUME)
-def test_on_the_sample_extract(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    threads = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): threads.submit(run, **case) for case in selected}
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("name", WITH_HOT_GROUPS)
-def test_when_groups_are_hot(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_a_query_returns_the_expected_rows(results, folders, name, tables):
+    expected = expected_rows(name, folders[tables])
+    assert expected, "the tables give this query nothing to do"
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["orders_to_schedule", "bom_cycles", "predict_late_productions", "stream_booked_load"])
-def test_empty_tables_give_empty_results(spark, extract, name):
-    assert rows_of(QUERIES[name](spark, extract())) == []
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in WITHOUT_ROWS])
+def test_empty_tables_give_empty_results(results, name, tables):
+    assert results[name, tables].result() == []
 
 
 def test_only_estimates_and_searches_lack_an_exact_answer():

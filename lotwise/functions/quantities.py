@@ -63,8 +63,8 @@ def seed_lot(
 
 
 def lot_count(qty: ColumnOrName, lot: ColumnOrName) -> Column:
-    """How many lots of size `lot` it takes to make `qty`."""
-    return round_up(column(qty) / column(lot)).cast("long")
+    """How many lots of size `lot` it takes to make `qty`. Null unless that size is positive."""
+    return cycle_count(qty, lot).cast("long")
 
 
 def lot_qty(qty: ColumnOrName, lot: ColumnOrName, lot_no: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """The Spark session: the settings that the library recommends and reads, and concurrent actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.lotwise.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
@@ -36,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("lotwise").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    local_defaults = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     for name, value in (local_defaults if is_local(spark) else CLUSTER_DEFAULTS).items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
@@ -53,8 +55,20 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to give a shuffle of fixed size. On one machine, more than a few per core only cost time."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, 4 * spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
+@contextmanager
+def sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside the block get `shuffle_partitions` state stores, a number they keep for life."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.session import shuffle_partitions
+from lotwise.session import shuffle_partitions, sized_for_state
 from lotwise.sources.locations import Location
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
@@ -89,7 +89,9 @@ class FeedJob(ABC):
         try:
             for name, sink in self.sinks(reader.parquet(str(feed_dir))).items():
                 writer = sink.rows.writeStream.outputMode("update").foreachBatch(partial(self._deliver, sink))
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                with sized_for_state(self.snapshot.spark):
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             yield queries
         finally:
             for query in queries:

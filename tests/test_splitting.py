@@ -7,6 +7,7 @@ import pytest
 from lotwise import read_snapshot
 from lotwise.operators.splitting import Split
 from lotwise.plans.orders import run_split
+from lotwise.queries.lots import split_lots
 from tests.support.comparing import tuples
 
 
@@ -114,6 +115,12 @@ def test_refused_orders_stay_as_they_were(spark, folder, split):
         assert tuples(split[table].where(refused)) == tuples(before[table].where(refused))
 
 
+def test_a_lot_of_zero_is_not_divided_by_when_cutting_straight_from_the_verdicts(spark, folder):
+    cut = {KEYS[name]: case.expected for name, case in CASES.items() if isinstance(case.expected, list)}
+    expected = [(key, lot_no, qty) for key, sizes in cut.items() for lot_no, qty in enumerate(sizes)]
+    assert tuples(split_lots(spark, folder)) == expected
+
+
 def test_searching_down_rescues_selected_orders(spark, folder):
     selection = spark.createDataFrame([(KEYS["setup overruns the guess"],)], "production_id long")
     judged = Split(read_snapshot(spark, folder), selection, search_down=True).judged

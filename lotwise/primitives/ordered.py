@@ -75,13 +75,14 @@ class OrderedGroups:
     """Ordered computations within the groups of `keys`. Without keys, the whole table is one hot group.
 
     `like` is the table to measure. It may be any cheap table whose groups are about as large as those
-    that are computed on, such as the raw table before its joins.
+    that are computed on, such as the raw table before its joins. Without it, every group counts as hot.
     """
 
-    def __init__(self, keys: Sequence[str], like: DataFrame):
+    def __init__(self, keys: Sequence[str], like: DataFrame | None = None):
         self.keys = list(keys)
-        self._hot_groups = hot_groups(like, keys) if keys else []
-        self.hot = not keys or bool(self._hot_groups)
+        self._all_hot = not keys or like is None
+        self._hot_groups = [] if self._all_hot else hot_groups(like, keys)
+        self.hot = self._all_hot or bool(self._hot_groups)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle once by the keys if that is safe, so that later steps on them need no shuffle."""
@@ -89,7 +90,7 @@ class OrderedGroups:
 
     def preceding(self, rows: DataFrame, order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
         """Add aggregates over the rows of the group that come before each row, in ascending `order`."""
-        if not self.keys:
+        if self._all_hot:
             return self._preceding_in_slices(rows, order, columns)
         window = _earlier_rows(self.keys, order)
         results = {name: part.over(part.value, window) for name, part in columns.items()}

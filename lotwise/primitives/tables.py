@@ -11,6 +11,7 @@ from lotwise.session import shuffle_partitions
 Key = str | Sequence[str]
 
 _COPIES_PER_CHUNK = 4096
+_BROADCAST_KEYS = 500_000
 
 
 def lookup(
@@ -38,6 +39,15 @@ def select_records(table: DataFrame, selection: DataFrame, key: Key) -> DataFram
     return lookup(table, selection.select(key), key, "left_semi")
 
 
+def select_bulky_records(table: DataFrame, selection: DataFrame, key: str) -> DataFrame:
+    """`select_records` for a table that is costly to shuffle, given a `selection` that is cheap to count.
+
+    Up to half a million integer keys are sent to the table's tasks. Beyond that, both sides are shuffled.
+    """
+    keys = selection.select(key)
+    return select_records(table, F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.distinct(), key)
+
+
 def drop_records(table: DataFrame, selection: DataFrame, key: Key) -> DataFrame:
     """The rows of `table` whose key does not occur in `selection`."""
     return lookup(table, selection.select(key), key, "left_anti")

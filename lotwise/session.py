@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -61,14 +61,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside the block get `shuffle_partitions` state stores, a number they keep for life."""
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+def with_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's settings for the length of the block."""
+    configured = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        spark.conf.set(name, configured)
+
+
+def sized_for_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside the block get `shuffle_partitions` state stores, a number they keep for life."""
+    return with_setting(spark, SHUFFLE_PARTITIONS, shuffle_partitions(spark))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive the executors that computed them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -9,9 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.session import is_local
+from lotwise.session import is_local, with_setting
 from lotwise.sources.locations import Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_root: ContextVar[str | None] = ContextVar("scope_root", default=None)
 
 
@@ -47,6 +49,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the outcome of a computation of many steps, and keep nothing else of it.
+
+    The shuffle files of each step go as soon as the step is saved, and its scratch tables at the end, so the
+    disk holds one step at a time instead of their sum.
+    """
+    path = scratch_folder(spark)
+    with scratch_scope(spark), with_setting(spark, _RELEASE_SHUFFLES, True):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _application_root(spark: SparkSession, shared_folder: str) -> str:
     root = _make_root(spark, shared_folder)
@@ -61,11 +76,10 @@ def _make_root(spark: SparkSession, shared_folder: str) -> Location:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
-    return context.getCheckpointDir()
+    # One machine runs everything here, so its temporary folder is shared by all tasks.
+    return tempfile.gettempdir()

@@ -1,0 +1,48 @@
+"""Turning raw evidence into probabilities."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+_NEWTON_STEPS = 50
+_HALVINGS = 30
+_RIDGE = 1e-3
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to log odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+class Calibration(NamedTuple):
+    """A logistic curve from evidence to probability (Platt, 1999)."""
+
+    slope: float
+    intercept: float
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray) -> "Calibration":
+        """The curve that explains `labels` best. Softened labels keep it finite when the evidence separates them."""
+        positives, negatives = labels.sum(), (~labels).sum()
+        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        inputs = np.column_stack([evidence, np.ones(len(evidence))])
+
+        def loss(curve: np.ndarray) -> float:
+            margins = inputs @ curve
+            return (np.logaddexp(0, margins) - targets * margins).sum() + _RIDGE * curve @ curve / 2
+
+        curve = np.zeros(2)
+        for _ in range(_NEWTON_STEPS):
+            chances = sigmoid(inputs @ curve)
+            gradient = inputs.T @ (chances - targets) + _RIDGE * curve
+            step = np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + _RIDGE * np.eye(2), gradient)
+            tries = (curve - step / 2**halving for halving in range(_HALVINGS))
+            better = next((tried for tried in tries if loss(tried) < loss(curve)), None)
+            if better is None:
+                break
+            curve = better
+        return cls(*map(float, curve))
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        """The chance of a positive label."""
+        return sigmoid(self.slope * evidence + self.intercept)

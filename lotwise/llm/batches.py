@@ -146,7 +146,6 @@ class Words:
         reach[starts] = starts + length
         return np.maximum.accumulate(reach) > np.arange(len(reach))
 
-    def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The different words, and for each word its place among them."""
-        encoded = to_texts(self.data[self.in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy()
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        return to_texts(self.data[self.in_word], offsets_of(self.ends - self.starts))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from lotwise.functions.columns import ColumnOrName
+from lotwise.functions.columns import ColumnOrName, let
 from lotwise.llm.batches import chunks, offsets_of, to_lists
 from lotwise.llm.documents import or_empty
 
@@ -83,11 +83,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
             return F.coalesce(ranks[(F.crc32(piece) % maps).cast("int")][piece], F.lit(_NO_RANK))
 
         def fold(word: Column) -> Column:
-            return F.coalesce(word["ids"], _let(word["bytes"], lambda data: _fold_merges(data, rank_of)))
+            return F.coalesce(word["ids"], let(word["bytes"], lambda data: _fold_merges(data, rank_of)))
 
         return F.transform("words", fold)
 
-    spelled = _let(_let(_rank_map(vocabulary), encode_words), spell)
+    spelled = let(let(_rank_map(vocabulary), encode_words), spell)
     return blocks.select(F.inline_outer(spelled)).select("row.*", "token_ids")
 
 
@@ -148,7 +148,7 @@ def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
 
     def merge_best(parts: Column, _: Column) -> Column:
         at = F.array_position(parts, F.array_min(parts)).cast("int")
-        return F.when(F.array_min(parts) < _NO_RANK << 32, _let(at, lambda at: merge_at(parts, at))).otherwise(parts)
+        return F.when(F.array_min(parts) < _NO_RANK << 32, let(at, lambda at: merge_at(parts, at))).otherwise(parts)
 
     def ids_of(parts: Column) -> Column:
         ends = F.slice(parts, 2, length)
@@ -158,11 +158,6 @@ def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, ids_of)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _base64(piece: bytes) -> str:
     return b64encode(piece).decode()
 

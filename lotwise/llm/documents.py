@@ -1,9 +1,8 @@
-"""What the operators agree on about a table of documents: its words, its row keys and its labelled samples."""
+"""What the operators agree on about a table of documents: its words and its row keys."""
 
 from collections.abc import Iterable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, column
@@ -30,6 +29,13 @@ def match_count(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")
 
 
+def plain_words(text: ColumnOrName) -> Column:
+    """The text in lower case, with one space in place of everything between its letters and digits."""
+    # A lone space is already right, and skipping it saves most of the replacements.
+    other = r"[^a-z\p{L}\p{M}\p{N}]"
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"{other}(?:{other}+|(?<! ))", " "))
+
+
 def with_fields(docs: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
     """Add these fields of a struct as columns, replacing any of the same name."""
     return docs.withColumns({name: struct[name] for name in names})
@@ -59,32 +65,3 @@ def restore(rows: DataFrame, docs: DataFrame, **added: Column) -> DataFrame:
         for name in docs.columns
     }
     return rows.select(*[value.alias(name) for name, value in (columns | added).items()])
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int) -> pa.Table:
-    """Whole texts to fit a classifier on, as `text` and a boolean `label`, in a repeatable random order.
-
-    The sample has at most `max_rows` rows and `max_bytes` of text. Null labels and ids teach nothing, and an
-    id that is labelled both ways counts as positive.
-    """
-    drawn = (
-        labels.select("doc_id", F.col(label).cast("boolean").alias("label"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_rows)
-    )
-    texts = docs.select("doc_id", or_empty("text").alias("text")).where(F.octet_length("text") <= max_bytes)
-    so_far = Window.orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "label", "draw")
-        .agg(F.max("text").alias("text"))
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= max_bytes)
-        .select("text", "label")
-        .toArrow()
-    )

@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.columns import let
 from lotwise.llm.batches import Words, chunks, map_texts, mix, run_hashes, sums_between, text_bytes
-from lotwise.llm.calibration import Calibration, sigmoid
-from lotwise.llm.documents import SYMBOLS, WORD, labelled_sample, or_empty, with_fields
+from lotwise.llm.documents import SYMBOLS, WORD, or_empty, with_fields
+from lotwise.llm.learning import Calibration, labelled_sample, sigmoid
 
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (2, 3)
@@ -24,7 +25,6 @@ REPEAT_WINDOW = 8
 _FEATURE_BITS = 18
 _EPOCHS = 8
 _LEARNING_RATE = 0.5
-_HELD_OUT_EVERY = 4
 _MEASURES = {
     "n_words": "bigint",
     "word_chars": "bigint",
@@ -58,14 +58,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_by
     A quarter of the sample is held out for calibration. Without any labels, every text gets a chance of 0.5.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows, max_bytes)
-    texts, good = sample["text"].combine_chunks(), np.asarray(sample["label"], bool)
-    examples = [example for rows in chunks(texts) for example in _examples(texts[rows])]
-    held_out = np.zeros(len(good), bool)
-    for label in (False, True):
-        held_out[np.flatnonzero(good == label)[1::_HELD_OUT_EVERY]] = True
-    weights = _descend([examples[row] for row in np.flatnonzero(~held_out)], good[~held_out])
-    margins = np.array([weights[features] @ shares for features, shares in examples])
-    return QualityModel(weights, Calibration.fit(margins[held_out], good[held_out]))
+    training, held_out = sample.split()
+    weights = _descend(list(_examples(training.texts)), training.labels)
+    margins = np.array([weights[features] @ shares for features, shares in _examples(held_out.texts)])
+    return QualityModel(weights, Calibration.fit(margins, held_out))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -109,7 +105,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = Qu
 
 def _repeated_lines() -> Column:
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
-    return F.transform(F.array(lines), lambda found: F.size(found) - F.size(F.array_distinct(found)))[0].cast("long")
+    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 
 def _in_repeats(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -133,17 +129,18 @@ def _grams(texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[tuple[
 
 def _examples(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text its features, and the share that each has among the n-grams of its kind."""
-    words = Words(texts)
-    cells, shares = [], []
-    for rows, features in _grams(texts, words, words.hashes()):
-        kinds, counts = np.unique(rows.astype(np.int64) << _FEATURE_BITS | features, return_counts=True)
-        cells.append(kinds)
-        shares.append(counts / np.bincount(rows)[kinds >> _FEATURE_BITS])
-    cells, merged = np.unique(np.concatenate(cells), return_inverse=True)
-    shares = np.bincount(merged, np.concatenate(shares)).astype(np.float32)
-    rows, features = np.divmod(cells, 1 << _FEATURE_BITS)
-    cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-    return zip(np.split(features.astype(np.int32), cuts), np.split(shares, cuts))
+    for chunk in (texts[rows] for rows in chunks(texts)):
+        words = Words(chunk)
+        cells, shares = [], []
+        for rows, features in _grams(chunk, words, words.hashes()):
+            kinds, counts = np.unique(rows.astype(np.int64) << _FEATURE_BITS | features, return_counts=True)
+            cells.append(kinds)
+            shares.append(counts / np.bincount(rows)[kinds >> _FEATURE_BITS])
+        kinds, merged = np.unique(np.concatenate(cells), return_inverse=True)
+        totals = np.bincount(merged, np.concatenate(shares)).astype(np.float32)
+        rows, features = np.divmod(kinds, 1 << _FEATURE_BITS)
+        cuts = np.searchsorted(rows, np.arange(1, len(chunk)))
+        yield from zip(np.split(features.astype(np.int32), cuts), np.split(totals, cuts))
 
 
 def _descend(examples: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> np.ndarray:

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from lotwise.llm import bpe, presets
 from lotwise.llm.documents import read_table
+from lotwise.llm.jaccard import Similarity, near_duplicate_groups
+from lotwise.llm.lines import dedup_lines
 from lotwise.llm.mixing import plan_mix
 from lotwise.llm.quality import fit_quality, judge_quality
+from lotwise.llm.substrings import remove_repeats
 from lotwise.llm.token_counts import count_tokens
+from lotwise.llm.toxicity import REJECT_FROM, fit_toxicity, toxicity_score
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +48,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter is held out from training, so that the result shows its own accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words, with a digest of what it keeps."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents that share 85% of their four-word shingles are linked."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, Similarity(n=4, percent=85))

@@ -97,10 +97,10 @@ def count_tokens(docs: DataFrame, vocabulary: WordPieces) -> DataFrame:
 
     def count(texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        different, places = words.distinct()
-        pieces = np.fromiter(map(vocabulary.count, np.asarray(different)), np.int32, len(different))[places]
-        unknown = sums_between(pieces == 0, words.offsets)
-        return pa.StructArray.from_arrays([words.counts, sums_between(pieces, words.offsets) + unknown, unknown], _COUNTS)
+        different = words.strings().dictionary_encode()
+        pieces = np.fromiter(map(vocabulary.count, np.asarray(different.dictionary)), np.int32)[different.indices]
+        known, unknown = (sums_between(values, words.offsets) for values in (pieces, pieces == 0))
+        return pa.StructArray.from_arrays([words.counts, known + unknown, unknown], _COUNTS)
 
     result = ", ".join(f"{name} bigint" for name in _COUNTS)
     return with_fields(docs, map_texts(count, result, "text", chunk_bytes=_CHUNK_BYTES), _COUNTS)

@@ -149,6 +149,9 @@ def _by_document(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.Recor
 
 def _list_by_document(table: pa.Table) -> pa.Table:
     docs, places = _unpacked(table)
-    keys, owners, counts = np.unique(docs, return_inverse=True, return_counts=True)
-    ordered = np.sort(owners << 32 | places).astype(np.int32)
-    return pa.table({"key": keys, "places": to_lists(ordered, offsets_of(counts))})
+    keys, owners = np.unique(docs, return_inverse=True)
+    # The first of a window in its batch is reported twice if it repeats both there and elsewhere.
+    cells = np.sort(owners << 32 | places)
+    cells = cells[_run_starts(cells)]
+    offsets = np.searchsorted(cells, np.arange(len(keys) + 1) << 32)
+    return pa.table({"key": keys, "places": to_lists(cells.astype(np.int32), offsets)})

@@ -19,8 +19,6 @@ from lotwise.sources.snapshot import Snapshot
 
 _TRAIT = ["company_id", "trait"]
 _TEAM = ["company_id", "workcenter_id"]
-# A trait is evidence for a team only if it gives that team this share of its votes.
-_MIN_SHARE = 0.05
 
 
 def suggest_sewing_teams(snapshot: Snapshot, top: int = 3) -> DataFrame:
@@ -55,17 +53,28 @@ def suggest_sewing_teams(snapshot: Snapshot, top: int = 3) -> DataFrame:
     paces = sewn.groupBy("workcenter_id").agg(
         F.expr("percentile_approx(IF(duration_expected > 0, duration_actual / duration_expected, NULL), 0.5) AS pace")
     )
-    of_product = Window.partitionBy("product_id")
-    return (
-        traits.where("needs_team")
-        .transform(lookup, evidence.where(F.col("share") >= _MIN_SHARE), _TRAIT)
-        .groupBy("product_id", "workcenter_id")
+    # Products with the same voted traits get the same suggestions, so the first of them is scored for all.
+    profiles = materialize(
+        select_records(traits.where("needs_team"), trait_totals, _TRAIT)
+        .groupBy("product_id", "company_id")
+        .agg(F.sort_array(F.collect_list("trait")).alias("traits"))
+    )
+    models = profiles.groupBy("company_id", "traits").agg(F.min("product_id").alias("model_id"))
+    of_model = Window.partitionBy("model_id")
+    ranked = (
+        models.withColumn("trait", F.explode("traits"))
+        .transform(lookup, evidence, _TRAIT)
+        .groupBy("model_id", "workcenter_id")
         .agg(F.expr("sum(weight * share) AS support"))
         .transform(lookup, paces, "workcenter_id", "left")
-        .withColumn("affinity", F.round(F.col("support") / F.sum("support").over(of_product), 6))
+        .withColumn("affinity", F.round(F.col("support") / F.sum("support").over(of_model), 6))
         .withColumn("score", F.expr("affinity / coalesce(pace, 1)"))
-        .withColumn("rank", F.row_number().over(of_product.orderBy(F.desc("score"), "workcenter_id")))
+        .withColumn("rank", F.row_number().over(of_model.orderBy(F.desc("score"), "workcenter_id")))
         .where(F.col("rank") <= top)
+    )
+    return (
+        lookup(profiles, models, ["company_id", "traits"])
+        .transform(lookup, ranked, "model_id")
         .select("product_id", "rank", "workcenter_id", "score", "affinity", "pace")
     )
 

@@ -144,6 +144,18 @@ def test_suggested_teams_are_those_of_products_made_from_the_same_cloth(spark, e
     assert tuples(suggested, "product_id", "workcenter_id") == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_a_plant_with_many_evenly_used_teams_still_gets_suggestions(spark, extract):
+    keys = range(53)
+    folder = extract(
+        workcenter=[{"workcenter_id": team, "name": "Sewing"} for team in range(50)],
+        product=[{"product_id": key, "template_id": key, "sewing_team_ids": [key] * (key < 50)} for key in keys],
+        bom=[{"bom_id": key, "product_id": key} for key in keys],
+        bom_operation=[{"operation_id": key, "bom_id": key, "workcenter_id": 0, "is_sewing": True} for key in keys],
+    )
+    suggested = sewing_teams.suggest_sewing_teams(read_snapshot(spark, folder))
+    assert tuples(suggested, "product_id", "rank") == [(key, rank) for key in (50, 51, 52) for rank in (1, 2, 3)]
+
+
 def test_suggested_teams_prove_faster_than_their_plant_on_later_work(spark, data_root):
     snapshot = read_snapshot(spark, data_root / "sf0.1")
     earlier = snapshot.replace(workorder=snapshot.workorder.where(F.col("finished_at") < moment(TWO_WEEKS_BACK)))

@@ -56,16 +56,18 @@ class ProductStructure:
             .selectExpr("node AS product_id", "hops = 0 AS on_cycle", "cycle AS cycle_id", "hops AS distance")
         )
 
-    def explosion(self) -> DataFrame:
+    def explosion(self, below: DataFrame | None = None) -> DataFrame:
         """Every product that can be broken down, with each component below it and the quantity over all paths.
 
         Paths are summed per pair and never listed. Each pass doubles the depth covered: a longer path
-        is one of exactly the depth covered so far, followed by one that is already known.
+        is one of exactly the depth covered so far, followed by one that is already known. With `below`, only
+        the products in its column `node` and their sub-assemblies are broken down.
         """
+        links = drop_records(self.links, self.endless(), "src")
+        if below is not None:
+            links = select_records(links, nearest_sources(links, below).selectExpr("node AS src"), "src")
         deepest = self.paths_down.agg(F.max("links")).first()[0] or 0
-        known = drop_records(self.links, self.endless(), "src").selectExpr(
-            "src", "dst", "qty", "1 AS min_depth", "1 AS max_depth", "qty AS full_depth_qty"
-        )
+        known = links.selectExpr("src", "dst", "qty", "1 AS min_depth", "1 AS max_depth", "qty AS full_depth_qty")
         covered = 1
         while covered < deepest:
             heads = known.where(f"max_depth = {covered}").selectExpr("src", "dst AS via", "full_depth_qty AS head")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lotwise.primitives.paths import longest_paths, nearest_sources
 from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.session import run_together
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, materialize_counted
+
+_ONLY_NEIGHBOR = "IF(min(nullif(other, node)) = max(nullif(other, node)), min(nullif(other, node)), node)"
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -19,24 +21,25 @@ def reverse(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` on an edge, the lowest node connected to it in either direction: its `component`.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the neighbor with the lowest hash, which shrinks the graph by a constant factor however long its
-    chains are. Hubs cost nothing extra, because neighbors are only ever reduced to a minimum.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbor
+    with the lowest hash, which shrinks the graph by a constant factor however long its chains are. That would
+    only halve a star, so every third pass merges the leaves into their neighbors instead. Hubs cost nothing
+    extra, because neighbors are only ever reduced to a minimum.
     """
     links = materialize(edges.select("src", "dst"))
     merges = []
     for attempt in count():
         neighbors = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
-        chosen = F.expr(f"min_by(other, xxhash64({attempt}, other)) AS merged")
-        merges.append(materialize(neighbors.groupBy("node").agg(chosen)))
-        links = materialize(
+        chosen = f"min_by(other, xxhash64({attempt}, other))" if attempt % 3 else _ONLY_NEIGHBOR
+        merges.append(materialize(neighbors.groupBy("node").agg(F.expr(chosen).alias("merged"))))
+        links, remaining = materialize_counted(
             lookup(links, merges[-1].toDF("src", "a"), "src")
             .transform(lookup, merges[-1].toDF("dst", "b"), "dst")
             .where("a <> b")
             .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
             .distinct()
         )
-        if links.isEmpty():
+        if not remaining:
             break
     members = merges.pop()
     for earlier in reversed(merges):

@@ -7,6 +7,7 @@ one summary row per slice across the cuts. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -142,5 +143,25 @@ class OrderedGroups:
         return joined.withColumns(results).drop("_group", "_slice", "_carry")
 
 
+def saved_totals(rows: DataFrame, order: Sequence[ColumnOrName], **counts: ColumnOrName) -> DataFrame:
+    """Add the sums of whole numbers over all rows before each row, in a table that is cheap to read many times.
+
+    The rows are saved once, with their totals within a slice. One number per slice is added as they are read.
+    """
+    slices = shuffle_partitions(rows.sparkSession)
+    window = _earlier_rows(["_slice"], order)
+    saved = materialize(
+        rows.repartitionByRange(slices, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumns({name: or_zero(F.sum(count).over(window)) for name, count in counts.items()})
+    )
+    sums = {number: totals for number, *totals in saved.groupBy("_slice").agg(*map(F.sum, counts.values())).collect()}
+    totals = {}
+    for place, name in enumerate(counts):
+        earlier = accumulate((sums[number][place] or 0 if number in sums else 0 for number in range(slices)), initial=0)
+        totals[name] = F.col(name) + F.expr(f"array({', '.join(map(str, earlier))})[_slice]")
+    return saved.withColumns(totals).drop("_slice")
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,126 +1,98 @@
-"""Shortest and longest paths over a table of directed edges (`src`, `dst`).
+"""Shortest and longest paths over a table of directed edges (`src`, `dst`), by joins alone.
 
-One join per hop would take as many passes as the longest chain has links, and a queue of bookings can
-be very long. Here every pass sorts the edges so that neighbors lie together and lets each bounded
-block follow its own edges as far as they lead. Joins carry the results between blocks. The answer does
-not depend on where the blocks are cut; only the number of passes does.
+One join per hop would take as many passes as the longest chain has links. Both searches therefore double their
+stride along chains, and each pass carries forward only what is still unsettled.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.primitives.tables import append, lookup
-from lotwise.primitives.tasks import map_blocks
-from lotwise.sources.scratch import materialize
+from lotwise.session import run_together
+from lotwise.sources.scratch import materialize, materialize_counted
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, *, layouts: Sequence[Sequence[str]] = ((),), hop: int = 1
-) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, *, hop: int = 1, chain_first: str = "dst") -> DataFrame:
     """For every `node` that the sources reach: the fewest `hops`, and the lowest `source` that near.
 
-    `sources` has a `node` column. Each of the `layouts` names edge columns that bring neighbors together
-    better than their keys do. Passes take them in turn, so a chain that one of them scatters may lie
-    together in the next. With `hop=0` distance plays no part: `source` is the lowest that reaches the node.
+    `sources` has a `node` column. With `hop=0` distance plays no part: `source` is the lowest that reaches the
+    node. Each pass follows the edges of the nodes that have just improved, and shortcuts twice as long as the
+    last along each node's least edge by `chain_first`. That choice changes only the number of passes.
     """
-    nodes = append(
-        sources.selectExpr("node", "struct(0 AS hops, node AS source) AS label", "true AS is_active"),
-        edges.selectExpr("src AS node", "1L AS degree"),
-    )
-    next_layouts = cycle(layouts)
+    links = edges.selectExpr("src", "dst", f"double({hop}) AS span", f"{chain_first} AS choice")
+    stride = links.groupBy("src").agg(F.expr("min_by(dst, struct(choice, dst)) AS dst"), F.min("span").alias("span"))
+    frontiers = [sources.selectExpr("node", "struct(0D AS hops, node AS source) AS label")]
+    ways = [links.drop("choice")]
     while True:
-        offers = map_blocks(
-            lookup(edges, nodes.where("is_active").selectExpr("node AS src", "label.*"), "src", "left"),
-            [*next(next_layouts), "src", "dst"],
-            partial(_spread, hop),
-            "node long, hops int, source long, followed long",
-        )
-        # A node stays active if its label improved in a block that did not hold all its edges.
-        nodes = materialize(
-            append(nodes, offers.selectExpr("node", "struct(hops, source) AS offer", "followed"))
-            .groupBy("node")
-            .agg(
-                F.expr("least(min(label), min(offer)) AS label"),
-                F.expr("sum(degree) AS degree"),
-                F.expr("coalesce(min(offer) < min(label), true) AND min(followed) < sum(degree) AS is_active"),
-            )
-        )
-        if nodes.where("is_active").isEmpty():
-            return nodes.where("label IS NOT NULL").select("node", "label.*")
-
-
-def _spread(hop: int, edges: Sequence) -> Iterator[tuple]:
-    """Dijkstra's search within one block, from the edges whose `src` is active."""
-    targets = defaultdict(list)
-    for edge in edges:
-        targets[edge.src].append(edge.dst)
-    queue = sorted({(edge.hops, edge.source, edge.src) for edge in edges if edge.hops is not None})
-    reached = set()
-    while queue:
-        hops, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached.add(node)
-            yield node, hops, source, len(targets[node])
-            for target in targets[node]:
-                heapq.heappush(queue, (hops + hop, source, target))
+        steps = [_improved(frontiers[-1], append(*ways), append(*frontiers))] + ([_doubled(stride)] if stride else [])
+        saved = run_together(edges.sparkSession, *[partial(materialize_counted, rows) for rows in steps])
+        frontier, improved = saved[0]
+        if not improved:
+            best = append(*frontiers).groupBy("node").agg(F.min("label").alias("label"))
+            return best.selectExpr("node", "int(label.hops) AS hops", "label.source")
+        frontiers.append(frontier)
+        stride = next((shortcuts for shortcuts, found in saved[1:] if found), None)
+        ways += [stride] if stride else []
+
+
+def _improved(frontier: DataFrame, ways: DataFrame, known: DataFrame) -> DataFrame:
+    offers = (
+        lookup(ways, frontier.withColumnRenamed("node", "src"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.expr("min(struct(label.hops + span AS hops, label.source)) AS label"))
+    )
+    return offers.join(known.toDF("reached", "held"), F.expr("node = reached AND held <= label"), "left_anti")
+
+
+def _doubled(stride: DataFrame) -> DataFrame:
+    onward = lookup(stride, stride.toDF("dst", "beyond", "further"), "dst")
+    return onward.where("src <> beyond").selectExpr("src", "beyond AS dst", "span + further AS span")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """For every `node` with outgoing edges: the most `links` and the greatest `length` of a path from it.
 
-    Edges have a `weight`. Both results are null for a node whose paths never end because it reaches a
-    cycle.
+    Edges have a `weight`. Both results are null for a node whose paths never end because it reaches a cycle.
+
+    This is contraction by rake and compress (Miller and Reif, 1985). A row stands for the longest paths from
+    `src` to `dst`, or to their ends if `dst` is null. Each pass extends the rows that lead to a node with at most
+    one way left to go, so their number never grows and chains halve.
     """
-    # An edge is measured once the longest paths that begin with it are known.
-    measured = edges.selectExpr("src", "dst", "weight", "int(NULL) AS links", "double(NULL) AS length")
-    unmeasured_before = None
+    paths = edges.selectExpr("src", "dst", "1D AS links", "weight AS length")
+    finished, waiting_before = [], None
     while True:
-        nodes = measured.groupBy("src").agg(
-            F.expr("count_if(links IS NULL) AS waiting"),
-            F.max("links").alias("links"),
-            F.max("length").alias("length"),
+        nodes, waiting = materialize_counted(
+            paths.groupBy("src").agg(
+                F.count("dst").alias("ways"),
+                F.expr("max(IF(dst IS NULL, struct(dst, links, length), NULL)) AS ended"),
+                F.expr("max(IF(dst IS NULL, NULL, struct(dst, links, length))) AS onward"),
+            ),
+            "ways > 0",
         )
-        pending = measured.where("links IS NULL").select("src", "dst", "weight")
-        unmeasured = pending.count()
-        if unmeasured in (0, unmeasured_before):
-            return nodes.selectExpr(
-                "src AS node", "IF(waiting = 0, links, NULL) AS links", "IF(waiting = 0, length, NULL) AS length"
-            )
-        unmeasured_before = unmeasured
-        targets = nodes.toDF("dst", "dst_waiting", "dst_links", "dst_length")
-        progress = map_blocks(
-            lookup(lookup(pending, nodes, "src"), targets, "dst", "left"),
-            ["src", "dst"],
-            _measure,
-            "src long, dst long, weight double, links int, length double",
-        )
-        measured = materialize(append(measured.where("links IS NOT NULL"), progress))
-
-
-def _measure(edges: Sequence) -> Iterator[tuple]:
-    """Work back from the finished nodes of one block, finishing each node whose edges are all measured."""
-    waiting = {edge.src: edge.waiting for edge in edges}
-    best = {edge.src: (edge.links, edge.length) for edge in edges if edge.links is not None}
-    ready, blocked = [], defaultdict(list)
-    for edge in edges:
-        if edge.dst_waiting:
-            blocked[edge.dst].append(edge)
-        else:
-            ready.append((edge, edge.dst_links or 0, edge.dst_length or 0.0))
-    while ready:
-        edge, links, length = ready.pop()
-        path = (links + 1, edge.weight + length)
-        yield edge.src, edge.dst, edge.weight, *path
-        best[edge.src] = tuple(map(max, path, best.get(edge.src, path)))
-        waiting[edge.src] -= 1
-        if not waiting[edge.src]:
-            ready.extend((incoming, *best[edge.src]) for incoming in blocked.pop(edge.src, ()))
-    for incoming in blocked.values():
-        for edge in incoming:
-            yield edge.src, edge.dst, edge.weight, None, None
+        finished.append(nodes.where("ways = 0").selectExpr("src AS node", "int(ended.links) AS links", "ended.length"))
+        # Short of a cycle, some node finishes in every pass.
+        if waiting in (0, waiting_before):
+            return append(append(*finished).distinct(), nodes.where("ways > 0").selectExpr("src AS node"))
+        waiting_before = waiting
+        paths = materialize(_extended(paths, nodes))
+
+
+def _extended(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    def through(rest: str) -> str:
+        return f"struct(src, {rest}.dst, links + {rest}.links AS links, length + {rest}.length AS length)"
+
+    # A finished node is carried along only while a path still leads to it.
+    outcomes = f"""CASE
+        WHEN ways IS NULL THEN array(struct(src, bigint(NULL) AS dst, links, length))
+        WHEN ways = 0 THEN array({through("ended")}, struct(dst AS src, ended.dst, ended.links, ended.length))
+        WHEN ways = 1 THEN array({through("ended")}, {through("onward")})
+        ELSE array(struct(src, dst, links, length)) END"""
+    extended = lookup(paths.where("dst IS NOT NULL"), nodes.withColumnRenamed("src", "dst"), "dst", "left")
+    return (
+        append(extended.selectExpr(f"inline({outcomes})"), nodes.where("ways > 0").select("src", "ended.*"))
+        .where("links IS NOT NULL")
+        .groupBy("src", "dst")
+        .agg(F.max("links").alias("links"), F.max("length").alias("length"))
+    )

@@ -49,6 +49,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows that meet a condition, for loops that run until nothing is left."""
+    saved = materialize(rows)
+    return saved, saved.where(condition).count()
+
+
 def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the outcome of a computation of many steps, and keep nothing else of it.
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.primitives import graphs, intervals, paths, tables
-from lotwise.primitives.ordered import OrderedGroups, latest, smallest, total
+from lotwise.primitives.ordered import OrderedGroups, latest, saved_totals, smallest, total
 from lotwise.primitives.similarity import similar_sets
-from lotwise.sources.scratch import materialize
+from lotwise.sources.locations import Location
+from lotwise.sources.scratch import materialize, materialize_counted, scratch_folder, settle
 from tests.support.comparing import tuples
 
 HUGE = 2**62
@@ -63,6 +64,30 @@ def test_a_lookup_in_a_grouped_table_spreads_a_hot_key(spark, configure):
     assert max(task.rows for task in per_task) < 10_000
 
 
+def test_saved_totals_run_across_slices(spark):
+    counted = saved_totals(spark.range(100), ["id"], rows=F.lit(1), sum=F.expr("nullif(id, 0)"))
+    assert tuples(counted) == [(key, key, sum(range(key))) for key in range(100)]
+
+
+def test_a_settled_result_outlives_its_scratch_tables(spark):
+    folders = []
+
+    def compute():
+        folders.append(scratch_folder(spark))
+        spark.range(3).write.parquet(folders[0])
+        return spark.read.parquet(folders[0])
+
+    assert tuples(settle(spark, compute)) == [(0,), (1,), (2,)]
+    assert not Location(spark, folders[0]).exists()
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_bulky_records_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(tables, "_BROADCAST_KEYS", limit)
+    chosen = spark.range(20).selectExpr("id % 2 * 7 AS id")
+    assert tuples(tables.select_bulky_records(spark.range(10), chosen, "id")) == [(0,), (7,)]
+
+
 def test_an_update_keeps_other_columns_and_their_order(spark):
     stored = spark.createDataFrame([("x", 1, 10), ("y", 2, 20)], "`odd.name` string, key long, value long")
     changes = table(spark, [(1, 11, True), (2, None, None), (3, 30, True)], "key long, value long, new boolean")
@@ -88,17 +113,21 @@ def test_overlap_cells_hold_each_overlap_once_in_few_rows(spark):
     assert cells.count() < len(expected) / 5
 
 
-def test_paths_follow_a_long_chain_of_huge_keys(spark):
+def test_paths_follow_a_long_chain_of_scattered_keys_in_few_passes(spark, monkeypatch):
+    saves = []
+    monkeypatch.setattr(paths, "materialize_counted", lambda *given: saves.append(1) or materialize_counted(*given))
     nodes = [HUGE + key for key in random.Random(1).sample(range(3000), 3000)]
     edges = edges_of(spark, pairwise(nodes))
-    nearest = paths.nearest_sources(edges, table(spark, [(nodes[0],)], "node long"))
-    assert tuples(nearest) == sorted((node, hops, nodes[0]) for hops, node in enumerate(nodes))
     longest = paths.longest_paths(edges.withColumn("weight", F.lit(0.5)))
     assert tuples(longest) == sorted((node, links, links / 2) for links, node in enumerate(reversed(nodes)) if links)
+    assert len(saves) <= 14
+    saves.clear()
+    nearest = paths.nearest_sources(edges, table(spark, [(nodes[0],)], "node long"))
+    assert tuples(nearest) == sorted((node, hops, nodes[0]) for hops, node in enumerate(nodes))
+    assert len(saves) <= 36
 
 
-@pytest.mark.usefixtures("tiny_tasks")
-def test_longest_paths_cross_blocks_and_stop_at_cycles(spark):
+def test_longest_paths_pass_hubs_and_stop_at_cycles(spark):
     hub = [(0, leaf) for leaf in range(100, 130)]
     edges = edges_of(spark, [*hub, *pairwise(range(14)), (50, 51), (51, 50), (52, 50), (52, 0)])
     found = tuples(paths.longest_paths(edges.withColumn("weight", F.lit(1.0))), "node", "links")

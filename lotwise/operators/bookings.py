@@ -41,7 +41,14 @@ def plannable_workorders(workorder: DataFrame, booking: DataFrame, *, replan: bo
     """The work orders to book: those without a booking or, on a replan, all that have not started."""
     if replan:
         return in_states(workorder, codes.UNSTARTED_STEPS)
-    return with_dates(workorder, booking).where("date_from IS NULL").drop("booked_center", "date_from", "date_to")
+    existing = booking.select("booking_id").distinct()
+    return lookup(workorder, existing, "booking_id", "left_anti", spread_nulls_by="workorder_id")
+
+
+def steps_to_plan(snapshot: Snapshot, orders: DataFrame, *, replan: bool = False) -> DataFrame:
+    """The `plannable_workorders` of some orders. No other work order meets the bookings."""
+    steps = select_records(snapshot.declared("workorder"), orders, "production_id")
+    return plannable_workorders(steps, snapshot.booking, replan=replan)
 
 
 def production_span(dated_workorders: DataFrame) -> DataFrame:
@@ -66,7 +73,10 @@ def release_bookings(snapshot: Snapshot, orders: DataFrame) -> dict[str, DataFra
 
 
 def new_bookings(allocation: DataFrame, snapshot: Snapshot, as_of: datetime) -> DataFrame:
-    """The planned rows of an allocation, each as a booking with an unused key, named after its work order."""
+    """The planned rows of an allocation, each as a booking with an unused key, named after its work order.
+
+    Of the snapshot's bookings, only the keys are read.
+    """
     steps = snapshot.workorder.selectExpr("workorder_id", "name", "seq", "booking_id AS old_booking_id")
     planned = allocation.where("status = 'PLANNED'").drop("status", "is_stuck").join(steps, "workorder_id")
     return (

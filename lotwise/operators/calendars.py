@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions import codes
-from lotwise.functions.time import micros_between, minutes_between, moment
+from lotwise.functions.columns import or_zero
+from lotwise.functions.time import micros_between, minutes_between, moment, monday_of
 from lotwise.primitives.intervals import sweep, unbroken
 from lotwise.primitives.ordered import OrderedGroups, total
 from lotwise.primitives.tables import append
@@ -57,21 +58,26 @@ class Calendars:
         free = self.stretches.where(_is_free(F.col("open")))
         return free.withColumn("length", micros_between("date_from", "date_to"))
 
-    def free_time_index(self) -> DataFrame:
-        """One row per work center that lays its free time end to end on a clock of its own.
+    def working_clock(self) -> DataFrame:
+        """For every `instant` at which a shift or booking begins or ends, the microseconds `worked` until then."""
+        length = or_zero(F.when(F.col("open.shift") > 0, micros_between("date_from", "date_to")))
+        clocked = self._centers.preceding(self.stretches, ["date_to"], earlier=total(length))
+        return clocked.select("workcenter_id", "date_to", clocked.earlier + length).toDF(
+            "workcenter_id", "instant", "worked"
+        )
+
+    def free_time_pages(self) -> DataFrame:
+        """One row per work center and `page`, which is a week, with the free `stretches` that begin in it.
 
-        `stretches` maps that clock to real time. `runs` lists the spans of it that no booking
-        interrupts. Both lists are bounded by what fits between the center's shifts and bookings, not by
-        the number of bookings piled on it.
+        The stretches lie end to end on a `clock` of the center's own. Each also says at what time on that clock
+        its run `closes`, that is, when the next booking comes, even if that is pages away.
         """
         clocked = self._centers.preceding(self.free_stretches(), ["date_from"], clock=total("length"))
-        runs = clocked.groupBy("workcenter_id", "begun.booked").agg(
-            F.expr("struct(min(clock) AS opens, max(clock + length) AS closes) AS run"),
-            F.expr("collect_list(struct(clock, date_from, length)) AS stretches"),
-        )
-        return runs.groupBy("workcenter_id").agg(
-            F.expr("sort_array(collect_list(run)) AS runs"),
-            F.expr("sort_array(flatten(collect_list(stretches))) AS stretches"),
+        run = Window.partitionBy("workcenter_id", "begun.booked")
+        return (
+            clocked.withColumn("closes", F.max(F.expr("clock + length")).over(run))
+            .groupBy("workcenter_id", monday_of("date_from").alias("page"))
+            .agg(F.expr("sort_array(collect_list(struct(clock, date_from, date_to, length, closes))) AS stretches"))
         )
 
 

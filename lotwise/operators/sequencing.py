@@ -4,6 +4,8 @@ Every trial order is a scenario, and all scenarios of all pools are planned side
 rules as a real plan. The first pass tries dispatching rules. Later passes take each pool's best order and
 move the orders that still miss to the front by varying amounts (squeaky-wheel search, Joslin and
 Clements, 1999). The best order so far always competes, so the result is never worse than the baseline.
+
+A pool is always a group of work centers that orders tie together, so its result depends on nothing outside it.
 """
 
 from collections.abc import Sequence
@@ -13,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.time import minutes_between, moment
-from lotwise.operators.allocation import calendar_rows, competing_pools, option_rows, run_turns
-from lotwise.operators.bookings import plannable_workorders, with_dates
+from lotwise.operators.allocation import calendar_rows, connected_pools, option_rows, run_turns
+from lotwise.operators.bookings import steps_to_plan, with_dates
 from lotwise.operators.slots import slot_requests
 from lotwise.primitives.ordered import OrderedGroups
 from lotwise.primitives.tables import append, lookup, select_records
@@ -46,8 +48,7 @@ def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *
     `savable` if it would be on time alone. A trial wins only with fewer misses and no more unplanned
     orders. `repairs` is the number of later passes.
     """
-    steps = plannable_workorders(snapshot.declared("workorder"), snapshot.booking)
-    pools = competing_pools(slot_requests(steps, orders, snapshot, as_of), orders, snapshot)
+    pools = connected_pools(materialize(slot_requests(steps_to_plan(snapshot, orders), orders, snapshot, as_of)))
     calendars, options = run_together(
         snapshot.spark,
         lambda: materialize(calendar_rows(snapshot, pools.centers, as_of)),

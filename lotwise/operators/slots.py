@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import last_true, let
+from lotwise.functions.columns import computed_once
 from lotwise.functions.time import add_micros, earliest_start, micros_between, working_micros
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.candidates import candidate_durations, candidate_workcenters
 from lotwise.primitives.tables import lookup
+from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -24,51 +25,63 @@ def slot_requests(
     `need` is null where the candidate cannot do the work.
     """
     candidates = candidate_workcenters(workorder, production, snapshot)
-    return candidate_durations(candidates, trust_stored=trust_stored).withColumns(
-        {"not_before": earliest_start("planned_start", as_of), "need": working_micros("minutes")}
+    return candidate_durations(candidates, trust_stored=trust_stored).select(
+        *("workorder_id", "production_id", "company_id", "seq", "has_next", "planned_start"),
+        *("preference", "workcenter_id", "minutes"),
+        earliest_start("planned_start", as_of).alias("not_before"),
+        working_micros("minutes").alias("need"),
     )
 
 
 def first_slot(requests: DataFrame, calendars: Calendars) -> DataFrame:
     """Add the `date_from` and `date_to` of each request's earliest slot, null if it has none.
 
-    Each request meets the one index row of its work center, so the join emits no more rows than it is
-    given. The search runs on that center's clock of free time, where a slot is a plain span within a
-    run. It is one expression, so that the index is not copied from step to step.
+    No request meets a whole calendar. A summary with one entry per week says which page has room for it, and
+    on which page its work ends, and only those pages are joined. The search runs on the center's clock of free
+    time, where a slot is a plain span within a run.
     """
-    need = F.col("need")
+    pages = materialize(calendars.free_time_pages())
+    need, since = F.col("need"), F.col("not_before")
     # Work without duration still needs one free instant to stand on.
-    room = F.greatest(need, F.lit(1))
+    room = F.when(need.isNotNull(), F.greatest(need, F.lit(1)))
 
-    def slots_from(earliest: Column) -> Column:
-        roomy = F.filter("runs", lambda run: run.closes - F.greatest(run.opens, earliest) >= room)
-        begins = F.transform(F.slice(roomy, 1, 1), lambda run: F.greatest(run.opens, earliest))
-        return F.transform(begins, as_slot)
+    def with_page(rows: DataFrame, summaries: Column, index: int, name: str) -> DataFrame:
+        paged = rows.withColumn("page", F.get(summaries, index)["page"])
+        return lookup(paged, pages.withColumnRenamed("stretches", name), ["workcenter_id", "page"], "left")
 
-    def as_slot(begin: Column) -> Column:
-        # The end is found from the last microsecond worked, or it would jump to the next shift.
-        end = add_micros(_time_at(begin + room - 1), need - room + 1)
-        return F.struct(_time_at(begin).alias("date_from"), end.alias("date_to"))
-
-    slots = F.when(need.isNotNull(), let(_clock_at(F.col("not_before")), slots_from))
-    indexed = lookup(requests, calendars.free_time_index(), "workcenter_id", "left")
-    return indexed.select(*requests.columns, F.inline_outer(slots))
-
-
-def _clock_at(time: Column) -> Column:
-    def within(stretch: Column) -> Column:
-        return stretch.clock + F.least(F.greatest(micros_between(stretch.date_from, time), F.lit(0)), stretch.length)
-
-    return let(_last_stretch_from("date_from", time), within)
+    def opening(stretch: Column) -> Column:
+        start = F.greatest(stretch.date_from, since)
+        clock = stretch.clock + micros_between(stretch.date_from, start)
+        fits = (start < stretch.date_to) & (clock + room <= stretch.closes)
+        return F.when(fits, F.struct(start.alias("date_from"), (clock + room - 1).alias("last_worked")))
 
+    def finish(stretch: Column) -> Column:
+        # The end is found from the last microsecond worked, or it would jump to the next shift.
+        return F.when(stretch.clock <= last, add_micros(stretch.date_from, last - stretch.clock + need - room + 1))
 
-def _time_at(clock: Column) -> Column:
-    return let(_last_stretch_from("clock", clock), lambda stretch: add_micros(stretch.date_from, clock - stretch.clock))
+    last = F.col("slot.last_worked")
+    roomy = F.filter("weeks", lambda week: (week.until > since) & (week.room >= room))
+    # The room on the first such page may lie before the search begins. On the second it cannot.
+    earliest = F.coalesce(*[F.array_min(F.transform(page, opening)) for page in ("near", "far")])
+    return (
+        lookup(requests, _summaries(pages), "workcenter_id", "left")
+        .withColumn("roomy", computed_once(F.slice(roomy, 1, 2)))
+        .transform(with_page, F.col("roomy"), 0, "near")
+        .transform(with_page, F.col("roomy"), 1, "far")
+        .withColumn("slot", computed_once(earliest))
+        .transform(with_page, F.filter("weeks", lambda week: week.ends > last), 0, "final")
+        .withColumn("date_to", computed_once(F.array_max(F.transform("final", finish))))
+        .select(*requests.columns, "slot.date_from", "date_to")
+    )
 
 
-def _last_stretch_from(field: str, value: Column) -> Column:
-    stretches = F.col("stretches")
-    return stretches[last_true(F.lit(0), F.size(stretches) - 1, lambda index: stretches[index][field] <= value)]
+def _summaries(pages: DataFrame) -> DataFrame:
+    week = """struct(
+        page,
+        array_max(stretches.date_to) AS until,
+        array_max(transform(stretches, stretch -> stretch.clock + stretch.length)) AS ends,
+        array_max(transform(stretches, stretch -> stretch.closes - stretch.clock)) AS room)"""
+    return pages.groupBy("workcenter_id").agg(F.expr(f"sort_array(collect_list({week})) AS weeks"))
 
 
 def best_workcenter(slots: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions import codes, time
-from lotwise.operators import allocation, bookings, calendars, candidates, sequencing, slots
+from lotwise.operators import allocation, bookings, calendars, candidates, demand, pegging, sequencing, slots
 from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
+from lotwise.primitives.tables import drop_records
 from lotwise.queries import EXTRACT_TIME
 from lotwise.reports import schedule
 from lotwise.sources.scratch import materialize, scratch_folder
@@ -118,6 +119,13 @@ def orders_to_schedule(spark: SparkSession, data_dir: str, as_of: datetime = EXT
     return run_flow(spark, data_dir, scratch_folder(spark), as_of=as_of)["scheduled_order"].drop("production_id")
 
 
+def sales_order_ready_dates(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
+    """Run the whole flow and tell for every sales order that it merged when its goods will be ready."""
+    flow = run_flow(spark, data_dir, scratch_folder(spark), as_of=as_of)
+    merged = drop_records(flow.sale_order.where("batch_id IS NOT NULL"), read_snapshot(spark, data_dir).plan, "batch_id")
+    return pegging.ready_dates(merged, demand.order_needs(demand.batch_lines(flow, merged)), flow["scheduled_order"])
+
+
 def improve_plan_order(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """A planning order for each plant that misses fewer deadlines than planning by wished start."""
     snapshot = read_snapshot(spark, data_dir)
@@ -133,6 +141,6 @@ def _usable_candidates(snapshot: Snapshot) -> DataFrame:
 
 
 def _slots(snapshot: Snapshot, as_of: datetime) -> DataFrame:
-    steps = bookings.plannable_workorders(snapshot.workorder, snapshot.booking)
-    requests = slots.slot_requests(steps, _released(snapshot), snapshot, as_of)
+    orders = _released(snapshot)
+    requests = slots.slot_requests(bookings.steps_to_plan(snapshot, orders), orders, snapshot, as_of)
     return slots.first_slot(requests, calendars.Calendars(snapshot.workcenter, snapshot.booking, since=as_of))

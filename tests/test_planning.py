@@ -1,5 +1,7 @@
 """Slots and plans on plants worked out by hand. Times are hours after Monday midnight."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.queries import planning, shop_floor
+from lotwise.session import ROWS_PER_TASK, SHUFFLE_PARTITIONS
 from tests.support.brute_force import find_slot
 from tests.support.comparing import tuples
 from tests.support.extracts import MONDAY, at, span
@@ -152,6 +155,46 @@ def test_teams_of_one_product_share_a_pool_only_within_a_plant(spark, extract):
     assert tuples(shop_floor.workcenter_pools(spark, folder)) == [(1, 1, 2), (2, 2, 1), (3, 1, 2), (4, 4, 1), (5, 5, 1)]
 
 
+@pytest.mark.parametrize("other_orders", [0, 60])
+def test_an_improved_order_depends_on_no_setting_and_no_other_plant(spark, extract, configure, other_orders):
+    """Only the orders on center 1 gain by swapping, so those on center 2 keep their turns."""
+    configure({ROWS_PER_TASK: 12, SHUFFLE_PARTITIONS: 3} if other_orders else {})
+    orders = [(1, 100), (1, 9), (2, 90), (2, 50), *[(3, 100)] * other_orders]
+    folder = extract(
+        workcenter=[center(1), center(2), center(3, company_id=2)],
+        production=[
+            {"production_id": key, "deadline": at(due), "company_id": 1 + (on == 3)}
+            for key, (on, due) in enumerate(orders, 1)
+        ],
+        workorder=[step(key, key, on, 60) for key, (on, _) in enumerate(orders, 1)],
+    )
+    improved = planning.improve_plan_order(spark, folder).where("company_id = 1")
+    turns = [(1, 4, at(10)), (2, 3, at(9)), (3, 1, at(9)), (4, 2, at(10))]
+    assert tuples(improved, "production_id", "turn", "finish") == turns
+
+
+def test_a_quote_sees_its_own_steps_when_the_search_does_not_move_on(spark, extract):
+    steps = [step(key, 1, 1, 60, seq=key, has_next=key % 3 == 2) for key in range(16)]
+    folder = extract(workcenter=[center(1)], production=[{"production_id": 1}], workorder=steps)
+    starts = [(at(hour),) for hour in (*range(8, 16), *range(32, 40))]
+    assert tuples(planning.plan_routes(spark, folder), "date_from") == starts
+
+
+def test_a_crowded_calendar_agrees_with_a_plain_search():
+    chance, shifts = random.Random(1), [(day * 100, day * 100 + 70) for day in range(100)]
+    stored = [(start, start + 3) for start in range(0, 10_000, 90)]
+    calendar, made = Calendar(shifts, stored), []
+    for _ in range(1000):
+        if made and chance.random() < 0.2:
+            calendar.vacate(*made.pop(chance.randrange(len(made))))
+        not_before, need = chance.randrange(10_000), chance.choice([1, 1, 2, 5, 30])
+        slot = calendar.first_slot(not_before, need)
+        assert slot == find_slot(shifts, stored + made, not_before, need)
+        if slot:
+            calendar.occupy(*slot)
+            made.append(slot)
+
+
 intervals = st.lists(st.builds(lambda start, length: (start, start + length), st.integers(0, 50), st.integers(1, 12)))
 
 

@@ -50,19 +50,23 @@ def lot_minutes(qty: ColumnOrName) -> Column:
     return F.round(routing.route_minutes(routing.in_product_units(qty)), routing.ROUTE_DECIMALS)
 
 
-def max_lot_size(orders: DataFrame) -> DataFrame:
-    """Add the first guess `seed`, and the largest `lot` that fits the budget in whole steps up from it."""
-    seeded = orders.withColumn("seed", seed_lot("budget_minutes", "unit_minutes", "min_capacity", "qty"))
-    return _largest_fit(seeded, F.col("seed"), "lot")
+def with_seed(orders: DataFrame) -> DataFrame:
+    """Add the first guess at the lot size, `seed`."""
+    return orders.withColumn("seed", seed_lot("budget_minutes", "unit_minutes", "min_capacity", "qty"))
 
 
-def smaller_lot_size(orders: DataFrame) -> DataFrame:
-    """Add `smaller_lot`: the largest whole lot that fits both budget and order, whatever the first guess."""
+def max_lot_size(orders: DataFrame, only: str = "true") -> DataFrame:
+    """Add `seed`, and the largest `lot` that fits the budget in whole steps up from it, where `only` holds."""
+    return _largest_fit(with_seed(orders), F.col("seed"), "lot", only)
+
+
+def smaller_lot_size(orders: DataFrame, only: str = "true") -> DataFrame:
+    """Add `smaller_lot` where `only` holds: the largest whole lot that fits both budget and order."""
     whole_lot = "IF(smaller_lot IS NOT NULL AND qty >= 1, least(smaller_lot, qty - qty % 1), NULL)"
-    return _largest_fit(orders, F.lit(1.0), "smaller_lot").withColumn("smaller_lot", F.expr(whole_lot))
+    return _largest_fit(orders, F.lit(1.0), "smaller_lot", only).withColumn("smaller_lot", F.expr(whole_lot))
 
 
-def _largest_fit(orders: DataFrame, start: Column, name: str) -> DataFrame:
+def _largest_fit(orders: DataFrame, start: Column, name: str, only: str) -> DataFrame:
     """Add the largest of `start`, `start + 1`, ... that fits the budget. Null if none or all of them do.
 
     Route time is a staircase between two parallel lines: the time with fractional cycles, and that
@@ -82,7 +86,7 @@ def _largest_fit(orders: DataFrame, start: Column, name: str) -> DataFrame:
     rounding = F.lit(10.0**-routing.ROUTE_DECIMALS) * (1 + F.col("_one_cycle"))
     low = F.greatest(steps_until(-F.col("_one_cycle") - rounding) - 1, F.lit(0.0))
     high = steps_until(rounding) + 1
-    largest = F.when((F.col("_slope") > 0) & fits(F.lit(0)), start + last_true(low, high, fits))
+    largest = F.when(F.expr(only) & (F.col("_slope") > 0) & fits(F.lit(0)), start + last_true(low, high, fits))
     lines = {
         "_slope": routing.in_product_units(F.lit(1.0)) * over_machines(lambda m: m.cycle_minutes / m.capacity),
         "_one_cycle": over_machines(lambda m: m.cycle_minutes),
@@ -113,10 +117,11 @@ def split_verdict(orders: DataFrame, *, search_down: bool = False) -> DataFrame:
         .when(F.expr("lot > qty"), "LOT_EXCEEDS_QTY")
         .otherwise("SPLIT")
     )
-    judged = max_lot_size(orders).withColumn("verdict", computed_once(verdict))
+    sized = max_lot_size(orders, only="(stored_minutes <= budget_minutes) IS NOT TRUE")
+    judged = sized.withColumn("verdict", computed_once(verdict))
     if search_down:
         rescued = "verdict = 'SEED_TOO_LONG' AND smaller_lot IS NOT NULL"
-        judged = smaller_lot_size(judged).withColumns(
+        judged = smaller_lot_size(judged, only="verdict = 'SEED_TOO_LONG'").withColumns(
             {"verdict": F.expr(f"IF({rescued}, 'SPLIT', verdict)"), "lot": F.expr(f"IF({rescued}, smaller_lot, lot)")}
         )
     return judged.withColumn("lots", F.when(is_split(), lot_count("qty", "lot")).otherwise(1))

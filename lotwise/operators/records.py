@@ -10,9 +10,9 @@ from lotwise.functions.columns import ColumnOrName, column
 from lotwise.operators.lots import split_lots
 from lotwise.operators.materials import component_demand, finished_output
 from lotwise.operators.routing import generate_workorders
-from lotwise.primitives.ordered import OrderedGroups, total
-from lotwise.primitives.tables import append, update
-from lotwise.sources.scratch import materialize
+from lotwise.primitives.ordered import saved_totals
+from lotwise.primitives.tables import append, lookup, update
+from lotwise.session import run_together
 from lotwise.sources.snapshot import Snapshot
 
 REJECTS_SCHEMA = "stage string, key bigint, reason string, detail string"
@@ -34,11 +34,15 @@ def reserve_keys(rows: DataFrame, snapshot: Snapshot, order: Sequence[str], **co
 
     def first_key(kind: str) -> Column:
         in_use = append(*[snapshot[table].selectExpr(f"{name} AS key") for table, name in _KEY_PLACES[kind]])
-        return in_use.selectExpr("coalesce(max(key), 0) + 1").scalar()
+        return in_use.selectExpr("coalesce(max(key), 0) + 1").scalar().alias(f"new_{kind}")
 
-    taken = {f"new_{kind}": total(count) for kind, count in counts.items()}
-    counted = OrderedGroups([], rows).preceding(rows, order, **taken)
-    return materialize(counted.withColumns({f"new_{kind}": first_key(kind) + F.col(f"new_{kind}") for kind in counts}))
+    spark = rows.sparkSession
+    counted, firsts = run_together(
+        spark,
+        lambda: saved_totals(rows, order, **{f"new_{kind}": count for kind, count in counts.items()}),
+        lambda: spark.sql("SELECT 1").select(*map(first_key, counts)).first().asDict(),
+    )
+    return counted.withColumns({name: F.col(name) + first for name, first in firsts.items()})
 
 
 def as_rejects(rows: DataFrame, stage: str, key: str, reason: ColumnOrName, detail: ColumnOrName) -> DataFrame:
@@ -98,18 +102,22 @@ def keyed_lots(orders: DataFrame) -> DataFrame:
 
 
 def apply_split(production: DataFrame, lots: DataFrame) -> DataFrame:
-    """Resize and flag the orders that keyed `lots` come from, and add a copy for each further lot."""
-    cuts = lots.selectExpr("source_id AS production_id", "struct(production_id, lot_no, qty, split_done) AS _lot")
+    """Resize and flag the orders that keyed `lots` come from, and add a copy for each further lot.
+
+    Each further lot looks up its own original, so the lots of one huge order stay spread over many tasks.
+    """
+    resized = update(production, lots.where("lot_no = 0").select("production_id", "qty", "split_done"), "production_id")
+    cuts = lots.where("lot_no > 0").selectExpr("source_id AS production_id", "struct(production_id, lot_no, qty) _lot")
     changes = {
-        "production_id": "coalesce(_lot.production_id, production_id)",
-        "qty": "coalesce(_lot.qty, qty)",
-        "split_done": "coalesce(_lot.split_done, split_done)",
-        "name": "IF(_lot.lot_no > 0, concat(name, '-', _lot.lot_no), name)",
-        "qty_produced": "IF(_lot.lot_no > 0, 0, qty_produced)",
-        "parent_id": "IF(_lot.lot_no > 0, production_id, parent_id)",
+        "production_id": "_lot.production_id",
+        "qty": "_lot.qty",
+        "split_done": "false",
+        "name": "concat(name, '-', _lot.lot_no)",
+        "qty_produced": "0D",
+        "parent_id": "production_id",
     }
-    joined = production.join(cuts, "production_id", "left")
-    return joined.withColumns({name: F.expr(value) for name, value in changes.items()}).drop("_lot")
+    copies = lookup(cuts, production, "production_id").withColumns({name: F.expr(to) for name, to in changes.items()})
+    return append(resized, copies.drop("_lot"))
 
 
 def lineage_message() -> Column:

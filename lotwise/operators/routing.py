@@ -107,7 +107,7 @@ def estimate_duration(snapshot: Snapshot) -> DataFrame:
     """Every order's route minutes at today's cycle times and work centers, beside the stored minutes.
 
     Steps without a work center are skipped. One step without a meaningful duration voids the estimate.
-    For what-if quantities, pass a snapshot whose `production` holds them.
+    For other quantities than the stored one, see `time_quantities`.
     """
     all_timed = F.count("minutes") == F.count("has_center")
     routes = (
@@ -128,6 +128,23 @@ def estimate_duration(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def time_quantities(quantities: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add the route `minutes` to rows of a `production_id` and any `qty` in that order's unit.
+
+    Each row is timed on its own, by the rules of `estimate_duration`. An unknown order gives null.
+    """
+    orders = with_product_units(snapshot.production.select("production_id", "product_id", "uom_units"), snapshot.product)
+    profiled = orders.join(route_profiles(stored_steps(snapshot), "production_id"), "production_id", "left")
+    asked = quantities.selectExpr("production_id", "qty", "struct(*) AS asked")
+    minutes = (
+        F.when(F.isnotnull("min_capacity"), F.round(route_minutes(in_product_units()), ROUTE_DECIMALS))
+        .when(F.isnotnull("product_id"), 0.0)
+        .alias("minutes")
+    )
+    kept = [F.col("asked")[name].alias(name) for name in quantities.columns if name != "minutes"]
+    return lookup(asked, profiled, "production_id", "left").select(*kept, minutes)
+
+
 def route_profiles(steps: DataFrame, key: str) -> DataFrame:
     """Condense each route into one row from which `route_minutes` can time any quantity.
 

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import lots, records
-from lotwise.operators.routing import only_orders
-from lotwise.primitives.tables import append, drop_records, select_records
+from lotwise.operators.routing import minutes_for_order, only_orders, order_steps
+from lotwise.primitives.tables import append, drop_records, lookup, select_records
 from lotwise.sources.scratch import materialize
-from lotwise.sources.snapshot import Snapshot
+from lotwise.sources.snapshot import Snapshot, empty_table
 
 
 class Split:
     """Splits the orders whose `production_id` is in `selection`, by default all. Each stage is computed once.
 
-    An order is either split completely or refused and left as it is.
+    An order is either split completely or refused and left as it is. If `selection` has a `plan_id`, the lots
+    go into that plan, the lowest if an order names several. An order that names none gets a new one.
     """
 
     def __init__(self, snapshot: Snapshot, selection: DataFrame | None = None, *, search_down: bool = False):
-        production = snapshot.production
         self._snapshot = snapshot
-        self._asked = production if selection is None else select_records(production, selection, "production_id")
         self._search_down = search_down
+        self._asked = snapshot.production
+        self._named = empty_table(snapshot.spark, "production_id bigint, given_plan_id bigint")
+        if selection is not None:
+            plan = F.col("plan_id") if "plan_id" in selection.columns else F.lit(None)
+            self._named = selection.groupBy("production_id").agg(F.min(plan.cast("long")).alias("given_plan_id"))
+            self._asked = select_records(self._asked, self._named, "production_id")
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -35,18 +40,18 @@ class Split:
     def lots(self) -> DataFrame:
         """The lots of the orders that split, with their keys and the `plan_id` that each order's lots share."""
         keyed = records.reserve_keys(
-            self.judged.where(lots.is_split()),
+            self.judged.where(lots.is_split()).join(self._named, "production_id", "left"),
             self._snapshot,
             ["production_id"],
             production_id=F.expr("lots - 1"),
             workorder_id=F.expr("lots * operations"),
-            plan_id=F.lit(1),
+            plan_id=F.expr("int(given_plan_id IS NULL)"),
         )
-        return materialize(records.keyed_lots(keyed.withColumnRenamed("new_plan_id", "plan_id")))
+        return materialize(records.keyed_lots(keyed.withColumn("plan_id", F.coalesce("given_plan_id", "new_plan_id"))))
 
     def plans(self) -> DataFrame:
-        """The new plans, one per split order."""
-        return self.lots.where("lot_no = 0").select("plan_id", "production_id")
+        """The new plans, one per split order that names none."""
+        return self.lots.where("lot_no = 0 AND given_plan_id IS NULL").select("plan_id", "production_id")
 
     def refused(self) -> DataFrame:
         """The eligible orders that cannot be split. Those without a bill are passed over in silence."""
@@ -72,23 +77,45 @@ class Split:
             "split_done",
             "IF(lot_no > 0, name, NULL) AS parent_name",
             "production_id AS lot_id",
+            "given_plan_id",
+            "plan_id",
         )
 
     def tables(self) -> dict[str, DataFrame]:
-        """Every table that the split changes or adds, whole."""
-        snapshot, originals = self._snapshot, self.plans()
-        added = records.lot_records(snapshot, self.lots) | {"plan": originals}
-        added["workorder"] = added["workorder"].join(self._held_bookings(), ["production_id", "operation_id"], "left")
+        """Every table that the split changes or adds, whole.
+
+        A resized original passes one booking per operation on to its new work order, which stays on the work
+        center of the old one, so that a replan can free it. Bookings that lose their last holder are deleted.
+        """
+        snapshot, originals = self._snapshot, self.lots.where("lot_no = 0")
         outdated = ("workorder", "component_need", "expected_output")
         kept = snapshot.replace(**{name: drop_records(snapshot[name], originals, "production_id") for name in outdated})
+        booked = snapshot.declared("workorder").where("booking_id IS NOT NULL")
+        holders = select_records(booked, originals, "production_id")
+        passed_on = materialize(self._passed_on(holders, originals))
+        still_held = append(*[rows.select("booking_id") for rows in (passed_on, kept.workorder)]).dropna().distinct()
+        orphans = drop_records(holders.select("booking_id").distinct(), still_held, "booking_id")
+
+        added = records.lot_records(snapshot, self.lots) | {"plan": self.plans()}
+        steps = added["workorder"].join(passed_on, ["production_id", "operation_id"], "left")
+        added["workorder"] = steps.withColumns(
+            {name: F.expr(f"IF(held IS NULL, {name}, held.{name})") for name in ("workcenter_id", "duration_expected")}
+        ).drop("held")
         return {name: append(kept[name], rows) for name, rows in added.items()} | {
             "production": records.apply_split(snapshot.production, self.lots),
+            "booking": drop_records(snapshot.booking, orphans, "booking_id"),
             "lot": self.lot_list(),
             "rejects": append(self.not_eligible(), self.refused()),
         }
 
-    def _held_bookings(self) -> DataFrame:
-        """The bookings that a resized original passes on to its new work orders, so that a replan can free them."""
-        booked = self._snapshot.workorder.where("booking_id IS NOT NULL")
-        held = select_records(booked, self.plans(), "production_id")
-        return held.groupBy("production_id", "operation_id").agg(F.min("booking_id").alias("booking_id"))
+    def _passed_on(self, holders: DataFrame, originals: DataFrame) -> DataFrame:
+        """Per original and operation of its bill, a booking, with the holder's center and the lot's minutes there."""
+        snapshot = self._snapshot
+        steps = order_steps(snapshot.replace(workorder=holders, production=originals))
+        billed = lookup(steps, originals.select("production_id", "bom_id"), "production_id")
+        held = F.struct("booking_id", "workcenter_id", minutes_for_order().alias("duration_expected"))
+        return (
+            select_records(billed, snapshot.bom_operation, ["operation_id", "bom_id"])
+            .groupBy("production_id", "operation_id")
+            .agg(F.min("booking_id").alias("booking_id"), F.min(held).alias("held"))
+        )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import lots, records, routing
 from lotwise.operators.splitting import Split
 from lotwise.plans.orders import run_split
+from lotwise.primitives.tables import lookup
 from lotwise.reports import lots as reports
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.snapshot import read_snapshot
@@ -26,7 +27,7 @@ def split_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first guess at each order's lot size, and how long a lot of that size would really take."""
-    sized = lots.max_lot_size(lots.sizing_inputs(read_snapshot(spark, data_dir)))
+    sized = lots.with_seed(lots.sizing_inputs(read_snapshot(spark, data_dir)))
     return sized.select("production_id", "seed", lots.lot_minutes("seed").alias("seed_minutes"))
 
 
@@ -50,7 +51,19 @@ def split_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_productions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the split and return the lots that it cut."""
-    return run_split(spark, data_dir, scratch_folder(spark))["lot"].drop("lot_id")
+    return run_split(spark, data_dir, scratch_folder(spark))["lot"].drop("lot_id", "given_plan_id", "plan_id")
+
+
+def split_into_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the split so that each order's lots stay in its first plan, and return them with the size of that plan."""
+    snapshot, path = read_snapshot(spark, data_dir), scratch_folder(spark)
+    first_plans = snapshot.workorder.groupBy("production_id").agg(F.min("plan_id").alias("plan_id"))
+    snapshot.production.select("production_id").join(first_plans, "production_id", "left").write.parquet(path)
+    split = run_split(spark, data_dir, scratch_folder(spark), selection=path)
+    sizes = split.workorder.groupBy("plan_id").agg(F.count("*").alias("plan_steps"))
+    return lookup(split["lot"], sizes, "plan_id", "left").selectExpr(
+        "production_id", "lot_no", "qty", "given_plan_id", "plan_id", "coalesce(plan_steps, 0) AS plan_steps"
+    )
 
 
 def apply_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def estimate_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.estimate_duration(read_snapshot(spark, data_dir))
 
 
+def what_if_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's route minutes for 1, 10 and 100 units, and for half, all and twice its own quantity."""
+    snapshot = read_snapshot(spark, data_dir)
+    cases = "posexplode(array(1, 10, 100, qty / 2, qty, qty * 2)) AS (place, asked)"
+    quantities = snapshot.production.selectExpr("production_id", cases)
+    return routing.time_quantities(quantities.selectExpr("production_id", "place + 1 case_no", "asked qty"), snapshot)
+
+
 def generate_workorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work orders that every manufacturing order would get from its bill today."""
     snapshot = read_snapshot(spark, data_dir)

@@ -3,12 +3,16 @@
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise import read_snapshot
+from lotwise.operators.records import apply_split
+from lotwise.operators.routing import time_quantities
 from lotwise.operators.splitting import Split
 from lotwise.plans.orders import run_split
 from lotwise.queries.lots import split_lots
 from tests.support.comparing import tuples
+from tests.support.extracts import span
 
 
 class Case(NamedTuple):
@@ -125,3 +129,56 @@ def test_searching_down_rescues_selected_orders(spark, folder):
     selection = spark.createDataFrame([(KEYS["setup overruns the guess"],)], "production_id long")
     judged = Split(read_snapshot(spark, folder), selection, search_down=True).judged
     assert tuples(judged, "verdict", "lots", "lot") == [("SPLIT", 4, 5)]
+
+
+def test_lots_go_into_the_plan_that_is_named_and_only_others_get_a_new_one(spark, folder):
+    selection = spark.createDataFrame([(0, 1), (0, None), (1, None), (2, 1)], "production_id long, plan_id long")
+    split = Split(read_snapshot(spark, folder), selection)
+    assert tuples(split.lots.select("source_id", "plan_id").distinct()) == [(0, 1), (1, 2), (2, 1)]
+    assert tuples(split.plans()) == [(2, 1)]
+
+
+def test_no_booking_is_orphaned_or_left_on_another_center_than_its_step(spark, extract, tmp_path):
+    """Step 1 was moved to a slower center. Steps 2 and 3 were added by hand, and 3 shares its booking."""
+    steps = [(1, 1, 1, 2, 1), (2, 1, None, None, 2), (3, 1, None, None, 3), (4, 9, None, 1, 3)]
+    names = ("workorder_id", "production_id", "operation_id", "workcenter_id", "booking_id")
+    folder = extract(
+        company=[{"company_id": 1}],
+        workcenter=[{"workcenter_id": 1, "time_efficiency": 200.0}, {"workcenter_id": 2}],
+        bom=[{"bom_id": 1}],
+        bom_operation=[{"operation_id": 1, "bom_id": 1, "workcenter_id": 1, "time_cycle": 10.0}],
+        production=[{"production_id": 1, "bom_id": 1, "qty": 12.0, "state": "draft"}],
+        workorder=[dict(zip(names, step), duration_expected=120.0) for step in steps],
+        booking=[{"booking_id": key} | span(8, 10) for key in (1, 2, 3, 4)],
+    )
+    split = run_split(spark, folder, tmp_path)
+    assert tuples(split.booking, "booking_id") == [(1,), (3,), (4,)]
+    assert tuples(split.workorder, "production_id", "workcenter_id", "booking_id", "duration_expected") == [
+        (1, 2, 1, 60),
+        (9, 1, 3, 120),
+        (10, 1, None, 30),
+    ]
+
+
+def test_the_million_lots_of_one_order_are_built_by_many_tasks(spark, folder, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+        }
+    )
+    lots = spark.range(0, 1_000_000, 1, 16).selectExpr(
+        "id DIV 1000000 AS source_id", "id * 100 AS production_id", "id AS lot_no", "1D AS qty", "id = 0 AS split_done"
+    )
+    orders = apply_split(read_snapshot(spark, folder).production, lots)
+    per_task = orders.groupBy(F.spark_partition_id()).agg(F.count("parent_id").alias("lots"), F.max("name")).collect()
+    assert sum(task.lots for task in per_task) == 999_999
+    assert max(task.lots for task in per_task) < 300_000
+
+
+def test_each_what_if_quantity_is_timed_on_its_own(spark, folder):
+    asked = [(KEYS["capacity"], 4.0, 15), (KEYS["capacity"], 4.0, 15), (KEYS["capacity"], 4.5, 25)]
+    asked += [(KEYS["two steps"], 6.0, 29), (WITHOUT_BOM, 9.0, 0), (999, 1.0, None)]
+    quantities = spark.createDataFrame([row[:2] for row in asked], "production_id long, qty double")
+    assert tuples(time_quantities(quantities, read_snapshot(spark, folder))) == asked

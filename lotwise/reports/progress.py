@@ -22,7 +22,7 @@ def _is_done() -> Column:
 
 
 def production_progress(workorder: DataFrame) -> DataFrame:
-    """Per order its done and open work and the step that comes next. Works on a table or on a stream."""
+    """Per order its done and open work and the step that comes next."""
     next_step = F.min(F.when(~_is_done(), F.struct("seq", "workorder_id")))
     return (
         not_cancelled(workorder)

@@ -70,6 +70,7 @@ class BookingAlerts(FeedJob):
             self.folder / "seen_booking",
             """booking_id long, workcenter_id long, date_from timestamp_ntz, date_to timestamp_ntz,
             created_at timestamp_ntz""",
+            cluster_by="workcenter_id",
         )
         self.alerts = UpsertTable(
             self.folder / "alert",
@@ -91,7 +92,7 @@ class BookingAlerts(FeedJob):
         self._seen.append(fresh, delivery)
         touched = fresh.groupBy("workcenter_id").agg(F.min("date_from").alias("since"), F.max("date_to").alias("until"))
         nearby = (
-            self._seen.read(before=delivery)
+            self._seen.read(before=delivery, near=fresh)
             .transform(lookup, touched, "workcenter_id")
             .where("date_from < until AND date_to > since")
             .selectExpr(*fresh.columns, "false AS is_fresh")

@@ -11,7 +11,7 @@ from lotwise.functions.columns import sum_where
 from lotwise.operators import demand
 from lotwise.operators.contention import merge_in_request_order
 from lotwise.operators.merging import mark_merged
-from lotwise.primitives.tables import lookup, select_records
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.session import run_together
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
@@ -35,20 +35,26 @@ class OpenDemand(FeedJob):
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
         lines = arrivals.select("line_id", "order_id", "product_id", "qty", "created_at")
-        totals = (
-            select_records(lines, demand.mergeable_orders(self.snapshot.sale_order), "order_id")
-            .dropDuplicates(["line_id"])
-            .groupBy("product_id")
-            .agg(F.sum("qty").alias("qty"), F.count("*").alias("lines"), F.max("created_at").alias("last_created"))
-        )
-        return {"open_demand": Sink(totals, self._save_totals)}
+        return {"open_demand": Sink(lines.where("product_id IS NOT NULL").dropDuplicates(["line_id"]), self._add_lines)}
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _save_totals(self, totals: DataFrame, delivery: int) -> None:
+    def _add_lines(self, lines: DataFrame, delivery: int) -> None:
+        # The join is made here and not in the stream, because only here can Spark split a huge order.
+        open_orders = self.folder / "open_order"
+        open_orders.write_once(demand.mergeable_orders(self.snapshot.sale_order).select("order_id"))
+        order_ids = self.snapshot.spark.read.schema("order_id long").parquet(open_orders.path)
+        counted = select_records(lines, order_ids, "order_id").selectExpr("*", "1L lines", "created_at last_created")
         # Products are looked up after summing, when a best seller is one row like any other.
-        self.totals.upsert(demand.manufacturable_lines(totals, self.snapshot.product), delivery)
+        added = demand.manufacturable_lines(_per_product(counted), self.snapshot.product)
+        self.totals.upsert(_per_product(append(added, self.totals.read(before=delivery, keys=added))), delivery)
+
+
+def _per_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id").agg(
+        F.sum("qty").alias("qty"), F.sum("lines").alias("lines"), F.max("last_created").alias("last_created")
+    )
 
 
 class DailyDemand(FeedJob):
@@ -125,7 +131,7 @@ class MergeRequests(FeedJob):
 
     def _judge(self, requests: DataFrame, delivery: int) -> None:
         picks = select_records(self.snapshot.merge_selection, requests, "batch_id")
-        orders = materialize(self.sale_order.read(before=delivery, keys=picks))
+        orders = materialize(self.sale_order.read(before=delivery, keys=picks.select("order_id").distinct()))
         now = self.snapshot.replace(merge_batch=requests, sale_order=orders)
         selected = materialize(demand.selected_orders(now))
         outcomes = materialize(merge_in_request_order(requests, selected))

@@ -11,21 +11,24 @@ from lotwise.operators.allocation import allocate_capacity
 from lotwise.operators.bookings import in_states, new_bookings, orders_without_slot
 from lotwise.operators.records import REJECTS_SCHEMA, lineage_message
 from lotwise.operators.splitting import Split
-from lotwise.primitives.tables import append
+from lotwise.primitives.tables import append, lookup
 from lotwise.reports.progress import production_progress
 from lotwise.session import run_together
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
-from lotwise.streaming.feeds import FeedJob, Sink
+from lotwise.streaming.feeds import STORED_ORDER, FeedJob, Sink
 from lotwise.streaming.tables import AppendTable, UpsertTable
 
+_STEP_KEY = ("production_id", "workorder_id")
+
 
 class SplitOrders(FeedJob):
     """Split oversized draft orders into lots as soon as they arrive.
 
-    Orders still to arrive bring their own keys, so a lot is known by its parent and `lot_no`.
+    Orders still to arrive bring their own keys, so a lot is known by its parent and `lot_no`. An order is
+    judged the first time that it arrives as an unsplit draft, and never again.
     """
 
     feed = "production"
@@ -37,7 +40,8 @@ class SplitOrders(FeedJob):
         self.rejects = AppendTable(self.folder / "rejects", REJECTS_SCHEMA)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        return {"split_orders": Sink(arrivals.where(lots.is_unsplit_draft()), self._split)}
+        drafts = arrivals.where(lots.is_unsplit_draft()).dropDuplicates(["production_id"])
+        return {"split_orders": Sink(drafts, self._split)}
 
     def result(self) -> DataFrame:
         return self.lots.read()
@@ -60,7 +64,8 @@ class PlanOrders(FeedJob):
     """Book manufacturing orders as they are released, around all bookings made so far.
 
     A booking never moves once it is made. If orders arrive by wished start and key, the bookings are
-    those of the batch plan, however the feed is cut.
+    those of the batch plan, however the feed is cut. An order is planned the first time that it arrives
+    released, and never again.
     """
 
     feed = "production"
@@ -69,29 +74,40 @@ class PlanOrders(FeedJob):
     def __init__(self, snapshot: Snapshot, output_dir: Folder, *, as_of: datetime):
         super().__init__(snapshot, output_dir)
         self._as_of = as_of
-        schema = f"workorder_id long, production_id long, minutes double, {SCHEMAS['booking']}"
-        self.bookings = AppendTable(self.folder / "new_booking", schema)
+        schema = f"workorder_id long, production_id long, company_id long, minutes double, {SCHEMAS['booking']}"
+        self.bookings = AppendTable(self.folder / "new_booking", schema, cluster_by="company_id")
         self.rejects = AppendTable(self.folder / "rejects", REJECTS_SCHEMA)
+        self._highest_keys = AppendTable(self.folder / "highest_key", "booking_id long")
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        return {"plan_orders": Sink(in_states(arrivals, codes.RELEASED_ORDERS), self._plan)}
+        released = in_states(arrivals, codes.RELEASED_ORDERS).dropDuplicates(["production_id"])
+        return {"plan_orders": Sink(released, self._plan)}
 
     def result(self) -> DataFrame:
         return self.bookings.read().select("workorder_id", "production_id", "workcenter_id", "date_from", "date_to")
 
     def _plan(self, orders: DataFrame, delivery: int) -> None:
+        # Orders use only the work centers of their own plant, so the history of other plants is not read.
         stored = self.snapshot.declared("booking")
-        now = self.snapshot.replace(booking=append(stored, self.bookings.read(before=delivery).select(stored.columns)))
+        made = self.bookings.read(before=delivery, near=orders).select(stored.columns)
+        now = self.snapshot.replace(booking=append(stored, made))
         allocation = materialize(allocate_capacity(now, orders, self._as_of))
+        keys_in_use = self.snapshot.replace(booking=append(stored, self._highest_keys.read(before=delivery)))
+        booked = new_bookings(allocation, keys_in_use, self._as_of)
+        plants = orders.select("production_id", "company_id")
         run_together(
             now.spark,
-            lambda: self.bookings.append(new_bookings(allocation, now, self._as_of), delivery),
+            lambda: self.bookings.append(lookup(booked, plants, "production_id"), delivery),
             lambda: self.rejects.append(orders_without_slot(allocation), delivery),
+            lambda: self._highest_keys.append(booked.selectExpr("max(booking_id) AS booking_id"), delivery),
         )
 
 
 class OrderProgress(FeedJob):
-    """Keep each manufacturing order's progress and next step current as its work orders are reported."""
+    """Keep each manufacturing order's progress and next step current as its work orders are reported.
+
+    A work order may be reported any number of times. Its latest report counts.
+    """
 
     feed = "workorder"
 
@@ -101,9 +117,19 @@ class OrderProgress(FeedJob):
             production_id long, steps long, done_steps long, open_minutes double, next_workorder_id long,
             last_finished timestamp_ntz"""
         self.progress = UpsertTable(self.folder / "progress", schema, ["production_id"])
+        self._steps = UpsertTable(self.folder / "step", SCHEMAS["workorder"], _STEP_KEY)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, Sink]:
-        return {"progress": Sink(production_progress(arrivals), self.progress.upsert)}
+        arrival = F.struct("_metadata.file_modification_time", *STORED_ORDER)
+        return {"progress": Sink(arrivals.select(F.struct("*").alias("step"), arrival.alias("arrival")), self._track)}
 
     def result(self) -> DataFrame:
-        return self.progress.read()
+        return self.progress.read().where("steps IS NOT NULL")
+
+    def _track(self, reports: DataFrame, delivery: int) -> None:
+        by_step = reports.groupBy(*[f"step.{name}" for name in _STEP_KEY])
+        self._steps.upsert(by_step.agg(F.max_by("step", "arrival").alias("step")).select("step.*"), delivery)
+        touched = reports.select("step.production_id").distinct()
+        current = production_progress(self._steps.read(before=delivery + 1, keys=touched))
+        # An order whose steps are all cancelled gets an empty row, which replaces its last one.
+        self.progress.upsert(touched.join(current, "production_id", "left"), delivery)

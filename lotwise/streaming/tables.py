@@ -15,36 +15,72 @@ from lotwise.sources.schemas import column_names
 from lotwise.sources.snapshot import empty_table
 
 _PREFIX = "delivery="
+_BUCKETS = 1024
 
 
 class AppendTable:
-    """A saved table to which each delivery adds rows."""
+    """A saved table to which every delivery adds rows.
 
-    def __init__(self, folder: Location, schema: str):
-        self._folder = folder
-        self._schema = schema
+    Each `merge_every` deliveries are also saved as one run, each `merge_every` runs as a longer one, and so on.
+    A read takes the longest runs, so it opens a logarithmic number of folders. With `cluster_by`, runs are sorted
+    by a bucket of that column, and a read for some of its values skips the Parquet pages of the other buckets.
+    """
+
+    def __init__(self, folder: Location, schema: str, cluster_by: str | None = None, merge_every: int | None = 8):
         self.columns = list(column_names(schema))
+        self._folder = folder
+        self._schema = f"{schema}, _bucket int" if cluster_by else schema
+        self._bucket = F.pmod(F.hash(cluster_by), F.lit(_BUCKETS)).alias("_bucket") if cluster_by else None
+        self._merge_every = merge_every
 
     def append(self, rows: DataFrame, delivery: int) -> None:
-        """Save the rows of one delivery."""
-        (self._folder / f"{_PREFIX}{delivery}").write_once(rows.select(self.columns))
-
-    def deliveries(self, before: int | None = None) -> list[int]:
-        """The numbers of the saved deliveries, in order."""
-        saved = [int(name.removeprefix(_PREFIX)) for name in self._folder.listing() if name.startswith(_PREFIX)]
-        return sorted(number for number in saved if before is None or number < before)
+        """Save the rows of one delivery, and the run that it completes."""
+        bucket = [] if self._bucket is None else [self._bucket]
+        self._run(delivery, 1).write_once(rows.select(*self.columns, *bucket))
+        first, length = self._runs(delivery + 1)[-1]
+        if length > 1:
+            merged = self._read_runs([*(run for run in self._runs(delivery) if run[0] >= first), (delivery, 1)])
+            if bucket:
+                merged = merged.repartitionByRange("_bucket", self.columns[0]).sortWithinPartitions("_bucket")
+            self._run(first, length).write_once(merged)
+
+    def deliveries(self, before: int | None = None) -> range:
+        """The numbers of the saved deliveries. Only without `before` does this list the folder."""
+        if before is None:
+            before = sum(name.startswith(_PREFIX) for name in self._folder.listing())
+        return range(before)
 
     def rows_of(self, deliveries: Sequence[int]) -> DataFrame:
         """The rows of some deliveries, each with the number of its `delivery`."""
-        spark, schema = self._folder.spark, f"{self._schema}, delivery long"
-        if not deliveries:
-            return empty_table(spark, schema)
-        paths = [f"{self._folder}/{_PREFIX}{number}" for number in deliveries]
-        return spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood `before` a delivery."""
-        return self.rows_of(self.deliveries(before)).drop("delivery")
+        reader = self._folder.spark.read.schema(f"{self._schema}, delivery long").option("basePath", self._folder.path)
+        return reader.parquet(*[self._run(number, 1).path for number in deliveries])
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood `before` a delivery. `near` keeps only the buckets of its rows."""
+        rows = self._read_runs(self._runs(len(self.deliveries(before))))
+        if near is not None:
+            touched = [bucket for (bucket,) in near.select(self._bucket).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, touched)) or 'NULL'})")
+        return rows.select(self.columns)
+
+    def _runs(self, deliveries: int) -> list[tuple[int, int]]:
+        """The first delivery and the length of the longest runs that make up so many deliveries."""
+        runs = []
+        while deliveries:
+            length = 1
+            while self._merge_every and deliveries % (length * self._merge_every) == 0:
+                length *= self._merge_every
+            deliveries -= length
+            runs.insert(0, (deliveries, length))
+        return runs
+
+    def _run(self, first: int, length: int) -> Location:
+        return self._folder / (f"{_PREFIX}{first}" if length == 1 else f"_runs/{first}-{first + length - 1}")
+
+    def _read_runs(self, runs: Sequence[tuple[int, int]]) -> DataFrame:
+        spark = self._folder.spark
+        paths = [self._run(*run).path for run in runs]
+        return spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(spark, self._schema)
 
 
 class UpsertTable:
@@ -63,7 +99,7 @@ class UpsertTable:
         initial: DataFrame | None = None,
         compact_every: int = 20,
     ):
-        self._changes = AppendTable(folder, schema)
+        self._changes = AppendTable(folder, schema, merge_every=None)
         self._key = list(key)
         self._initial = empty_table(folder.spark, schema) if initial is None else initial
         self._compact_every = compact_every
@@ -75,13 +111,15 @@ class UpsertTable:
         self._changes.append(rows, delivery)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood `before` a delivery. `keys` narrows it to some rows."""
-        deliveries = self._changes.deliveries(before)
-        whole = max((number for number in deliveries if number % self._compact_every == 0), default=0)
-        deliveries = [number for number in deliveries if number >= whole]
+        """The table as it stands, or as it stood `before` a delivery.
+
+        `keys` narrows it to some rows. They are distinct, and hold all columns of the key or the first few.
+        """
+        saved = len(self._changes.deliveries(before))
+        deliveries = range(max(saved - 1, 0) // self._compact_every * self._compact_every, saved)
         versions = self._changes.rows_of(deliveries) if deliveries else self._initial
         if keys is not None:
-            versions = select_records(versions, keys, self._key)
+            versions = select_records(versions, keys, [name for name in self._key if name in keys.columns])
         if len(deliveries) <= 1:
             return versions.select(self._changes.columns)
         newest = F.max_by(F.struct(*self._changes.columns), "delivery")

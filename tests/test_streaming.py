@@ -12,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 from lotwise import read_snapshot
 from lotwise.sources.locations import Location
 from lotwise.streaming.bookings import BookedLoad, BookingAlerts
-from lotwise.streaming.demand import DailyDemand, MergeRequests
+from lotwise.streaming.demand import DailyDemand, MergeRequests, OpenDemand
 from lotwise.streaming.feeds import STORED_ORDER, FeedJob
 from lotwise.streaming.orders import OrderProgress, PlanOrders, SplitOrders
 from lotwise.streaming.tables import AppendTable, UpsertTable
 from tests.support.comparing import Database, assert_same_rows, rows_of, tuples
 from tests.support.expected import expected_rows
-from tests.support.extracts import MONDAY, write_table
+from tests.support.extracts import MONDAY, span, write_table
 
 
 @pytest.fixture
@@ -96,6 +96,57 @@ def test_clashes_across_deliveries_are_counted_once(interrupted):
     interrupted(BookingAlerts, "stream_booking_alerts")
 
 
+def test_open_demand_counts_each_line_once(interrupted):
+    interrupted(OpenDemand, "stream_open_demand")
+
+
+def test_progress_counts_each_step_once(interrupted):
+    interrupted(OrderProgress, "stream_production_progress")
+
+
+def deliver(job: FeedJob, feed: Path, *deliveries: list[dict]) -> None:
+    for number, rows in enumerate(deliveries):
+        write_table(feed / f"{number}.parquet", job.feed, rows)
+        job.catch_up(feed)
+
+
+@pytest.mark.parametrize(
+    ("kind", "states", "rows"),
+    [(partial(PlanOrders, as_of=MONDAY), ["confirmed", "progress"], 1), (SplitOrders, ["draft", "draft"], 2)],
+)
+def test_an_order_that_is_delivered_again_changes_nothing(spark, extract, tmp_path, kind, states, rows):
+    keys = dict.fromkeys(("company_id", "workcenter_id", "bom_id", "operation_id", "production_id", "workorder_id"), 1)
+    folder = extract(
+        company=[keys],
+        workcenter=[keys | {"shifts": [span(8, 16)]}],
+        bom=[keys],
+        bom_operation=[keys | {"time_cycle": 10.0}],
+        workorder=[keys | {"duration_expected": 120.0}],
+    )
+    job = kind(read_snapshot(spark, folder), tmp_path / "output")
+    deliver(job, tmp_path / "feed", *[[keys | {"qty": 12.0, "state": state}] * 2 for state in states])
+    assert (job.result().count(), job.rejects.read().count()) == (rows, 0)
+
+
+def test_the_latest_report_of_a_step_counts(spark, messy_dir, tmp_path):
+    def reports(*steps: tuple[int, int, str]) -> list[dict]:
+        return [dict(zip(("production_id", "workorder_id", "state"), step)) for step in steps]
+
+    job = OrderProgress(read_snapshot(spark, messy_dir), tmp_path / "output")
+    first = reports((1, 10, "ready"), (1, 11, "pending"), (2, 20, "ready"))
+    deliver(job, tmp_path / "feed", first, reports((1, 10, "progress"), (1, 10, "done"), (2, 20, "cancel")))
+    assert tuples(job.result(), "production_id", "steps", "done_steps", "next_workorder_id") == [(1, 2, 1, 11)]
+
+
+def test_an_append_table_reads_merged_runs_and_only_the_buckets_asked_for(spark, tmp_path):
+    table = AppendTable(Location(spark, tmp_path), "id long", cluster_by="id", merge_every=2)
+    for delivery in range(7):
+        table.append(spark.range(delivery, delivery + 1), delivery)
+    assert tuples(table.read()) == tuples(spark.range(7))
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"0-3", "4-5", "delivery=6"}
+    assert tuples(table.read(before=3, near=spark.range(2, 5))) == [(2,)]
+
+
 def test_a_followed_feed_is_handled_until_the_stream_is_stopped(spark, messy_dir, tmp_path):
     job, feed = OrderProgress(read_snapshot(spark, messy_dir), tmp_path / "output"), tmp_path / "feed"
     write_table(feed / "first.parquet", "workorder", [{"workorder_id": 7, "production_id": 1}])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import or_zero
+from lotwise.functions.quantities import remaining_qty
 from lotwise.operators.routing import in_product_units, with_product_units
 from lotwise.primitives.tables import lookup
 
@@ -33,6 +34,12 @@ def component_demand(production: DataFrame, product: DataFrame, bom: DataFrame)
     )
 
 
+def open_needs(production: DataFrame, product: DataFrame, bom: DataFrame) -> DataFrame:
+    """The positive rows of `component_demand`, with the `need` cut down to what each order has still to make."""
+    orders = production.withColumn("open_qty", remaining_qty("qty", "qty_produced")).where("qty > 0 AND open_qty > 0")
+    return component_demand(orders, product, bom).where("need > 0").withColumn("need", F.expr("need * open_qty / qty"))
+
+
 def finished_output(production: DataFrame, product: DataFrame) -> DataFrame:
     """Add the `expected_qty` of finished goods in the product's unit, and set `uom` to that unit."""
     units = product.selectExpr("product_id", "uom AS product_uom", "uom_units AS product_units")

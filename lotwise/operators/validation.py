@@ -56,6 +56,6 @@ class Validation:
         problems: list[Column] = [F.when(F.expr(rule), name) for name, rule in _VALUE_RULES.get(table, {}).items()]
         for key in (reference.key for reference in REFERENCES if table in reference.users):
             unknown = self._dangling.where(F.isnotnull(key)).selectExpr(key, f"true AS _unknown_{key}")
-            rows = lookup(rows, unknown, key, "left")
+            rows = lookup(rows, unknown, key, "left", spread_nulls_by=column_names(EXTRACT_SCHEMAS[table])[0])
             problems.append(F.when(F.col(f"_unknown_{key}"), f"UNKNOWN_{key.removesuffix('_id').upper()}"))
         return rows.select(*columns, F.array_compact(F.array(*problems).cast("array<string>")).alias("_problems"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.functions import quantities
-from lotwise.operators import materials, routing
+from lotwise.operators import materials, netting, routing
 from lotwise.operators.structure import ProductStructure
 from lotwise.queries import EXTRACT_TIME
 from lotwise.reports import materials as reports
@@ -52,6 +52,11 @@ def multilevel_material_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.multilevel_material_needs(read_snapshot(spark, data_dir))
 
 
+def subassembly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sub-assemblies still to be ordered, after netting their needs against open orders level by level."""
+    return netting.subassembly_orders(read_snapshot(spark, data_dir))
+
+
 def cumulative_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's critical path through its sub-assemblies, and the level at which to plan it."""
     return reports.cumulative_lead_time(read_snapshot(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators import candidates
 from lotwise.plans.extracts import run_sheets, run_validation
 from lotwise.queries import EXTRACT_TIME
-from lotwise.reports import capacity, progress, schedule, sewing, sheets
+from lotwise.reports import capacity, progress, reconciliation, schedule, sewing, sheets
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.snapshot import read_snapshot
 
@@ -64,6 +64,11 @@ def booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.booking_conflicts(read_snapshot(spark, data_dir).booking)
 
 
+def reconcile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings that are orphaned, shared, cancelled, on the wrong work center or of the wrong length."""
+    return reconciliation.reconcile_bookings(read_snapshot(spark, data_dir))
+
+
 def workcenter_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of work centers that can pass work to each other, directly or through others."""
     return capacity.workcenter_pools(read_snapshot(spark, data_dir))

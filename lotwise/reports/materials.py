@@ -11,10 +11,11 @@ from lotwise.functions.quantities import remaining_qty
 from lotwise.functions.time import earliest_start, monday_of
 from lotwise.operators import routing
 from lotwise.operators.bookings import in_states
-from lotwise.operators.materials import bom_components, component_demand, component_ids, finished_output
+from lotwise.operators.materials import bom_components, component_ids, finished_output, open_needs
 from lotwise.operators.structure import ProductStructure
 from lotwise.primitives.similarity import similar_sets
-from lotwise.primitives.tables import append, lookup
+from lotwise.primitives.tables import append, lookup, select_records
+from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshot import Snapshot
 
 
@@ -36,18 +37,12 @@ def material_requirements(snapshot: Snapshot, as_of: datetime) -> DataFrame:
 
     Overdue needs fall into the week of `as_of`.
     """
-    orders = (
-        in_states(snapshot.declared("production"), codes.UNFINISHED_ORDERS)
-        .withColumn("open_qty", remaining_qty("qty", "qty_produced"))
-        .where("qty > 0 AND open_qty > 0")
-        .withColumn("week", monday_of(earliest_start("planned_start", as_of)))
-    )
+    orders = in_states(snapshot.declared("production"), codes.UNFINISHED_ORDERS)
     so_far = Window.partitionBy("company_id", "component_id").orderBy("week")
     return (
-        component_demand(orders, snapshot.product, snapshot.bom)
-        .where("need > 0")
-        .groupBy("company_id", "component_id", "week")
-        .agg(F.expr("sum(need * open_qty / qty) AS qty"), F.count("*").alias("productions"))
+        open_needs(orders, snapshot.product, snapshot.bom)
+        .groupBy("company_id", "component_id", monday_of(earliest_start("planned_start", as_of)).alias("week"))
+        .agg(F.sum("need").alias("qty"), F.count("*").alias("productions"))
         .withColumn("cumulative_qty", F.sum("qty").over(so_far))
     )
 
@@ -60,15 +55,16 @@ def multilevel_material_needs(snapshot: Snapshot) -> DataFrame:
     only if it is positive.
     """
     structure = ProductStructure(snapshot.bom)
+    unstarted = in_states(snapshot.declared("production"), codes.UNSTARTED_ORDERS)
+    used = materialize(bom_components(select_records(snapshot.bom, unstarted.select("bom_id").distinct(), "bom_id")))
     replacements = append(
-        structure.explosion()
+        structure.explosion(used.selectExpr("component_id AS node").distinct())
         .where("is_leaf")
         .selectExpr("product_id AS component_id", "component_id AS material_id", "qty_per_unit"),
         structure.endless().selectExpr("src AS component_id", "true AS unresolved"),
     )
     bills = (
-        bom_components(snapshot.bom)
-        .where("used <> 0")
+        used.where("used <> 0")
         .transform(lookup, replacements, "component_id", "left")
         .selectExpr(
             "bom_id",
@@ -81,8 +77,7 @@ def multilevel_material_needs(snapshot: Snapshot) -> DataFrame:
         .agg(F.sum("per_unit").alias("per_unit"))
     )
     orders = (
-        in_states(snapshot.declared("production"), codes.UNSTARTED_ORDERS)
-        .transform(routing.with_product_units, snapshot.product)
+        routing.with_product_units(unstarted, snapshot.product)
         .groupBy("company_id", "bom_id", F.signum("qty").alias("sign"))
         .agg(F.sum(routing.in_product_units()).alias("units"), F.count("*").alias("productions"))
     )

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import datetime, timedelta
+from functools import cache
 from itertools import pairwise
 from operator import itemgetter
 
@@ -226,6 +227,53 @@ def orders_to_schedule(database: Database) -> list[dict]:
     return rows
 
 
+def sales_order_ready_dates(database: Database) -> list[dict]:
+    lot_key = itemgetter("batch_id", "line_no", "lot_no")
+    lots = {lot_key(lot): lot for lot in orders_to_schedule(database)}
+    needs, pegs = (grouped(database.stated(name), "order_id") for name in ("order_needs", "peg_orders_to_lots"))
+    promises = {order["order_id"]: order["commitment_date"] for order in database.rows("FROM sale_order")}
+    rows = []
+    for order in database.stated("mark_merged"):
+        if order["batch_id"] is None:
+            continue
+        key = order["order_id"]
+        serving, shares = [lots[lot_key(peg)] for peg in pegs[key]], grouped(pegs[key], "product_id")
+        holds = {
+            "NO_DEMAND": not needs[key],
+            "SHORT": any(need["qty"] - sum(p["qty"] for p in shares[need["product_id"]]) > 0.001 for need in needs[key]),
+            **{status: any(lot["status"] == status for lot in serving) for status in ("NO_SLOT", "NO_STEPS")},
+        }
+        status = next(filter(holds.get, holds), "PLANNED")
+        dated = serving if status == "PLANNED" else []
+        last = max(dated, key=lambda lot: (lot["date_to"], -lot["product_id"]), default={})
+        rows.append(
+            {"order_id": key, "batch_id": order["batch_id"], "status": status, "lots": len(serving)}
+            | {"ready_at": last.get("date_to"), "last_product_id": last.get("product_id")}
+            | {"late": last["date_to"] > promises[key] if last and promises[key] else None}
+        )
+    return rows
+
+
+def subassembly_orders(database: Database) -> list[dict]:
+    endless = {row["product_id"] for row in database.stated("bom_cycles")}
+    links = [link for link in database.stated("bom_links") if link["product_id"] not in endless]
+    users, direct = grouped(links, "component_id"), grouped(database.stated("material_requirements"), "component_id")
+    closing = {order["production_id"] for order in database.rows("FROM production WHERE state = 'to_close'")}
+    output = [row for row in database.stated("finished_output") if row["production_id"] not in closing]
+    coming = grouped(output, "product_id")
+    bills = {bill["product_id"]: bill["bom_id"] for bill in database.stated("preferred_boms")}
+
+    @cache
+    def netted(key: int) -> dict:
+        passed_down = sum(netted(link["product_id"])["make_qty"] * link["weight"] for link in users[key])
+        gross = passed_down + sum(row["qty"] for row in direct[key])
+        supply = float(sum(row["remaining_qty"] for row in coming[key]))
+        make = gross - supply if gross - supply >= 1e-6 else 0
+        return {"product_id": key, "bom_id": bills[key], "gross_qty": gross, "supply_qty": supply, "make_qty": make}
+
+    return [row for row in map(netted, grouped(links, "product_id")) if row["make_qty"]]
+
+
 def merge_in_request_order(database: Database) -> list[dict]:
     picks, owners, rows = grouped(database.stated("picked_orders"), "batch_id"), {}, []
     for batch in database.rows("SELECT batch_id FROM merge_batch ORDER BY requested_at, batch_id"):

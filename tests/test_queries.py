@@ -1,6 +1,7 @@
 """Every query with an exact answer against its SQL or its brute-force version."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 
@@ -11,19 +12,40 @@ from tests.support.expected import EXACT_QUERIES, expected_rows
 
 # These find nothing in tables as small as the messy ones.
 NEED_VOLUME = ["fit_workcenter_times", "similar_boms"]
-MAIN_JOBS = ["orders_to_schedule", "split_productions", "replan_workorders"]
+MAIN_JOBS = ["orders_to_schedule", "split_productions", "replan_workorders", "first_slot", "subassembly_orders"]
 WITH_HOT_GROUPS = [
     "allocate_capacity",
     "booking_conflicts",
+    "consolidate_demand",
     "delay_propagation",
     "first_slot",
     "free_intervals",
+    "peg_orders_to_lots",
     "plan_routes",
     "plan_timeline",
+    "reconcile_bookings",
     "replan_impact",
+    "schedule_adherence",
+    "stream_booking_alerts",
     "work_in_progress",
 ]
 WITHOUT_ROWS = ["orders_to_schedule", "bom_cycles", "predict_late_productions", "stream_booked_load"]
+TYPES = {
+    int: "bigint",
+    float: "double",
+    str: "string",
+    bool: "boolean",
+    date: "date",
+    datetime: "timestamp_ntz",
+    list: "array<bigint>",
+}
+# The whole numbers that have 32 bits, in all queries or in the one named.
+SMALL_NUMBERS = {
+    *("boms", "candidate_no", "case_no", "distance", "hops", "levels_below", "line_no", "lot_no", "low_level"),
+    *("max_depth", "min_depth", "moved_steps", "operations", "options", "position", "preference", "step_no"),
+    *("generation", "hours", "rank", "shared", "steps_to_plan", "workorders"),
+    *[("production_span", "steps"), ("production_span", "booked_steps"), ("replan_impact", "steps")],
+}
 CASES = [
     *[(name, "messy") for name in EXACT_QUERIES if name not in NEED_VOLUME],
     *[(name, "sample") for name in MAIN_JOBS + NEED_VOLUME],
@@ -42,8 +64,9 @@ def results(request, spark, folders):
     with_tiny_tasks = spark.newSession()
     with_tiny_tasks.conf.set(ROWS_PER_TASK, 12)
 
-    def run(name: str, tables: str) -> list[dict]:
-        return rows_of(QUERIES[name](with_tiny_tasks if tables == "hot" else spark, folders[tables]))
+    def run(name: str, tables: str) -> tuple[list[dict], list[tuple[str, str]]]:
+        result = QUERIES[name](with_tiny_tasks if tables == "hot" else spark, folders[tables])
+        return rows_of(result), result.dtypes
 
     selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
     threads = ThreadPoolExecutor(4)
@@ -55,12 +78,17 @@ def results(request, spark, folders):
 def test_a_query_returns_the_expected_rows(results, folders, name, tables):
     expected = expected_rows(name, folders[tables])
     assert expected, "the tables give this query nothing to do"
-    assert_same_rows(results[name, tables].result(), expected)
+    rows, types = results[name, tables].result()
+    assert_same_rows(rows, expected)
+    for column, kind in types:
+        example = next((row[column] for row in expected if row[column] is not None), None)
+        is_small = column in SMALL_NUMBERS or (name, column) in SMALL_NUMBERS
+        assert example is None or kind == ("int" if is_small else TYPES[type(example)]), column
 
 
 @pytest.mark.parametrize(("name", "tables"), [(name, "empty") for name in WITHOUT_ROWS])
 def test_empty_tables_give_empty_results(results, name, tables):
-    assert results[name, tables].result() == []
+    assert results[name, tables].result()[0] == []
 
 
 def test_only_estimates_and_searches_lack_an_exact_answer():

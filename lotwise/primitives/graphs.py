@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only halve a star, so every third pass merges the leaves into their neighbors instead. Hubs cost nothing
     extra, because neighbors are only ever reduced to a minimum.
     """
-    links = materialize(edges.select("src", "dst"))
+    links, _ = materialize_counted(edges.select("src", "dst"))
     merges = []
     for attempt in count():
         neighbors = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
@@ -46,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         members = lookup(earlier, members.toDF("merged", "final"), "merged", "left").selectExpr(
             "node", "coalesce(final, merged) AS merged"
         )
+    members, _ = materialize_counted(members)
     lowest = members.groupBy("merged").agg(F.min("node").alias("component"))
     return lookup(members, lowest, "merged").select("node", "component")
 

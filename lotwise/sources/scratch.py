@@ -7,9 +7,10 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from lotwise.session import is_local, with_setting
+from lotwise.session import is_local, rows_per_task, with_setting
 from lotwise.sources.locations import Location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,9 +51,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows that meet a condition, for loops that run until nothing is left."""
-    saved = materialize(rows)
-    return saved, saved.where(condition).count()
+    """`materialize`, and the number of rows that meet a condition, for loops that run until nothing is left.
+
+    The rows are read back by no more tasks than they fill. Late passes have few, and then need no shuffle.
+    """
+    seen = Observation()
+    saved = materialize(rows.observe(seen, F.count("*").alias("all"), F.count_if(F.expr(condition)).alias("met")))
+    return saved.coalesce(seen.get["all"] // rows_per_task(rows.sparkSession) + 1), seen.get["met"]
 
 
 def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -65,7 +65,7 @@ def test_a_lookup_in_a_grouped_table_spreads_a_hot_key(spark, configure):
 
 
 def test_saved_totals_run_across_slices(spark):
-    counted = saved_totals(spark.range(100), ["id"], rows=F.lit(1), sum=F.expr("nullif(id, 0)"))
+    counted = saved_totals(spark.range(100), ["id"], place=F.lit(1), sum=F.expr("nullif(id, 0)"))
     assert tuples(counted) == [(key, key, sum(range(key))) for key in range(100)]
 
 

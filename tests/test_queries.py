@@ -30,15 +30,7 @@ WITH_HOT_GROUPS = [
     "work_in_progress",
 ]
 WITHOUT_ROWS = ["orders_to_schedule", "bom_cycles", "predict_late_productions", "stream_booked_load"]
-TYPES = {
-    int: "bigint",
-    float: "double",
-    str: "string",
-    bool: "boolean",
-    date: "date",
-    datetime: "timestamp_ntz",
-    list: "array<bigint>",
-}
+TYPES = {int: "bigint", float: "double", str: "string", bool: "boolean", date: "date", datetime: "timestamp_ntz"}
 # The whole numbers that have 32 bits, in all queries or in the one named.
 SMALL_NUMBERS = {
     *("boms", "candidate_no", "case_no", "distance", "hops", "levels_below", "line_no", "lot_no", "low_level"),
@@ -82,6 +74,8 @@ def test_a_query_returns_the_expected_rows(results, folders, name, tables):
     assert_same_rows(rows, expected)
     for column, kind in types:
         example = next((row[column] for row in expected if row[column] is not None), None)
+        if isinstance(example, list):
+            example, kind = next(item for row in expected for item in row[column]), kind.removeprefix("array<")[:-1]
         is_small = column in SMALL_NUMBERS or (name, column) in SMALL_NUMBERS
         assert example is None or kind == ("int" if is_small else TYPES[type(example)]), column
 

@@ -58,6 +58,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return OrderedGroups([]).numbered(rows, order, "place").selectExpr("place AS key", "text", "row")
 
 
+def attach(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join at most one row of findings per `key` to `keyed` rows.
+
+    Findings grow with the corpus and compress too well for their files to tell their size, so they are never
+    broadcast. Hashing them per partition spares the texts a sort.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def restore(rows: DataFrame, docs: DataFrame, **added: Column) -> DataFrame:
     """Turn `keyed` rows back into the columns of `docs`. The `added` columns replace any of the same name."""
     columns = {

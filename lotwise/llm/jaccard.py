@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Words, map_texts, mix, offsets_of, ranges, run_hashes, to_lists
-from lotwise.llm.documents import keyed, or_empty, restore
+from lotwise.llm.documents import attach, keyed, or_empty, restore
 from lotwise.llm.linking import complete_groups
 from lotwise.llm.repeats import Windows, bucket_count, repeated_places
 from lotwise.primitives.ordered import OrderedGroups, total
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first row of each of the `near_duplicate_groups`, with all its columns."""
     rows = keyed(docs)
-    return restore(rows.join(_groups(rows, similarity).where("key <> component"), "key", "left_anti"), docs)
+    return restore(attach(rows, _groups(rows, similarity).where("key <> component"), "left_anti"), docs)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -203,7 +203,7 @@ def _reduced_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     shared = materialize(repeated_places(texts.drop("doc_id"), entries, bucket_count(texts)))
     schema = "size bigint, grams array<bigint>, least bigint, digest bigint, check bigint"
     reduced = map_texts(partial(_reduce, similarity=similarity), schema, "text", "places")
-    return texts.join(shared, "key", "left").select("key", "doc_id", reduced.alias("set")).select("key", "doc_id", "set.*")
+    return attach(texts, shared, "left").withColumn("set", reduced).select("key", "doc_id", "set.*")
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.primitives.graphs import connected_components
 from lotwise.primitives.tables import append, lookup
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, materialize_counted
 
 
 def complete_groups(
@@ -35,10 +35,10 @@ def complete_groups(
         .where("components > 1")
         .select("bucket", "largest")
     )
-    members = materialize(lookup(labelled, divided, "bucket"))
-    if members.count() == 0:
+    members, undecided = materialize_counted(lookup(labelled, divided, "bucket"))
+    if not undecided:
         return groups
-    more_links = materialize(compare(members.where("component <> largest"), members))
-    if more_links.count() == 0:
+    more_links, found = materialize_counted(compare(members.where("component <> largest").repartition("node"), members))
+    if not found:
         return groups
     return connected_components(append(groups.where("node <> component").toDF("src", "dst"), more_links))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import SYMBOLS, WORD, keyed, match_count, restore
+from lotwise.llm.documents import SYMBOLS, WORD, attach, keyed, match_count, restore
 from lotwise.primitives.ordered import OrderedGroups, total
 from lotwise.sources.scratch import materialize, settle
 
@@ -57,7 +57,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs` with all their columns, each as many times as `plan_mix` takes it."""
     rows = keyed(docs)
-    taken = rows.join(_plan(rows, recipe).where("copies > 0").select("key", "copies"), "key")
+    taken = attach(rows, _plan(rows, recipe).where("copies > 0").select("key", "copies"))
     return restore(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 

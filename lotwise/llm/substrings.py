@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Words, map_texts, offsets_of, run_hashes, to_lists
-from lotwise.llm.documents import keyed, or_empty, restore
+from lotwise.llm.documents import attach, keyed, or_empty, restore
 from lotwise.llm.repeats import Windows, bucket_count, repeated_places
 from lotwise.sources.scratch import materialize, settle
 
@@ -44,7 +44,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     repeats = settle(docs.sparkSession, lambda: _later_windows(rows, window))
     schema = ", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items())
     outcome = map_texts(partial(_cut, window=window), schema, "text", "places")
-    joined = rows.join(repeats, "key", "left").select("row", outcome.alias("outcome"))
+    joined = attach(rows, repeats, "left").select("row", outcome.alias("outcome"))
     return restore(joined, docs, **{name: F.col("outcome")[name] for name in _OUTCOME})
 
 
@@ -61,7 +61,7 @@ def _later_windows(rows: DataFrame, window: int) -> DataFrame:
     survivors = None
     for half, length in zip([None, *lengths], lengths):
         # A repeat holds a repeated window of half its length at every place from its first half to its second.
-        candidates = texts.join(survivors.where(F.size("places") > length - half), "key") if half else texts
+        candidates = attach(texts, survivors.where(F.size("places") > length - half)) if half else texts
         last = length == window
         find = partial(_windows, length=length, half=half, checked=last)
         survivors = materialize(repeated_places(candidates, find, buckets, spare_first=last))

@@ -70,8 +70,10 @@ def repeated_places(
         return pa.Table.from_batches([_by_document(docs, places, buckets).cast(table.schema), *known])
 
     schema = f"{_PACKED}, tags binary"
+    # A task that is run again must form the same batches, or its output would not fit that of its first attempt.
     return (
-        rows.mapInArrow(settle_batches, schema)
+        rows.sortWithinPartitions("key")
+        .mapInArrow(settle_batches, schema)
         .groupBy("bucket")
         .applyInArrow(settle_bucket, schema)
         .groupBy("bucket")

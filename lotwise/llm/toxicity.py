@@ -18,10 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName
 from lotwise.llm.batches import Words, chunks, map_texts, offsets_of, sums_between
-from lotwise.llm.documents import plain_words
+from lotwise.llm.documents import or_empty
 from lotwise.llm.learning import FOLDS, Calibration, Sample, labelled_sample
 
 REJECT_FROM = 0.3
@@ -91,6 +92,11 @@ class ToxicityModel:
         return self.calibration.probability(_evidence(hits, np.diff(windows.offsets), self.ordinary_hit_rate))
 
 
+def plain_words(text: ColumnOrName) -> Column:
+    """The text in lower case, with spaces in place of everything between its letters and digits."""
+    return F.regexp_replace(F.lower(or_empty(text)), r"[^a-z \p{L}\p{M}\p{N}]", " ")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 16 << 20) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic`), on a sample of at most `max_rows` texts and `max_bytes`.
 

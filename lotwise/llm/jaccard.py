@@ -127,13 +127,10 @@ class _Matrix:
         linkable = self.sets.where("digest IS NOT NULL")
         identity = ["digest", "check", "size"]
         firsts = linkable.groupBy(*identity).agg(F.min("key").alias("node"))
-        self.copies = materialize(lookup(linkable, firsts, identity).select("key", "node", "size"))
+        self.copies = materialize(lookup(linkable, firsts, identity).select("key", "node", "size", "least"))
 
-        nodes = linkable.join(self.copies.where("key = node").select("key", "node"), "key")
         # Similar rows mostly share their least n-gram, so this order puts them into the same blocks.
-        queued = OrderedGroups([]).preceding(
-            nodes.select("node", "size", "least"), ["least", "node"], entries=total("size")
-        )
+        queued = OrderedGroups([]).preceding(self.copies.where("key = node"), ["least", "node"], entries=total("size"))
         placed = queued.selectExpr("node", f"entries DIV {_BLOCK_ENTRIES} AS block")
         self.blocks = materialize(linkable.selectExpr("key AS node", "size", "grams").join(placed, "node"))
         self.postings = materialize(self._rarest_columns())

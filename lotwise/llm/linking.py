@@ -38,7 +38,9 @@ def complete_groups(
     members, undecided = materialize_counted(lookup(labelled, divided, "bucket"))
     if not undecided:
         return groups
-    more_links, found = materialize_counted(compare(members.where("component <> largest").repartition("node"), members))
+    # Even a few strays can have many partners, so they are dealt out.
+    strays = members.where("component <> largest").repartition("node")
+    more_links, found = materialize_counted(compare(strays, members))
     if not found:
         return groups
     return connected_components(append(groups.where("node <> component").toDF("src", "dst"), more_links))

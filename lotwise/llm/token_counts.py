@@ -54,9 +54,10 @@ class WordPieces:
     def from_sentencepiece(cls, path: str | Path) -> "WordPieces":
         """From the ordinary pieces of a SentencePiece model."""
         model = SentencePieceProcessor(model_file=str(path))
-        ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-        pieces = [model.id_to_piece(i) for i in ordinary]
-        return cls([piece[1:] for piece in pieces if piece[0] == "▁"], [piece for piece in pieces if piece[0] != "▁"])
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        pieces = [model.id_to_piece(i) for i in range(len(model)) if not any(holds(i) for holds in special)]
+        initial = [piece[1:] for piece in pieces if piece.startswith("▁")]
+        return cls(initial, [piece for piece in pieces if not piece.startswith("▁")])
 
     def count(self, word: str) -> int:
         """The number of pieces in a word, or 0 if greedy matching cannot cover it."""

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "\n\nlines\r\nof\n\ntext\n",
 ]
 # Names that the operators use for working columns or add to their results.
-CLASHING = ["key", "row", "size", "places", "count", "node", "removed", "copies", "n_words", "kept", "place", "odd.name"]
+CLASHING = ["key", "row", "size", "places", "count", "node", "removed", "copies", "n_words", "kept", "place", "a.b"]
 
 
 def words_of(text: str | None) -> list[str]:

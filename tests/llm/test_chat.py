@@ -19,7 +19,8 @@ def plainly_formatted(turns: list[tuple[str, str]], template: Template) -> str:
             content = content.replace(marker, marker[0] + template.escape + marker[1:])
         return content
 
-    return "".join(template.begin + escaped(role) + template.body + escaped(text) + template.end for role, text in turns)
+    begin, body, end = template.markers
+    return "".join(begin + escaped(role) + body + escaped(text) + end for role, text in turns)
 
 
 def loss_texts(row: dict, template: Template = Template()) -> list[str]:
@@ -83,7 +84,9 @@ def test_no_turns_give_no_conversations(spark):
     assert rows_of(format_chats(spark.createDataFrame([], SCHEMA))) == []
 
 
-@pytest.mark.parametrize("fields", [{"body": "<turn>x"}, {"end": "<a<b"}, {"body": ":"}, {"escape": "/"}, {"escape": ""}])
+@pytest.mark.parametrize(
+    "fields", [{"body": "<turn>x"}, {"end": "<a<b"}, {"body": ":"}, {"escape": "/"}, {"escape": ""}]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(fields):
     with pytest.raises(ValueError):
         Template(**fields)

@@ -1,6 +1,7 @@
 """The pipeline stage by stage, on the sample corpus with some cases planted in it."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lotwise.llm import presets
 from lotwise.llm.documents import read_table
-from tests.llm.support import documents, random_words, words_of
+from lotwise.sources.scratch import materialize
+from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns, words_of
 from tests.support.comparing import rows_of
 
 CLEAN, COPY, REFLOWED, QUOTING, INSULTING = range(10**6, 10**6 + 5)
@@ -71,3 +73,15 @@ def test_the_tokens_spell_every_row_of_the_mix(tables):
     pieces = presets.byte_pairs().pieces
     spelled = [(row["doc_id"], b"".join(pieces[token] for token in row["token_ids"]).decode()) for row in tables[5]]
     assert sorted(spelled) == sorted((row["doc_id"], row["text"]) for row in tables[4])
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, " ".join(random_words(random.Random(2), 100_000))]])
+def test_odd_rows_and_empty_tables_pass_every_stage(spark, sample_dir, texts):
+    rows = [(key if key % 3 else None, text, None, None) for key, text in enumerate(texts)]
+    docs = with_clashing_columns(documents(spark, rows + rows[3:], "lang", "source").withColumn("n_chars", F.lit(0)))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        given, docs = docs, materialize(stage(spark, docs, sample_dir))
+        assert docs.columns == given.columns
+    assert Counter(row["text"] for row in rows_of(docs)) == Counter(texts)
+    encoded = rows_of(corpus_pipeline.encode_tokens(spark, docs, sample_dir))
+    assert sorted(row["n_tokens"] > 0 for row in encoded) == sorted(map(bool, texts))

@@ -15,6 +15,8 @@ from lotwise.llm.batches import span_hashes
 from tests.llm.support import ODD_TEXTS, documents, random_words, with_clashing_columns
 from tests.support.comparing import tuples
 
+HALVES_SWAPPED = -1
+
 
 def entropy(window: bytes) -> int:
     shares = (count / len(window) for count in Counter(window).values())
@@ -47,16 +49,20 @@ def test_a_fingerprint_depends_on_its_whole_text_and_nothing_else(spark):
 def test_likeness_follows_the_share_of_common_text_wherever_it_stands(spark, length):
     chance = random.Random(length)
     words = random_words(chance, length)
-    pairs = [
-        (percent, " ".join(words), " ".join(words[: length * percent // 100] + random_words(chance, length))[: 8 * length])
-        for percent in (0, 25, 50, 75)
-    ]
-    pairs += [(99, " ".join(words), " ".join(words[length // 2 :] + words[: length // 2])), (100, *[" ".join(words)] * 2)]
+    edited = {
+        percent: (words[: length * percent // 100] + random_words(chance, length))[:length]
+        for percent in (0, 25, 50, 75, 100)
+    }
+    edited[HALVES_SWAPPED] = words[length // 2 :] + words[: length // 2]
+    pairs = [(percent, " ".join(words), " ".join(other)) for percent, other in edited.items()]
     one, other = fp.fingerprint("text"), fp.fingerprint("other")
     scores = documents(spark, pairs, "other").select("doc_id", fp.likeness(one, other), fp.likeness(other, one))
     for percent, score, mirrored in tuples(scores.toDF("percent", "score", "mirrored")):
         assert score == mirrored
-        assert score > 0.5 if percent == 99 else score == pytest.approx(percent / 100, abs=0.1 * (percent < 100))
+        if percent == HALVES_SWAPPED:
+            assert score > 0.5
+        else:
+            assert score == pytest.approx(percent / 100, abs=0.1 * (percent < 100))
 
 
 def test_a_missing_fingerprint_is_like_nothing(spark):

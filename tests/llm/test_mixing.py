@@ -40,8 +40,9 @@ def test_excess_is_reshared_until_no_source_is_over_its_limit(spark):
 
 
 def test_better_documents_are_drawn_more_often_and_reruns_agree(spark):
-    docs = spark.range(6000).selectExpr("id AS doc_id", "'a b' AS text", "'hot' AS source", "array(1, 4, NULL)[id % 3] q")
-    recipe = weighing(spark, {"hot": 1.0}, share=0.1, quality="q")
+    merit = "array(1, 4, NULL)[id % 3] AS merit"
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'a b' AS text", "'hot' AS source", merit)
+    recipe = weighing(spark, {"hot": 1.0}, share=0.1, quality="merit")
     taken = tuples(plan_mix(docs, recipe).where("copies > 0"), "doc_id")
     by_quality = Counter(key % 3 for (key,) in taken)
     assert len(taken) == 600 and by_quality[2] == 0

@@ -64,7 +64,8 @@ def test_odd_rows_and_the_edges_of_the_rules(spark):
 
 def test_a_sample_keeps_its_bounds_and_its_weights_restore_the_shares(spark):
     docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('x', IF(id % 10 = 0, 10, 20)) AS text")
-    sample = labelled_sample(docs, spark.range(5000).selectExpr("id AS doc_id", "id % 10 = 0 AS rare"), "rare", 100, 1200)
+    labels = spark.range(5000).selectExpr("id AS doc_id", "id % 10 = 0 AS rare")
+    sample = labelled_sample(docs, labels, "rare", max_rows=100, max_bytes=1200)
     assert (sample.labels.sum(), (~sample.labels).sum()) == (50, 30)
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)
 

@@ -4,6 +4,10 @@
 
 `TABLES` holds `documents.parquet` and `labels.parquet`. Each stage takes what the one before it kept. Its result
 is saved as Parquet in the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+In every stage, a row with a null or repeated id is a document of its own, and no rows give no rows. A null or
+empty text passes the filters and has no tokens. Of equal texts the first stays. Null is a source like any other.
+Extra columns pass through all stages but the last, whatever their names.
 """
 
 import argparse

@@ -133,7 +133,7 @@ def time_quantities(quantities: DataFrame, snapshot: Snapshot) -> DataFrame:
 
     Each row is timed on its own, by the rules of `estimate_duration`. An unknown order gives null.
     """
-    orders = with_product_units(snapshot.production.select("production_id", "product_id", "uom_units"), snapshot.product)
+    orders = with_product_units(snapshot.declared("production").drop("qty"), snapshot.product)
     profiled = orders.join(route_profiles(stored_steps(snapshot), "production_id"), "production_id", "left")
     asked = quantities.selectExpr("production_id", "qty", "struct(*) AS asked")
     minutes = (

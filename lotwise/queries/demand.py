@@ -19,7 +19,8 @@ from lotwise.sources.snapshot import Snapshot, read_snapshot
 def select_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales orders that have been picked for merging."""
     snapshot = read_snapshot(spark, data_dir)
-    return tables.select_records(snapshot.sale_order, snapshot.merge_selection.select("order_id").distinct(), "order_id")
+    picked = snapshot.merge_selection.select("order_id").distinct()
+    return tables.select_records(snapshot.sale_order, picked, "order_id")
 
 
 def unconfirmed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,8 @@ def orders_to_schedule(spark: SparkSession, data_dir: str, as_of: datetime = EXT
 def sales_order_ready_dates(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """Run the whole flow and tell for every sales order that it merged when its goods will be ready."""
     flow = run_flow(spark, data_dir, scratch_folder(spark), as_of=as_of)
-    merged = drop_records(flow.sale_order.where("batch_id IS NOT NULL"), read_snapshot(spark, data_dir).plan, "batch_id")
+    earlier_plans = read_snapshot(spark, data_dir).plan
+    merged = drop_records(flow.sale_order.where("batch_id IS NOT NULL"), earlier_plans, "batch_id")
     return pegging.ready_dates(merged, demand.order_needs(demand.batch_lines(flow, merged)), flow["scheduled_order"])
 
 

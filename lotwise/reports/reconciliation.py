@@ -21,7 +21,8 @@ _PROBLEMS = {
     "WRONG_CENTER": """IF(workcenter_id IS NULL, placed > 0,
         placed < holders OR low_center <> workcenter_id OR high_center <> workcenter_id)""",
     "OTHER_PLANT": "low_plant <> company_id OR high_plant <> company_id",
-    "WRONG_LENGTH": f"round(greatest(work_minutes - low_minutes, high_minutes - work_minutes), 6) > {TOLERANCE_MINUTES}",
+    "WRONG_LENGTH": f"""
+        round(greatest(work_minutes - low_minutes, high_minutes - work_minutes), 6) > {TOLERANCE_MINUTES}""",
 }
 
 

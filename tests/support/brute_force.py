@@ -238,9 +238,10 @@ def sales_order_ready_dates(database: Database) -> list[dict]:
             continue
         key = order["order_id"]
         serving, shares = [lots[lot_key(peg)] for peg in pegs[key]], grouped(pegs[key], "product_id")
+        lacking = [need["qty"] - sum(peg["qty"] for peg in shares[need["product_id"]]) for need in needs[key]]
         holds = {
-            "NO_DEMAND": not needs[key],
-            "SHORT": any(need["qty"] - sum(p["qty"] for p in shares[need["product_id"]]) > 0.001 for need in needs[key]),
+            "NO_DEMAND": not lacking,
+            "SHORT": max(lacking, default=0) > 0.001,
             **{status: any(lot["status"] == status for lot in serving) for status in ("NO_SLOT", "NO_STEPS")},
         }
         status = next(filter(holds.get, holds), "PLANNED")

@@ -37,3 +37,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 @pytest.mark.parametrize("name", ["first_slot", "split_lots"])
 def test_a_filter_on_a_search_does_not_repeat_the_search(plan_of, name):
     assert not any(line.startswith("Condition") and "lambdafunction" in line for line in plan_of(name).splitlines())
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("production_span", 5), ("split_verdict", 15), ("free_intervals", 1)])
+def test_a_query_takes_no_more_shuffles_than_it_needs(plan_of, configure, name, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert plan_of(name).count(") Exchange") <= shuffles

@@ -29,13 +29,6 @@ def match_count(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")
 
 
-def plain_words(text: ColumnOrName) -> Column:
-    """The text in lower case, with one space in place of everything between its letters and digits."""
-    # A lone space is already right, and skipping it saves most of the replacements.
-    other = r"[^a-z\p{L}\p{M}\p{N}]"
-    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"{other}(?:{other}+|(?<! ))", " "))
-
-
 def with_fields(docs: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
     """Add these fields of a struct as columns, replacing any of the same name."""
     return docs.withColumns({name: struct[name] for name in names})

@@ -1,43 +1,50 @@
 """Fuzzy line deduplication, in DataFrame functions alone.
 
-Lines lose case and punctuation, and each different one gets a SimHash of its words. The hash is cut into blocks. By the
-pigeonhole principle, hashes that differ in fewer bits than there are blocks agree on a whole block, and those
-a little further apart often do. Lines that agree on a block are linked if their edit similarity is high
-enough, and of each connected group only the first occurrence in the corpus stays.
+Lines lose case and punctuation, and each gets a SimHash of its words. The hash is cut into blocks. By the
+pigeonhole principle, hashes that differ in three bits or fewer agree on a whole block of 32, and those further
+apart often do. Lines that agree on a block are linked if their edit similarity is high enough, and of each
+connected group only the first occurrence in the corpus stays.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import let
-from lotwise.llm.documents import keyed, plain_words, restore
+from lotwise.functions.columns import ColumnOrName, computed_once, let
+from lotwise.llm.documents import attach, keyed, restore
 from lotwise.llm.linking import complete_groups
 from lotwise.primitives.tables import lookup, select_bulky_records
 from lotwise.sources.scratch import materialize, settle
 
-HASH_WORDS = 4
+# A SimHash has two halves of 64 bits. In each, a block starts every 16 bits and wraps around.
+HALVES = ("low", "high")
+BLOCK_STARTS = (0, 16, 32, 48)
 
-# The votes for four bits are counted in the 16-bit lanes of one integer. A line with more distinct words than a
-# lane can count gets one SimHash for each stretch of them.
-_LANES = 0x0001_0001_0001_0001
-_LANE_BITS, _COUNT_BITS = 16, 14
-_MAX_VOTERS = 2**_COUNT_BITS - 1
+# What separates words: all of Latin-1 but letters and digits, then general and East Asian punctuation. Java
+# matches characters that are listed one by one through a bitmap, several times faster than Unicode classes.
+_LATIN_SIGNS = "".join(f"\\x{code:02x}" for code in range(256) if not chr(code).isalnum() and chr(code) != " ")
+_PUNCTUATION = f"[{_LATIN_SIGNS}\\u2000-\\u206f\\u3000-\\u3003]"
+
+# The votes for eight bits are counted in the bytes of one integer, for several words at a time. A line with
+# more distinct words than a byte can count gets one SimHash for each stretch of them.
+_LANES = 0x0101010101010101
+_WORDS_PER_ROW, _WORDS_PER_STRETCH = 7, 126
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two normalised lines are linked.
+    """When two lines are linked.
 
-    Their 256-bit SimHashes must agree on one of their blocks of `block_bits` and differ in at most `max_bits`,
-    and their edit distance must leave `percent` of the longer line. Narrower blocks find more of the similar
-    short lines, but need as many bits as the number of lines has to keep chance meetings rare.
+    Their 128-bit SimHashes must agree on one of eight blocks of `block_bits` and differ in at most `max_bits`.
+    Their edit distance, counted in words, must leave `percent` of the longer line. Narrower blocks find more of
+    the similar short lines, but need about as many bits as the number of lines has to keep chance meetings rare.
     """
 
     percent: int = 80
     block_bits: int = 32
-    max_bits: int = 64
+    max_bits: int = 32
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or not 0 < self.block_bits <= 64:
@@ -47,129 +54,153 @@ class LineMatch:
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Remove each line that is not the first of its group, by `doc_id` and line number, from every `text`.
 
-    Added, in place of columns of those names, are `n_lines` and the `removed_lines`, numbered from 0. Lines
-    without a letter or digit always stay. A null text stays null, and one that loses all lines becomes empty.
-    Rows with a null or repeated id are documents of their own, in the order that `keyed` gives them.
+    Added, in place of columns of those names, are `n_lines` and the `removed_lines`, numbered from 0. Lines of
+    nothing but blanks and punctuation always stay. A null text stays null, and one that loses all lines becomes
+    empty. Rows with a null or repeated id are documents of their own, in the order that `keyed` gives them.
     """
     return restore(_deduplicated(docs, match), docs, n_lines=F.col("n_lines"), removed_lines=F.col("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """`dedup_lines` with the columns of `docs`, and without the rows of which it leaves only white space."""
-    return restore(_deduplicated(docs, match).where((F.size("removed") == 0) | F.col("text").rlike(r"\S")), docs)
+    rows = _deduplicated(docs, match).withColumn("text", computed_once(F.col("text")))
+    return restore(rows.where((F.size("removed") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """For each `node`, the `simhash` of the distinct words of its `line`, as an array of 64-bit words."""
-    hash_words, shifts = range(HASH_WORDS), range(_LANE_BITS)
-    words = lines.select("node", F.posexplode(F.array_distinct(F.split("line", " "))).alias("place", "word"))
-    voters = words.selectExpr(
-        "node", f"place DIV {_MAX_VOTERS} AS stretch", *[f"xxhash64(word, {i}) AS hash{i}" for i in hash_words]
-    )
-    counted = voters.groupBy("node", "stretch").agg(
-        # Added to a lane, this carries into the bit above its count exactly if the lane holds a majority.
-        F.expr(f"({_MAX_VOTERS} - count(*) DIV 2) * {_LANES} AS bias"),
-        *[F.expr(f"sum(shiftright(hash{i}, {s}) & {_LANES}) AS votes{i}_{s}") for i in hash_words for s in shifts],
+def normalised(line: ColumnOrName) -> Column:
+    """The words of a line, in lower case and without punctuation."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _PUNCTUATION, " "), " "), "")
+
+
+def simhashes(lines: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """For each line with `words`, its `identity` and the two halves of the SimHash of its distinct words."""
+    seats, shifts = range(_WORDS_PER_ROW), range(8)
+    rows = (
+        lines.select(*identity, computed_once(F.array_distinct("words")).alias("voters"))
+        .where("size(voters) > 0")
+        .selectExpr("*", f"explode(sequence(0, size(voters) - 1, {_WORDS_PER_ROW})) AS at")
     )
-    majorities = (
-        " | ".join(f"shiftleft(shiftright(votes{i}_{s} + bias, {_COUNT_BITS}) & {_LANES}, {s})" for s in shifts)
-        for i in hash_words
+    ballots = rows.selectExpr(
+        *identity,
+        f"at DIV {_WORDS_PER_STRETCH} AS stretch",
+        f"least(size(voters) - at, {_WORDS_PER_ROW}) AS turnout",
+        *[
+            f"IF(at + {seat} < size(voters), xxhash64({number}, get(voters, at + {seat})), 0) AS {half}{seat}"
+            for number, half in enumerate(HALVES)
+            for seat in seats
+        ],
     )
-    return counted.selectExpr("node", f"array({', '.join(majorities)}) AS simhash")
+
+    def majority(half: str, shift: int) -> str:
+        votes = " + ".join(f"(shiftright({half}{seat}, {shift}) & {_LANES})" for seat in seats)
+        # The bias carries into the top bit of a byte exactly if more than half of the words set its bit. The
+        # first byte holds the sign, so there the bias is 128 less and the answer is flipped.
+        bias = f"({127 * _LANES - 2**63} - sum(turnout) DIV 2 * {_LANES})"
+        return f"shiftleft((shiftright(sum({votes}) + {bias}, 7) & {_LANES}) ^ {2**56}, {shift})"
+
+    halves = [F.expr(" | ".join(majority(half, shift) for shift in shifts)).alias(half) for half in HALVES]
+    return ballots.groupBy(*identity, "stretch").agg(*halves).drop("stretch")
 
 
 def edits_within(one: Column, other: Column, limit: Column) -> Column:
-    """Whether two strings are at most `limit` edits apart.
+    """Whether two arrays of words are at most `limit` edits apart.
 
-    The distance takes quadratic time, so their common start and end, which cannot add to it, are cut off first.
+    Spark measures edits between strings, so each word becomes one character that 18 bits of its hash choose.
+    That takes quadratic time, so the common start and end, which cannot add to the distance, are cut off first.
     """
 
-    def without_common_start(pair: Column) -> Column:
-        shortest = F.least(F.length(pair[0]), F.length(pair[1]))
-
-        def extend(known: Column, power: Column) -> Column:
-            tried = F.least(known + F.pow(2, power).cast("int"), shortest)
-            return F.when(pair[1].startswith(F.left(pair[0], tried)), tried).otherwise(known)
+    def reversed_rest(pair: Column) -> Column:
+        differs = F.concat(F.zip_with(pair[0], pair[1], lambda ours, theirs: ~ours.eqNullSafe(theirs)), F.lit([True]))
+        first = F.array_position(differs, True).cast("int")
+        return let(first, lambda at: F.transform(pair, lambda words: F.reverse(F.slice(words, at, F.size(words)))))
 
-        common = F.aggregate(F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0)), F.lit(0), extend)
-        return let(common, lambda length: F.transform(pair, lambda text: F.substr(text, length + 1)))
+    def spelled(words: Column) -> Column:
+        in_utf8 = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(0x3F3F3F).bitwiseOR(0xF1808080)))
+        return F.unhex(F.array_join(in_utf8, "")).cast("string")
 
-    def reversed_rest(pair: Column) -> Column:
-        return F.transform(without_common_start(pair), lambda text: F.reverse(text))
+    def is_close(pair: Column) -> Column:
+        return F.call_function("levenshtein", spelled(pair[0]), spelled(pair[1]), limit.cast("int")) >= 0
 
-    middles = let(let(F.array(one, other), reversed_rest), without_common_start)
-    return let(middles, lambda pair: F.call_function("levenshtein", pair[0], pair[1], limit.cast("int")) >= 0)
+    return let(let(let(F.array(one, other), reversed_rest), reversed_rest), is_close)
 
 
 def _deduplicated(docs: DataFrame, match: LineMatch) -> DataFrame:
     rows = keyed(docs)
-    removals = settle(docs.sparkSession, lambda: _removals(rows, match))
+    removals = settle(docs.sparkSession, lambda: _removals(rows.select("key", "text"), match))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return rows.join(removals, "key", "left").select(
+    return attach(rows, removals, "left").select(
         "row",
         F.when(F.isnull("removed"), F.col("text")).otherwise(let(F.split("text", "\n"), rest)).alias("text"),
-        F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.expr("coalesce(octet_length(text) - octet_length(replace(text, '\n')) + 1L, 0)").alias("n_lines"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
 
 
-def _removals(rows: DataFrame, match: LineMatch) -> DataFrame:
+def _written_lines(texts: DataFrame) -> DataFrame:
+    return texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+
+
+def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    occurrences = materialize(
-        rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "written"))
-        .select("key", "number", plain_words("written").alias("line"))
-        .withColumn("node", F.when(F.col("line") != "", F.xxhash64("line")))
-    ).where("node IS NOT NULL")
-    grouped = materialize(
-        lookup(occurrences.drop("line"), _similar_lines(occurrences, match), "node", "left").selectExpr(
-            "key", "number", "coalesce(component, node) AS component"
-        )
+    lines = _written_lines(texts).withColumn("words", normalised("line")).withColumn("node", F.xxhash64("words"))
+    occurrences = materialize(simhashes(lines, ["key", "number", "node"]))
+    nodes = materialize(
+        occurrences.groupBy("node", *HALVES).agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times"))
     )
-    firsts = grouped.groupBy("component").agg(F.expr("min(struct(key, number)) AS first"), F.count("*").alias("size"))
+    repeated = materialize(
+        lookup(nodes.drop(*HALVES), _similar_lines(nodes, texts, match), "node", "left")
+        .where("times > 1 OR component IS NOT NULL")
+        .selectExpr("node", "first", "coalesce(component, node) AS component")
+        .distinct()
+    )
+    keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
     return (
-        lookup(grouped, firsts.where("size > 1"), "component")
-        .where("struct(key, number) <> first")
+        lookup(occurrences, lookup(repeated, keepers, "component"), "node")
+        .where("struct(key, number) <> keeper")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("number")).alias("removed"))
+        .agg(F.sort_array(F.collect_set("number")).alias("removed"))
     )
 
 
-def _each_once(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("node").agg(F.first("line").alias("line"))
-
+def _similar_lines(nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    def bucket(half: str, start: int) -> str:
+        rotated = f"shiftleft({half}, {start}) | shiftrightunsigned({half}, {-start % 64})"
+        return f"xxhash64({HALVES.index(half) * 64 + start}, shiftrightunsigned({rotated}, {64 - match.block_bits}))"
 
-def _similar_lines(occurrences: DataFrame, match: LineMatch) -> DataFrame:
-    blocks = [
-        f"xxhash64({i}, {shift}, shiftrightunsigned(shiftleft(simhash[{i}], {shift}), {64 - match.block_bits}))"
-        for i in range(HASH_WORDS)
-        for shift in range(0, 65 - match.block_bits, match.block_bits)
-    ]
-    hashed = materialize(simhashes(_each_once(occurrences)))
-    all_postings = hashed.withColumn("bucket", F.expr(f"explode(array({', '.join(blocks)}))"))
+    buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
+    all_postings = nodes.selectExpr("node", *HALVES, "first.*", f"explode(array({buckets})) AS bucket")
     shared = materialize(all_postings.groupBy("bucket").count().where("count > 1").select("bucket"))
     postings = materialize(select_bulky_records(all_postings, shared, "bucket"))
-    differing_bits = " + ".join(f"bit_count(simhash[{i}] ^ other_simhash[{i}])" for i in range(HASH_WORDS))
+
+    # Only the lines that share a block are read again for their words.
+    wanted = materialize(postings.select("key", "number", "node").distinct())
+    written = _written_lines(select_bulky_records(texts, wanted, "key"))
+    lines = materialize(written.join(wanted.hint("shuffle_hash"), ["key", "number"]).select("node", "line"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(f"node <> other AND {differing_bits} <= {match.max_bits}")
-        candidates = materialize(close.selectExpr("least(node, other) src", "greatest(node, other) dst").distinct())
-        named = candidates.selectExpr("explode(array(src, dst)) AS node")
-        lines = materialize(_each_once(select_bulky_records(occurrences, named, "node")))
-        limit = F.expr(f"greatest(length(one), length(other)) * {100 - match.percent}L DIV 100")
+        differing_bits = " + ".join(f"bit_count({half} ^ other.{half})" for half in HALVES)
+        candidates = (
+            pairs.where(f"node <> other.node AND {differing_bits} <= {match.max_bits}")
+            .selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
+            .distinct()
+        )
+        limit = F.expr(f"greatest(size(one), size(other)) * {100 - match.percent}L DIV 100")
         return (
             lookup(candidates, lines.toDF("src", "one"), "src")
             .transform(lookup, lines.toDF("dst", "other"), "dst")
-            .where(edits_within(F.col("one"), F.col("other"), limit))
+            .withColumns({side: normalised(side) for side in ("one", "other")})
+            .withColumn("is_close", computed_once(edits_within(F.col("one"), F.col("other"), limit)))
+            .where("is_close")
             .select("src", "dst")
         )
 
     def compare(strays: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.selectExpr("bucket", "node AS other", "simhash AS other_simhash", "component AS elsewhere")
-        return verified(lookup(strays, others, "bucket").where("component <> elsewhere"))
+        others = members.select("bucket", F.struct("node", "component", *HALVES).alias("other"))
+        return verified(lookup(strays, others, "bucket").where("component <> other.component"))
 
-    leaders = postings.groupBy("bucket").agg(F.expr("min(node) other"), F.expr("min_by(simhash, node) other_simhash"))
-    return complete_groups(postings, verified(lookup(postings, leaders, "bucket")), compare)
+    leaders = postings.groupBy("bucket").agg(F.min(F.struct("node", *HALVES)).alias("other"))
+    return complete_groups(postings.drop("key", "number"), verified(lookup(postings, leaders, "bucket")), compare)

@@ -8,49 +8,49 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import plain_words
-from lotwise.llm.lines import HASH_WORDS, LineMatch, dedup_lines, drop_repeated_lines, edits_within, simhashes
+from lotwise.llm.lines import LineMatch, dedup_lines, drop_repeated_lines, edits_within, normalised, simhashes
 from tests.llm.support import ODD_TEXTS, components, documents, plan_of, random_words, with_clashing_columns
 from tests.support.comparing import tuples
 
 
 def edit_distance(one: str, other: str) -> int:
-    letters, row = np.array(list(map(ord, other))), np.arange(len(other) + 1)
-    for number, letter in enumerate(one, 1):
-        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (letters != ord(letter))))
+    words, row = np.array(other.split(), str), np.arange(len(other.split()) + 1)
+    for number, word in enumerate(one.split(), 1):
+        row = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (words != word)))
         row = np.minimum.accumulate(row - np.arange(len(row))) + np.arange(len(row))
     return row[-1]
 
 
-def hashes_of(spark, lines: list[str]) -> list[int]:
-    found = tuples(simhashes(documents(spark, enumerate(lines)).toDF("node", "line")))
-    return [int.from_bytes(np.array(words, np.int64).tobytes()) for _, words in found]
+def hashes_of(spark, lines: list[str]) -> list[list[str]]:
+    """The two halves of each line's SimHash, as binary digits."""
+    found = simhashes(documents(spark, enumerate(lines)).withColumn("words", normalised("text")), ["doc_id"])
+    return [[f"{half % 2**64:064b}" for half in halves] for _, *halves in tuples(found)]
 
 
 def test_a_simhash_is_the_majority_of_the_bits_of_its_distinct_words(spark):
-    lines = documents(spark, enumerate(" ".join(random_words(random.Random(n), n, 50)) for n in (1, 2, 3, 8, 300)))
-    hashed = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(word, F.lit(HASH_WORDS - 1)))
-    rows = simhashes(lines.toDF("node", "line")).join(lines.select(F.col("doc_id").alias("node"), hashed), "node")
-    for _, simhash, votes in tuples(rows):
-        majority = [2 * sum(vote >> bit & 1 for vote in votes) > len(votes) for bit in range(64)]
-        assert [simhash[-1] >> bit & 1 for bit in range(64)] == majority
+    lines = [" ".join(random_words(random.Random(count), count, 126)) for count in (1, 2, 3, 7, 8, 60, 3000)]
+    hashed = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(F.lit(1), word))
+    ballots = tuples(documents(spark, enumerate(lines)).select("doc_id", hashed))
+    for (_, high), (_, votes) in zip(hashes_of(spark, lines), ballots, strict=True):
+        assert list(map(int, high[::-1])) == [2 * sum(v >> bit & 1 for v in votes) > len(votes) for bit in range(64)]
 
 
 def test_cutting_common_ends_leaves_the_edit_distance_exact(spark):
     chance = random.Random(1)
-    pairs = [["".join(chance.choices("aé🙂", [8, 1, 1], k=chance.randrange(14))) for _ in "ab"] for _ in range(400)]
+    pairs = [[" ".join(chance.choices("aé🙂", [8, 1, 1], k=chance.randrange(14))) for _ in "ab"] for _ in range(400)]
     rows = documents(spark, [(edit_distance(*pair), *pair) for pair in pairs], "other")
-    within = [edits_within(rows.text, rows.other, limit) for limit in (rows.doc_id, F.greatest(rows.doc_id - 1, F.lit(0)))]
+    limits = (rows.doc_id, F.greatest(rows.doc_id - 1, F.lit(0)))
+    within = [edits_within(normalised("text"), normalised("other"), limit) for limit in limits]
     assert all(reached and under == (edits == 0) for edits, reached, under in rows.select("doc_id", *within).collect())
 
 
 def test_lines_are_compared_without_case_and_punctuation(spark):
-    texts = ["  Hello,  Wörld – 42!\r", "a\tb c", "...", None]
-    plain = tuples(documents(spark, enumerate(texts)).select("doc_id", plain_words("text")))
-    assert plain == list(enumerate(["hello wörld 42", "a b c", "", ""]))
+    texts = ["  Hello,  «Wörld» – 42!\r", "a\tb\xa0c", "...", None]
+    plain = tuples(documents(spark, enumerate(texts)).select("doc_id", normalised("text").alias("words")))
+    assert plain == list(enumerate([["hello", "wörld", "42"], ["a", "b", "c"], [], None]))
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(percent=90, block_bits=8, max_bits=90)])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(percent=90, block_bits=8, max_bits=45)])
 def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_plans, match):
     chance, lines = random.Random(2), []
     for length, family in [(40, 60), *[(chance.randint(1, 40), 6) for _ in range(20)]]:
@@ -67,11 +67,13 @@ def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_pla
     simhash = dict(zip(lines, hashes_of(spark, lines)))
 
     def linked(one: str, other: str) -> bool:
-        differing = simhash[one] ^ simhash[other]
-        blocks = (differing >> shift & (1 << match.block_bits) - 1 for shift in range(0, 256, match.block_bits))
-        if all(blocks) or differing.bit_count() > match.max_bits:
-            return False
-        return 100 * edit_distance(one, other) <= (100 - match.percent) * max(len(one), len(other))
+        halves = list(zip(simhash[one], simhash[other]))
+        blocks = [slice(start, start + match.block_bits) for start in range(0, 64, 16)]
+        return (
+            any((2 * ours)[block] == (2 * theirs)[block] for ours, theirs in halves for block in blocks)
+            and sum(a != b for pair in halves for a, b in zip(*pair)) <= match.max_bits
+            and 100 * edit_distance(one, other) <= (100 - match.percent) * max(len(one.split()), len(other.split()))
+        )
 
     group_of, firsts, expected = components(lines, (pair for pair in combinations(lines, 2) if linked(*pair))), {}, []
     for key, own in enumerate(texts):

@@ -1,6 +1,7 @@
 """Texts inside a task: Arrow batches seen as NumPy bytes, their words, and 64-bit hashes of both."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.columns import ColumnOrName
 from lotwise.llm.documents import or_empty
 
+Item = TypeVar("Item")
+
 CHUNK_BYTES = 1 << 19
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -43,6 +46,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def gathered(items: Iterable[Item], size_of: Callable[[Item], int], size: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists that end as soon as they reach `size`."""
+    pending, reached = [], 0
+    for item in items:
+        pending.append(item)
+        if (reached := reached + size_of(item)) >= size:
+            yield pending
+            pending, reached = [], 0
+    if pending:
+        yield pending
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, uncopied, and the offsets between which each text lies."""
     _, offsets, data = texts.buffers()

@@ -1,57 +1,69 @@
 """Byte-level BPE, with the merges and the decoding written as Spark's higher-order functions.
 
-A task gathers its documents into blocks, each with the list of its distinct words. Spark folds the ranked
-merges over the bytes of those words, looking pairs up in a literal map, and strings the results together per
-document. Nothing is shuffled, so frequent words cost nothing extra and cause no skew.
+Spark folds the ranked merges over the bytes of each distinct word of the corpus, once, looking pairs up in a
+literal map. Shuffling a row per occurrence would cost more than all the merging, so documents travel in
+compressed blocks. A block asks once for each of its words, which also keeps frequent words from causing skew,
+and spells its documents from the answers.
 """
 
 import heapq
 import json
-import zlib
 from base64 import b64decode, b64encode
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from lotwise.functions.columns import ColumnOrName, let
-from lotwise.llm.batches import chunks, offsets_of, to_lists
-from lotwise.llm.documents import or_empty
+from lotwise.llm.batches import chunks, gathered, offsets_of, span_hashes, text_bytes, to_lists, to_texts
+from lotwise.llm.documents import or_empty, text_size
 
 # The GPT-2 split into words: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_RANK = 2**31 - 1
-_PIECES_PER_MAP = 4
-# A block ends at this many words, distinct words or documents.
-_BLOCK_WORDS, _BLOCK_DISTINCT, _BLOCK_DOCUMENTS = 6_000_000, 500_000, 200_000
+# A pair of neighboring pieces is one number with three fields: rank, left id and right id. Ranks are stored
+# below zero, so the least pair merges next, and a pair that cannot merge is not negative.
+_ID_BITS = 21
+_EDGE = _ID_MASK = 2**_ID_BITS - 1
+_PAIR_MASK = 2 ** (2 * _ID_BITS) - 1
+# Spark searches a map from end to end, so the ranks are dealt to a prime number of small maps.
+_RANK_MAPS = 65_521
+# How much text makes one block of documents, and how much calls for one more bucket of words.
+_BLOCK_BYTES, _BUCKET_BYTES = 40 << 20, 16 << 20
+# The part of a block that holds its documents. The others hold its words, by bucket.
+_DOCUMENTS = -1
 # The fold takes time quadratic in a word's length. Longer words get the same merges from a heap.
 _LONGEST_FOLDED = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pieces in the order of their ranks, which are their ids, and the pattern that cuts a text into words."""
+    """The pieces in the order of their ranks, which are their ids, and the pattern that cuts a text into words.
+
+    As in all usual patterns, a word must end where a space follows a visible character.
+    """
 
     pieces: Sequence[bytes]
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
-        if len({piece for piece in self.pieces if len(piece) == 1}) < 256:
-            raise ValueError("a byte-level vocabulary needs a piece for every byte")
+        if len({piece for piece in self.pieces if len(piece) == 1}) < 256 or len(self.pieces) > _EDGE:
+            raise ValueError(f"a byte-level vocabulary needs a piece for every byte, and at most {_EDGE} in all")
 
     @classmethod
     def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """From a file whose lines hold a piece in Base64 and its rank."""
-        by_rank = {int(rank): b64decode(piece) for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        by_rank = {int(rank): b64decode(piece) for piece, rank in lines}
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
     def ranks(self) -> dict[bytes, int]:
@@ -66,29 +78,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     are. Other columns are ignored.
     """
     rows = docs.select(F.struct(*keep).alias("row"), or_empty("text").alias("text"))
-    document = StructType().add("row", rows.schema["row"].dataType).add("places", ArrayType(IntegerType()))
-    block = StructType.fromDDL("words array<struct<bytes: binary, ids: array<int>>>").add("docs", ArrayType(document))
-    blocks = rows.mapInArrow(lambda batches: _blocks(batches, vocabulary), block)
-
-    def spell(encoded: Column) -> Column:
-        def ids_of(doc: Column) -> Column:
-            return F.flatten(F.transform(doc["places"], lambda place: encoded[place])).alias("token_ids")
-
-        return F.transform("docs", lambda doc: F.struct(doc["row"].alias("row"), ids_of(doc)))
-
-    def encode_words(ranks: Column) -> Column:
-        maps = _map_count(vocabulary)
-
-        def rank_of(piece: Column) -> Column:
-            return F.coalesce(ranks[(F.crc32(piece) % maps).cast("int")][piece], F.lit(_NO_RANK))
-
-        def fold(word: Column) -> Column:
-            return F.coalesce(word["ids"], let(word["bytes"], lambda data: _fold_merges(data, rank_of)))
-
-        return F.transform("words", fold)
-
-    spelled = let(let(_rank_map(vocabulary), encode_words), spell)
-    return blocks.select(F.inline_outer(spelled)).select("row.*", "token_ids")
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, text_size(rows) // _BUCKET_BYTES)
+    # Sorting makes a repeated task form the same blocks. Their parts share one column, so that both readers
+    # below need the same shuffle and Spark runs it once.
+    blocks = (
+        rows.sortWithinPartitions(F.xxhash64("text"), F.to_json("row"))
+        .mapInArrow(lambda batches: _blocks(batches, vocabulary.pattern, buckets), "block long, parts map<int, binary>")
+        .repartition("block")
+    )
+    requests = blocks.select("block", F.explode_outer("parts").alias("bucket", "words")).where("bucket >= 0")
+    documents = blocks.select("block", F.col("parts")[_DOCUMENTS].alias("documents"))
+    spelled = StructType([rows.schema["row"]]).add("token_ids", ArrayType(IntegerType()))
+    answered = documents.groupBy("block").cogroup(_answers(requests, vocabulary).groupBy("asker"))
+    return answered.applyInArrow(_spell, spelled).select("row.*", "token_ids")
 
 
 def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -99,7 +101,7 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 def concat_pieces(ids: ColumnOrName, pieces: Iterable[bytes]) -> Column:
     """The binary pieces with these ids, end to end."""
     # Spark joins arrays only of strings. Casting to and from binary changes no byte, valid UTF-8 or not.
-    table = _literal([_base64(piece) for piece in pieces], "array<binary>").cast("array<string>")
+    table = _literal([b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
     return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
 
 
@@ -125,41 +127,70 @@ def merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of one word. The state lists its parts: where each starts, and its rank if joined with the next."""
-    length = F.octet_length(word)
+def _answers(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each request, the `ids` of its words end to end, and the `counts` that each word has of them."""
+
+    def distinct_words(bucket: pa.Table) -> pa.Table:
+        asked = [_unpack(words)["word"].combine_chunks() for words in bucket["words"]]
+        words, places = _distinct(asked)
+        columns = {"asker": bucket["block"].combine_chunks(), "bucket": bucket["bucket"].combine_chunks()}
+        columns["places"] = to_lists(places.combine_chunks(), offsets_of(list(map(len, asked))))
+        row = {"words": _starting_ids(words, vocabulary.ranks())}
+        row["requests"] = pa.record_batch(columns).to_struct_array()
+        return pa.table({name: to_lists(values, [0, len(values)]) for name, values in row.items()})
+
+    def merge_words(rank_maps: Column) -> Column:
+        def ranked(pair: Column) -> Column:
+            return F.coalesce(rank_maps[pair % _RANK_MAPS][pair], pair)
+
+        def merged(word: Column) -> Column:
+            return F.when(F.size(word) <= _LONGEST_FOLDED, _fold_merges(word, ranked)).otherwise(word)
+
+        return F.transform("words", merged)
+
+    def answer_all(merged: Column) -> Column:
+        def answer(request: Column) -> Column:
+            ids = F.flatten(F.transform(request["places"], lambda place: merged[place]))
+            counts = F.transform(request["places"], lambda place: F.size(merged[place]))
+            return F.struct(request["asker"], request["bucket"], ids, counts)
+
+        return F.transform("requests", answer)
+
+    schema = "words array<array<int>>, requests array<struct<asker: long, bucket: int, places: array<int>>>"
+    answers = F.inline_outer(let(let(_rank_maps(vocabulary), merge_words), answer_all))
+    buckets = requests.groupBy("bucket").applyInArrow(distinct_words, schema)
+    return buckets.select(answers.alias("asker", "bucket", "ids", "counts"))
 
-    def span(start: Column, end: Column) -> Column:
-        return F.substring(word, start + 1, end - start)
 
-    # A part is one number, with the rank in its high half, so that the least part is the next to merge.
-    def part(start: Column, pair_end: Column) -> Column:
-        return F.shiftleft(rank_of(span(start, pair_end)).cast("long"), 32).bitwiseOR(start)
+def _fold_merges(word: Column, ranked: Callable[[Column], Column]) -> Column:
+    """The ids of one word, from those of its bytes. Each step merges the least of its pairs and renews two."""
 
-    def start_of(packed: Column) -> Column:
-        return packed.bitwiseAND(_NO_RANK).cast("int")
+    def pair(left: Column, right: Column) -> Column:
+        return F.shiftleft(left, _ID_BITS).bitwiseOR(right)
 
-    def merge_at(parts: Column, at: Column) -> Column:
-        def renew(old: Column, place: Column) -> Column:
-            joined = part(start_of(old), start_of(F.get(parts, place + 3)))
-            return F.when(place >= at, F.get(parts, place + 1)).when(place >= at - 2, joined).otherwise(old)
+    def field(packed: Column, number: int) -> Column:
+        return (F.shiftright(packed, number * _ID_BITS) if number else packed).bitwiseAND(_ID_MASK)
 
-        return F.transform(F.slice(parts, 1, F.size(parts) - 1), renew)
+    def merge_least(pairs: Column, _: Column) -> Column:
+        def merge_at(at: Column) -> Column:
+            merged = field(pairs[at], 2)
+            renewed = F.array(pair(field(pairs[at - 1], 1), merged), pair(merged, field(pairs[at + 1], 0)))
+            return _joined(F.slice(pairs, 1, at - 1), F.transform(renewed, ranked), F.slice(pairs, at + 3, _EDGE))
 
-    def merge_best(parts: Column, _: Column) -> Column:
-        at = F.array_position(parts, F.array_min(parts)).cast("int")
-        return F.when(F.array_min(parts) < _NO_RANK << 32, let(at, lambda at: merge_at(parts, at))).otherwise(parts)
+        least = F.array_min(pairs)
+        return F.when(least < 0, let(F.array_position(pairs, least).cast("int") - 1, merge_at)).otherwise(pairs)
 
-    def ids_of(parts: Column) -> Column:
-        ends = F.slice(parts, 2, length)
-        return F.transform(ends, lambda end, place: rank_of(span(start_of(parts[place]), start_of(end))))
+    def ids_of(pairs: Column) -> Column:
+        return F.transform(F.slice(pairs, 2, _EDGE), lambda packed: field(packed, 1).cast("int"))
 
-    single_bytes = F.transform(F.sequence(F.lit(0), length), lambda at: part(at, F.when(at + 2 <= length, at + 2)))
-    return F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, ids_of)
+    edge = F.array(F.lit(_EDGE))
+    neighbors = F.zip_with(_joined(edge, word), _joined(word, edge), lambda one, other: pair(one.cast("long"), other))
+    return F.aggregate(word, F.transform(neighbors, ranked), merge_least, ids_of)
 
 
-def _base64(piece: bytes) -> str:
-    return b64encode(piece).decode()
+def _joined(*arrays: Column) -> Column:
+    """Like `concat`, which is several times slower inside a lambda."""
+    return F.flatten(F.array(*arrays))
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -167,35 +198,111 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _map_count(vocabulary: Vocabulary) -> int:
-    return len(vocabulary.pieces) // _PIECES_PER_MAP
-
-
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The ranks as many small maps, chosen by a piece's checksum, because Spark searches a map from end to end."""
-    maps: list[list[dict]] = [[] for _ in range(_map_count(vocabulary))]
-    for piece, rank in vocabulary.ranks().items():
-        maps[zlib.crc32(piece) % len(maps)].append({"k": _base64(piece), "v": rank})
-    return F.transform(_literal(maps, "array<array<struct<k: binary, v: int>>>"), F.map_from_entries)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and its documents as places in that list."""
-    split, ranks = regex.compile(vocabulary.pattern).findall, vocabulary.ranks()
-    pending = (batch[rows] for batch in batches for rows in chunks(batch["text"]))
-    while True:
-        place_of: dict[str, int] = defaultdict(count().__next__)
-        docs, n_words, n_docs = [], 0, 0
-        for chunk in pending:
-            places = [np.fromiter(map(place_of.__getitem__, split(text)), np.int32) for text in np.asarray(chunk["text"])]
-            spelled = to_lists(np.concatenate(places), offsets_of([len(found) for found in places]))
-            docs.append(pa.StructArray.from_arrays([pa.concat_arrays([chunk["row"]]), spelled], ["row", "places"]))
-            n_words, n_docs = n_words + len(spelled.values), n_docs + len(spelled)
-            if n_words >= _BLOCK_WORDS or len(place_of) >= _BLOCK_DISTINCT or n_docs >= _BLOCK_DOCUMENTS:
-                break
-        if not docs:
-            return
-        merged = [merge_with_heap(word.encode(), ranks) if len(word) > _LONGEST_FOLDED else None for word in place_of]
-        columns = [pa.array(list(place_of), pa.binary()), pa.array(merged, pa.list_(pa.int32()))]
-        block = {"words": pa.StructArray.from_arrays(columns, ["bytes", "ids"]), "docs": pa.concat_arrays(docs)}
-        yield pa.record_batch({name: to_lists(values, [0, len(values)]) for name, values in block.items()})
+def _rank_maps(vocabulary: Vocabulary) -> Column:
+    """Maps from every two pieces that spell a third to the same pair with the third's rank."""
+    ranks, maps = vocabulary.ranks(), [[] for _ in range(_RANK_MAPS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                pair = ranks[piece[:cut]] << _ID_BITS | ranks[piece[cut:]]
+                maps[pair % _RANK_MAPS].append((rank - 2**_ID_BITS) << 2 * _ID_BITS | pair)
+
+    def by_pair(entries: Column) -> Column:
+        return F.map_from_arrays(F.transform(entries, lambda entry: entry.bitwiseAND(_PAIR_MASK)), entries)
+
+    return F.transform(_literal(maps, "array<array<bigint>>"), by_pair)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[pa.RecordBatch]:
+    docs = (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+    first = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(gathered(docs, lambda chunk: chunk.nbytes, _BLOCK_BYTES), first):
+        parts = pa.array([list(_parts(block, pattern, buckets))], pa.map_(pa.int32(), pa.binary()))
+        yield pa.record_batch({"block": [number], "parts": parts})
+
+
+def _parts(docs: list[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """The distinct words of a block by ascending bucket, and its documents as places in that order of words."""
+    phrases, bounds = zip(*(_phrases(chunk["text"]) for chunk in docs))
+    phrases, occurrences = _distinct(phrases)
+    words, spellings = _split(phrases, pattern)
+    data, offsets = text_bytes(words)
+    bucket_of = span_hashes(data, offsets[:-1], offsets[1:]) % buckets
+    order = np.argsort(bucket_of, kind="stable")
+    used, firsts = np.unique(bucket_of[order], return_index=True)
+    for bucket, members in zip(used.tolist(), np.split(order, firsts[1:])):
+        yield bucket, _pack([pa.record_batch({"word": words.take(members)})])
+
+    spellings = to_lists(np.argsort(order).astype(np.int32)[spellings.values], np.asarray(spellings.offsets))
+    spelled = []
+    for chunk, offsets, first in zip(docs, bounds, offsets_of([offsets[-1] for offsets in bounds])):
+        places = spellings.take(occurrences[first : first + offsets[-1]].combine_chunks())
+        by_document = to_lists(places.values, np.asarray(places.offsets)[offsets])
+        spelled.append(pa.record_batch({"row": chunk["row"], "places": by_document}))
+    yield _DOCUMENTS, _pack(spelled)
+
+
+def _spell(block: pa.Table, answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("bucket")
+    ids, counts = (answers[name].combine_chunks().flatten() for name in ("ids", "counts"))
+    merged, spelled = to_lists(ids, offsets_of(np.asarray(counts))), []
+    for docs in _unpack(block["documents"][0]).to_batches():
+        tokens = merged.take(docs["places"].values)
+        by_document = to_lists(tokens.values, np.asarray(tokens.offsets)[docs["places"].offsets])
+        spelled.append(pa.record_batch({"row": docs["row"], "token_ids": by_document}))
+    return pa.Table.from_batches(spelled)
+
+
+def _pack(batches: list[pa.RecordBatch]) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, batches[0].schema, options=options) as stream:
+        for batch in batches:
+            stream.write(batch)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a word is sure to end, so that the slow pattern need only see the distinct cuttings."""
+    data, offsets = text_bytes(texts)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    return to_texts(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def _distinct(strings: Sequence[pa.Array]) -> tuple[pa.Array, pa.ChunkedArray]:
+    """The different strings, and the place of each string among them."""
+    encoded = pa.chunked_array(strings, pa.string()).dictionary_encode().chunks
+    # The hash table was larger than its result, and Arrow would keep that memory for itself.
+    pa.default_memory_pool().release_unused()
+    different = encoded[-1].dictionary if encoded else pa.array([], pa.string())
+    return different, pa.chunked_array([chunk.indices for chunk in encoded], pa.int32())
+
+
+def _split(phrases: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
+    """The distinct words of some phrases, and for each phrase the places of its words."""
+    split, words, counts = regex.compile(pattern).findall, [], []
+    for rows in chunks(phrases):
+        found = list(map(split, np.asarray(phrases[rows])))
+        words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
+        counts += map(len, found)
+    words, places = _distinct(words)
+    return words, to_lists(places.combine_chunks(), offsets_of(counts))
+
+
+def _starting_ids(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.Array:
+    """The ids of each word's bytes, or its final ids if it is a piece itself or too long to fold."""
+    words = words.cast(pa.binary())
+    data, offsets = text_bytes(words)
+    as_bytes = to_lists(np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data], offsets)
+    is_piece = np.asarray(pc.is_in(words, pa.array(list(ranks))))
+    settled = np.flatnonzero(is_piece | (np.diff(offsets) > _LONGEST_FOLDED))
+    ids = [[ranks[word]] if word in ranks else merge_with_heap(word, ranks) for word in words.take(settled).to_pylist()]
+    choice = np.arange(len(words))
+    choice[settled] = len(words) + np.arange(len(settled))
+    return pa.concat_arrays([as_bytes, pa.array(ids, as_bytes.type)]).take(choice)

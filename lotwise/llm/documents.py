@@ -24,6 +24,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
+def text_size(docs: DataFrame) -> int:
+    """The bytes of all texts."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def match_count(text: ColumnOrName, pattern: str) -> Column:
     """How often a regular expression matches in a text; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.batches import chunks, mix, offsets_of, text_bytes, to_lists
+from lotwise.llm.batches import chunks, gathered, mix, offsets_of, text_bytes, to_lists
+from lotwise.llm.documents import text_size
 from lotwise.session import shuffle_partitions
 
 # These bound the memory of a task, at any size of corpus.
@@ -34,8 +35,7 @@ class Windows(NamedTuple):
 
 def bucket_count(rows: DataFrame) -> int:
     """How many buckets the windows of these rows' `text` need, so that one bucket fits in memory."""
-    (size,) = rows.agg(F.sum(F.octet_length("text"))).first()
-    return max(shuffle_partitions(rows.sparkSession), (size or 0) // _TEXT_BYTES_PER_BUCKET)
+    return max(shuffle_partitions(rows.sparkSession), text_size(rows) // _TEXT_BYTES_PER_BUCKET)
 
 
 def repeated_places(
@@ -83,15 +83,8 @@ def repeated_places(
 
 def _gathered(batches: Iterator[pa.RecordBatch], find: Callable[[pa.RecordBatch], Windows]) -> Iterator[Windows]:
     found = (find(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
-    while True:
-        pending, size = [], 0
-        for windows in found:
-            pending.append(windows)
-            if (size := size + len(windows.docs)) >= _WINDOWS_PER_BATCH:
-                break
-        if not size:
-            return
-        yield Windows(*[np.concatenate(parts) for parts in zip(*pending) if parts[0] is not None])
+    for batch in gathered((some for some in found if len(some.docs)), lambda some: len(some.docs), _WINDOWS_PER_BATCH):
+        yield Windows(*[np.concatenate(parts) for parts in zip(*batch) if parts[0] is not None])
 
 
 def _halves(values: np.ndarray | None) -> list[np.ndarray]:

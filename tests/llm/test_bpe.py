@@ -6,10 +6,9 @@ from hashlib import sha256
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from lotwise.llm import bpe, presets, queries
-from tests.llm.support import ODD_TEXTS, documents, plan_of, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support.comparing import tuples
 
 
@@ -31,7 +30,7 @@ def test_the_sample_corpus_has_the_digests_of_the_library(spark, sample_dir, cor
 
 
 def test_odd_texts_and_rows_make_the_round_trip_in_small_blocks(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(bpe, "_BLOCK_WORDS", 10)
+    monkeypatch.setattr(bpe, "_BLOCK_BYTES", 10)
     long = ["a" * 255, "ab" * 100_000, " " * 3000 + "x", "東" * 2000, "word, " * 200_000]
     texts = [*ODD_TEXTS, *long, "I'll say <|endoftext|> 12345 times  \n\n  don'T", "one"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
@@ -59,8 +58,9 @@ def test_unknown_ids_decode_to_nothing(spark):
     assert tuples(ids.select(bpe.concat_pieces("ids", [b"\xff", b"\x00a"]))) == [(b"",), (b"",), (b"\x00a\xff",)]
 
 
-def test_nothing_is_shuffled_and_no_rows_give_no_rows(spark):
-    docs = spark.range(0).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
-    encoded = bpe.encode(docs, bpe.Vocabulary([bytes([byte]) for byte in range(256)]))
-    assert "Exchange" not in plan_of(encoded)
-    assert tuples(encoded) == []
+@pytest.mark.parametrize("texts", [[], [None], ["a b"]])
+def test_texts_are_split_and_shuffled_once_however_few(spark, capsys, texts):
+    encoded = bpe.encode(documents(spark, enumerate(texts)), bpe.Vocabulary([bytes([byte]) for byte in range(256)]))
+    assert [row.token_ids for row in encoded.collect()] == [list((text or "").encode()) for text in texts]
+    encoded.explain()
+    assert not any(texts) or "ReusedExchange [block" in capsys.readouterr().out

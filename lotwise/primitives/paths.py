@@ -26,15 +26,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, *, hop: int = 1, chain
     frontiers = [sources.selectExpr("node", "struct(0D AS hops, node AS source) AS label")]
     ways = [links.drop("choice")]
     while True:
-        steps = [_improved(frontiers[-1], append(*ways), append(*frontiers))] + ([_doubled(stride)] if stride else [])
-        saved = run_together(edges.sparkSession, *[partial(materialize_counted, rows) for rows in steps])
-        frontier, improved = saved[0]
+        reached = partial(materialize_counted, _improved(frontiers[-1], append(*ways), append(*frontiers)))
+        doubled = partial(materialize_counted, _doubled(stride))
+        (frontier, improved), (stride, shortcuts) = run_together(edges.sparkSession, reached, doubled)
         if not improved:
             best = append(*frontiers).groupBy("node").agg(F.min("label").alias("label"))
             return best.selectExpr("node", "int(label.hops) AS hops", "label.source")
         frontiers.append(frontier)
-        stride = next((shortcuts for shortcuts, found in saved[1:] if found), None)
-        ways += [stride] if stride else []
+        if shortcuts:
+            ways.append(stride)
 
 
 def _improved(frontier: DataFrame, ways: DataFrame, known: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         finished.append(nodes.where("ways = 0").selectExpr("src AS node", "int(ended.links) AS links", "ended.length"))
         # Short of a cycle, some node finishes in every pass.
         if waiting in (0, waiting_before):
-            return append(append(*finished).distinct(), nodes.where("ways > 0").selectExpr("src AS node"))
+            return materialize(append(*finished, nodes.where("ways > 0").selectExpr("src AS node")).distinct())
         waiting_before = waiting
-        paths = materialize(_extended(paths, nodes))
+        paths, _ = materialize_counted(_extended(paths, nodes))
 
 
 def _extended(paths: DataFrame, nodes: DataFrame) -> DataFrame:

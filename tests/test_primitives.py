@@ -120,11 +120,12 @@ def test_paths_follow_a_long_chain_of_scattered_keys_in_few_passes(spark, monkey
     edges = edges_of(spark, pairwise(nodes))
     longest = paths.longest_paths(edges.withColumn("weight", F.lit(0.5)))
     assert tuples(longest) == sorted((node, links, links / 2) for links, node in enumerate(reversed(nodes)) if links)
-    assert len(saves) <= 14
+    # Both searches save two tables in a pass.
+    assert len(saves) <= 2 * 14
     saves.clear()
     nearest = paths.nearest_sources(edges, table(spark, [(nodes[0],)], "node long"))
     assert tuples(nearest) == sorted((node, hops, nodes[0]) for hops, node in enumerate(nodes))
-    assert len(saves) <= 36
+    assert len(saves) <= 2 * 18
 
 
 def test_longest_paths_pass_hubs_and_stop_at_cycles(spark):

@@ -11,9 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotwise.llm.batches import chunks, gathered, mix, offsets_of, text_bytes, to_lists
+from lotwise.llm.batches import chunks, gathered, mix, text_bytes, to_lists
 from lotwise.llm.documents import text_size
 from lotwise.session import shuffle_partitions
 

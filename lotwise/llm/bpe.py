@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -100,8 +100,10 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
 def concat_pieces(ids: ColumnOrName, pieces: Iterable[bytes]) -> Column:
     """The binary pieces with these ids, end to end."""
+    # One JSON string reaches Spark far faster than a literal per piece, and is folded into the same constant.
+    listed = F.from_json(F.lit(json.dumps([b64encode(piece).decode() for piece in pieces])), "array<binary>")
     # Spark joins arrays only of strings. Casting to and from binary changes no byte, valid UTF-8 or not.
-    table = _literal([b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    table = listed.cast("array<string>")
     return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
 
 
@@ -157,9 +159,13 @@ def _answers(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return F.transform("requests", answer)
 
     schema = "words array<array<int>>, requests array<struct<asker: long, bucket: int, places: array<int>>>"
-    answers = F.inline_outer(let(let(_rank_maps(vocabulary), merge_words), answer_all))
-    buckets = requests.groupBy("bucket").applyInArrow(distinct_words, schema)
-    return buckets.select(answers.alias("asker", "bucket", "ids", "counts"))
+    answers = F.inline_outer(let(let(F.transform("ranked_pairs", _by_pair), merge_words), answer_all))
+    return (
+        requests.groupBy("bucket")
+        .applyInArrow(distinct_words, schema)
+        .withColumn("ranked_pairs", _ranked_pairs(requests.sparkSession, vocabulary))
+        .select(answers.alias("asker", "bucket", "ids", "counts"))
+    )
 
 
 def _fold_merges(word: Column, ranked: Callable[[Column], Column]) -> Column:
@@ -193,24 +199,23 @@ def _joined(*arrays: Column) -> Column:
     return F.flatten(F.array(*arrays))
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant, sent to Spark as one string and folded into a literal by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
-
+def _ranked_pairs(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The entries of the rank maps: every two pieces that spell a third, with the third's rank.
 
-def _rank_maps(vocabulary: Vocabulary) -> Column:
-    """Maps from every two pieces that spell a third to the same pair with the third's rank."""
+    Spark turns this one-row subquery into a literal when it runs. Written out in the plan, its megabytes would be
+    printed again at every adaptive step.
+    """
     ranks, maps = vocabulary.ranks(), [[] for _ in range(_RANK_MAPS)]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
             if piece[:cut] in ranks and piece[cut:] in ranks:
                 pair = ranks[piece[:cut]] << _ID_BITS | ranks[piece[cut:]]
                 maps[pair % _RANK_MAPS].append((rank - 2**_ID_BITS) << 2 * _ID_BITS | pair)
+    return spark.createDataFrame(pa.table({"maps": pa.array([maps], pa.list_(pa.list_(pa.int64())))})).scalar()
 
-    def by_pair(entries: Column) -> Column:
-        return F.map_from_arrays(F.transform(entries, lambda entry: entry.bitwiseAND(_PAIR_MASK)), entries)
 
-    return F.transform(_literal(maps, "array<array<bigint>>"), by_pair)
+def _by_pair(entries: Column) -> Column:
+    return F.map_from_arrays(F.transform(entries, lambda entry: entry.bitwiseAND(_PAIR_MASK)), entries)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, buckets: int) -> Iterator[pa.RecordBatch]:

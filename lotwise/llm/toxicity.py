@@ -102,7 +102,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_b
 
     Without both toxic and ordinary examples there is no evidence, and every text scores 0.
     """
-    return train(labelled_sample(docs, labels, "toxic", max_rows, max_bytes, plain_words))
+    model = train(labelled_sample(docs, labels, "toxic", max_rows, max_bytes, plain_words))
+    # Arrow would hold on to the memory of the sample for the rest of a long job.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:

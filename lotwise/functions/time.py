@@ -38,6 +38,11 @@ def to_micros(timestamp: ColumnOrName) -> Column:
     return micros_between(moment(_EPOCH), timestamp)
 
 
+def from_micros(micros: ColumnOrName) -> Column:
+    """The timestamp that many microseconds after 1970 began."""
+    return add_micros(moment(_EPOCH), column(micros))
+
+
 def add_micros(timestamp: ColumnOrName, micros: Column) -> Column:
     """A timestamp moved by whole microseconds."""
     return F.timestamp_add("MICROSECOND", micros, timestamp)

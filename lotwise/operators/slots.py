@@ -64,7 +64,7 @@ def first_slot(requests: DataFrame, calendars: Calendars) -> DataFrame:
     # The room on the first such page may lie before the search begins. On the second it cannot.
     earliest = F.coalesce(*[F.array_min(F.transform(page, opening)) for page in ("near", "far")])
     return (
-        lookup(requests, _summaries(pages), "workcenter_id", "left")
+        lookup(requests, weekly_summaries(pages), "workcenter_id", "left")
         .withColumn("roomy", computed_once(F.slice(roomy, 1, 2)))
         .transform(with_page, F.col("roomy"), 0, "near")
         .transform(with_page, F.col("roomy"), 1, "far")
@@ -75,7 +75,8 @@ def first_slot(requests: DataFrame, calendars: Calendars) -> DataFrame:
     )
 
 
-def _summaries(pages: DataFrame) -> DataFrame:
+def weekly_summaries(pages: DataFrame) -> DataFrame:
+    """Per work center its `weeks`: where each page ends, in real time and on the clock, and its longest `room`."""
     week = """struct(
         page,
         array_max(stretches.date_to) AS until,

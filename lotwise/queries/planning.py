@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions import codes, time
-from lotwise.operators import allocation, bookings, calendars, candidates, demand, pegging, sequencing, slots
+from lotwise.operators import (
+    allocation,
+    bookings,
+    calendars,
+    candidates,
+    demand,
+    pegging,
+    route_search,
+    sequencing,
+    slots,
+)
 from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.primitives.tables import drop_records
@@ -100,7 +110,7 @@ def replan_impact(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_
 def plan_routes(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:
     """The steps behind the quotes: every unfinished order's route planned as if it were the only one."""
     snapshot = read_snapshot(spark, data_dir)
-    return allocation.plan_routes(snapshot, bookings.in_states(snapshot.production, codes.UNFINISHED_ORDERS), as_of)
+    return route_search.plan_routes(snapshot, bookings.in_states(snapshot.production, codes.UNFINISHED_ORDERS), as_of)
 
 
 def promise_dates(spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME) -> DataFrame:

@@ -180,6 +180,27 @@ def test_a_quote_sees_its_own_steps_when_the_search_does_not_move_on(spark, extr
     assert tuples(planning.plan_routes(spark, folder), "date_from") == starts
 
 
+def test_a_quote_follows_a_route_and_a_wait_of_any_length(spark, extract):
+    year = 365 * 24
+    folder = extract(
+        workcenter=[center(1, shifts=[span(0, 100), span(year, year + 100)])],
+        production=[{"production_id": 1}],
+        workorder=[step(key, 1, 1, 60, seq=key, has_next=key % 5 == 0) for key in range(150)],
+    )
+    starts = [(at(hour),) for hour in (*range(100), *range(year, year + 50))]
+    assert tuples(planning.plan_routes(spark, folder), "date_from") == starts
+
+
+def test_a_quote_prefers_a_late_start_to_a_shift_that_finishes_later_still(spark, extract):
+    folder = extract(
+        workcenter=[center(1, alt_ids=[2], shifts=[span(0, 2000)]), center(2, shifts=[span(900, 908)])],
+        bom_operation=[{"operation_id": 1, "bom_id": 1, "workcenter_id": 1, "time_cycle": 60.0}],
+        production=[{"production_id": 1}],
+        workorder=[step(1, 1, 1, 1000 * 60, operation_id=1)],
+    )
+    assert tuples(planning.plan_routes(spark, folder), "workcenter_id", "date_from") == [(2, at(900))]
+
+
 def test_a_crowded_calendar_agrees_with_a_plain_search():
     chance, shifts = random.Random(1), [(day * 100, day * 100 + 70) for day in range(100)]
     stored = [(start, start + 3) for start in range(0, 10_000, 90)]

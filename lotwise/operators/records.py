@@ -63,7 +63,7 @@ def create_plans(batches: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def tag_plan(workorder: DataFrame, plans: DataFrame) -> DataFrame:
     """Put the work orders of each `production_id` in `plans` into that plan, out of any earlier one."""
-    return update(workorder, plans.select("production_id", "plan_id"), "production_id")
+    return update(workorder, plans.select("production_id", "plan_id"), "production_id", key_repeats=True)
 
 
 def create_productions(lines: DataFrame) -> DataFrame:

@@ -58,10 +58,14 @@ def append(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def update(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Overwrite the fields that `changes` holds for a key. Nulls change nothing; new columns are added."""
+def update(table: DataFrame, changes: DataFrame, key: str, *, key_repeats: bool = False) -> DataFrame:
+    """Overwrite the fields that `changes` holds for a key. Nulls change nothing; new columns are added.
+
+    Unless the `key_repeats` in the table it cannot be hot, and a plain join reuses any partitioning or bucketing.
+    """
     fields = [name for name in changes.columns if name != key]
-    joined = lookup(table, changes.select(key, F.struct(*fields).alias("_new")), key, "left")
+    packed = changes.select(key, F.struct(*fields).alias("_new"))
+    joined = lookup(table, packed, key, "left") if key_repeats else table.join(packed, key, "left")
     values = {name: F.col(f"`{name}`") for name in table.columns}
     for name in fields:
         new = F.col("_new")[name]

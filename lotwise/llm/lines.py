@@ -146,7 +146,12 @@ def _written_lines(texts: DataFrame) -> DataFrame:
 
 def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    lines = _written_lines(texts).withColumn("words", normalised("line")).withColumn("node", F.xxhash64("words"))
+    # As a plain column, the hash would be computed again for each of the rows that a line's words are dealt to.
+    lines = (
+        _written_lines(texts)
+        .withColumn("words", normalised("line"))
+        .withColumn("node", computed_once(F.xxhash64("words")))
+    )
     occurrences = materialize(simhashes(lines, ["key", "number", "node"]))
     nodes = materialize(
         occurrences.groupBy("node", *HALVES).agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times"))

@@ -16,6 +16,7 @@ from lotwise.functions.columns import ColumnOrName, computed_once, let
 from lotwise.llm.documents import attach, keyed, restore
 from lotwise.llm.linking import complete_groups
 from lotwise.primitives.tables import lookup, select_bulky_records
+from lotwise.session import rows_per_task, with_setting
 from lotwise.sources.scratch import materialize, settle
 
 # A SimHash has two halves of 64 bits. In each, a block starts every 16 bits and wraps around.
@@ -153,9 +154,9 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
         .withColumn("node", computed_once(F.xxhash64("words")))
     )
     occurrences = materialize(simhashes(lines, ["key", "number", "node"]))
-    nodes = materialize(
-        occurrences.groupBy("node", *HALVES).agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times"))
-    )
+    by_line = occurrences.groupBy("node", *HALVES)
+    with with_setting(texts.sparkSession, "spark.sql.files.maxRecordsPerFile", rows_per_task(texts.sparkSession)):
+        nodes = materialize(by_line.agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times")))
     repeated = materialize(
         lookup(nodes.drop(*HALVES), _similar_lines(nodes, texts, match), "node", "left")
         .where("times > 1 OR component IS NOT NULL")
@@ -171,6 +172,13 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _shared_buckets(postings: DataFrame) -> DataFrame:
+    """The buckets of several lines. Nearly all have just one, so a task counts one file, to keep its table small."""
+    spark = postings.sparkSession
+    with with_setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
+        return materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+
+
 def _similar_lines(nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
     def bucket(half: str, start: int) -> str:
         rotated = f"shiftleft({half}, {start}) | shiftrightunsigned({half}, {-start % 64})"
@@ -178,8 +186,7 @@ def _similar_lines(nodes: DataFrame, texts: DataFrame, match: LineMatch) -> Data
 
     buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
     all_postings = nodes.selectExpr("node", *HALVES, "first.*", f"explode(array({buckets})) AS bucket")
-    shared = materialize(all_postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    postings = materialize(select_bulky_records(all_postings, shared, "bucket"))
+    postings = materialize(select_bulky_records(all_postings, _shared_buckets(all_postings), "bucket"))
 
     # Only the lines that share a block are read again for their words.
     wanted = materialize(postings.select("key", "number", "node").distinct())

@@ -4,6 +4,9 @@ Lines lose case and punctuation, and each gets a SimHash of its words. The hash
 pigeonhole principle, hashes that differ in three bits or fewer agree on a whole block of 32, and those further
 apart often do. Lines that agree on a block are linked if their edit similarity is high enough, and of each
 connected group only the first occurrence in the corpus stays.
+
+One word sways many bits of a short line's SimHash. So short lines get further blocks by the same principle, from
+their words: a single edit falls into one stretch of the line, and the words around that stretch agree.
 """
 
 from collections.abc import Sequence
@@ -38,14 +41,16 @@ _WORDS_PER_ROW, _WORDS_PER_STRETCH = 7, 126
 class LineMatch:
     """When two lines are linked.
 
-    Their 128-bit SimHashes must agree on one of eight blocks of `block_bits` and differ in at most `max_bits`.
-    Their edit distance, counted in words, must leave `percent` of the longer line. Narrower blocks find more of
-    the similar short lines, but need about as many bits as the number of lines has to keep chance meetings rare.
+    Their edit distance, counted in words, must leave `percent` of the longer line. It is measured if their 128-bit
+    SimHashes agree on one of eight blocks of `block_bits` and differ in at most `max_bits`. Narrower blocks find
+    more, but need about as many bits as the number of lines has to keep chance meetings rare. It is always
+    measured for lines of up to `short_words` that differ by one changed, added or missing word.
     """
 
     percent: int = 80
     block_bits: int = 32
     max_bits: int = 32
+    short_words: int = 32
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or not 0 < self.block_bits <= 64:
@@ -147,14 +152,15 @@ def _written_lines(texts: DataFrame) -> DataFrame:
 
 def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    # As a plain column, the hash would be computed again for each of the rows that a line's words are dealt to.
+    # As plain columns, these would be computed again for each of the rows that a line's words are dealt to.
     lines = (
         _written_lines(texts)
         .withColumn("words", normalised("line"))
         .withColumn("node", computed_once(F.xxhash64("words")))
+        .withColumn("short", computed_once(F.when(F.size("words") <= match.short_words, F.concat_ws(" ", "words"))))
     )
-    occurrences = materialize(simhashes(lines, ["key", "number", "node"]))
-    by_line = occurrences.groupBy("node", *HALVES)
+    occurrences = materialize(simhashes(lines, ["key", "number", "node", "short"]))
+    by_line = occurrences.groupBy("node", *HALVES, "short")
     with with_setting(texts.sparkSession, "spark.sql.files.maxRecordsPerFile", rows_per_task(texts.sparkSession)):
         nodes = materialize(by_line.agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times")))
     repeated = materialize(
@@ -172,6 +178,37 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _hash_blocks(nodes: DataFrame, match: LineMatch) -> DataFrame:
+    """A posting for every block of every SimHash."""
+
+    def bucket(half: str, start: int) -> str:
+        rotated = f"shiftleft({half}, {start}) | shiftrightunsigned({half}, {-start % 64})"
+        return f"xxhash64({HALVES.index(half) * 64 + start}, shiftrightunsigned({rotated}, {64 - match.block_bits}))"
+
+    buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
+    return nodes.selectExpr("node", *HALVES, "first.*", f"explode(array({buckets})) AS bucket")
+
+
+def _word_blocks(nodes: DataFrame, match: LineMatch) -> DataFrame:
+    """A posting for the words around every stretch of a short line, cut for its own length and for one word more.
+
+    A stretch has as many words as may be edited, so the lines of one bucket are all linked and never need to be
+    compared in pairs. Their SimHashes play no part and are given as 0.
+    """
+    around = "xxhash64(length, head, slice(words, 1, head), slice(words, size(words) - tail + 1, tail)) AS bucket"
+    return (
+        nodes.where("short IS NOT NULL")
+        .withColumn("words", computed_once(F.split("short", " ")))
+        .withColumn("length", F.expr("explode(array(size(words), size(words) + 1))"))
+        .withColumn("edits", F.expr(f"int(length * {100 - match.percent} DIV 100)"))
+        .where(f"edits > 0 AND length <= {match.short_words}")
+        .withColumn("start", F.expr("explode(sequence(0, length - 1, edits))"))
+        .withColumn("head", F.expr("least(start, length - edits)"))
+        .withColumn("tail", F.expr("length - edits - head"))
+        .selectExpr("node", *[f"0L AS {half}" for half in HALVES], "first.*", around)
+    )
+
+
 def _shared_buckets(postings: DataFrame) -> DataFrame:
     """The buckets of several lines. Nearly all have just one, so a task counts one file, to keep its table small."""
     spark = postings.sparkSession
@@ -180,12 +217,7 @@ def _shared_buckets(postings: DataFrame) -> DataFrame:
 
 
 def _similar_lines(nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    def bucket(half: str, start: int) -> str:
-        rotated = f"shiftleft({half}, {start}) | shiftrightunsigned({half}, {-start % 64})"
-        return f"xxhash64({HALVES.index(half) * 64 + start}, shiftrightunsigned({rotated}, {64 - match.block_bits}))"
-
-    buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
-    all_postings = nodes.selectExpr("node", *HALVES, "first.*", f"explode(array({buckets})) AS bucket")
+    all_postings = _hash_blocks(nodes, match).union(_word_blocks(nodes, match))
     postings = materialize(select_bulky_records(all_postings, _shared_buckets(all_postings), "bucket"))
 
     # Only the lines that share a block are read again for their words.

@@ -21,6 +21,15 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def differ_in_one_stretch(one: str, other: str, stretch: int) -> bool:
+    shorter, longer = sorted((one.split(), other.split()), key=len)
+    added = len(longer) - len(shorter)
+    starts = (min(start, len(longer) - stretch) for start in range(0, len(longer), stretch))
+    return added <= 1 and any(
+        shorter[:at] == longer[:at] and shorter[at + stretch - added :] == longer[at + stretch :] for at in starts
+    )
+
+
 def hashes_of(spark, lines: list[str]) -> list[list[str]]:
     """The two halves of each line's SimHash, as binary digits."""
     found = simhashes(documents(spark, enumerate(lines)).withColumn("words", normalised("text")), ["doc_id"])
@@ -69,11 +78,14 @@ def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_pla
     def linked(one: str, other: str) -> bool:
         halves = list(zip(simhash[one], simhash[other]))
         blocks = [slice(start, start + match.block_bits) for start in range(0, 64, 16)]
-        return (
+        length = max(len(one.split()), len(other.split()))
+        edits = (100 - match.percent) * length // 100
+        by_hash = (
             any((2 * ours)[block] == (2 * theirs)[block] for ours, theirs in halves for block in blocks)
             and sum(a != b for pair in halves for a, b in zip(*pair)) <= match.max_bits
-            and 100 * edit_distance(one, other) <= (100 - match.percent) * max(len(one.split()), len(other.split()))
         )
+        by_words = edits > 0 and length <= match.short_words and differ_in_one_stretch(one, other, edits)
+        return (by_hash or by_words) and edit_distance(one, other) <= edits
 
     group_of, firsts, expected = components(lines, (pair for pair in combinations(lines, 2) if linked(*pair))), {}, []
     for key, own in enumerate(texts):
@@ -86,6 +98,20 @@ def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_pla
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*saved_plans, plan_of(result)]))
 
 
+def test_every_edit_of_one_word_in_a_short_line_is_found(spark):
+    texts = []
+    for length in range(4, LineMatch().short_words + 1):
+        for place in range(length):
+            for replacement in ([], ["other"]):
+                words = [f"w{len(texts)}x{number}" for number in range(length)]
+                edited = [*words[:place], *replacement, *words[place + 1 :]]
+                lines = [words, edited] if place % 2 else [edited, words]
+                # One word in four is more than may differ.
+                texts.append(("\n".join(map(" ".join, lines)), [1] if length > 4 else []))
+    result = dedup_lines(documents(spark, enumerate(text for text, _ in texts)))
+    assert tuples(result, "doc_id", "removed_lines") == list(enumerate(removed for _, removed in texts))
+
+
 def test_odd_rows_keep_their_columns_and_copies_go(spark):
     long = random_words(random.Random(3), 40_000)
     unique = [*enumerate(ODD_TEXTS), (20, "---\nsame\n---"), (30, " ".join(long))]

@@ -17,13 +17,13 @@ from lotwise.operators.bookings import steps_to_plan
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.slots import slot_requests, weekly_summaries
 from lotwise.primitives.tables import append, lookup
-from lotwise.session import run_together
+from lotwise.session import run_together, shuffle_partitions
 from lotwise.sources.scratch import materialize, materialize_counted
 from lotwise.sources.snapshot import Snapshot
 
 # These bound the row that holds one order during a pass. They change no result.
 _STEPS_PER_PASS = 64
-_FIRST_REACH, _REACH_GROWTH = 21 * 24 * 60 * MICROS_PER_MINUTE, 4
+_FIRST_REACH, _REACH_GROWTH = 8 * 24 * 60 * MICROS_PER_MINUTE, 8
 
 _NOTHING_DONE = f"""named_struct(
     'cursor', min(not_before), 'reach', {_FIRST_REACH}L, 'done', 0, 'stuck_id', bigint(NULL), 'halted', false,
@@ -37,15 +37,18 @@ def plan_routes(snapshot: Snapshot, orders: DataFrame, as_of: datetime) -> DataF
 
     The slots of different orders may overlap, so they are quotes and must not be booked.
     """
-    requests, pages = run_together(
+    requests, pages, fold = run_together(
         snapshot.spark,
         lambda: materialize(_numbered_requests(snapshot, orders, as_of)),
         lambda: materialize(Calendars(snapshot.workcenter, snapshot.booking, since=as_of).free_time_pages()),
+        lambda: F.aggregate("next_steps", "route", _after),
     )
     pending = requests.groupBy("production_id").agg(F.max("step").alias("steps"), F.expr(_NOTHING_DONE).alias("route"))
     unfinished, passes = "route.done < steps AND route.stuck_id IS NULL", []
     while True:
-        advanced, waiting = materialize_counted(_advanced(pending, requests, pages), unfinished)
+        pending = pending.withColumn("horizon", F.expr("route.cursor + route.reach"))
+        ready = _next_steps(pending, requests, pages).join(pending, "production_id")
+        advanced, waiting = materialize_counted(ready.select("production_id", "steps", fold.alias("route")), unfinished)
         passes.append(advanced)
         if not waiting:
             return _as_allocation(requests, append(*passes))
@@ -61,50 +64,50 @@ def _numbered_requests(snapshot: Snapshot, orders: DataFrame, as_of: datetime) -
     )
 
 
-def _advanced(pending: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Carry each pending `route` on for as many steps as the pages before its horizon can settle."""
-    cursor, horizon, room = F.col("route.cursor"), F.expr("route.cursor + route.reach"), F.col("room")
+def _next_steps(pending: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `next_steps` of each pending order. Each option has the free stretches that could hold it by the horizon.
 
-    def begins(week: Column) -> Column:
-        return to_micros(week.page.cast("timestamp_ntz"))
+    A step also counts the options that have `unseen` pages. A calendar with no room for the work brings none at all.
+    """
+    by_order = (shuffle_partitions(pending.sparkSession), "production_id")
+    progress = pending.select("production_id", "route.done", "route.cursor", "horizon")
 
-    def from_first_roomy(weeks: Column) -> Column:
-        first = F.array_position(F.transform(weeks, lambda week: week.room >= room), True).cast("int")
-        return F.slice(weeks, F.greatest(first, F.lit(1)), F.when(first > 0, F.size(weeks)).otherwise(0))
+    def week_in_micros(week: Column) -> Column:
+        begins = to_micros(week.page.cast("timestamp_ntz"))
+        return _changed(week, begins=begins, until=to_micros(week.until))
 
-    def in_micros(stretch: Column) -> Column:
+    def stretch_in_micros(stretch: Column) -> Column:
         return stretch.withField("start", to_micros(stretch.date_from)).dropFields("date_from", "date_to")
 
-    coming = F.filter("weeks", lambda week: to_micros(week.until) > cursor)
+    summaries = weekly_summaries(pages).withColumn("weeks", F.transform("weeks", week_in_micros))
+    stretches = pages.withColumn("stretches", F.transform("stretches", stretch_in_micros))
+    first_roomy = "get(filter(weeks, week -> week.until > cursor AND week.room >= room), 0).begins"
+    wanted = "filter(weeks, week -> week.begins >= first_roomy AND week.begins < horizon).page"
     paged = (
-        lookup(requests, pending, "production_id")
-        .where(f"step - route.done BETWEEN 1 AND {_STEPS_PER_PASS}")
+        lookup(requests, progress, "production_id")
+        .where(f"step - done BETWEEN 1 AND {_STEPS_PER_PASS}")
+        .repartition(*by_order)
         # Work without duration still needs one free instant to stand on.
         .withColumn("room", F.when(F.isnotnull("need"), F.greatest("need", F.lit(1))))
-        .transform(lookup, weekly_summaries(pages), "workcenter_id", "left")
-        .withColumn("weeks", computed_once(let(coming, from_first_roomy)))
-        .withColumn("unseen", F.exists("weeks", lambda week: begins(week) >= horizon))
-        .withColumn("page", F.explode_outer(F.filter("weeks", lambda week: begins(week) < horizon)["page"]))
-        .transform(
-            lookup, pages.withColumn("stretches", F.transform("stretches", in_micros)), ["workcenter_id", "page"], "left"
-        )
+        .transform(lookup, summaries, "workcenter_id", "left")
+        .withColumn("first_roomy", computed_once(F.expr(first_roomy)))
+        .withColumn("unseen", F.expr("first_roomy IS NOT NULL AND try_element_at(weeks, -1).begins >= horizon"))
+        .withColumn("page", F.explode_outer(F.expr(wanted)))
+        .transform(lookup, stretches, ["workcenter_id", "page"], "left")
     )
-    order, step = ["production_id", "steps", "route"], ["step", "workorder_id", "has_next"]
-    option = ["preference", "workcenter_id", "minutes", "need", "room"]
-    routes = (
-        paged.repartition("production_id")
-        .groupBy(*order, *step, *option, "unseen")
+    step, option = ["step", "workorder_id", "has_next"], ["preference", "workcenter_id", "minutes", "need", "room"]
+    return (
+        paged.repartition(*by_order)
+        .groupBy("production_id", *step, *option, "unseen")
         .agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
-        .groupBy(*order, *step)
+        .groupBy("production_id", *step)
         .agg(F.collect_list(F.struct(*option, "stretches")).alias("options"), F.count_if("unseen").alias("unseen"))
-        .groupBy(*order)
+        .groupBy("production_id")
         .agg(F.sort_array(F.collect_list(F.struct(*step, "options", "unseen"))).alias("next_steps"))
     )
-    folded = F.aggregate("next_steps", "route", lambda route, next_step: _after(route, next_step, horizon))
-    return routes.select("production_id", "steps", folded.alias("route"))
 
 
-def _after(route: Column, step: Column, horizon: Column) -> Column:
+def _after(route: Column, step: Column) -> Column:
     """The route one step further on, or `halted` if the step has no slot or later pages may hold a better one."""
 
     def taking(best: Column) -> Column:
@@ -119,7 +122,7 @@ def _after(route: Column, step: Column, horizon: Column) -> Column:
     def outcome(best: Column) -> Column:
         is_last_word, halted = step.unseen == 0, F.lit(True)
         return (
-            F.when((best.finish < horizon) | (is_last_word & best.isNotNull()), taking(best))
+            F.when((best.finish < F.col("horizon")) | (is_last_word & best.isNotNull()), taking(best))
             .when(is_last_word, _changed(route, halted=halted, stuck_id=step.workorder_id))
             .otherwise(_changed(route, halted=halted, reach=route.reach * _REACH_GROWTH))
         )
@@ -160,10 +163,10 @@ def _offer(option: Column, route: Column) -> Column:
     return let(F.array_min(F.transform(option.stretches, opening)), slot)
 
 
-def _changed(route: Column, **fields: Column) -> Column:
+def _changed(struct: Column, **fields: Column) -> Column:
     for name, value in fields.items():
-        route = route.withField(name, value)
-    return route
+        struct = struct.withField(name, value)
+    return struct
 
 
 def _resumed(route: Column) -> Column:
@@ -183,5 +186,5 @@ def _as_allocation(requests: DataFrame, passes: DataFrame) -> DataFrame:
             from_micros("finish").alias("date_to"),
             F.lit(False).alias("is_stuck"),
         ),
-        failed.selectExpr("workorder_id", "production_id", "'NO_SLOT' AS status", "workorder_id = stuck_id AS is_stuck"),
+        failed.selectExpr("workorder_id", "production_id", "'NO_SLOT' status", "workorder_id = stuck_id AS is_stuck"),
     )

@@ -1,6 +1,9 @@
 """The shape of physical plans, where a wrong shape would only show on a cluster."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotwise.queries.catalog import QUERIES
 
@@ -23,6 +26,19 @@ def test_searches_and_sweeps_stay_in_the_jvm_and_in_parallel(plan_of, name):
         assert unwanted not in plan
 
 
+def test_no_pass_of_a_quote_runs_python(plan_of, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans = plan_of("plan_routes")
+    assert "aggregate(" in plans
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_nothing_is_broadcast_unless_spark_has_measured_it(plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert "BroadcastExchange" not in plan_of("allocate_capacity")

@@ -1,25 +1,26 @@
 """Fuzzy line deduplication, in DataFrame functions alone.
 
-Lines lose case and punctuation, and each gets a SimHash of its words. The hash is cut into blocks. By the
-pigeonhole principle, hashes that differ in three bits or fewer agree on a whole block of 32, and those further
-apart often do. Lines that agree on a block are linked if their edit similarity is high enough, and of each
-connected group only the first occurrence in the corpus stays.
+Lines lose case and punctuation, and are linked if their edit similarity is high enough. Of each connected group
+only the first occurrence in the corpus stays. The groups are those of comparing all pairs, at every line length.
 
-One word sways many bits of a short line's SimHash. So short lines get further blocks by the same principle, from
-their words: a single edit falls into one stretch of the line, and the words around that stretch agree.
+An edit spoils at most n of a line's n-grams, so a similar line lacks only so many of them. A line with more n-grams
+than that all to itself has no partner, which rules out most of a corpus. Among the rest, by the pigeonhole
+principle, similar lines share one of their rarest n-grams, and only lines that do so need to be compared.
+
+A large family of near copies would still make many pairs. So each line is first compared with one partner for each
+of these n-grams and for each block of its SimHash, which connects most of a family.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import ColumnOrName, computed_once, let
+from lotwise.functions.columns import ColumnOrName, computed_once, let, or_zero
 from lotwise.llm.documents import attach, keyed, restore
 from lotwise.llm.linking import complete_groups
-from lotwise.primitives.tables import lookup, select_bulky_records
-from lotwise.session import rows_per_task, with_setting
+from lotwise.primitives.tables import append, lookup, select_bulky_records, select_records
 from lotwise.sources.scratch import materialize, settle
 
 # A SimHash has two halves of 64 bits. In each, a block starts every 16 bits and wraps around.
@@ -36,21 +37,28 @@ _PUNCTUATION = f"[{_LATIN_SIGNS}\\u2000-\\u206f\\u3000-\\u3003]"
 _LANES = 0x0101010101010101
 _WORDS_PER_ROW, _WORDS_PER_STRETCH = 7, 126
 
+# Longer n-grams are more often a line's own. Shorter ones keep apart more of the lines that merely share a
+# passage. These lengths change no result.
+_SIFTING_GRAM, _PAIRING_GRAM = 3, 2
+# The n-grams of a corpus are several times its size, so the disk holds only one share of them at a time.
+_SIFTING_PASSES = 2
+
+# Each word of a line sets one bit in one of these integers.
+_MARKS = tuple(f"marks{number}" for number in range(8))
+
 
 @dataclass(frozen=True)
 class LineMatch:
     """When two lines are linked.
 
-    Their edit distance, counted in words, must leave `percent` of the longer line. It is measured if their 128-bit
-    SimHashes agree on one of eight blocks of `block_bits` and differ in at most `max_bits`. Narrower blocks find
-    more, but need about as many bits as the number of lines has to keep chance meetings rare. It is always
-    measured for lines of up to `short_words` that differ by one changed, added or missing word.
+    Their edit distance, counted in words, must leave `percent` of the longer line. The other fields change no
+    result, only which lines are compared first: those whose 128-bit SimHashes agree on one of eight blocks of
+    `block_bits` and differ in at most `max_bits`.
     """
 
     percent: int = 80
     block_bits: int = 32
     max_bits: int = 32
-    short_words: int = 32
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or not 0 < self.block_bits <= 64:
@@ -152,22 +160,21 @@ def _written_lines(texts: DataFrame) -> DataFrame:
 
 def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    # As plain columns, these would be computed again for each of the rows that a line's words are dealt to.
+    # As plain columns, these would be computed again for each of a line's n-grams.
     lines = (
         _written_lines(texts)
-        .withColumn("words", normalised("line"))
-        .withColumn("node", computed_once(F.xxhash64("words")))
-        .withColumn("short", computed_once(F.when(F.size("words") <= match.short_words, F.concat_ws(" ", "words"))))
+        .withColumn("words", computed_once(normalised("line")))
+        .where("size(words) > 0")
+        .select("key", "number", "words", computed_once(F.xxhash64("words")).alias("node"))
+        .withColumn("length", F.size("words"))
     )
-    occurrences = materialize(simhashes(lines, ["key", "number", "node", "short"]))
-    by_line = occurrences.groupBy("node", *HALVES, "short")
-    with with_setting(texts.sparkSession, "spark.sql.files.maxRecordsPerFile", rows_per_task(texts.sparkSession)):
-        nodes = materialize(by_line.agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times")))
+    occurrences = materialize(lines.drop("words"))
+    by_line = occurrences.groupBy("node", "length")
+    nodes = materialize(by_line.agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times")))
     repeated = materialize(
-        lookup(nodes.drop(*HALVES), _similar_lines(nodes, texts, match), "node", "left")
+        lookup(nodes, _similar_lines(_sifted(lines, nodes, texts, match), match), "node", "left")
         .where("times > 1 OR component IS NOT NULL")
         .selectExpr("node", "first", "coalesce(component, node) AS component")
-        .distinct()
     )
     keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
     return (
@@ -178,7 +185,76 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
-def _hash_blocks(nodes: DataFrame, match: LineMatch) -> DataFrame:
+def _grams(lines: DataFrame, n: int) -> DataFrame:
+    """A row for each `gram` of `n` words. Empty words pad both ends, so that every word is in `n` of them."""
+    words = ", ".join(f"coalesce(get(words, at - {back}), '')" for back in range(n))
+    places = lines.withColumn("at", F.expr(f"explode(sequence(0, length + {n - 2}))"))
+    return places.select("node", "length", computed_once(F.expr(f"xxhash64({words})")).alias("gram"))
+
+
+def _gram_bounds(longest: int, match: LineMatch) -> tuple[int, Column]:
+    """The largest n up to `longest` at which similar lines must share an n-gram, and how many they can lack.
+
+    The number is for the n-grams of a line of `length` words. It holds for a longer partner too, whose every
+    further word brings an n-gram more and allows at most one more to be spoilt.
+    """
+    edited = 100 - match.percent
+    n = min(longest, 100 // max(edited, 1))
+    return n, F.expr(f"length * {n * edited}L DIV 100")
+
+
+def _sifted(lines: DataFrame, nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The `node`, `length` and `words` of each distinct line that may be similar to another."""
+    n, may_lack = _gram_bounds(_SIFTING_GRAM, match)
+    # Lines must be equal if even a partner with one word more allows no edit.
+    editable = f"(length + 1) * {100 - match.percent}L >= 100"
+    grams = _grams(lines.where(editable), n)
+
+    def own_in(share: int) -> DataFrame:
+        by_gram = grams.where(f"pmod(gram, {_SIFTING_PASSES}) = {share}").groupBy("gram")
+        owners = by_gram.agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        return materialize(owners.where("node = last").groupBy("node").count())
+
+    own_grams = append(*map(own_in, range(_SIFTING_PASSES))).groupBy("node").agg(F.sum("count").alias("count"))
+    wanted = materialize(
+        nodes.where(editable)
+        .join(own_grams, "node", "left")
+        .where(or_zero("count") <= may_lack)
+        .select("first.*", "node", "length")
+    )
+    written = _written_lines(select_bulky_records(texts, wanted, "key"))
+    found = written.join(wanted.hint("shuffle_hash"), ["key", "number"])
+    saved = materialize(found.select("node", "length", F.concat_ws(" ", normalised("line")).alias("line")))
+    return saved.withColumn("words", computed_once(F.split("line", " "))).drop("line")
+
+
+def _rarest_grams(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Postings of the rarest n-grams of each line, one more than a partner can lack, where lines share them.
+
+    All lines rank n-grams alike, so the rarest that two similar lines have in common is posted for both.
+    """
+    n, may_lack = _gram_bounds(_PAIRING_GRAM, match)
+    grams = materialize(_grams(lines.repartition("node"), n).distinct())
+    rarest = materialize(
+        lookup(grams, grams.groupBy("gram").count().where("count > 1"), "gram", "left")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "gram")))
+        .where((F.col("rank") <= may_lack + 1) & F.isnotnull("count"))
+        .selectExpr("node", "gram AS bucket")
+    )
+    return select_records(rarest, rarest.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def _outlines(lines: DataFrame) -> DataFrame:
+    """For each `node`, its `length` and the bits that its words set."""
+    hashed = lines.select("node", "length", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
+    marks = [
+        F.expr(f"bit_or(IF(pmod(shiftright(hash, 6), {len(_MARKS)}) = {at}, shiftleft(1L, int(hash & 63)), 0)) {name}")
+        for at, name in enumerate(_MARKS)
+    ]
+    return hashed.groupBy("node", "length").agg(*marks)
+
+
+def _hash_blocks(hashes: DataFrame, match: LineMatch) -> DataFrame:
     """A posting for every block of every SimHash."""
 
     def bucket(half: str, start: int) -> str:
@@ -186,65 +262,44 @@ def _hash_blocks(nodes: DataFrame, match: LineMatch) -> DataFrame:
         return f"xxhash64({HALVES.index(half) * 64 + start}, shiftrightunsigned({rotated}, {64 - match.block_bits}))"
 
     buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
-    return nodes.selectExpr("node", *HALVES, "first.*", f"explode(array({buckets})) AS bucket")
+    return hashes.selectExpr("*", f"explode(array({buckets})) AS bucket")
 
 
-def _word_blocks(nodes: DataFrame, match: LineMatch) -> DataFrame:
-    """A posting for the words around every stretch of a short line, cut for its own length and for one word more.
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """Each posting with the lowest of its bucket as its `other`, unless it is that one."""
+    leader = F.min_by(F.struct(*postings.drop("bucket").columns), "node").alias("other")
+    return lookup(postings, postings.groupBy("bucket").agg(leader), "bucket").where("node <> other.node")
 
-    A stretch has as many words as may be edited, so the lines of one bucket are all linked and never need to be
-    compared in pairs. Their SimHashes play no part and are given as 0.
-    """
-    around = "xxhash64(length, head, slice(words, 1, head), slice(words, size(words) - tail + 1, tail)) AS bucket"
-    return (
-        nodes.where("short IS NOT NULL")
-        .withColumn("words", computed_once(F.split("short", " ")))
-        .withColumn("length", F.expr("explode(array(size(words), size(words) + 1))"))
-        .withColumn("edits", F.expr(f"int(length * {100 - match.percent} DIV 100)"))
-        .where(f"edits > 0 AND length <= {match.short_words}")
-        .withColumn("start", F.expr("explode(sequence(0, length - 1, edits))"))
-        .withColumn("head", F.expr("least(start, length - edits)"))
-        .withColumn("tail", F.expr("length - edits - head"))
-        .selectExpr("node", *[f"0L AS {half}" for half in HALVES], "first.*", around)
-    )
 
+def _similar_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
+    postings = materialize(lookup(_rarest_grams(lines, match), _outlines(lines), "node"))
+    blocks = _hash_blocks(materialize(simhashes(lines, ["node"])), match)
 
-def _shared_buckets(postings: DataFrame) -> DataFrame:
-    """The buckets of several lines. Nearly all have just one, so a task counts one file, to keep its table small."""
-    spark = postings.sparkSession
-    with with_setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
-        return materialize(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    def within_reach(pairs: DataFrame) -> DataFrame:
+        # A bit that only one line sets stands for at least one of its words that the other cannot match.
+        ours = " - ".join(["length", *[f"bit_count({marks} & ~other.{marks})" for marks in _MARKS]])
+        theirs = " - ".join(["other.length", *[f"bit_count(other.{marks} & ~{marks})" for marks in _MARKS]])
+        return pairs.where(f"least({ours}, {theirs}) * 100L >= greatest(length, other.length) * {match.percent}L")
 
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
 
-def _similar_lines(nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    all_postings = _hash_blocks(nodes, match).union(_word_blocks(nodes, match))
-    postings = materialize(select_bulky_records(all_postings, _shared_buckets(all_postings), "bucket"))
-
-    # Only the lines that share a block are read again for their words.
-    wanted = materialize(postings.select("key", "number", "node").distinct())
-    written = _written_lines(select_bulky_records(texts, wanted, "key"))
-    lines = materialize(written.join(wanted.hint("shuffle_hash"), ["key", "number"]).select("node", "line"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        differing_bits = " + ".join(f"bit_count({half} ^ other.{half})" for half in HALVES)
-        candidates = (
-            pairs.where(f"node <> other.node AND {differing_bits} <= {match.max_bits}")
-            .selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
-            .distinct()
-        )
+    def verified(candidates: DataFrame) -> DataFrame:
+        words = lines.select("node", "words")
         limit = F.expr(f"greatest(size(one), size(other)) * {100 - match.percent}L DIV 100")
         return (
-            lookup(candidates, lines.toDF("src", "one"), "src")
-            .transform(lookup, lines.toDF("dst", "other"), "dst")
-            .withColumns({side: normalised(side) for side in ("one", "other")})
+            lookup(candidates.distinct(), words.toDF("src", "one"), "src")
+            .transform(lookup, words.toDF("dst", "other"), "dst")
             .withColumn("is_close", computed_once(edits_within(F.col("one"), F.col("other"), limit)))
             .where("is_close")
             .select("src", "dst")
         )
 
     def compare(strays: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.select("bucket", F.struct("node", "component", *HALVES).alias("other"))
-        return verified(lookup(strays, others, "bucket").where("component <> other.component"))
+        others = members.select("bucket", F.struct("node", "component", "length", *_MARKS).alias("other"))
+        return verified(ends(within_reach(lookup(strays, others, "bucket").where("component <> other.component"))))
 
-    leaders = postings.groupBy("bucket").agg(F.min(F.struct("node", *HALVES)).alias("other"))
-    return complete_groups(postings.drop("key", "number"), verified(lookup(postings, leaders, "bucket")), compare)
+    differing_bits = " + ".join(f"bit_count({half} ^ other.{half})" for half in HALVES)
+    by_hash = ends(_with_leaders(blocks).where(f"{differing_bits} <= {match.max_bits}"))
+    by_gram = ends(within_reach(_with_leaders(postings)))
+    return complete_groups(postings, verified(by_hash.union(by_gram)), compare)

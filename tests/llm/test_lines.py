@@ -21,13 +21,10 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def differ_in_one_stretch(one: str, other: str, stretch: int) -> bool:
-    shorter, longer = sorted((one.split(), other.split()), key=len)
-    added = len(longer) - len(shorter)
-    starts = (min(start, len(longer) - stretch) for start in range(0, len(longer), stretch))
-    return added <= 1 and any(
-        shorter[:at] == longer[:at] and shorter[at + stretch - added :] == longer[at + stretch :] for at in starts
-    )
+def similar(one: str, other: str, percent: int) -> bool:
+    shorter, longer = sorted((len(one.split()), len(other.split())))
+    edits = (100 - percent) * longer // 100
+    return longer - shorter <= edits and edit_distance(one, other) <= edits
 
 
 def hashes_of(spark, lines: list[str]) -> list[list[str]]:
@@ -73,21 +70,8 @@ def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_pla
     texts = [written[first : first + 6] for first in range(0, 600, 6)]
 
     lines = sorted({line.lower().rstrip("!") for line in written})
-    simhash = dict(zip(lines, hashes_of(spark, lines)))
-
-    def linked(one: str, other: str) -> bool:
-        halves = list(zip(simhash[one], simhash[other]))
-        blocks = [slice(start, start + match.block_bits) for start in range(0, 64, 16)]
-        length = max(len(one.split()), len(other.split()))
-        edits = (100 - match.percent) * length // 100
-        by_hash = (
-            any((2 * ours)[block] == (2 * theirs)[block] for ours, theirs in halves for block in blocks)
-            and sum(a != b for pair in halves for a, b in zip(*pair)) <= match.max_bits
-        )
-        by_words = edits > 0 and length <= match.short_words and differ_in_one_stretch(one, other, edits)
-        return (by_hash or by_words) and edit_distance(one, other) <= edits
-
-    group_of, firsts, expected = components(lines, (pair for pair in combinations(lines, 2) if linked(*pair))), {}, []
+    links = (pair for pair in combinations(lines, 2) if similar(*pair, match.percent))
+    group_of, firsts, expected = components(lines, links), {}, []
     for key, own in enumerate(texts):
         groups = [group_of[line.lower().rstrip("!")] for line in own]
         removed = [at for at, group in enumerate(groups) if firsts.setdefault(group, (key, at)) != (key, at)]
@@ -100,7 +84,7 @@ def test_groups_are_those_of_comparing_all_pairs_without_python(spark, saved_pla
 
 def test_every_edit_of_one_word_in_a_short_line_is_found(spark):
     texts = []
-    for length in range(4, LineMatch().short_words + 1):
+    for length in range(4, 41):
         for place in range(length):
             for replacement in ([], ["other"]):
                 words = [f"w{len(texts)}x{number}" for number in range(length)]
@@ -112,6 +96,33 @@ def test_every_edit_of_one_word_in_a_short_line_is_found(spark):
     assert tuples(result, "doc_id", "removed_lines") == list(enumerate(removed for _, removed in texts))
 
 
+def test_scattered_edits_are_found_up_to_the_limit_at_every_length(spark):
+    texts = []
+    for length in [*range(5, 70), 127, 400]:
+        for replacement in ([], ["other"]):
+            for edits in (length // 5, length // 5 + 1):
+                words = [f"w{len(texts)}x{number}" for number in range(length)]
+                places = {(2 * edit + 1) * length // (2 * edits) for edit in range(edits)}
+                edited = [new for at, word in enumerate(words) for new in (replacement if at in places else [word])]
+                lines = [words, edited] if length % 2 else [edited, words]
+                texts.append(("\n".join(map(" ".join, lines)), [1] if edits == length // 5 else []))
+    result = dedup_lines(documents(spark, enumerate(text for text, _ in texts)))
+    assert tuples(result, "doc_id", "removed_lines") == list(enumerate(removed for _, removed in texts))
+
+
+@pytest.mark.parametrize(("percent", "different_words"), [(45, 20), (60, 7), (80, 3)])
+def test_lines_of_few_different_words_group_as_by_comparing_all_pairs(spark, percent, different_words):
+    chance = random.Random(percent)
+    vocabulary = "abcdefghijklmnopqrstuvwxyz"[:different_words]
+    lines = sorted({" ".join(chance.choices(vocabulary, k=chance.randint(1, 16))) for _ in range(150)})
+    group_of = components(lines, (pair for pair in combinations(lines, 2) if similar(*pair, percent)))
+    firsts = {}
+    expected = [(at, [] if firsts.setdefault(group_of[line], at) == at else [0]) for at, line in enumerate(lines)]
+    result = dedup_lines(documents(spark, enumerate(lines)), LineMatch(percent))
+    assert tuples(result, "doc_id", "removed_lines") == expected
+    assert 10 < len(firsts) < len(lines) - 5
+
+
 def test_odd_rows_keep_their_columns_and_copies_go(spark):
     long = random_words(random.Random(3), 40_000)
     unique = [*enumerate(ODD_TEXTS), (20, "---\nsame\n---"), (30, " ".join(long))]

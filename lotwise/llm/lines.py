@@ -23,19 +23,16 @@ from lotwise.llm.linking import complete_groups
 from lotwise.primitives.tables import append, lookup, select_bulky_records, select_records
 from lotwise.sources.scratch import materialize, settle
 
-# A SimHash has two halves of 64 bits. In each, a block starts every 16 bits and wraps around.
-HALVES = ("low", "high")
-BLOCK_STARTS = (0, 16, 32, 48)
+# A SimHash has four parts of 64 bits, each cut into blocks that do not overlap.
+PARTS = tuple(f"part{number}" for number in range(4))
 
 # What separates words: all of Latin-1 but letters and digits, then general and East Asian punctuation. Java
 # matches characters that are listed one by one through a bitmap, several times faster than Unicode classes.
 _LATIN_SIGNS = "".join(f"\\x{code:02x}" for code in range(256) if not chr(code).isalnum() and chr(code) != " ")
 _PUNCTUATION = f"[{_LATIN_SIGNS}\\u2000-\\u206f\\u3000-\\u3003]"
 
-# The votes for eight bits are counted in the bytes of one integer, for several words at a time. A line with
-# more distinct words than a byte can count gets one SimHash for each stretch of them.
-_LANES = 0x0101010101010101
-_WORDS_PER_ROW, _WORDS_PER_STRETCH = 7, 126
+# The votes for two bits are counted in the halves of one integer, which no line has enough words to fill.
+_LANES = 0x00000001_00000001
 
 # Longer n-grams are more often a line's own. Shorter ones keep apart more of the lines that merely share a
 # passage. These lengths change no result.
@@ -52,13 +49,13 @@ class LineMatch:
     """When two lines are linked.
 
     Their edit distance, counted in words, must leave `percent` of the longer line. The other fields change no
-    result, only which lines are compared first: those whose 128-bit SimHashes agree on one of eight blocks of
+    result, only which lines are compared first: those whose 256-bit SimHashes agree on one of their blocks of
     `block_bits` and differ in at most `max_bits`.
     """
 
     percent: int = 80
     block_bits: int = 32
-    max_bits: int = 32
+    max_bits: int = 64
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or not 0 < self.block_bits <= 64:
@@ -87,34 +84,26 @@ def normalised(line: ColumnOrName) -> Column:
 
 
 def simhashes(lines: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """For each line with `words`, its `identity` and the two halves of the SimHash of its distinct words."""
-    seats, shifts = range(_WORDS_PER_ROW), range(8)
-    rows = (
-        lines.select(*identity, computed_once(F.array_distinct("words")).alias("voters"))
-        .where("size(voters) > 0")
-        .selectExpr("*", f"explode(sequence(0, size(voters) - 1, {_WORDS_PER_ROW})) AS at")
+    """For each line with `words`, its `identity` and the parts of the SimHash of all its distinct words."""
+    shifts = range(32)
+    ballots = (
+        lines.repartition(*identity)
+        .select(*identity, F.explode(F.array_distinct("words")).alias("word"))
+        .withColumn("part", F.explode(F.lit(list(range(len(PARTS))))))
+        .withColumn("hash", computed_once(F.xxhash64("part", "word")))
     )
-    ballots = rows.selectExpr(
-        *identity,
-        f"at DIV {_WORDS_PER_STRETCH} AS stretch",
-        f"least(size(voters) - at, {_WORDS_PER_ROW}) AS turnout",
-        *[
-            f"IF(at + {seat} < size(voters), xxhash64({number}, get(voters, at + {seat})), 0) AS {half}{seat}"
-            for number, half in enumerate(HALVES)
-            for seat in seats
-        ],
+    votes = [F.expr(f"sum(shiftright(hash, {shift}) & {_LANES}) AS votes{shift}") for shift in shifts]
+    # Added to a lane, the bias carries into its bit 30 exactly if more than half of the words set its bit.
+    bias = F.expr(f"({2**30 - 1} - count(*) DIV 2) * {_LANES} AS bias")
+    majority = " | ".join(f"shiftleft(shiftright(votes{shift} + bias, 30) & {_LANES}, {shift})" for shift in shifts)
+    return (
+        ballots.groupBy(*identity, "part")
+        .agg(bias, *votes)
+        .selectExpr(*identity, "part", f"{majority} AS bits")
+        .groupBy(*identity)
+        .agg(*[F.expr(f"max(IF(part = {number}, bits, NULL)) AS {part}") for number, part in enumerate(PARTS)])
     )
 
-    def majority(half: str, shift: int) -> str:
-        votes = " + ".join(f"(shiftright({half}{seat}, {shift}) & {_LANES})" for seat in seats)
-        # The bias carries into the top bit of a byte exactly if more than half of the words set its bit. The
-        # first byte holds the sign, so there the bias is 128 less and the answer is flipped.
-        bias = f"({127 * _LANES - 2**63} - sum(turnout) DIV 2 * {_LANES})"
-        return f"shiftleft((shiftright(sum({votes}) + {bias}, 7) & {_LANES}) ^ {2**56}, {shift})"
-
-    halves = [F.expr(" | ".join(majority(half, shift) for shift in shifts)).alias(half) for half in HALVES]
-    return ballots.groupBy(*identity, "stretch").agg(*halves).drop("stretch")
-
 
 def edits_within(one: Column, other: Column, limit: Column) -> Column:
     """Whether two arrays of words are at most `limit` edits apart.
@@ -256,12 +245,11 @@ def _outlines(lines: DataFrame) -> DataFrame:
 
 def _hash_blocks(hashes: DataFrame, match: LineMatch) -> DataFrame:
     """A posting for every block of every SimHash."""
-
-    def bucket(half: str, start: int) -> str:
-        rotated = f"shiftleft({half}, {start}) | shiftrightunsigned({half}, {-start % 64})"
-        return f"xxhash64({HALVES.index(half) * 64 + start}, shiftrightunsigned({rotated}, {64 - match.block_bits}))"
-
-    buckets = ", ".join(bucket(half, start) for half in HALVES for start in BLOCK_STARTS)
+    buckets = ", ".join(
+        f"xxhash64({number * 64 + start}, shiftrightunsigned(shiftleft({part}, {start}), {64 - match.block_bits}))"
+        for number, part in enumerate(PARTS)
+        for start in range(0, 65 - match.block_bits, match.block_bits)
+    )
     return hashes.selectExpr("*", f"explode(array({buckets})) AS bucket")
 
 
@@ -299,7 +287,7 @@ def _similar_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
         others = members.select("bucket", F.struct("node", "component", "length", *_MARKS).alias("other"))
         return verified(ends(within_reach(lookup(strays, others, "bucket").where("component <> other.component"))))
 
-    differing_bits = " + ".join(f"bit_count({half} ^ other.{half})" for half in HALVES)
+    differing_bits = " + ".join(f"bit_count({part} ^ other.{part})" for part in PARTS)
     by_hash = ends(_with_leaders(blocks).where(f"{differing_bits} <= {match.max_bits}"))
     by_gram = ends(within_reach(_with_leaders(postings)))
     return complete_groups(postings, verified(by_hash.union(by_gram)), compare)

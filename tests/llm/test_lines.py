@@ -28,19 +28,30 @@ def similar(one: str, other: str, percent: int) -> bool:
 
 
 def hashes_of(spark, lines: list[str]) -> list[list[str]]:
-    """The two halves of each line's SimHash, as binary digits."""
+    """The parts of each line's SimHash, as binary digits."""
     found = simhashes(documents(spark, enumerate(lines)).withColumn("words", normalised("text")), ["doc_id"])
-    return [[f"{half % 2**64:064b}" for half in halves] for _, *halves in tuples(found)]
+    return [[f"{part % 2**64:064b}" for part in parts] for _, *parts in tuples(found)]
 
 
 def test_a_simhash_is_the_majority_of_the_bits_of_its_distinct_words(spark):
     lines = [" ".join(random_words(random.Random(count), count, 126)) for count in (1, 2, 3, 7, 8, 60, 3000)]
     hashed = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(F.lit(1), word))
     ballots = tuples(documents(spark, enumerate(lines)).select("doc_id", hashed))
-    for (_, high), (_, votes) in zip(hashes_of(spark, lines), ballots, strict=True):
+    for (_, high, *_), (_, votes) in zip(hashes_of(spark, lines), ballots, strict=True):
         assert list(map(int, high[::-1])) == [2 * sum(v >> bit & 1 for v in votes) > len(votes) for bit in range(64)]
 
 
+def test_a_line_of_any_length_has_one_simhash_of_256_bits(spark):
+    lines = [" ".join(f"w{number}" for number in range(count)) for count in (5, 127, 300, 17_000)]
+    hashed = F.expr("transform(sequence(0, 3), part -> transform(split(text, ' '), word -> xxhash64(part, word)))")
+
+    def majority(votes: list[int]) -> str:
+        return "".join(str(int(2 * sum(v >> bit & 1 for v in votes) > len(votes))) for bit in reversed(range(64)))
+
+    ballots = tuples(documents(spark, enumerate(lines)).select("doc_id", hashed.alias("parts")))
+    assert hashes_of(spark, lines) == [list(map(majority, parts)) for _, parts in ballots]
+
+
 def test_cutting_common_ends_leaves_the_edit_distance_exact(spark):
     chance = random.Random(1)
     pairs = [[" ".join(chance.choices("aé🙂", [8, 1, 1], k=chance.randrange(14))) for _ in "ab"] for _ in range(400)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.time import minutes_between, moment
 from lotwise.operators.allocation import calendar_rows, connected_pools, option_rows, run_turns
 from lotwise.operators.bookings import steps_to_plan, with_dates
+from lotwise.operators.route_search import plan_routes
 from lotwise.operators.slots import slot_requests
 from lotwise.primitives.ordered import OrderedGroups
 from lotwise.primitives.tables import append, lookup, select_records
@@ -49,24 +50,25 @@ def improve_plan_order(snapshot: Snapshot, orders: DataFrame, as_of: datetime, *
     orders. `repairs` is the number of later passes.
     """
     pools = connected_pools(materialize(slot_requests(steps_to_plan(snapshot, orders), orders, snapshot, as_of)))
-    calendars, options = run_together(
+    calendars, options, alone = run_together(
         snapshot.spark,
         lambda: materialize(calendar_rows(snapshot, pools.centers, as_of)),
         lambda: materialize(option_rows(pools.requests).drop("turn")),
+        lambda: plan_routes(snapshot, orders, as_of),
     )
 
-    def try_turns(standing: DataFrame, rules: Sequence[str], alone: bool = False) -> DataFrame:
+    def try_turns(standing: DataFrame, rules: Sequence[str]) -> DataFrame:
         trials = standing.selectExpr("*", f"posexplode(array({', '.join(rules)})) AS (scenario, trial_turn)")
         trials = trials.withColumn("turn", F.col("trial_turn")).drop("trial_turn")
         rows = append(
             calendars.withColumn("scenario", F.expr(f"explode(sequence(0, {len(rules) - 1}))")),
             lookup(options, trials.select("production_id", "scenario", "turn"), "production_id"),
         )
-        return _with_outcome(trials, run_turns(rows, alone=alone))
+        return _with_outcome(trials, run_turns(rows))
 
     facts = materialize(_order_facts(snapshot, orders, options, as_of))
     # An order that misses its deadline even alone cannot be saved, and should not be in the way of others.
-    savable = try_turns(facts, [_BY_WISHED_START], alone=True).selectExpr(
+    savable = _with_outcome(*[rows.withColumn("scenario", F.lit(0)) for rows in (facts, alone)]).selectExpr(
         "production_id", "deadline IS NOT NULL AND NOT missed AS savable"
     )
     baseline = try_turns(facts, [_BY_WISHED_START]).drop("scenario").join(savable, "production_id")

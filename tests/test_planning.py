@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lotwise.operators import sequencing
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.queries import planning, shop_floor
@@ -173,6 +174,26 @@ def test_an_improved_order_depends_on_no_setting_and_no_other_plant(spark, extra
     assert tuples(improved, "production_id", "turn", "finish") == turns
 
 
+def test_savable_orders_are_found_without_taking_turns(spark, extract, monkeypatch):
+    passes, run_turns = [], sequencing.run_turns
+
+    def counted(rows, **options):
+        passes.append(rows)
+        return run_turns(rows, **options)
+
+    monkeypatch.setattr(sequencing, "run_turns", counted)
+    orders = [(60, at(9)), (60, at(9)), (120, at(9)), (60, None), (10**7, at(100))]
+    folder = extract(
+        workcenter=[center(1)],
+        production=[{"production_id": key, "deadline": due} for key, (_, due) in enumerate(orders, 1)],
+        workorder=[step(key, key, 1, minutes) for key, (minutes, _) in enumerate(orders, 1)],
+    )
+    savable = tuples(planning.improve_plan_order(spark, folder), "production_id", "savable")
+    assert savable == [(1, True), (2, True), (3, False), (4, False), (5, False)]
+    # Turns depend on each other only in the baseline, the dispatching rules and the repair.
+    assert len(passes) == 3
+
+
 def test_a_quote_sees_its_own_steps_when_the_search_does_not_move_on(spark, extract):
     steps = [step(key, 1, 1, 60, seq=key, has_next=key % 3 == 2) for key in range(16)]
     folder = extract(workcenter=[center(1)], production=[{"production_id": 1}], workorder=steps)

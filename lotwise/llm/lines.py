@@ -8,7 +8,8 @@ than that all to itself has no partner, which rules out most of a corpus. Among
 principle, similar lines share one of their rarest n-grams, and only lines that do so need to be compared.
 
 A large family of near copies would still make many pairs. So each line is first compared with one partner for each
-of these n-grams and for each block of its SimHash, which connects most of a family.
+of these n-grams and for each block of its SimHash, which connects most of a family. If many pairs are left even
+then, each line tries its most promising partners before the others.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from lotwise.functions.columns import ColumnOrName, computed_once, let, or_zero
 from lotwise.llm.documents import attach, keyed, restore
 from lotwise.llm.linking import complete_groups
 from lotwise.primitives.tables import append, lookup, select_bulky_records, select_records
+from lotwise.session import shuffle_partitions, small_tasks
 from lotwise.sources.scratch import materialize, settle
 
 # A SimHash has four parts of 64 bits, each cut into blocks that do not overlap.
@@ -36,9 +38,15 @@ _LANES = 0x00000001_00000001
 
 # Longer n-grams are more often a line's own. Shorter ones keep apart more of the lines that merely share a
 # passage. These lengths change no result.
-_SIFTING_GRAM, _PAIRING_GRAM = 3, 2
+_SIFTING_GRAM, _PAIRING_GRAM = 4, 2
 # The n-grams of a corpus are several times its size, so the disk holds only one share of them at a time.
 _SIFTING_PASSES = 2
+_GRAMS_PER_TASK = 500_000
+# Shorter hashes shuffle in fewer bytes. A clash can only keep a line in the search, never rule one out.
+_SIFTING_BITS = 40
+
+# A line picks one promising partner from each of this many sets of groups.
+_PROMISING_PARTNERS = 8
 
 # Each word of a line sets one bit in one of these integers.
 _MARKS = tuple(f"marks{number}" for number in range(8))
@@ -129,7 +137,8 @@ def edits_within(one: Column, other: Column, limit: Column) -> Column:
 
 def _deduplicated(docs: DataFrame, match: LineMatch) -> DataFrame:
     rows = keyed(docs)
-    removals = settle(docs.sparkSession, lambda: _removals(rows.select("key", "text"), match))
+    with small_tasks(docs.sparkSession):
+        removals = settle(docs.sparkSession, lambda: _removals(rows.select("key", "text"), match))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -149,19 +158,11 @@ def _written_lines(texts: DataFrame) -> DataFrame:
 
 def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    # As plain columns, these would be computed again for each of a line's n-grams.
-    lines = (
-        _written_lines(texts)
-        .withColumn("words", computed_once(normalised("line")))
-        .where("size(words) > 0")
-        .select("key", "number", "words", computed_once(F.xxhash64("words")).alias("node"))
-        .withColumn("length", F.size("words"))
-    )
-    occurrences = materialize(lines.drop("words"))
-    by_line = occurrences.groupBy("node", "length")
-    nodes = materialize(by_line.agg(F.expr("min(struct(key, number)) first"), F.count("*").alias("times")))
+    lines = settle(texts.sparkSession, lambda: _occurrences_and_nodes(texts))
+    occurrences = lines.where("times IS NULL").select("key", "number", "node")
+    nodes = lines.where("times IS NOT NULL").drop("key", "number")
     repeated = materialize(
-        lookup(nodes, _similar_lines(_sifted(lines, nodes, texts, match), match), "node", "left")
+        lookup(nodes, _similar_lines(_sifted(nodes, match), match), "node", "left")
         .where("times > 1 OR component IS NOT NULL")
         .selectExpr("node", "first", "coalesce(component, node) AS component")
     )
@@ -174,11 +175,32 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _occurrences_and_nodes(texts: DataFrame) -> DataFrame:
+    """A row for each occurrence of a line, and one for each distinct `line` with its `times` and a short `serial`."""
+    written = materialize(
+        _written_lines(texts)
+        .withColumn("words", computed_once(normalised("line")))
+        .where("size(words) > 0")
+        .selectExpr("key", "number", "xxhash64(words) node", "size(words) length", "concat_ws(' ', words) line")
+    )
+    nodes = written.groupBy("node").agg(
+        F.expr("min(struct(key, number)) first"),
+        F.count("*").alias("times"),
+        *[F.first(name).alias(name) for name in ("length", "line")],
+    )
+    return append(written.select("key", "number", "node"), nodes.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    # As a plain column, they would be split again for each of a line's n-grams.
+    return lines.withColumn("words", computed_once(F.split("line", " "))).drop("line")
+
+
 def _grams(lines: DataFrame, n: int) -> DataFrame:
     """A row for each `gram` of `n` words. Empty words pad both ends, so that every word is in `n` of them."""
     words = ", ".join(f"coalesce(get(words, at - {back}), '')" for back in range(n))
     places = lines.withColumn("at", F.expr(f"explode(sequence(0, length + {n - 2}))"))
-    return places.select("node", "length", computed_once(F.expr(f"xxhash64({words})")).alias("gram"))
+    return places.withColumn("gram", computed_once(F.expr(f"xxhash64({words})"))).drop("words", "at")
 
 
 def _gram_bounds(longest: int, match: LineMatch) -> tuple[int, Column]:
@@ -192,55 +214,78 @@ def _gram_bounds(longest: int, match: LineMatch) -> tuple[int, Column]:
     return n, F.expr(f"length * {n * edited}L DIV 100")
 
 
-def _sifted(lines: DataFrame, nodes: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """The `node`, `length` and `words` of each distinct line that may be similar to another."""
+def _sifted(nodes: DataFrame, match: LineMatch) -> DataFrame:
+    """The `node`, `length` and `line` of each distinct line that may be similar to another."""
     n, may_lack = _gram_bounds(_SIFTING_GRAM, match)
     # Lines must be equal if even a partner with one word more allows no edit.
-    editable = f"(length + 1) * {100 - match.percent}L >= 100"
-    grams = _grams(lines.where(editable), n)
+    editable = nodes.where(f"(length + 1) * {100 - match.percent}L >= 100")
+    grams = _grams(_with_words(editable), n).selectExpr("serial", f"gram & {2**_SIFTING_BITS - 1} AS gram")
+    words = editable.agg(or_zero(F.sum("length"))).first()[0]
+    tasks = max(shuffle_partitions(nodes.sparkSession), words // _SIFTING_PASSES // _GRAMS_PER_TASK)
 
     def own_in(share: int) -> DataFrame:
-        by_gram = grams.where(f"pmod(gram, {_SIFTING_PASSES}) = {share}").groupBy("gram")
-        owners = by_gram.agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        return materialize(owners.where("node = last").groupBy("node").count())
-
-    own_grams = append(*map(own_in, range(_SIFTING_PASSES))).groupBy("node").agg(F.sum("count").alias("count"))
-    wanted = materialize(
-        nodes.where(editable)
-        .join(own_grams, "node", "left")
-        .where(or_zero("count") <= may_lack)
-        .select("first.*", "node", "length")
-    )
-    written = _written_lines(select_bulky_records(texts, wanted, "key"))
-    found = written.join(wanted.hint("shuffle_hash"), ["key", "number"])
-    saved = materialize(found.select("node", "length", F.concat_ws(" ", normalised("line")).alias("line")))
-    return saved.withColumn("words", computed_once(F.split("line", " "))).drop("line")
+        by_gram = grams.where(f"gram % {_SIFTING_PASSES} = {share}").repartition(tasks, "gram").groupBy("gram")
+        owners = by_gram.agg(F.min("serial").alias("serial"), F.max("serial").alias("last"), F.count("*").alias("own"))
+        return materialize(owners.where("serial = last").groupBy("serial").agg(F.sum("own").alias("own")))
+
+    own_grams = append(*map(own_in, range(_SIFTING_PASSES))).groupBy("serial").agg(F.sum("own").alias("own"))
+    wanted = materialize(editable.join(own_grams, "serial", "left").where(or_zero("own") <= may_lack).select("serial"))
+    return materialize(select_bulky_records(editable, wanted, "serial").select("node", "length", "line"))
 
 
 def _rarest_grams(lines: DataFrame, match: LineMatch) -> DataFrame:
     """Postings of the rarest n-grams of each line, one more than a partner can lack, where lines share them.
 
-    All lines rank n-grams alike, so the rarest that two similar lines have in common is posted for both.
+    All lines rank n-grams alike, so the rarest that two similar lines have in common is posted for both. A partner
+    without an n-gram lacks it as many `times` as the line has it.
     """
     n, may_lack = _gram_bounds(_PAIRING_GRAM, match)
-    grams = materialize(_grams(lines.repartition("node"), n).distinct())
+    by_gram = _grams(_with_words(lines.repartition("node")), n).groupBy("node", "length", "gram")
+    grams = materialize(by_gram.agg(F.count("*").alias("times")))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "gram")
+    as_common = F.sum("times").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rarest = materialize(
-        lookup(grams, grams.groupBy("gram").count().where("count > 1"), "gram", "left")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "gram")))
-        .where((F.col("rank") <= may_lack + 1) & F.isnotnull("count"))
+        lookup(grams, grams.groupBy("gram").count().where("count > 1"), "gram")
+        .withColumn("rarer", F.col("length") + (n - 1) - as_common)
+        .where(F.col("rarer") <= may_lack)
         .selectExpr("node", "gram AS bucket")
     )
     return select_records(rarest, rarest.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
-    """For each `node`, its `length` and the bits that its words set."""
-    hashed = lines.select("node", "length", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
+    """For each `node`, its `length` and the bits that its words set.
+
+    A line that says a few words over and over sets few bits. So the words that it has at least `repeats` times
+    also set their bit in `refrain`.
+    """
+
+    def refrain(words: Column) -> Column:
+        frequent = F.filter(words, lambda word, at: word == F.get(words, at + F.col("repeats") - 1))
+        bits = F.transform(frequent, lambda word: F.xxhash64(word).bitwiseAND(63).cast("int"))
+        none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        return F.aggregate(bits, none, lambda found, bit: found.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+    if_repetitive = F.when(F.col("repeats") > 1, let(F.sort_array("words"), refrain))
+    hashed = (
+        lines.withColumn("repeats", computed_once(F.expr("int(length DIV size(array_distinct(words)))")))
+        .withColumn("refrain", computed_once(or_zero(if_repetitive)))
+        .select("node", "length", "repeats", "refrain", F.explode("words").alias("word"))
+        .withColumn("hash", F.xxhash64("word"))
+    )
     marks = [
         F.expr(f"bit_or(IF(pmod(shiftright(hash, 6), {len(_MARKS)}) = {at}, shiftleft(1L, int(hash & 63)), 0)) {name}")
         for at, name in enumerate(_MARKS)
     ]
-    return hashed.groupBy("node", "length").agg(*marks)
+    return hashed.groupBy("node", "length", "repeats", "refrain").agg(*marks)
+
+
+def _most_matched(one: str, other: str) -> str:
+    """SQL for how many words of a line a second one can match at most, given the prefixes of their outlines."""
+    # A bit that only one line sets stands for at least one of its words that the other cannot match.
+    single = " + ".join(f"bit_count({one}{marks} & ~{other}{marks})" for marks in _MARKS)
+    any_word = " | ".join(other + marks for marks in _MARKS)
+    return f"{one}length - greatest({single}, {one}repeats * bit_count({one}refrain & ~({any_word})))"
 
 
 def _hash_blocks(hashes: DataFrame, match: LineMatch) -> DataFrame:
@@ -250,44 +295,56 @@ def _hash_blocks(hashes: DataFrame, match: LineMatch) -> DataFrame:
         for number, part in enumerate(PARTS)
         for start in range(0, 65 - match.block_bits, match.block_bits)
     )
-    return hashes.selectExpr("*", f"explode(array({buckets})) AS bucket")
+    return hashes.selectExpr("node", f"explode(array({buckets})) AS bucket")
 
 
-def _with_leaders(postings: DataFrame) -> DataFrame:
-    """Each posting with the lowest of its bucket as its `other`, unless it is that one."""
-    leader = F.min_by(F.struct(*postings.drop("bucket").columns), "node").alias("other")
-    return lookup(postings, postings.groupBy("bucket").agg(leader), "bucket").where("node <> other.node")
+def _with_leaders(postings: DataFrame, features: DataFrame) -> DataFrame:
+    """The `features` of each node, with those of the lowest `other` node of each of its buckets."""
+    leaders = postings.groupBy("bucket").agg(F.min("node").alias("leader"))
+    pairs = lookup(postings, leaders, "bucket").where("node <> leader").select("node", "leader").distinct()
+    return lookup(lookup(pairs, features, "node"), features.selectExpr("node AS leader", "struct(*) other"), "leader")
 
 
 def _similar_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
-    postings = materialize(lookup(_rarest_grams(lines, match), _outlines(lines), "node"))
-    blocks = _hash_blocks(materialize(simhashes(lines, ["node"])), match)
+    postings = settle(lines.sparkSession, lambda: _rarest_grams(lines, match))
+    outlines = materialize(_outlines(_with_words(lines)))
+    hashes = materialize(simhashes(_with_words(lines), ["node"]))
+    matched = f"least({_most_matched('', 'other.')}, {_most_matched('other.', '')})"
 
     def within_reach(pairs: DataFrame) -> DataFrame:
-        # A bit that only one line sets stands for at least one of its words that the other cannot match.
-        ours = " - ".join(["length", *[f"bit_count({marks} & ~other.{marks})" for marks in _MARKS]])
-        theirs = " - ".join(["other.length", *[f"bit_count(other.{marks} & ~{marks})" for marks in _MARKS]])
-        return pairs.where(f"least({ours}, {theirs}) * 100L >= greatest(length, other.length) * {match.percent}L")
+        return pairs.where(f"{matched} * 100L >= greatest(length, other.length) * {match.percent}L")
 
     def ends(pairs: DataFrame) -> DataFrame:
         return pairs.selectExpr("least(node, other.node) AS src", "greatest(node, other.node) AS dst")
 
     def verified(candidates: DataFrame) -> DataFrame:
-        words = lines.select("node", "words")
+        written = lines.select("node", "line")
         limit = F.expr(f"greatest(size(one), size(other)) * {100 - match.percent}L DIV 100")
         return (
-            lookup(candidates.distinct(), words.toDF("src", "one"), "src")
-            .transform(lookup, words.toDF("dst", "other"), "dst")
+            lookup(candidates.distinct(), written.toDF("src", "one"), "src")
+            .transform(lookup, written.toDF("dst", "other"), "dst")
+            .withColumn("one", computed_once(F.split("one", " ")))
+            .withColumn("other", computed_once(F.split("other", " ")))
             .withColumn("is_close", computed_once(edits_within(F.col("one"), F.col("other"), limit)))
             .where("is_close")
             .select("src", "dst")
         )
 
+    def pairs_of(strays: DataFrame, members: DataFrame) -> DataFrame:
+        other = F.struct("node", "component", "length", "repeats", "refrain", *_MARKS).alias("other")
+        others = lookup(members, outlines, "node").select("bucket", other)
+        pairs = lookup(lookup(strays, outlines, "node"), others, "bucket")
+        return within_reach(pairs.where("component <> other.component"))
+
     def compare(strays: DataFrame, members: DataFrame) -> DataFrame:
-        others = members.select("bucket", F.struct("node", "component", "length", *_MARKS).alias("other"))
-        return verified(ends(within_reach(lookup(strays, others, "bucket").where("component <> other.component"))))
+        return verified(ends(pairs_of(strays, members)))
+
+    def compare_promising(strays: DataFrame, members: DataFrame) -> DataFrame:
+        choices = pairs_of(strays, members).groupBy("node", F.pmod("other.component", F.lit(_PROMISING_PARTNERS)))
+        best = choices.agg(F.expr(f"max_by(other.node, {matched} / greatest(length, other.length)) AS partner"))
+        return verified(best.selectExpr("least(node, partner) src", "greatest(node, partner) dst"))
 
     differing_bits = " + ".join(f"bit_count({part} ^ other.{part})" for part in PARTS)
-    by_hash = ends(_with_leaders(blocks).where(f"{differing_bits} <= {match.max_bits}"))
-    by_gram = ends(within_reach(_with_leaders(postings)))
-    return complete_groups(postings, verified(by_hash.union(by_gram)), compare)
+    by_hash = _with_leaders(_hash_blocks(hashes, match), hashes).where(f"{differing_bits} <= {match.max_bits}")
+    by_gram = within_reach(_with_leaders(postings, outlines))
+    return complete_groups(postings, verified(ends(by_hash).union(ends(by_gram))), compare, compare_promising)

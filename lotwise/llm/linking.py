@@ -7,40 +7,64 @@ result is that of comparing all pairs.
 """
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.primitives.graphs import connected_components
 from lotwise.primitives.tables import append, lookup
+from lotwise.session import shuffle_partitions
 from lotwise.sources.scratch import materialize, materialize_counted
 
+Compare = Callable[[DataFrame, DataFrame], DataFrame]
+
+# Up to this many pairs for each undecided posting, comparing all is cheaper than another pass.
+_PAIRS_PER_POSTING = 20
+
 
 def complete_groups(
-    postings: DataFrame, first_links: DataFrame, compare: Callable[[DataFrame, DataFrame], DataFrame]
+    postings: DataFrame, first_links: DataFrame, compare: Compare, compare_some: Compare | None = None
 ) -> DataFrame:
     """Each linked `node` with the lowest node of its group as `component`.
 
     `postings` lists the `bucket`s of each `node`, and `first_links` (`src`, `dst`) are any true links.
     `compare(strays, members)` gets postings with their `component` so far, and returns the links between
     those of one bucket and different components. The strays of a bucket are all outside its largest component.
+
+    `compare_some` returns any few of those links. It goes first for as long as the pairs are many and it halves them.
     """
-    groups = materialize(connected_components(first_links))
+    groups, pairs_before = materialize(connected_components(first_links)), inf
+    while True:
+        members, undecided = materialize_counted(_in_divided_buckets(postings, groups))
+        if not undecided:
+            return groups
+        strays = members.where("component <> largest")
+        pairs = strays.agg(F.sum("postings")).first()[0] if compare_some else 0
+        is_last = not _PAIRS_PER_POSTING * undecided < pairs <= pairs_before / 2
+        # Even a few strays can have many partners, so they are dealt out.
+        strays = strays.repartition(shuffle_partitions(postings.sparkSession), "node")
+        links, found = materialize_counted((compare if is_last else compare_some)(strays, members))
+        if found:
+            groups = connected_components(append(groups.where("node <> component").toDF("src", "dst"), links))
+        if is_last:
+            return groups
+        groups, postings, pairs_before = materialize(groups), members.select(postings.columns), pairs
+
+
+def _in_divided_buckets(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of buckets with several components, with the `largest` of those and the bucket's `postings`."""
     labelled = lookup(postings, groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     divided = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"), F.count("*").alias("components"))
+        .agg(
+            F.expr("max_by(component, struct(count, component)) AS largest"),
+            F.count("*").alias("components"),
+            F.sum("count").alias("postings"),
+        )
         .where("components > 1")
-        .select("bucket", "largest")
+        .drop("components")
     )
-    members, undecided = materialize_counted(lookup(labelled, divided, "bucket"))
-    if not undecided:
-        return groups
-    # Even a few strays can have many partners, so they are dealt out.
-    strays = members.where("component <> largest").repartition("node")
-    more_links, found = materialize_counted(compare(strays, members))
-    if not found:
-        return groups
-    return connected_components(append(groups.where("node <> component").toDF("src", "dst"), more_links))
+    return lookup(labelled, divided, "bucket")

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.llm import lines as line_dedup
+from lotwise.llm import linking
 from lotwise.llm.lines import LineMatch, dedup_lines, drop_repeated_lines, edits_within, normalised, simhashes
 from tests.llm.support import ODD_TEXTS, components, documents, plan_of, random_words, with_clashing_columns
 from tests.support.comparing import tuples
@@ -134,6 +136,26 @@ def test_lines_of_few_different_words_group_as_by_comparing_all_pairs(spark, per
     assert 10 < len(firsts) < len(lines) - 5
 
 
+def test_lines_that_repeat_a_few_words_do_not_meet_on_their_commonest(spark):
+    # Made-up spam: every line has a run of one common word, and four runs of words of its own.
+    runs = [("the", *[f"w{key}x{at}" for at in range(4)]) for key in range(50)]
+    texts = [" ".join(word for word in words for _ in range(20)) for words in runs]
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id node", "100 length", "text line")
+    assert line_dedup._rarest_grams(rows, LineMatch()).count() == 0
+
+
+def test_repetitive_lines_group_as_by_all_pairs_when_promising_partners_go_first(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_PAIRS_PER_POSTING", 0)
+    chance = random.Random(5)
+    runs = [[(word, chance.randint(2, 6)) for word in chance.choices("abcde", k=4)] for _ in range(150)]
+    lines = sorted({" ".join(word for word, times in own for _ in range(times)) for own in runs})
+    group_of = components(lines, (pair for pair in combinations(lines, 2) if similar(*pair, 80)))
+    firsts = {}
+    expected = [(at, [] if firsts.setdefault(group_of[line], at) == at else [0]) for at, line in enumerate(lines)]
+    assert tuples(dedup_lines(documents(spark, enumerate(lines))), "doc_id", "removed_lines") == expected
+    assert 10 < len(firsts) < len(lines) - 5
+
+
 def test_odd_rows_keep_their_columns_and_copies_go(spark):
     long = random_words(random.Random(3), 40_000)
     unique = [*enumerate(ODD_TEXTS), (20, "---\nsame\n---"), (30, " ".join(long))]

@@ -9,7 +9,8 @@ transpose. Bounds that follow from the sizes of the sets keep nearly all of that
 3. A row is multiplied only with the blocks that share one of its rarest columns at a fitting size.
 
 Each such tile is one small sparse product, which accumulates exact overlaps and drops the pairs that fall
-below the bound for their sizes. N-grams are compared by 64-bit hashes.
+below the bound for their sizes. The columns that fill much of a block, as those of a family of near copies do, are
+multiplied as bits, 64 at a time. N-grams are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,11 @@ from lotwise.primitives.tables import append, lookup
 from lotwise.sources.scratch import materialize, settle
 
 # A tile multiplies about this many entries of a block with about this many of its visiting rows.
-_BLOCK_ENTRIES, _VISITOR_ENTRIES = 1 << 15, 1 << 16
+_BLOCK_ENTRIES, _VISITOR_ENTRIES = 1 << 19, 1 << 19
+# A visit costs a little for every row of the block, so short rows fill a block sooner.
+_BLOCK_ROWS = 2048
+# A column is kept as bits if more than one in this many rows of the block have it.
+_DENSE_FROM = 64
 
 
 @dataclass(frozen=True)
@@ -130,7 +135,8 @@ class _Matrix:
         self.copies = materialize(lookup(linkable, firsts, identity).select("key", "node", "size", "least"))
 
         # Similar rows mostly share their least n-gram, so this order puts them into the same blocks.
-        queued = OrderedGroups([]).preceding(self.copies.where("key = node"), ["least", "node"], entries=total("size"))
+        weight = total(F.greatest("size", F.lit(_BLOCK_ENTRIES // _BLOCK_ROWS)))
+        queued = OrderedGroups([]).preceding(self.copies.where("key = node"), ["least", "node"], entries=weight)
         placed = queued.selectExpr("node", f"entries DIV {_BLOCK_ENTRIES} AS block")
         self.blocks = materialize(linkable.selectExpr("key AS node", "size", "grams").join(placed, "node"))
         self.postings = materialize(self._rarest_columns())
@@ -237,23 +243,50 @@ def _sparse_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return tuple(map(np.asarray, (rows["node"], rows["size"], grams.flatten(), grams.value_lengths())))
 
 
+class _Block:
+    """The rows of a block, transposed: its dense columns as bits, and for each other column the rows that have it."""
+
+    def __init__(self, grams: np.ndarray, lengths: np.ndarray):
+        self._rows = len(lengths)
+        by_column = np.argsort(grams)
+        self._owners = np.repeat(np.arange(self._rows, dtype=np.int32), lengths)[by_column]
+        self._columns, counts = np.unique(grams[by_column], return_counts=True)
+        self._starts = offsets_of(counts)
+        dense = counts > max(self._rows // _DENSE_FROM, 2)
+        self._sparse_counts = np.where(dense, 0, counts)
+        # Bit 0 stands for all sparse columns, and no row of the block sets it.
+        self._bit_of = np.cumsum(dense, dtype=np.int32) * dense
+        self._bits = np.zeros((dense.sum() // 64 + 1, self._rows), np.uint64)
+        bits, owners = np.repeat(self._bit_of[dense], counts[dense]), self._owners[np.repeat(dense, counts)]
+        np.bitwise_or.at(self._bits, (bits >> 6, owners), np.uint64(1) << (bits & 63).astype(np.uint64))
+
+    def overlaps(self, row: np.ndarray) -> np.ndarray:
+        """How many columns each row of the block shares with another row."""
+        places = np.minimum(self._columns.searchsorted(row), len(self._columns) - 1)
+        shared = places[self._columns[places] == row]
+        entries = ranges(self._starts[shared], self._sparse_counts[shared])
+        flags = np.zeros(64 * len(self._bits), bool)
+        flags[self._bit_of[shared]] = True
+        bits = np.packbits(flags, bitorder="little").view("<u8")
+        used = np.flatnonzero(bits)
+        in_dense = np.bitwise_count(self._bits[used] & bits[used, None]).sum(axis=0, dtype=np.int32)
+        return in_dense + np.bincount(self._owners[entries], minlength=self._rows)
+
+
 def _tile_links(tile: pa.Table, percent: int, spanning: bool) -> Iterator[np.ndarray]:
     """Multiply the visiting rows, one by one, with the transposed block (Gustavson, 1978)."""
     hosts, host_sizes, host_grams, host_lengths = _sparse_rows(tile.filter(pc.invert(tile["visiting"])))
-    by_column = np.argsort(host_grams)
-    columns, owners = host_grams[by_column], np.repeat(np.arange(len(hosts)), host_lengths)[by_column]
-    groups = np.arange(len(hosts))
+    block, groups = _Block(host_grams, host_lengths), np.arange(len(hosts))
 
     nodes, sizes, grams, lengths = _sparse_rows(tile.filter(tile["visiting"]))
     for node, size, row in zip(nodes, sizes, np.split(grams, offsets_of(lengths)[1:-1])):
-        starts = np.searchsorted(columns, row, "left")
-        entries = ranges(starts, np.searchsorted(columns, row, "right") - starts)
-        overlaps = np.bincount(owners[entries], minlength=len(hosts))
+        overlaps = block.overlaps(row)
         unions = size + host_sizes - overlaps
         linked = np.flatnonzero(100 * overlaps >= percent * unions)
         if spanning and len(linked):
             joined, firsts = np.unique(groups[linked], return_index=True)
-            groups[np.isin(groups, joined)] = joined[0]
+            if len(joined) > 1:
+                groups[np.isin(groups, joined)] = joined[0]
             linked = linked[firsts]
         linked = linked[hosts[linked] != node]
         yield np.column_stack([np.full(len(linked), node), hosts[linked], overlaps[linked], unions[linked]])

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotwise.llm import jaccard, queries, sql
@@ -74,6 +76,23 @@ def test_a_large_family_takes_a_few_visits_for_each_member(spark, monkeypatch):
     assert sum(visits) < 5 * 2000
 
 
+def test_a_tile_does_not_walk_the_columns_that_a_whole_family_shares(monkeypatch):
+    walked, ranges = [], jaccard.ranges
+
+    def counting(starts, lengths):
+        walked.append(lengths.sum())
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(jaccard, "ranges", counting)
+    chance = random.Random(5)
+    sets = [frozenset(chance.sample(range(-100, 100), 188) + chance.sample(range(100, 9000), 5)) for _ in range(200)]
+    rows = [{"node": key, "size": len(own), "grams": sorted(own)} for key, own in enumerate(sets)]
+    tile = pa.Table.from_pylist([row | {"visiting": side} for row in rows for side in (False, True)])
+    found = np.concatenate(list(jaccard._tile_links(tile, 85, spanning=False))).tolist()
+    assert [tuple(link) for link in found if link[0] < link[1]] == links(sets, 85) != []
+    assert max(walked) < 30
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long, short = random_words(random.Random(3), 100_000), random_words(random.Random(4), 24)
     stay = [(1, "same"), (2, None), (2, None), (3, ""), (4, " "), (None, "alone"), (5, " ".join(long))]

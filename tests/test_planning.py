@@ -1,12 +1,13 @@
 """Slots and plans on plants worked out by hand. Times are hours after Monday midnight."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators import sequencing
+from lotwise.operators import sequencing, turns
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.queries import planning, shop_floor
@@ -222,6 +223,18 @@ def test_a_quote_prefers_a_late_start_to_a_shift_that_finishes_later_still(spark
     assert tuples(planning.plan_routes(spark, folder), "workcenter_id", "date_from") == [(2, at(900))]
 
 
+def test_an_order_that_fails_late_in_its_route_has_nothing_to_give_back(monkeypatch):
+    def option(order: int, key: int, need: int) -> SimpleNamespace:
+        place = {"scenario": 0, "pool": 1, "production_id": order, "kind": turns.OPTION, "record_id": key}
+        return SimpleNamespace(**place, workcenter_id=1, start=0, need=need, minutes=1.0, has_next=True)
+
+    monkeypatch.setattr(turns, "_read_calendars", lambda rows: {1: Calendar([(0, 100)], [])})
+    monkeypatch.setattr(Calendar, "vacate", lambda *_: pytest.fail("a slot was booked and then given back"))
+    rows = [option(None, 0, 0), option(1, 1, 60), option(1, 2, 60), option(2, 3, 70), option(3, 4, 30)]
+    planned = [(row[2], *row[6:]) for row in turns.take_turns(iter(rows))]
+    assert planned == [(1, None, None, False), (2, None, None, True), (3, 0, 70, False), (4, 70, 100, False)]
+
+
 def test_a_crowded_calendar_agrees_with_a_plain_search():
     chance, shifts = random.Random(1), [(day * 100, day * 100 + 70) for day in range(100)]
     stored = [(start, start + 3) for start in range(0, 10_000, 90)]

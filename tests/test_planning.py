@@ -272,3 +272,19 @@ def test_a_calendar_agrees_with_a_plain_search_through_any_changes(shifts, store
         if slot and need:
             calendar.occupy(*slot)
             made.append(slot)
+
+
+@pytest.fixture
+def sweep_sizes(spark, extract, configure):
+    """The number of tasks that a query ends in, on a small plant and on one four times as large."""
+    configure({ROWS_PER_TASK: 10})
+
+    def plant(centers: int) -> str:
+        keys = range(centers)
+        return extract(workcenter=[center(key) for key in keys], booking=[booking(key, key, 9, 10) for key in keys])
+
+    return lambda query: [query(spark, plant(centers)).rdd.getNumPartitions() for centers in (30, 120)]
+
+
+def test_utilization_takes_more_tasks_as_the_calendars_grow(sweep_sizes):
+    assert sweep_sizes(shop_floor.workcenter_utilization) == [10, 37]

@@ -288,3 +288,7 @@ def sweep_sizes(spark, extract, configure):
 
 def test_utilization_takes_more_tasks_as_the_calendars_grow(sweep_sizes):
     assert sweep_sizes(shop_floor.workcenter_utilization) == [10, 37]
+
+
+def test_free_intervals_take_more_tasks_as_the_calendars_grow(sweep_sizes):
+    assert sweep_sizes(planning.free_intervals) == [10, 37]

@@ -8,10 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwise.operators import sequencing, turns
+from lotwise.operators.calendars import Calendars
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.queries import planning, shop_floor
 from lotwise.session import ROWS_PER_TASK, SHUFFLE_PARTITIONS
+from lotwise.sources.snapshot import read_snapshot
 from tests.support.brute_force import find_slot
 from tests.support.comparing import tuples
 from tests.support.extracts import MONDAY, at, span
@@ -292,3 +294,10 @@ def test_utilization_takes_more_tasks_as_the_calendars_grow(sweep_sizes):
 
 def test_free_intervals_take_more_tasks_as_the_calendars_grow(sweep_sizes):
     assert sweep_sizes(planning.free_intervals) == [10, 37]
+
+
+def test_the_working_clock_is_read_only_where_bookings_begin_or_end(spark, extract):
+    touching = [booking(1, 1, 9, 10), booking(2, 1, 10, 33)]
+    snapshot = read_snapshot(spark, extract(workcenter=[center(1), center(2)], booking=touching))
+    clock = Calendars(snapshot.workcenter, snapshot.booking).working_clock()
+    assert tuples(clock) == [(1, at(hour), worked * 3_600_000_000) for hour, worked in ((9, 1), (10, 2), (33, 9))]

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.primitives import graphs, intervals, paths, tables
+from lotwise.primitives import graphs, intervals, ordered, paths, tables
 from lotwise.primitives.ordered import OrderedGroups, latest, saved_totals, smallest, total
 from lotwise.primitives.similarity import similar_sets
 from lotwise.sources.locations import Location
@@ -69,6 +69,19 @@ def test_saved_totals_run_across_slices(spark):
     assert tuples(counted) == [(key, key, sum(range(key))) for key in range(100)]
 
 
+def test_saved_totals_of_a_constant_take_one_shuffle(spark, monkeypatch):
+    plans, materialize = [], ordered.materialize
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(ordered, "materialize", recording)
+    scattered = spark.range(101).selectExpr("id * 37 % 101 AS id")
+    assert tuples(saved_totals(scattered, ["id"], place=2)) == [(key, 2 * key) for key in range(101)]
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_a_settled_result_outlives_its_scratch_tables(spark):
     folders = []
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwise.operators import sequencing, turns
+from lotwise.operators.allocation import calendar_rows
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.turns import Calendar
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
@@ -301,3 +302,10 @@ def test_the_working_clock_is_read_only_where_bookings_begin_or_end(spark, extra
     snapshot = read_snapshot(spark, extract(workcenter=[center(1), center(2)], booking=touching))
     clock = Calendars(snapshot.workcenter, snapshot.booking).working_clock()
     assert tuples(clock) == [(1, at(hour), worked * 3_600_000_000) for hour, worked in ((9, 1), (10, 2), (33, 9))]
+
+
+def test_a_calendar_reaches_each_trial_order_in_a_few_rows(spark, extract):
+    bookings = [booking(key, 1, key, key + 0.5) for key in range(300)]
+    snapshot = read_snapshot(spark, extract(workcenter=[center(1)], booking=bookings))
+    rows = calendar_rows(snapshot, snapshot.workcenter.selectExpr("workcenter_id", "1L AS pool"), MONDAY)
+    assert tuples(rows.selectExpr("kind", "size(spans) AS ends")) == [(turns.SHIFTS, 4), (turns.BOOKED, 600)]

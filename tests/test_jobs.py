@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from lotwise import Snapshot, cli, read_snapshot
+from lotwise import Snapshot, cli, read_snapshot, session
+from lotwise.plans import orders
 from lotwise.plans.extracts import run_sheets, run_validation
 from lotwise.plans.flow import run_flow
 from lotwise.plans.scheduling import run_release
@@ -139,3 +140,29 @@ def test_the_command_line_runs_jobs_and_queries_with_options(spark, messy_dir, t
     assert tuples(spark.read.parquet(saved).selectExpr("year(earliest_start)").distinct()) == [(2030,)]
     with pytest.raises(SystemExit, match="has no table"):
         cli.main(["sheets", str(tmp_path / "nowhere"), str(tmp_path / "sheets")])
+
+
+def test_a_job_sizes_its_tasks_by_its_input_and_restores_the_settings(spark, messy_dir, tmp_path, monkeypatch):
+    def settings() -> list[str]:
+        return [spark.conf.get(name) for name in (session.SHUFFLE_PARTITIONS, session.PARTITION_BYTES)]
+
+    def copy(snapshot):
+        during.extend(map(int, settings()))
+        return {"company": snapshot.company}
+
+    monkeypatch.setattr(session, "_SMALL_PARTITION_BYTES", 1000)
+    before, during = settings(), []
+    run_job(spark, copy, messy_dir, tmp_path / "copy")
+    assert during == [sum(table.stat().st_size for table in Path(messy_dir).glob("*.parquet")) // 1000, 1000]
+    assert settings() == before
+
+
+@pytest.mark.parametrize(("configured", "used"), [("10MB", "1048576"), ("256k", "256k"), ("-1", "-1")])
+def test_a_split_broadcasts_only_very_small_files(spark, messy_dir, tmp_path, monkeypatch, configure, configured, used):
+    def tables(split):
+        return {"setting": spark.createDataFrame([(spark.conf.get(session.BROADCAST_BYTES),)], "value string")}
+
+    configure({session.BROADCAST_BYTES: configured})
+    monkeypatch.setattr(orders.Split, "tables", tables)
+    assert tuples(orders.run_split(spark, messy_dir, tmp_path / "split")["setting"]) == [(used,)]
+    assert spark.conf.get(session.BROADCAST_BYTES) == configured

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators import sequencing, turns
+from lotwise.operators import calendars, sequencing, turns
 from lotwise.operators.allocation import calendar_rows
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.turns import Calendar
@@ -297,6 +297,23 @@ def test_free_intervals_take_more_tasks_as_the_calendars_grow(sweep_sizes):
     assert sweep_sizes(planning.free_intervals) == [10, 37]
 
 
+def test_the_reader_of_one_file_does_not_feed_a_wide_sweep_alone(spark, extract, configure, monkeypatch):
+    keys, shares, sweep = range(120), [], calendars.sweep
+    plant = extract(workcenter=[center(key) for key in keys], booking=[booking(key, key, 9, 10) for key in keys])
+    expected = tuples(planning.free_intervals(spark, plant))
+
+    def measured(intervals, *others, **layers):
+        senders = intervals.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(size for _, size in senders.collect())
+        return sweep(intervals, *others, **layers)
+
+    monkeypatch.setattr(calendars, "sweep", measured)
+    configure({ROWS_PER_TASK: 1})
+    assert tuples(planning.free_intervals(spark, plant)) == expected
+    assert sum(shares) == 360
+    assert max(shares) <= 12
+
+
 def test_the_working_clock_is_read_only_where_bookings_begin_or_end(spark, extract):
     touching = [booking(1, 1, 9, 10), booking(2, 1, 10, 33)]
     snapshot = read_snapshot(spark, extract(workcenter=[center(1), center(2)], booking=touching))

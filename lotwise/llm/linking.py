@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.primitives.graphs import connected_components
 from lotwise.primitives.tables import append, lookup
-from lotwise.session import shuffle_partitions
+from lotwise.session import release_memory, shuffle_partitions
 from lotwise.sources.scratch import materialize, materialize_counted
 
 Compare = Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,6 +36,7 @@ def complete_groups(
     """
     groups, pairs_before = materialize(connected_components(first_links)), inf
     while True:
+        release_memory(postings.sparkSession)
         members, undecided = materialize_counted(_in_divided_buckets(postings, groups))
         if not undecided:
             return groups

@@ -22,7 +22,7 @@ from lotwise.functions.columns import ColumnOrName, computed_once, let, or_zero
 from lotwise.llm.documents import attach, keyed, restore
 from lotwise.llm.linking import complete_groups
 from lotwise.primitives.tables import append, lookup, select_bulky_records, select_records
-from lotwise.session import shuffle_partitions, small_tasks
+from lotwise.session import SHUFFLE_PARTITIONS, shuffle_partitions, small_scans, small_tasks, with_setting
 from lotwise.sources.scratch import materialize, settle
 
 # A SimHash has four parts of 64 bits, each cut into blocks that do not overlap.
@@ -41,9 +41,11 @@ _LANES = 0x00000001_00000001
 _SIFTING_GRAM, _PAIRING_GRAM = 4, 2
 # The n-grams of a corpus are several times its size, so the disk holds only one share of them at a time.
 _SIFTING_PASSES = 2
-_GRAMS_PER_TASK = 500_000
-# Shorter hashes shuffle in fewer bytes. A clash can only keep a line in the search, never rule one out.
-_SIFTING_BITS = 40
+_GRAMS_PER_TASK = 250_000
+# One line in this many is probed for common n-grams, which would crowd a bucket. That only balances the work.
+_LINES_PER_PROBE = 200
+_COMMON_GRAMS = 50_000
+_COLLECTED_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 # A line picks one promising partner from each of this many sets of groups.
 _PROMISING_PARTNERS = 8
@@ -158,11 +160,12 @@ def _written_lines(texts: DataFrame) -> DataFrame:
 
 def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     """For each `key` that loses lines, their numbers. A normalised line is known by a 64-bit hash, its `node`."""
-    lines = settle(texts.sparkSession, lambda: _occurrences_and_nodes(texts))
-    occurrences = lines.where("times IS NULL").select("key", "number", "node")
-    nodes = lines.where("times IS NOT NULL").drop("key", "number")
+    lines = settle(texts.sparkSession, lambda: _with_sifted_texts(texts, match))
+    occurrences = lines.where("number IS NOT NULL").select("key", "number", "node")
+    nodes = lines.where("times IS NOT NULL").select("node", "first", "times")
+    sifted = lines.where("line IS NOT NULL").select("node", "length", "line")
     repeated = materialize(
-        lookup(nodes, _similar_lines(_sifted(nodes, match), match), "node", "left")
+        lookup(nodes, _similar_lines(sifted, match), "node", "left")
         .where("times > 1 OR component IS NOT NULL")
         .selectExpr("node", "first", "coalesce(component, node) AS component")
     )
@@ -175,20 +178,31 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _with_sifted_texts(texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The occurrences and nodes without their text, and the sifted lines. No other text need stay on disk."""
+    lines = settle(texts.sparkSession, lambda: _occurrences_and_nodes(texts), finely=True)
+    return append(lines.drop("length", "line", "serial"), _sifted(lines.where("times IS NOT NULL"), match))
+
+
 def _occurrences_and_nodes(texts: DataFrame) -> DataFrame:
     """A row for each occurrence of a line, and one for each distinct `line` with its `times` and a short `serial`."""
-    written = materialize(
+    # Both kinds of row pass through one aggregation, so the text is normalised once without being saved in between.
+    kinds = "stack(2, key, number, NULL, NULL, NULL, concat_ws(' ', words)) AS (key, number, line)"
+    grouped = (
         _written_lines(texts)
         .withColumn("words", computed_once(normalised("line")))
         .where("size(words) > 0")
-        .selectExpr("key", "number", "xxhash64(words) node", "size(words) length", "concat_ws(' ', words) line")
-    )
-    nodes = written.groupBy("node").agg(
-        F.expr("min(struct(key, number)) first"),
-        F.count("*").alias("times"),
-        *[F.first(name).alias(name) for name in ("length", "line")],
+        .selectExpr("*", "xxhash64(words) node", "size(words) length", "struct(key, number) place")
+        .selectExpr("node", "length", "place", kinds)
+        .groupBy("node", "key", "number")
+        .agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("times"),
+            *[F.first(name).alias(name) for name in ("length", "line")],
+        )
     )
-    return append(written.select("key", "number", "node"), nodes.withColumn("serial", F.monotonically_increasing_id()))
+    of_nodes = {name: F.when(F.isnull("number"), F.col(name)) for name in ("first", "times", "length")}
+    return grouped.withColumns({**of_nodes, "serial": F.monotonically_increasing_id()})
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
@@ -219,18 +233,74 @@ def _sifted(nodes: DataFrame, match: LineMatch) -> DataFrame:
     n, may_lack = _gram_bounds(_SIFTING_GRAM, match)
     # Lines must be equal if even a partner with one word more allows no edit.
     editable = nodes.where(f"(length + 1) * {100 - match.percent}L >= 100")
-    grams = _grams(_with_words(editable), n).selectExpr("serial", f"gram & {2**_SIFTING_BITS - 1} AS gram")
-    words = editable.agg(or_zero(F.sum("length"))).first()[0]
-    tasks = max(shuffle_partitions(nodes.sparkSession), words // _SIFTING_PASSES // _GRAMS_PER_TASK)
-
-    def own_in(share: int) -> DataFrame:
-        by_gram = grams.where(f"gram % {_SIFTING_PASSES} = {share}").repartition(tasks, "gram").groupBy("gram")
-        owners = by_gram.agg(F.min("serial").alias("serial"), F.max("serial").alias("last"), F.count("*").alias("own"))
-        return materialize(owners.where("serial = last").groupBy("serial").agg(F.sum("own").alias("own")))
-
-    own_grams = append(*map(own_in, range(_SIFTING_PASSES))).groupBy("serial").agg(F.sum("own").alias("own"))
-    wanted = materialize(editable.join(own_grams, "serial", "left").where(or_zero("own") <= may_lack).select("serial"))
-    return materialize(select_bulky_records(editable, wanted, "serial").select("node", "length", "line"))
+    with small_scans(nodes.sparkSession):
+        shared = _shared_gram_counts(editable, n)
+    wanted = materialize(
+        append(editable.select("serial", "length"), shared)
+        .groupBy("serial")
+        .agg(F.max("length").alias("length"), F.sum("shared").alias("shared"))
+        .where(F.col("length") + (n - 1) - or_zero("shared") <= may_lack)
+        .select("serial")
+    )
+    return select_bulky_records(editable, wanted, "serial").select("node", "length", "line")
+
+
+def _shared_gram_counts(lines: DataFrame, n: int) -> DataFrame:
+    """Numbers that add up, for each `serial`, to how many of the line's n-grams are `shared` with another line.
+
+    A row for each n-gram would cost more to shuffle than all the other work. So an n-gram is one integer, with its
+    hash above its line's number, and those of a bucket travel as an array. A clash of hashes can only keep a line
+    in the search, never rule one out.
+    """
+    spark = lines.sparkSession
+    # A serial has its task above bit 33 and its row below. Closing the gap leaves more bits for the hash.
+    extents = [f"sum(length + {n - 1})", "max(shiftright(serial, 33)) + 1", f"max(serial % {2**33}) + 1"]
+    total, writers, rows = lines.agg(*[F.coalesce(F.expr(extent), F.lit(1)) for extent in extents]).first()
+    bits = (writers * rows).bit_length()
+    numbered = lines.selectExpr(f"shiftright(serial, 33) * {rows} + serial % {2**33} AS owner", "length", "line")
+    common = materialize(_common_grams(numbered, n)).withColumn("is_common", F.lit(True))
+    grams = _grams(_with_words(numbered), n)
+    buckets = max(shuffle_partitions(spark), total // _SIFTING_PASSES // _GRAMS_PER_TASK)
+
+    def shared_in(share: int) -> DataFrame:
+        # Common n-grams go by their line to buckets below zero, so that they crowd none.
+        bucket = f"IF(is_common, -1 - owner % {buckets}, shiftrightunsigned(gram, 1) % {buckets}) AS bucket"
+        owners = _sharing_owners(
+            grams.where(f"pmod(gram, {_SIFTING_PASSES}) = {share}")
+            .join(F.broadcast(common), "gram", "left")
+            .selectExpr(bucket, f"(gram & {-(2**bits)}L) | owner AS entry"),
+            bits,
+        )
+        counts = owners.groupBy("owner").agg(F.count("*").alias("shared"))
+        return materialize(counts.selectExpr(f"shiftleft(owner DIV {rows}, 33) + owner % {rows} AS serial", "shared"))
+
+    with with_setting(spark, SHUFFLE_PARTITIONS, buckets), with_setting(spark, _COLLECTED_GROUPS, 2 * buckets + 1):
+        return append(*map(shared_in, range(_SIFTING_PASSES)))
+
+
+def _common_grams(lines: DataFrame, n: int) -> DataFrame:
+    """Some `gram`s that many lines certainly share. Those that are missed here are counted with all the others."""
+    probed = _grams(_with_words(lines.where(f"pmod(xxhash64(owner), {_LINES_PER_PROBE}) = 0")), n)
+    seen = probed.groupBy("gram").agg(F.expr("min(owner) < max(owner) AS is_shared"), F.count("*").alias("times"))
+    return seen.where("is_shared").orderBy(F.desc("times"), "gram").limit(_COMMON_GRAMS).select("gram")
+
+
+def _sharing_owners(entries: DataFrame, bits: int) -> DataFrame:
+    """The `owner`, in the lower `bits`, of each `entry` whose n-gram is common or has another owner in its `bucket`."""
+    beside = " OR ".join(f"shiftright(get(entries, at + {step}), {bits}) = gram" for step in (-1, 1))
+    holders = Window.partitionBy("bucket", "gram")
+    return (
+        entries.groupBy("bucket")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("bucket", computed_once(F.sort_array("entries")).alias("entries"))
+        .selectExpr("*", "posexplode(entries) AS (at, entry)")
+        .withColumn("gram", F.shiftright("entry", bits))
+        .where(f"bucket < 0 OR {beside}")
+        .selectExpr("bucket", "gram", f"entry & {2**bits - 1} AS owner")
+        .withColumn("has_others", F.min("owner").over(holders) < F.max("owner").over(holders))
+        .where("bucket < 0 OR has_others")
+        .select("owner")
+    )
 
 
 def _rarest_grams(lines: DataFrame, match: LineMatch) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwise.llm import lines as line_dedup
@@ -156,6 +159,39 @@ def test_repetitive_lines_group_as_by_all_pairs_when_promising_partners_go_first
     assert 10 < len(firsts) < len(lines) - 5
 
 
+@pytest.mark.parametrize("lines_per_probe", [4, 10**9])
+def test_shared_grams_are_counted_exactly_whichever_are_found_common(spark, monkeypatch, lines_per_probe):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PROBE", lines_per_probe)
+    chance = random.Random(6)
+    lines = {(at % 3 << 33) + at // 3: chance.choices("abcdefgh", k=9) + [f"w{at}"] * (at % 8) for at in range(200)}
+    padded = {serial: ["", "", "", *words, "", "", ""] for serial, words in lines.items()}
+    grams = {serial: list(zip(words, words[1:], words[2:], words[3:])) for serial, words in padded.items()}
+    holders = Counter(gram for own in grams.values() for gram in set(own))
+    expected = Counter(serial for serial, own in grams.items() for gram in own if holders[gram] > 1)
+    docs = documents(spark, [(serial, " ".join(words)) for serial, words in lines.items()])
+    rows = docs.selectExpr("doc_id serial", "size(split(text, ' ')) length", "text line")
+    counted = line_dedup._shared_gram_counts(rows, 4).groupBy("serial").agg(F.sum("shared").alias("shared"))
+    assert dict(tuples(counted)) == dict(expected)
+
+
+def test_lines_without_partners_are_saved_once_and_gone_before_the_search(spark, monkeypatch):
+    copies, left, write, search = [], [], DataFrameWriter.parquet, line_dedup._similar_lines
+
+    def write_and_look(writer, path):
+        write(writer, path)
+        if "line" in writer._df.columns and spark.read.parquet(path).where("line IS NOT NULL").count():
+            copies.append(Path(path.removeprefix("file:")))
+
+    def look_and_search(lines, match):
+        left.extend(copy.exists() for copy in copies)
+        return search(lines, match)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    monkeypatch.setattr(line_dedup, "_similar_lines", look_and_search)
+    dedup_lines(documents(spark, [(key, " ".join(f"w{key}x{at}" for at in range(12))) for key in range(20)]))
+    assert left == [False]
+
+
 def test_odd_rows_keep_their_columns_and_copies_go(spark):
     long = random_words(random.Random(3), 40_000)
     unique = [*enumerate(ODD_TEXTS), (20, "---\nsame\n---"), (30, " ".join(long))]

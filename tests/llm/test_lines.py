@@ -174,6 +174,44 @@ def test_shared_grams_are_counted_exactly_whichever_are_found_common(spark, monk
     assert dict(tuples(counted)) == dict(expected)
 
 
+def test_shared_grams_are_counted_without_a_window_however_often_a_line_repeats_them(spark, saved_plans):
+    lines, expected = [], {}
+    for times in (1, 2, 15, 16, 17, 255, 256, 257, 4095, 4096, 4097):
+        for word, copies in [("first", (times, 1)), ("last", (1, times)), ("alone", (times,))]:
+            for count in copies:
+                expected |= {len(lines): count} if len(copies) > 1 else {}
+                lines.append(" ".join([f"w{len(lines)}", *[f"{word}{times}"] * (count + 3), f"w{len(lines)}"]))
+    rows = documents(spark, enumerate(lines)).selectExpr("doc_id serial", "size(split(text, ' ')) length", "text line")
+    counted = line_dedup._shared_gram_counts(rows, 4).groupBy("serial").agg(F.sum("shared").alias("shared"))
+    assert dict(tuples(counted)) == expected
+    assert "Window" not in "".join(saved_plans)
+
+
+def test_only_the_rarest_grams_of_a_line_are_saved(spark, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    texts = [" ".join([*[f"w{key // 2}x{at}" for at in range(99)], f"end{key}"]) for key in range(10)]
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id node", "100 length", "text line")
+    postings = line_dedup._rarest_grams(rows, LineMatch())
+    # A partner can lack 40 bigrams, so 41 are chosen. Two of them are the line's own.
+    assert sum(sizes) == 10 * 39
+    assert tuples(postings.groupBy("node", "leader").count()) == [(key, key // 2 * 2, 39) for key in range(10)]
+
+
+def test_any_run_of_signs_separates_words_like_one_blank(spark):
+    # Made-up noise: letters among blanks, Latin-1 signs, wider punctuation and the characters next to that.
+    chance, signs = random.Random(7), "   .-\t\x00\xa0«\u2000\u2019\u206f\u3000\u3003"
+    texts = ["".join(chance.choices(f"aBÉ7🙂\u2070\u3004{signs}", k=chance.randrange(9))) for _ in range(2000)]
+    expected = [" ".join(re.findall(f"[^{re.escape(signs)}]+", text.lower())) for text in texts]
+    plain = documents(spark, enumerate(texts)).select("doc_id", line_dedup._plain(F.col("text")).alias("plain"))
+    assert tuples(plain) == list(enumerate(expected))
+
+
 def test_lines_without_partners_are_saved_once_and_gone_before_the_search(spark, monkeypatch):
     copies, left, write, search = [], [], DataFrameWriter.parquet, line_dedup._similar_lines
 

@@ -203,6 +203,13 @@ def test_only_the_rarest_grams_of_a_line_are_saved(spark, monkeypatch):
     assert tuples(postings.groupBy("node", "leader").count()) == [(key, key // 2 * 2, 39) for key in range(10)]
 
 
+def test_equal_lines_are_counted_without_sorting_their_text(spark):
+    texts = documents(spark, [(1, "One two\nthree"), (2, "one, TWO!")]).selectExpr("doc_id key", "text")
+    found = line_dedup._occurrences_and_nodes(texts)
+    assert tuples(found.where("line IS NOT NULL"), "line", "length", "times") == [("one two", 2, 2), ("three", 1, 1)]
+    assert "Sort" not in plan_of(found)
+
+
 def test_any_run_of_signs_separates_words_like_one_blank(spark):
     # Made-up noise: letters among blanks, Latin-1 signs, wider punctuation and the characters next to that.
     chance, signs = random.Random(7), "   .-\t\x00\xa0«\u2000\u2019\u206f\u3000\u3003"

@@ -7,13 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators import calendars, sequencing, turns
+from lotwise.operators import allocation, calendars, sequencing, turns
 from lotwise.operators.allocation import calendar_rows
 from lotwise.operators.calendars import Calendars
 from lotwise.operators.turns import Calendar
+from lotwise.plans import flow
 from lotwise.plans.scheduling import run_quote, run_release, run_schedule
 from lotwise.queries import planning, shop_floor
-from lotwise.session import ROWS_PER_TASK, SHUFFLE_PARTITIONS
+from lotwise.session import ROWS_PER_TASK, SCAN_BYTES, SHUFFLE_PARTITIONS
 from lotwise.sources.snapshot import read_snapshot
 from tests.support.brute_force import find_slot
 from tests.support.comparing import tuples
@@ -326,3 +327,46 @@ def test_a_calendar_reaches_each_trial_order_in_a_few_rows(spark, extract):
     snapshot = read_snapshot(spark, extract(workcenter=[center(1)], booking=bookings))
     rows = calendar_rows(snapshot, snapshot.workcenter.selectExpr("workcenter_id", "1L AS pool"), MONDAY)
     assert tuples(rows.selectExpr("kind", "size(spans) AS ends")) == [(turns.SHIFTS, 4), (turns.BOOKED, 600)]
+
+
+def test_a_pool_is_sorted_with_one_row_per_order(spark, extract, monkeypatch):
+    sorted_rows, run_turns = [], allocation.run_turns
+
+    def recorded(rows):
+        sorted_rows.extend(tuples(rows.where(f"kind = {turns.OPTION}"), "production_id"))
+        return run_turns(rows)
+
+    monkeypatch.setattr(allocation, "run_turns", recorded)
+    folder = extract(
+        workcenter=[center(1, alt_ids=[2]), center(2)],
+        production=[{"production_id": key} for key in range(3)],
+        workorder=[step(key, key % 3, 1, 10.0, seq=key) for key in range(12)],
+    )
+    assert tuples(planning.allocate_capacity(spark, folder), "status") == [("PLANNED",)] * 12
+    assert sorted_rows == [(0,), (1,), (2,)]
+
+
+def test_odd_routes_are_planned_like_their_single_options(spark, extract, monkeypatch):
+    orders = [{"production_id": key} for key in (1, 2, 2, 3, 6, None)]
+    orders += [{"production_id": 4, "planned_start": None}, {"production_id": 5, "company_id": None}]
+    steps = [step(10, 1, 1, 60.0, seq=2), step(11, 1, 2, 30.0, seq=None), step(None, 1, 1, 5.0, has_next=None)]
+    steps += [step(20, 2, 1, None)] * 2 + [step(30, 3, 1, 9.0), step(31, 3, None, 9.0), step(40, 4, 2, 9.0)]
+    steps += [step(50, 5, 1, 9.0), step(70, None, 1, 9.0)]
+    folder = extract(workcenter=[center(1, alt_ids=[9, 2]), center(2)], production=orders, workorder=steps)
+    as_routes = tuples(planning.allocate_capacity(spark, folder))
+    assert {row[0] for row in as_routes} == {None, 10, 11, 20, 30, 31, 40, 50}
+    assert tuples(planning.allocate_capacity(spark, extract())) == []
+    monkeypatch.setattr(allocation, "_as_routes", lambda options: options)
+    assert as_routes == tuples(planning.allocate_capacity(spark, folder))
+
+
+def test_the_flow_books_its_orders_in_small_splits(spark, extract, tmp_path, monkeypatch):
+    def stop(*arguments, **options):
+        raise InterruptedError(spark.conf.get(SCAN_BYTES))
+
+    configured = spark.conf.get(SCAN_BYTES)
+    monkeypatch.setattr(flow, "run_merge", lambda *arguments, **options: None)
+    monkeypatch.setattr(flow, "run_job", stop)
+    with pytest.raises(InterruptedError, match=f"^{8 << 20}$"):
+        flow.run_flow(spark, extract(), tmp_path, as_of=MONDAY)
+    assert spark.conf.get(SCAN_BYTES) == configured

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lotwise.operators import allocation, calendars, sequencing, turns
 from lotwise.operators.allocation import calendar_rows
@@ -370,3 +371,30 @@ def test_the_flow_books_its_orders_in_small_splits(spark, extract, tmp_path, mon
     with pytest.raises(InterruptedError, match=f"^{8 << 20}$"):
         flow.run_flow(spark, extract(), tmp_path, as_of=MONDAY)
     assert spark.conf.get(SCAN_BYTES) == configured
+
+
+def test_no_task_sorts_more_of_a_huge_pool_than_one_wave(spark, extract, configure, monkeypatch):
+    orders = [{"production_id": key, "planned_start": at(key % 7 * 3)} for key in range(30)]
+    orders += [orders[4], {"production_id": None}, {"production_id": 30, "planned_start": None}]
+    orders += [{"production_id": 31, "company_id": 2}, {"production_id": 32, "company_id": None}]
+    steps = [step(key, key % 31, 1 + key % 2, 10.0 * (key % 9), seq=key, has_next=key < 20) for key in range(62)]
+    steps += [steps[5], step(5, 5, 2, 20.0, seq=99), step(None, 6, 1, 5.0), step(70, 7, None, 5.0)]
+    steps += [step(71, 31, 3, 60.0), step(72, 32, 3, 60.0), step(73, None, 1, 60.0)]
+    folder = extract(
+        workcenter=[center(1, alt_ids=[4]), center(2), center(3, company_id=2), center(4, shifts=None)],
+        booking=[booking(1, 1, 9, 11), booking(2, 1, 10, 12), booking(3, 2, 15, 33)],
+        production=orders,
+        workorder=steps,
+    )
+    at_once = tuples(planning.allocate_capacity(spark, folder))
+    assert {row[2] for row in at_once} == {"PLANNED", "NO_SLOT"}
+    sizes, map_rows = [], allocation.map_rows
+
+    def measured(rows, *arguments):
+        sizes.extend(size for _, size in rows.groupBy("pool").agg(F.count_distinct("production_id")).collect())
+        return map_rows(rows, *arguments)
+
+    monkeypatch.setattr(allocation, "map_rows", measured)
+    configure({ROWS_PER_TASK: 12})
+    assert tuples(planning.allocate_capacity(spark, folder)) == at_once
+    assert max(sizes) == 12

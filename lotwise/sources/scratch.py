Read stored steps and bookings once in stream_plan_productions

Symptom: Every delivery read all stored work orders and bookings again, though they stand still and most are history.
Evidence: Three deliveries scanned those two tables 24 times, which was 20.8 of the 25.8 million rows read on 0.06 GB.
Fix: The first delivery saves the unbooked steps and the coming bookings and finds the highest booking key. Each delivery then takes only its own steps from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1406 -> 1358 s, shuffle 1.86 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.00 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 413 -> 474 MB; at 6 GB of input CPU 3912 -> 3699 s, shuffle 17.76 -> 15.04 GB, spill 0.00 -> 0.00 GB, read 17.08 -> 10.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 1457 -> 1422 s, shuffle 1.52 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.26 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 461 -> 459 MB.

@@ -44,6 +44,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         root.file_system.delete(root.hadoop_path, True)
 
 
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep the scratch folders made inside the block until the application ends, whatever scope surrounds it."""
+    token = _scope_root.set(None)
+    try:
+        yield
+    finally:
+        _scope_root.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage. They are read back in `spark`, by default their own session.
 

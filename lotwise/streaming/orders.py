@@ -1,27 +1,31 @@
 """Splitting, booking and tracking manufacturing orders as they and their work orders arrive."""
 
 from datetime import datetime
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import codes
+from lotwise.functions.time import moment
 from lotwise.operators import lots
 from lotwise.operators.allocation import allocate_capacity
-from lotwise.operators.bookings import in_states, new_bookings, orders_without_slot
+from lotwise.operators.bookings import in_states, new_bookings, orders_without_slot, plannable_workorders
 from lotwise.operators.records import REJECTS_SCHEMA, lineage_message
 from lotwise.operators.splitting import Split
-from lotwise.primitives.tables import append, lookup
+from lotwise.primitives.tables import append, lookup, select_records
 from lotwise.reports.progress import production_progress
 from lotwise.session import run_together
 from lotwise.sources.outputs import Folder
 from lotwise.sources.schemas import SCHEMAS
-from lotwise.sources.scratch import materialize
-from lotwise.sources.snapshot import Snapshot
+from lotwise.sources.scratch import lasting_scratch, materialize
+from lotwise.sources.snapshot import Snapshot, empty_table
 from lotwise.streaming.feeds import STORED_ORDER, FeedJob, Sink
 from lotwise.streaming.tables import AppendTable, UpsertTable
 
 _STEP_KEY = ("production_id", "workorder_id")
+_PLANNED_STEP = (*_STEP_KEY, "seq", "name", "operation_id", "workcenter_id", "has_next", "duration_expected")
 
 
 class SplitOrders(FeedJob):
@@ -60,6 +64,15 @@ class SplitOrders(FeedJob):
         )
 
 
+class _StartingPosition(NamedTuple):
+    """What every delivery needs of the stored work orders and bookings, most of which are history."""
+
+    unbooked_steps: DataFrame
+    coming_bookings: DataFrame
+    highest_keys: DataFrame
+    step_ids_repeat: bool
+
+
 class PlanOrders(FeedJob):
     """Book manufacturing orders as they are released, around all bookings made so far.
 
@@ -86,13 +99,38 @@ class PlanOrders(FeedJob):
     def result(self) -> DataFrame:
         return self.bookings.read().select("workorder_id", "production_id", "workcenter_id", "date_from", "date_to")
 
+    @cached_property
+    def _start(self) -> _StartingPosition:
+        """The stored tables stand still, so the first delivery that this job handles reads them for all."""
+        spark, workorder, booking = self.snapshot.spark, self.snapshot.workorder, self.snapshot.declared("booking")
+        unbooked = plannable_workorders(workorder.select(*_PLANNED_STEP, "booking_id"), booking).drop("booking_id")
+        coming = booking.where(F.col("date_to") > moment(self._as_of))
+        ids_repeat = F.count("workorder_id") > F.count_distinct("workorder_id")
+        with lasting_scratch():
+            unbooked, coming, (highest_named, step_ids_repeat), (highest_stored,) = run_together(
+                spark,
+                lambda: materialize(unbooked),
+                lambda: materialize(coming),
+                workorder.agg(F.max("booking_id"), ids_repeat).first,
+                booking.agg(F.max("booking_id")).first,
+            )
+        keys = F.array(F.lit(highest_named), F.lit(highest_stored)).cast("array<long>")
+        highest_keys = spark.sql("SELECT 1").select(F.explode(keys).alias("booking_id"))
+        return _StartingPosition(unbooked, coming, highest_keys, step_ids_repeat)
+
     def _plan(self, orders: DataFrame, delivery: int) -> None:
+        start = self._start
+        steps = materialize(select_records(start.unbooked_steps, orders, "production_id"))
+        workorder = append(empty_table(self.snapshot.spark, SCHEMAS["workorder"]), steps)
         # Orders use only the work centers of their own plant, so the history of other plants is not read.
-        stored = self.snapshot.declared("booking")
-        made = self.bookings.read(before=delivery, near=orders).select(stored.columns)
-        now = self.snapshot.replace(booking=append(stored, made))
+        made = self.bookings.read(before=delivery, near=orders).select(start.coming_bookings.columns)
+        now = self.snapshot.replace(workorder=workorder, booking=append(start.coming_bookings, made))
         allocation = materialize(allocate_capacity(now, orders, self._as_of))
-        keys_in_use = self.snapshot.replace(booking=append(stored, self._highest_keys.read(before=delivery)))
+        # A slot goes to every work order with its id, and where ids repeat some of those are not among `steps`.
+        keys_in_use = self.snapshot.replace(
+            workorder=self.snapshot.workorder if start.step_ids_repeat else workorder,
+            booking=append(start.highest_keys, self._highest_keys.read(before=delivery)),
+        )
         booked = new_bookings(allocation, keys_in_use, self._as_of)
         plants = orders.select("production_id", "company_id")
         run_together(

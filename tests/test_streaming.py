@@ -18,7 +18,7 @@ from lotwise.streaming.orders import OrderProgress, PlanOrders, SplitOrders
 from lotwise.streaming.tables import AppendTable, UpsertTable
 from tests.support.comparing import Database, assert_same_rows, rows_of, tuples
 from tests.support.expected import expected_rows
-from tests.support.extracts import MONDAY, span, write_table
+from tests.support.extracts import MONDAY, at, span, write_table
 
 
 @pytest.fixture
@@ -128,6 +128,40 @@ def test_an_order_that_is_delivered_again_changes_nothing(spark, extract, tmp_pa
     assert (job.result().count(), job.rejects.read().count()) == (rows, 0)
 
 
+def plant_with_history(extract, *more_steps: dict) -> str:
+    """Step 10 was booked long ago, step 20 names a booking that is gone, and the center is taken from 8 to 9."""
+    steps = [(10, 1, 5), (11, 1, None), (20, 2, 70), (30, 3, None), (None, 3, None), (40, None, None)]
+    fields = ("workorder_id", "production_id", "booking_id")
+    return extract(
+        workcenter=[{"workcenter_id": 1, "shifts": [span(8, 16)]}],
+        booking=[{"booking_id": key, "workcenter_id": 1} | span(hour, hour + 1) for key, hour in ((5, -9), (None, 8))],
+        workorder=[
+            {"workcenter_id": 1, "duration_expected": 60.0} | step
+            for step in (*[dict(zip(fields, step)) for step in steps], *more_steps)
+        ],
+    )
+
+
+def test_later_deliveries_do_not_read_the_stored_steps_and_bookings_again(spark, extract, tmp_path):
+    folder = plant_with_history(extract)
+    job = PlanOrders(read_snapshot(spark, folder), tmp_path / "output", as_of=MONDAY)
+    for key in (1, 2, 3):
+        write_table(tmp_path / f"feed/{key}.parquet", "production", [{"production_id": key}, {"production_id": None}])
+        job.catch_up(tmp_path / "feed")
+        for table in ("workorder", "booking"):
+            Path(folder, f"{table}.parquet").write_bytes(b"made up for the test: no longer readable")
+    booked = tuples(job.bookings.read(), "workorder_id", "booking_id", "date_from")
+    assert booked == [(11, 71, at(9)), (20, 72, at(10)), (30, 73, at(12))]
+
+
+def test_a_slot_goes_to_every_step_with_its_id(spark, extract, tmp_path):
+    folder = plant_with_history(extract, {"workorder_id": 11, "production_id": 9, "booking_id": 5, "name": "twin"})
+    job = PlanOrders(read_snapshot(spark, folder), tmp_path / "output", as_of=MONDAY)
+    deliver(job, tmp_path / "feed", [{"production_id": 1}])
+    assert tuples(job.bookings.read(), "workorder_id", "date_from") == [(11, at(9))] * 2
+    assert tuples(job.bookings.read(), "booking_id") == [(71,), (72,)]
+
+
 def test_the_latest_report_of_a_step_counts(spark, messy_dir, tmp_path):
     def reports(*steps: tuple[int, int, str]) -> list[dict]:
         return [dict(zip(("production_id", "workorder_id", "state"), step)) for step in steps]
